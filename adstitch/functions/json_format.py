@@ -20,7 +20,7 @@ from adstitch.functions.values import is_finite, names_where, unless_default
 
 # The grammar of RFC 8259. A literal in front of a colon is left bare, for the parser to refuse.
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_STRING_OR_LITERAL = rf'"((?:[^"\\]++|\\.)*+)"|({_NUMBER}|true|false)(?![ \t\r\n]*+:)'
+_STRING_OR_LITERAL = rf'"(?>([^"\\]*(?:\\.[^"\\]*)*+))"|({_NUMBER}|true|false)(?![ \t\r\n]*+:)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 _BIGINT_DIGITS = 19
@@ -98,9 +98,9 @@ def _cost(text: Column) -> Column:
 
 
 def _time(text: Column) -> Column:
-    return F.when(text.rlike(r"\A[1-9][0-9]*+\z"), text.try_cast(TIME)).when(
-        _is_number(text), _whole_number(text)
-    )
+    # The lambda keeps this rare case out of the generated code, which would get too long for the JIT.
+    unusual = F.transform(F.array(text), _whole_number)[0]
+    return F.when(text.rlike(r"\A[1-9][0-9]*+\z"), text.try_cast(TIME)).when(_is_number(text), unusual)
 
 
 def _whole_number(text: Column) -> Column:

@@ -1,5 +1,7 @@
 """K-means on a column of coordinates."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -7,18 +9,16 @@ from pyspark.sql import functions as F
 
 from adstitch.session import together
 
-_MAX_ITERATIONS = 40
-
 
 def cluster(rows: DataFrame, coordinates: Column, clusters: int, name: str, tries: int = 1) -> DataFrame:
     """Add each row's cluster as column `name`, from the tightest of several `tries`.
 
-    `rows` is read several times, so it should be cheap to read. If it has fewer distinct points than
-    `clusters`, each becomes a cluster.
+    `rows` is read several times, so it should be cheap to read.
     """
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(0))
     points = rows.withColumn("features", array_to_vector(coordinates))
-    learners = [KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol=name) for seed in range(tries)]
-    models = together(rows.sparkSession, *[lambda learner=learner: learner.fit(points) for learner in learners])
+    # The default solver fails when there are fewer distinct points than clusters.
+    learner = partial(KMeans, k=clusters, initSteps=4, maxIter=40, solver="row", predictionCol=name)
+    models = together(rows.sparkSession, *[partial(learner(seed=seed).fit, points) for seed in range(tries)])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

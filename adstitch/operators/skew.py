@@ -74,18 +74,6 @@ def lookup(
     return then(shuffled).unionByName(then(in_place))
 
 
-def per_key(rows: DataFrame, work: Callable[[DataFrame], DataFrame], key: str = KEY) -> DataFrame:
-    """Apply a chain of aggregates that all group by `key` and more.
-
-    Ordinary keys are shuffled once for the whole chain. Hot keys are left to each aggregate's own
-    shuffle, which spreads them by its further columns.
-    """
-    hot = hot_keys(rows, key)
-    is_hot = F.col(key).isin(hot)
-    ordinary = work(rows.where(F.col(key).isNull() | ~is_hot).repartition(key))
-    return ordinary.unionByName(work(rows.where(is_hot))) if hot else ordinary
-
-
 def fits_broadcast(rows: DataFrame, row_count: int, text_bytes: int) -> bool:
     """Whether `rows`, measured by the caller, are small enough to send to every executor."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))

@@ -9,14 +9,16 @@ through the same single shuffle.
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from adstitch.operators.skew import draw, frequent
 
-_SLICE = "slice"
+_SLICE, _CUTS, _POSITION = "slice", "slice_cuts", "slice_position"
+_SLICES_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,15 @@ def _plus(within: Column, carry: Column) -> Column:
     return within + F.coalesce(carry, F.lit(0))
 
 
+def _cuts(drawn: list[Row], slices: int) -> dict[Any, list[Row]]:
+    """For each hot key, evenly spaced rows among its drawn ones: about `slices` for the whole sample."""
+    spacing = max(1, len(drawn) // slices)
+    of_key = {key: [] for key in frequent(row[0] for row in drawn)}
+    for row in sorted(drawn, key=lambda row: [(value is not None, value) for value in row]):
+        of_key.get(row[0], []).append(row)
+    return {key: rows[spacing::spacing] for key, rows in of_key.items() if len(rows) > spacing}
+
+
 class Timeline:
     """How the rows of each `key` are ordered and sliced.
 
@@ -44,46 +55,57 @@ class Timeline:
         self._key, self._order = key, tuple(order)
         positions = rows.select(key, *order)
         drawn = draw(positions, row_count)
-        self._hot = frequent(row[key] for row in drawn)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cuts = _cuts(drawn, _SLICES_PER_PARTITION * partitions)
+        self._is_hot = F.col(key).isin(list(cuts))
+        self._search_steps = max(map(len, cuts.values()), default=0).bit_length()
         self._flooded_with_copies = bool(frequent(drawn))
-        self._slice = self._slice_number(positions, drawn) if self._hot else F.lit(0)
+
+        # The first order column alone is much faster to compare, and will do unless it has many ties.
+        if frequent(row[:2] for row in drawn):
+            self._position, position_type = F.struct(*order), StructType(positions.schema.fields[1:])
+            values = {hot: [row.asDict() for row in rows] for hot, rows in cuts.items()}
+        else:
+            self._position, position_type = F.col(order[0]), positions.schema[1].dataType
+            values = {hot: [row[1] for row in rows] for hot, rows in cuts.items()}
+        self._cuts = F.from_json(F.lit(json.dumps(values)), MapType(StringType(), ArrayType(position_type)))
+
         self._inside = Window.partitionBy(key, _SLICE).orderBy(*order)
         self._so_far = self._inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         self._slices = Window.partitionBy(key).orderBy(_SLICE)
         self._earlier_slices = self._slices.rowsBetween(Window.unboundedPreceding, -1)
 
-    def _slice_number(self, positions: DataFrame, drawn: list) -> Column:
-        """For a hot key, the number of drawn positions at or before the row, by binary search."""
-        hot = set(self._hot)
-        points = [row.asDict() for row in drawn if row[self._key] in hot]
-        cuts = F.sort_array(F.from_json(F.lit(json.dumps(points)), ArrayType(positions.schema)))
-        position = F.struct(*positions.columns)
-        steps = F.lit([2**power for power in reversed(range(len(points).bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-        return F.when(self._is_hot, F.aggregate(steps, F.lit(0), advance)).otherwise(0)
-
-    @property
-    def _is_hot(self) -> Column:
-        return F.col(self._key).isin(self._hot)
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the slice: 0 for an ordinary key, and for a hot one the number of its cuts up to the row.
+
+        The binary search is unrolled into one projection per step, since a loop would not be compiled.
+        """
+        # No cut can fall between copies, so a flood of them is collapsed where it is read.
+        rows = (rows.distinct() if self._flooded_with_copies else rows).withColumn(_SLICE, F.lit(0))
+        if not self._search_steps:
+            return rows
+        own_cuts = F.when(self._is_hot, F.try_element_at(self._cuts, F.col(self._key).cast("string")))
+        rows = rows.withColumns({_CUTS: own_cuts, _POSITION: self._position})
+        for step in [2**power for power in reversed(range(self._search_steps))]:
+            is_past = F.col(_POSITION) >= F.get(_CUTS, F.col(_SLICE) + (step - 1))
+            rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(is_past, step).otherwise(0))
+        return rows.drop(_CUTS, _POSITION)
 
     def scan(self, rows: DataFrame, **measures: Measure | Column) -> DataFrame:
-        """`rows` with one more column for each of the measures that the methods below make."""
-        if _SLICE not in rows.columns:
-            # No cut can fall between copies, so a flood of them is collapsed where it is read.
-            rows = rows.distinct() if self._flooded_with_copies else rows
-            rows = rows.withColumn(_SLICE, self._slice)
+        """`rows` with one more column for each of the measures that the methods below make.
+
+        The result also has the column `slice`, so that scanning it again needs no new shuffle.
+        """
+        rows = rows if _SLICE in rows.columns else self._sliced(rows)
         split = {name: m for name, m in measures.items() if isinstance(m, Measure)}
         scanned = rows.withColumns({**measures, **{name: m.within for name, m in split.items()}})
-        if not (self._hot and split):
+        if not (self._search_steps and split):
             return scanned
         carried = {name: f"{name}_carried" for name in split}
         # One row per slice of a hot key, so no more rows than about the size of the sample.
         carries = (
             rows.where(self._is_hot)
-            .groupBy(self._key, _SLICE)
+            .groupBy(_SLICE, self._key)
             .agg(*[m.summary.alias(name) for name, m in split.items()])
             .select(self._key, _SLICE, *[m.carry(F.col(n)).alias(carried[n]) for n, m in split.items()])
         )
@@ -102,7 +124,7 @@ class Timeline:
         """The row's number within its key, from 1. Copies share a number."""
         return Measure(
             F.dense_rank().over(self._inside).cast("bigint"),
-            F.count_distinct(*self._order),
+            F.count_distinct(F.struct(*self._order)),
             lambda count: F.sum(count).over(self._earlier_slices),
             _plus,
         )

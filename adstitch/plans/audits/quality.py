@@ -9,7 +9,7 @@ from adstitch.functions.times import utc_day
 from adstitch.functions.values import unless_default
 from adstitch.operators.intake import by_kind, route, with_members
 from adstitch.operators.requests import HUMAN_DELAY_MS, click_delay, requests
-from adstitch.operators.skew import lookup, per_key
+from adstitch.operators.skew import lookup
 from adstitch.plans.inputs import both_feeds, usable_clicks, usable_impressions
 from adstitch.sources.tables import read_table
 
@@ -92,8 +92,9 @@ def audit_repeated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(rows, records, versions, F.count("*").alias("placements"))
         )
 
-    counts = per_key(usable_impressions(spark, data_dir), roll_up)
-    return counts.where("row_count > 1").withColumn("verdict", verdict)
+    impressions = usable_impressions(spark, data_dir)
+    repeated = impressions.groupBy(KEY).count().where("count > 1")
+    return lookup(impressions, repeated, "left_semi", then=roll_up).withColumn("verdict", verdict)
 
 
 def audit_app_click_quality(spark: SparkSession, data_dir: str) -> DataFrame:

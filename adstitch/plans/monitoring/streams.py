@@ -13,7 +13,7 @@ from adstitch.operators.retries import RETRY_INTERVAL_MS
 from adstitch.sources.folders import Location, job_folder
 from adstitch.sources.replay import Replay
 from adstitch.sources.tables import FEEDS, TOPICS, stream_table
-from adstitch.streaming import monitors, windows
+from adstitch.streaming import bursts, monitors, windows
 from adstitch.streaming.events import MAX_LATENESS_MS, from_feeds
 from adstitch.streaming.intervals import MATCH_WINDOW_MS, IntervalJob, UnclickedJob, WindowedMatchJob
 from adstitch.streaming.resends import DedupeJob
@@ -116,13 +116,13 @@ def stream_click_bursts(
     data_dir: str,
     *,
     output: str | None = None,
-    gap_ms: int = windows.BURST_GAP_MS,
-    min_clicks: int = windows.BURST_MIN_CLICKS,
+    gap_ms: int = bursts.BURST_GAP_MS,
+    min_clicks: int = bursts.BURST_MIN_CLICKS,
     lateness_ms: int = MAX_LATENESS_MS,
 ) -> DataFrame:
     """Detect click spam: runs of `min_clicks` or more click times on one request, less than `gap_ms` apart."""
     folder = job_folder(spark, output)
     replay = Replay(folder, data_dir, [FEEDS[CLICK]])
-    job = windows.ClickBurstsJob(folder, gap_ms, min_clicks, lateness_ms)
+    job = bursts.ClickBurstsJob(folder, gap_ms, min_clicks, lateness_ms)
     replay.play(lambda: job.start(replay.stream(FEEDS[CLICK])))
     return job.bursts()

@@ -50,7 +50,7 @@ class Table:
 class Commit:
     version: int = 0
     batch_id: int | None = None
-    clock_ms: int | None = None
+    clock_ms: int = 0
     parts: dict[str, dict[str, int]] = field(default_factory=dict)  # table, folder, level
 
 
@@ -99,7 +99,7 @@ class JobState:
         *,
         add: Mapping[Table, DataFrame] | None = None,
         replace: Mapping[Table, DataFrame] | None = None,
-        clock_ms: int | None = None,
+        clock_ms: int = 0,
     ) -> None:
         """Add rows to some tables and replace the content of others, all or nothing."""
         add, replace, last = add or {}, replace or {}, self.last_commit()

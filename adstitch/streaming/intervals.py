@@ -56,17 +56,14 @@ class IntervalJob(StreamingJob):
         """The result rows of closed subjects, given the recent events of the other kind."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("time_ms", F.coalesce(IMPRESSION.time, CLICK.time))) as arrived:
+        batch = batch.withColumn("time_ms", F.coalesce(IMPRESSION.time, CLICK.time))
+        usable, timely = F.col("rejected").isNull(), is_timely(F.col("time_ms"), self._lateness_ms)
+        with cached(batch.select(*_RECENT.columns, "clock_ms", (usable & timely).alias("counts"))) as arrived:
             now_ms = self.advance_clock(arrived.agg(F.max("clock_ms")).first()[0])
-            if now_ms is None:
-                self.state.commit(batch_id)
-                return
             has_ended = self._end_ms is not None and now_ms >= self._end_ms
             horizon_ms = END_OF_TIME if has_ended else now_ms - self._lateness_ms
 
-            usable = arrived.where("rejected IS NULL")
-            timely = is_timely(F.col("time_ms"), self._lateness_ms)
-            events = usable.where(timely).select(*_RECENT.columns).unionByName(self.state.read(_RECENT))
+            events = arrived.where("counts").select(*_RECENT.columns).unionByName(self.recent())
             is_subject = F.col("kind") == self.subject.name
             closed = is_subject & self.is_closed(horizon_ms)
             still_needed = ~closed & (F.col("time_ms") >= horizon_ms - self.window_ms)
@@ -74,7 +71,7 @@ class IntervalJob(StreamingJob):
                 batch_id,
                 add={
                     self.results_table: self.decide(events.where(closed), events.where(~is_subject)),
-                    _UNTIMELY: usable.where(~timely).hint("rebalance"),
+                    _UNTIMELY: batch.where(usable & ~timely).hint("rebalance"),
                 },
                 replace={_RECENT: events.where(still_needed).distinct()},
                 clock_ms=now_ms,

@@ -10,8 +10,12 @@ from adstitch.session import configured
 from adstitch.sources.folders import Location
 from adstitch.sources.state import JobState
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.1
 
@@ -59,8 +63,11 @@ class StreamingJob(ABC):
         """Apply one batch of prepared rows, ending with one commit under `batch_id`."""
 
     def settings(self) -> dict[str, str]:
-        """SQL settings for this query alone. Cached results are written, so they should be coalesced."""
-        return {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+        """SQL settings for this query alone. Its caches last one batch, and are then written as files."""
+        return {
+            "spark.sql.inMemoryColumnarStorage.compressed": "false",
+            "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        }
 
     def start(self, stream: DataFrame, interval_ms: int | None = None) -> StreamingQuery:
         writer = stream_writer(self.prepare(stream), type(self).__name__, self.checkpoint, interval_ms)
@@ -72,10 +79,9 @@ class StreamingJob(ABC):
         if not self.state.has_finished(batch_id):
             self.process(batch, batch_id)
 
-    def advance_clock(self, seen_ms: int | None) -> int | None:
-        """The job's time after a batch that reached `seen_ms`. It never runs backwards."""
-        times = [time for time in (self.state.last_commit().clock_ms, seen_ms) if time is not None]
-        return max(times, default=None)
+    def advance_clock(self, seen_ms: int | None) -> int:
+        """The job's time after a batch that reached `seen_ms`, if it had rows. It never runs backwards."""
+        return max(self.state.last_commit().clock_ms, seen_ms or 0)
 
 
 class AggregatingJob(StreamingJob):
@@ -83,7 +89,7 @@ class AggregatingJob(StreamingJob):
 
     def settings(self) -> dict[str, str]:
         """Keep state off the heap and, on one machine, in one store per core, unless told otherwise."""
-        defaults = {_STATE_PROVIDER: _ROCKSDB}
+        defaults = dict(_STATE_STORE_DEFAULTS)
         if self.spark.sparkContext.master.startswith("local"):
             defaults[_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
         return super().settings() | {name: self.spark.conf.get(name, value) for name, value in defaults.items()}

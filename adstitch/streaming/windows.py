@@ -1,16 +1,10 @@
-"""Event-time windows that a watermark closes: hourly totals per app and bursts of clicks.
+"""Hourly totals per app, in event-time windows that a watermark closes."""
 
-Both jobs read typed events in arrival order and use only the timely ones, which the watermark then
-never drops. Closed windows are appended to a table and leave the state store; windows that are
-still open are read from the state store, so a result is complete without ending the stream.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adstitch.events import CLICK, IMPRESSION, KEY, Kind
-from adstitch.functions.times import MINUTE
+from adstitch.events import IMPRESSION, KEY
 from adstitch.functions.values import billable_cost
 from adstitch.operators.keyed import usable
 from adstitch.sources.folders import Location
@@ -18,19 +12,14 @@ from adstitch.sources.state import Table
 from adstitch.streaming.events import MAX_LATENESS_MS, is_timely
 from adstitch.streaming.job import AggregatingJob, stream_writer
 
-BURST_GAP_MS = MINUTE
-BURST_MIN_CLICKS = 3
-
-
-def _watermarked(events: DataFrame, kind: Kind, lateness_ms: int) -> DataFrame:
-    """The timely events with an `event_time`. The extra millisecond keeps those exactly at the limit."""
-    timely = usable(events).where(is_timely(F.col(kind.time), lateness_ms))
-    timed = timely.withColumn("event_time", F.timestamp_millis(kind.time))
-    return timed.withWatermark("event_time", f"{lateness_ms + 1} milliseconds")
-
 
 class AppWindowsJob(AggregatingJob):
-    """Impressions, distinct requests and cost for each app and hour of impression time."""
+    """Impressions, distinct requests and cost for each app and hour of impression time.
+
+    The job reads typed impressions in arrival order and uses only the timely ones, which the watermark
+    then never drops. Closed hours are appended to a table and leave the state store. Open hours are
+    read from the state store, so the totals are complete without ending the stream.
+    """
 
     _hours = Table("app_hours", "app_id string, hour_ms bigint, impressions bigint, requests bigint, cost double")
 
@@ -38,10 +27,18 @@ class AppWindowsJob(AggregatingJob):
         super().__init__(folder)
         self._lateness_ms = lateness_ms
 
+    def _is_timely(self) -> Column:
+        return is_timely(F.col(IMPRESSION.time), self._lateness_ms)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
+        events = (
+            usable(stream)
+            .where(self._is_timely())
+            .withColumns({"event_time": F.timestamp_millis(IMPRESSION.time), "cost": billable_cost()})
+            .withWatermark("event_time", f"{self._lateness_ms} milliseconds")
+        )
         # A stream cannot count distinct values, so the state holds each event of an open hour once.
         # Keyed by event, it is spread evenly however large an app or a request is.
-        events = _watermarked(stream, IMPRESSION, self._lateness_ms).withColumn("cost", billable_cost())
         return events.groupBy(F.window("event_time", "1 hour"), "seq", "app_id", KEY, "cost").count()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +54,7 @@ class AppWindowsJob(AggregatingJob):
 
     def start_side_table(self, stream: DataFrame, interval_ms: int | None = None) -> StreamingQuery:
         """A second query, which sets the events that are not timely aside in `untimely_events`."""
-        untimely = usable(stream).where(~is_timely(F.col(IMPRESSION.time), self._lateness_ms))
+        untimely = usable(stream).where(~self._is_timely())
         writer = stream_writer(untimely, "UntimelyEvents", self.folder / "untimely_checkpoint", interval_ms)
         return writer.start((self.folder / "untimely_events").path, format="parquet")
 
@@ -69,56 +66,3 @@ class AppWindowsJob(AggregatingJob):
         if not self.has_started():
             return self.closed_hours()
         return self.closed_hours().unionByName(self._totals(self.open_groups()))
-
-
-class ClickBurstsJob(AggregatingJob):
-    """Runs of clicks on one request with less than `gap_ms` between one click time and the next."""
-
-    _bursts = Table("bursts", f"{KEY} string, start_ms bigint, end_ms bigint, clicks bigint")
-    # Spark numbers the stateful operators of a query from the last to the first.
-    _SESSIONS, _DISTINCT_TIMES = 0, 1
-
-    def __init__(
-        self,
-        folder: Location,
-        gap_ms: int = BURST_GAP_MS,
-        min_clicks: int = BURST_MIN_CLICKS,
-        lateness_ms: int = MAX_LATENESS_MS,
-    ):
-        super().__init__(folder)
-        # Sessions that touch are merged, so a session reaches one millisecond less than the gap.
-        self._reach_ms = gap_ms - 1
-        self._min_clicks, self._lateness_ms = min_clicks, lateness_ms
-
-    def settings(self) -> dict[str, str]:
-        """Merge sessions before the shuffle, so that a flooded request sends on runs, not clicks."""
-        return super().settings() | {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # An aggregate collapses resent clicks before its shuffle, which `dropDuplicates` does not.
-        times = _watermarked(stream, CLICK, self._lateness_ms).groupBy(KEY, "event_time").count()
-        time = F.unix_millis("event_time")
-        return times.groupBy(KEY, F.session_window("event_time", f"{self._reach_ms} milliseconds")).agg(
-            F.min(time).alias("start_ms"), F.max(time).alias("end_ms"), F.count("*").alias("clicks")
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.state.commit(batch_id, add={self._bursts: self._long_runs(batch).hint("rebalance")})
-
-    def _long_runs(self, runs: DataFrame) -> DataFrame:
-        return runs.where(F.col("clicks") >= self._min_clicks).select(*self._bursts.columns)
-
-    def closed_bursts(self) -> DataFrame:
-        return self.state.read(self._bursts)
-
-    def bursts(self) -> DataFrame:
-        """The closed bursts, and the open ones as far as they have come."""
-        if not self.has_started():
-            return self.closed_bursts()
-        sessions = self.open_groups(self._SESSIONS).select(KEY, "min", "max", "count")
-        time = F.unix_millis("event_time")
-        newest = self.open_groups(self._DISTINCT_TIMES).select(KEY, time, time, F.lit(1))
-        reach = F.format_string("%d milliseconds", F.col("max") - F.col("min") + self._reach_ms)
-        runs = sessions.union(newest).groupBy(KEY, F.session_window(F.timestamp_millis("min"), reach))
-        runs = runs.agg(F.min("min").alias("start_ms"), F.max("max").alias("end_ms"), F.sum("count").alias("clicks"))
-        return self.closed_bursts().unionByName(self._long_runs(runs))

@@ -192,3 +192,16 @@ def without_resends(clicks, memory_ms: int = 300_000) -> list[Click]:
             last_kept[click[2:]] = click.arrival_ms
             kept.append(click)
     return kept
+
+
+def last_writes(impressions) -> dict[str, Impression]:
+    return {impression.request_id: impression for impression in in_arrival_order(impressions)}
+
+
+def requests(impressions, clicks) -> list[tuple[Impression, list[int]]]:
+    """Each request's last impression, with the delays of its valid clicks."""
+    table, delays = last_writes(impressions), defaultdict(list)
+    for click in clicks:
+        if click.request_id in table and click.time >= table[click.request_id].time:
+            delays[click.request_id].append(click.time - table[click.request_id].time)
+    return [(impression, delays[request_id]) for request_id, impression in table.items()]

@@ -7,7 +7,7 @@ from adstitch.plans.attribution import batch, live
 from adstitch.plans.maintenance.tables import backfill_ad_index, compact_click_topic
 from adstitch.plans.monitoring.streams import stream_dedupe_clicks
 from tests import brute_force
-from tests.brute_force import in_arrival_order
+from tests.brute_force import in_arrival_order, last_writes
 from tests.odd_data import DAY_MS
 from tests.support import assert_same_rows, read_rows
 
@@ -35,10 +35,6 @@ def index(data_dir: str) -> dict:
     return brute_force.indexed(read_rows(data_dir, "ad_index"))
 
 
-def last_writes(impressions) -> dict:
-    return {impression.request_id: impression for impression in in_arrival_order(impressions)}
-
-
 def ads_on(table: dict, clicks) -> dict:
     pairs = [(table[click.request_id], click) for click in in_arrival_order(clicks) if click.request_id in table]
     return {click.request_id: (*found[2:], click.time) for found, click in pairs if click.time >= found.time}
