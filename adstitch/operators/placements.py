@@ -42,12 +42,12 @@ class Placements:
         ads, apps = None, start
         for _ in range(passes):
             ads = self._gather(apps, APP, AD, for_ad)
-            apps = self._gather(ads, AD, APP, for_app)
+            apps = materialize(self._gather(ads, AD, APP, for_app))
         return ads, apps
 
     def _gather(self, values: DataFrame, source: str, target: str, aggregate: Callable[[Column], Column]) -> DataFrame:
         if source in self._hot_ids:
-            joined = lookup(self.rows, materialize(values), key=source, hot=self._hot_ids[source])
+            joined = lookup(self.rows, values, key=source, hot=self._hot_ids[source])
         else:
             joined = self.rows.join(F.broadcast(values), source)
         return joined.groupBy(target).agg(aggregate(F.col("value")).alias("value"))

@@ -9,7 +9,7 @@ where rows are processed: every row is processed, and the result is the same wha
 from collections import Counter
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adstitch.events import KEY
@@ -74,7 +74,10 @@ def lookup(
     return then(shuffled).unionByName(then(in_place))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+
+
 def fits_broadcast(rows: DataFrame, row_count: int, text_bytes: int) -> bool:
     """Whether `rows`, measured by the caller, are small enough to send to every executor."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    return row_count * _ROW_OVERHEAD_BYTES + text_bytes <= limit
+    return row_count * _ROW_OVERHEAD_BYTES + text_bytes <= broadcast_limit(rows.sparkSession)

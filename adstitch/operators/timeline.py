@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from adstitch.operators.skew import draw, frequent
+from adstitch.session import SHUFFLE_PARTITIONS
 
 _SLICE, _CUTS, _POSITION = "slice", "slice_cuts", "slice_position"
 _SLICES_PER_PARTITION = 8
@@ -55,7 +56,7 @@ class Timeline:
         self._key, self._order = key, tuple(order)
         positions = rows.select(key, *order)
         drawn = draw(positions, row_count)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         cuts = _cuts(drawn, _SLICES_PER_PARTITION * partitions)
         self._is_hot = F.col(key).isin(list(cuts))
         self._search_steps = max(map(len, cuts.values()), default=0).bit_length()

@@ -125,8 +125,10 @@ def colocated_match(
     """
     table = Output(spark, output).folder / "impressions"
     buckets = buckets or bucket_count(spark, locate(spark, data_dir, "impression_store").size())
-    write_bucketed(inputs.impression_store(spark, data_dir), table, buckets)
-    return lookup(inputs.usable_clicks(spark, data_dir), read_bucketed(table)).select("seq", *AD_COLUMNS)
+    write_bucketed(inputs.impression_store(spark, data_dir).repartition(buckets, KEY), table, buckets)
+    # The hint rules out a broadcast of the table, however small it is.
+    clicks = inputs.usable_clicks(spark, data_dir).hint("merge")
+    return lookup(clicks, read_bucketed(table)).select("seq", *AD_COLUMNS)
 
 
 def attribute_clicks_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@
 and the durable tables, and `ttl_ms` is how long after its own time a click may wait.
 """
 
-from collections.abc import Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +12,21 @@ from pyspark.sql import functions as F
 from adstitch.events import CLICK, IMPRESSION, KEY, KINDS, Kind
 from adstitch.operators.attribution import CLICK_TTL_MS
 from adstitch.operators.retries import RETRY_INTERVAL_MS, Policy, ReleaseOnArrival, RetryEveryBatch, RetryEverySlot
-from adstitch.plans.inputs import ad_index, impression_store
+from adstitch.plans.inputs import ad_index, impression_store, store_buckets
 from adstitch.sources.folders import Location, job_folder
 from adstitch.sources.replay import Replay
 from adstitch.sources.tables import FEEDS, TOPICS, stream_table
-from adstitch.streaming.attribution import AttributionJob, MatchingJob, SpendJob
-from adstitch.streaming.events import from_feeds, from_topics, on_wall_clock, with_ticks
+from adstitch.streaming.attribution import AttributionJob, MatchingJob
+from adstitch.streaming.events import from_feeds, from_topics, with_ticks
 from adstitch.streaming.intake import IntakeJob
 from adstitch.streaming.job import stop_when_idle
+from adstitch.streaming.spend import SpendJob
+from adstitch.streaming.wall_clock import WallClockJob
 
 RESTART_MS = 1_741_564_800_000  # 2025-03-10
 
+Job = TypeVar("Job", bound=MatchingJob)
+
 
 def store_impressions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Upsert the impression topic into a copy of the impression table. The last write wins."""
@@ -54,7 +58,8 @@ def stream_attribution(
 
     Every `interval_ms` of arrival time, impressions are stored and new and waiting clicks looked up.
     """
-    return _replay_topics(job_folder(spark, output), data_dir, RetryEverySlot(interval_ms, ttl_ms)).ads()
+    tables = impression_store(spark, data_dir), ad_index(spark, data_dir)
+    return _replay_topics(job_folder(spark, output), data_dir, RetryEverySlot(interval_ms, ttl_ms), *tables).ads()
 
 
 def stream_resume(
@@ -64,9 +69,9 @@ def stream_resume(
 
     The second run shares nothing with the first but the folder, and ends as an unbroken run would.
     """
-    folder = job_folder(spark, output)
-    _replay_topics(folder, data_dir, RetryEverySlot(), until_ms=restart_ms)
-    job = _replay_topics(folder, data_dir, RetryEverySlot())
+    folder, store = job_folder(spark, output), impression_store(spark, data_dir)
+    _replay_topics(folder, data_dir, RetryEverySlot(), store, until_ms=restart_ms)
+    job = _replay_topics(folder, data_dir, RetryEverySlot(), store)
     rejected = job.quarantine().where(F.col("kind") == CLICK.name).select("seq", F.lit("rejected").alias("outcome"))
     return job.clicks().select("seq", "outcome", "impression_time").unionByName(rejected, allowMissingColumns=True)
 
@@ -133,9 +138,9 @@ def stream_attribution_wall_clock(
     Retries and expiry go on while no input arrives. Unless told to keep running, the service is
     stopped after its first batch without input.
     """
-    job = AttributionJob(job_folder(spark, output), RetryEveryBatch(ttl_ms))
+    job = WallClockJob(job_folder(spark, output), ttl_ms)
     job.seed(impression_store(spark, data_dir), ad_index(spark, data_dir))
-    query = job.start(on_wall_clock(_topics_in_place(spark, data_dir, *KINDS)), interval_ms)
+    query = job.start(_topics_in_place(spark, data_dir, *KINDS), interval_ms)
     if keep_running:
         query.awaitTermination()
     else:
@@ -147,19 +152,20 @@ def _topics_in_place(spark: SparkSession, data_dir: str, *kinds: Kind) -> DataFr
     return from_topics({kind: stream_table(spark, data_dir, TOPICS[kind]) for kind in kinds})
 
 
-def _replay_topics(folder: Location, data_dir: str, policy: Policy, until_ms: int | None = None) -> AttributionJob:
-    pauses_ms: Sequence[int] = () if until_ms is None else [until_ms]
-    replay = Replay(folder, data_dir, TOPICS.values(), pauses_ms=pauses_ms)
-    job = AttributionJob(folder, policy, end_ms=replay.end_ms)
-    job.seed(impression_store(folder.spark, data_dir), ad_index(folder.spark, data_dir))
+def _replay_topics(
+    folder: Location, data_dir: str, policy: Policy, *seeds: DataFrame, until_ms: int | None = None
+) -> AttributionJob:
+    replay = Replay(folder, data_dir, TOPICS.values(), pauses_ms=[] if until_ms is None else [until_ms])
+    job = AttributionJob(folder, policy, end_ms=replay.end_ms, buckets=store_buckets(folder.spark, data_dir, TOPICS))
+    job.seed(*seeds)
     events = from_topics({kind: replay.stream(name) for kind, name in TOPICS.items()})
     replay.play(lambda: job.start(events), until_ms=until_ms)
     return job
 
 
-def _replay_feeds(job_type: type[MatchingJob], folder: Location, data_dir: str, policy: Policy):
+def _replay_feeds(job_type: type[Job], folder: Location, data_dir: str, policy: Policy) -> Job:
     replay = Replay(folder, data_dir, FEEDS.values(), columns=job_type.input_columns())
-    job = job_type(folder, policy, end_ms=replay.end_ms)
+    job = job_type(folder, policy, end_ms=replay.end_ms, buckets=store_buckets(folder.spark, data_dir, FEEDS))
     events = from_feeds({kind: replay.stream(name) for kind, name in FEEDS.items()})
     replay.play(lambda: job.start(events))
     return job

@@ -10,7 +10,9 @@ from adstitch.functions.times import HOUR, period_start
 from adstitch.operators.intake import decode_records
 from adstitch.operators.keyed import union_all, usable, with_defaults
 from adstitch.operators.requests import requests, with_clicks
-from adstitch.sources.tables import FEEDS, TOPICS, read_table
+from adstitch.operators.skew import broadcast_limit
+from adstitch.sources.bucketed import bucket_count
+from adstitch.sources.tables import FEEDS, TOPICS, locate, read_table
 
 
 def raw_feed(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
@@ -48,6 +50,13 @@ def judged_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
     return with_clicks(requests(usable_impressions(spark, data_dir), *columns), usable_clicks(spark, data_dir))
 
 
+def store_buckets(spark: SparkSession, data_dir: str, tables: dict[Kind, str]) -> int | None:
+    """How to bucket the impression table of a job on `tables`. None if their clicks are too few to need it."""
+    if locate(spark, data_dir, tables[CLICK]).size() <= broadcast_limit(spark):
+        return None
+    return bucket_count(spark, locate(spark, data_dir, tables[IMPRESSION]).size())
+
+
 def last_arrival(spark: SparkSession, data_dir: str, tables: dict[Kind, str]) -> int:
     """The time that a batch job takes for "now": the latest arrival of any row, usable or not."""
     arrivals = union_all(read_table(spark, data_dir, name).select("arrival_ms") for name in tables.values())

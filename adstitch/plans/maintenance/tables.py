@@ -16,6 +16,7 @@ from adstitch.session import cached
 from adstitch.sources.archive import Archive
 from adstitch.sources.folders import job_folder
 from adstitch.sources.outputs import Output
+from adstitch.sources.tables import FEEDS
 from adstitch.streaming.nightly import NightlyJob
 
 RETENTION_AS_OF_MS = 1_740_960_000_000  # 2025-03-03
@@ -41,7 +42,7 @@ def backfill_ad_index(
     A rerun continues after the last finished day. A nightly run passes the current time as
     `before_ms` to leave today for tomorrow. Returns the Ad index with the day of each row's write.
     """
-    job = NightlyJob(job_folder(spark, output), ttl_ms)
+    job = NightlyJob(job_folder(spark, output), ttl_ms, buckets=inputs.store_buckets(spark, data_dir, FEEDS))
     job.seed(inputs.impression_store(spark, data_dir), inputs.ad_index(spark, data_dir))
     job.catch_up({kind: inputs.raw_feed(spark, data_dir, kind) for kind in KINDS}, before_ms)
     return job.ads()

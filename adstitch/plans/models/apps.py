@@ -108,7 +108,7 @@ def _taste_groups(pairs: DataFrame, tastes: int) -> DataFrame:
     if pairs.isEmpty():
         return apps.withColumn("taste", F.lit(0))
     ratings = pairs.select(F.hash("app_id").alias("user"), F.hash("ad_id").alias("item"), F.lit(1.0).alias("rating"))
-    blocks = ratings.rdd.getNumPartitions()
+    blocks = len(pairs.inputFiles())
     learner = ALS(rank=12, maxIter=4, regParam=0.05, alpha=2.0, implicitPrefs=True, seed=1).setNumBlocks(blocks)
     factors = learner.fit(ratings).userFactors.withColumnRenamed("features", "factors")
     length = F.sqrt(F.aggregate("factors", F.lit(1e-30), lambda total, factor: total + factor * factor))

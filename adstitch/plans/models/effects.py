@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adstitch.events import KEY
+from adstitch.functions.values import is_priced
 from adstitch.operators.effects import EffectsModel, fit_clicks, fit_prices
 from adstitch.operators.placements import APP, Placements
 from adstitch.operators.requests import HUMAN_DELAY_MS, is_placed, requests
 from adstitch.plans.inputs import judged_requests, usable_impressions
-from adstitch.sources.outputs import Output
-from adstitch.events import KEY
-from adstitch.functions.values import is_priced
+from adstitch.sources.outputs import Output, materialize
 
 TRAIN_BEFORE_MS = 1_741_910_400_000  # 2025-03-14
 PASSES = 10
@@ -35,6 +35,7 @@ def predict_clicks(
     The model is written to `click_model`; `EffectsModel` on that table scores without training.
     """
     shown = judged_requests(spark, data_dir, "ad_id", "app_id", "arrival_ms")
+    shown = materialize(shown.select(KEY, "ad_id", "app_id", "arrival_ms", "clicked"))
     is_history = F.col("arrival_ms") < train_before_ms
     model = fit_clicks(shown.where(is_history), _PREDICTION_PASSES)
     model = EffectsModel(Output(spark, output).write("click_model", model.table))
@@ -48,6 +49,7 @@ def predict_cost(
 ) -> DataFrame:
     """Learn the usual price of an ad in an app, to fill in missing costs and expose mispriced impressions."""
     shown = requests(usable_impressions(spark, data_dir), "ad_id", "app_id", "advertiser_cost", "arrival_ms")
+    shown = materialize(shown.drop("impression_time"))
     is_history = F.col("arrival_ms") < train_before_ms
     model = fit_prices(shown.where(is_history & is_priced()), _PREDICTION_PASSES)
     model = EffectsModel(Output(spark, output).write("cost_model", model.table))

@@ -12,14 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adstitch.events import CLICK, IMPRESSION, Kind
 from adstitch.operators.attribution import CLICK_TTL_MS
-from adstitch.operators.retries import RETRY_INTERVAL_MS, RetryEveryBatch
+from adstitch.operators.retries import RETRY_INTERVAL_MS
 from adstitch.plans.inputs import ad_index, impression_store
 from adstitch.sources.endpoints import Endpoint
 from adstitch.sources.folders import Location
 from adstitch.sources.tables import REQUEST_SCHEMA
-from adstitch.streaming.attribution import AttributionJob
-from adstitch.streaming.events import from_topics, on_wall_clock
+from adstitch.streaming.events import from_topics
 from adstitch.streaming.intake import IntakeJob
+from adstitch.streaming.wall_clock import WallClockJob
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,10 @@ class AttributionService:
     interval_ms: int = RETRY_INTERVAL_MS
     ttl_ms: int = CLICK_TTL_MS
 
-    def job(self, spark: SparkSession) -> AttributionJob:
+    def job(self, spark: SparkSession) -> WallClockJob:
         sinks = {"impressions": self.impression_sink, "ads": self.ad_sink}
         mirrors = {table: sink.upsert for table, sink in sinks.items() if sink}
-        return AttributionJob(Location(spark, self.folder), RetryEveryBatch(self.ttl_ms), mirrors=mirrors)
+        return WallClockJob(Location(spark, self.folder), self.ttl_ms, mirrors=mirrors)
 
     def start(self, spark: SparkSession, intake: IntakeService | None = None) -> list[StreamingQuery]:
         def topic(kind: Kind, source: Endpoint | None) -> DataFrame:
@@ -66,7 +66,7 @@ class AttributionService:
         if self.seed_dir:
             job.seed(impression_store(spark, self.seed_dir), ad_index(spark, self.seed_dir))
         events = from_topics({IMPRESSION: topic(IMPRESSION, self.impressions), CLICK: topic(CLICK, self.clicks)})
-        return [job.start(on_wall_clock(events), self.interval_ms)]
+        return [job.start(events, self.interval_ms)]
 
 
 @dataclass(frozen=True)

@@ -8,10 +8,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Recording the Python call site of every column expression takes a fifth of a small micro-batch.
+SESSION_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
+
 
 def get_session(app_name: str) -> SparkSession:
     """A session for the command line. Master and resources are left to `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS).getOrCreate()
 
 
 @contextmanager

@@ -22,8 +22,11 @@ def bucket_count(spark: SparkSession, table_bytes: int) -> int:
 
 
 def write_bucketed(rows: DataFrame, folder: Location, buckets: int) -> None:
-    """Write one sorted file per bucket, and beside them what `read_bucketed` needs to know."""
-    writer = rows.repartition(buckets, KEY).write.bucketBy(buckets, KEY).sortBy(KEY)
+    """Write sorted bucket files, and beside them what `read_bucketed` needs to know.
+
+    Rows that come hash-partitioned by request id into `buckets` partitions give one file per bucket.
+    """
+    writer = rows.write.bucketBy(buckets, KEY).sortBy(KEY)
     with _catalog_entry(folder.spark) as name:
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=folder.uri())
     (folder / _LAYOUT_FILE).publish_text(json.dumps({"buckets": buckets, "schema": rows.schema.toDDL()}))

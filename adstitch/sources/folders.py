@@ -89,6 +89,10 @@ class OwnFolder(Location):
         files, path = self._hadoop()
         files.delete(path, True)
 
+    def delete_at_exit(self) -> None:
+        files, path = self._hadoop()
+        files.deleteOnExit(path)
+
 
 def unique_suffix() -> str:
     return uuid.uuid4().hex[:12]

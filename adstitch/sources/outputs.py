@@ -42,13 +42,15 @@ class Output:
         return dict(zip(tables, together(self.folder.spark, *writes)))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write an intermediate result to the shared folder and continue from the written table.
 
     This cuts the lineage in a way that outlives executors, and gives Spark the result's true size.
+    The table lasts as long as this process.
     """
     table = shared_folder(rows.sparkSession).new_folder("step")
-    rows.write.parquet(table.path)
+    rows.write.partitionBy(*partition_by).parquet(table.path)
+    table.delete_at_exit()
     return _read_back(rows, table)
 
 

@@ -15,6 +15,8 @@ from adstitch.sources.folders import Location, OwnFolder
 from adstitch.sources.tables import batch_bytes, locate, read_table
 
 MIN_DELIVERIES = 3
+# Each batch of a matching job scans what the earlier ones stored, so history goes in few, large batches.
+MAX_DELIVERIES = 8
 
 
 class Replay:
@@ -49,7 +51,8 @@ class Replay:
         if not plan_file.exists():
             if deliveries is None:
                 size = sum(locate(spark, data_dir, name).size() for name in self._tables)
-                deliveries = max(MIN_DELIVERIES - len(pauses_ms), math.ceil(size / batch_bytes(spark)))
+                needed = min(MAX_DELIVERIES, math.ceil(size / batch_bytes(spark)))
+                deliveries = max(MIN_DELIVERIES - len(pauses_ms), needed, 1)
             plan_file.publish_text(json.dumps(self._stage(deliveries, pauses_ms)))
         plan = json.loads(plan_file.read_text())
         self._cuts, self._copy = plan["cuts"], self._folder / plan["copy"]

@@ -10,13 +10,14 @@ no trace for readers, and an upsert costs as much as its own rows rather than th
 
 import json
 from collections import deque
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from adstitch.session import together
+from adstitch.sources.bucketed import read_bucketed, write_bucketed
 from adstitch.sources.folders import Location, OwnFolder
 
 # This many parts of one level are merged into one part of the next. The number of parts, and the
@@ -25,14 +26,22 @@ MERGE_FANOUT = 16
 # Replaced parts stay for this many commits, for the sake of readers that are still at work.
 RETAINED_COMMITS = 200
 
+_PLAIN, _BUCKETED = "part", "bucketed"
+# The level of a part that holds a whole table. It is never merged with later changes.
+_WHOLE = -1
+
 
 @dataclass(frozen=True)
 class Table:
-    """`merge` combines the rows of several batches, say to the latest per key. A log keeps them all."""
+    """`merge` combines the rows of several batches, say to the latest per key. A log keeps them all.
+
+    With `buckets`, parts are stored by request id, and a join on it reads them without a shuffle.
+    """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    buckets: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -88,6 +97,12 @@ class JobState:
         """The rows of all parts, for a caller that narrows them down before merging."""
         return self._scan(table, self.last_commit().parts.get(table.name, {}))
 
+    def stream_seed(self, table: Table) -> list[DataFrame]:
+        """The part that the table started from, if it has one, as a stream that delivers it once."""
+        parts, reader = self.last_commit().parts.get(table.name, {}), self._folder.spark.readStream
+        seeds = [self._folder / table.name / part for part, level in parts.items() if level == _WHOLE]
+        return [reader.schema(table.schema).parquet(seed.path) for seed in seeds]
+
     def read(self, table: Table) -> DataFrame:
         parts = self.last_commit().parts.get(table.name, {})
         rows = self._scan(table, parts)
@@ -104,7 +119,7 @@ class JobState:
         """Add rows to some tables and replace the content of others, all or nothing."""
         add, replace, last = add or {}, replace or {}, self.last_commit()
         writes = [partial(self._add, t, rows, last.parts.get(t.name, {})) for t, rows in add.items()]
-        writes += [partial(self._write, table, rows, level=-1) for table, rows in replace.items()]
+        writes += [partial(self._write, table, rows, level=_WHOLE) for table, rows in replace.items()]
         written = together(self._folder.spark, *writes)
         parts = last.parts | {table.name: new for table, new in zip([*add, *replace], written)}
         commit = Commit(last.version + 1, batch_id, clock_ms, parts)
@@ -112,18 +127,22 @@ class JobState:
         self._last = commit
         self._clean_up()
 
-    def _scan(self, table: Table, parts) -> DataFrame:
-        spark = self._folder.spark
+    def _scan(self, table: Table, parts: Collection[str]) -> DataFrame:
+        spark, folder = self._folder.spark, self._folder / table.name
         if not parts:
             return table.conform(spark.range(1).limit(0))
-        paths = [(self._folder / table.name / part).path for part in parts]
-        return spark.read.schema(table.schema).parquet(*paths)
+        scans = [read_bucketed(folder / part) for part in parts if part.startswith(_BUCKETED)]
+        if plain := [(folder / part).path for part in parts if part.startswith(_PLAIN)]:
+            scans.append(spark.read.schema(table.schema).parquet(*plain))
+        return reduce(lambda left, right: left.union(right), scans)
 
     def _write(self, table: Table, rows: DataFrame, level: int) -> dict[str, int]:
-        """Write one part. Level -1 marks a whole table, which is never merged with later changes."""
-        part = (self._folder / table.name).new_folder("part")
+        part = (self._folder / table.name).new_folder(_BUCKETED if table.buckets else _PLAIN)
         self._own_parts[part.name] = part
-        table.conform(rows).write.parquet(part.path)
+        if table.buckets:
+            write_bucketed(table.conform(rows), part, table.buckets)
+        else:
+            table.conform(rows).write.parquet(part.path)
         return {part.name: level}
 
     def _add(self, table: Table, rows: DataFrame, parts: dict[str, int]) -> dict[str, int]:

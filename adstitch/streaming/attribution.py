@@ -1,23 +1,42 @@
-"""Incremental attribution: the impression table, waiting clicks, the Ad index and live spend."""
+"""Incremental attribution: the impression table, waiting clicks and the Ad index."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from adstitch.events import AD_FIELDS, CLICK, ENVELOPE, IMPRESSION, IMPRESSION_DETAILS, KEY, ddl
-from adstitch.functions.values import billable_cost, sum_if
+from adstitch.functions.values import sum_if
 from adstitch.operators.attribution import ATTRIBUTED, PENDING
 from adstitch.operators.keyed import latest, union_all, with_defaults
 from adstitch.operators.retries import Backlog, Policy, RetryEverySlot
 from adstitch.operators.skew import fits_broadcast
-from adstitch.session import cached
+from adstitch.session import SHUFFLE_PARTITIONS, cached
 from adstitch.sources.folders import Location
 from adstitch.sources.state import Table
 from adstitch.streaming.events import is_event
 from adstitch.streaming.job import StreamingJob
 
-Narrowing = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class ClickedRequests:
+    """The request ids of a batch's clicks, with their measured size."""
+
+    ids: DataFrame
+    count: int
+    text_bytes: int
+
+    def narrow(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Drop the rows of other requests, if that can be done without shuffling `rows`."""
+        if fits_broadcast(self.ids, self.count, self.text_bytes):
+            ids = F.broadcast(self.ids)
+        elif buckets:
+            fits_task = fits_broadcast(self.ids, self.count // buckets, self.text_bytes // buckets)
+            ids = self.ids.distinct().hint("shuffle_hash" if fits_task else "merge")
+        else:
+            return rows
+        return rows.join(ids, KEY, "left_semi").select(*rows.columns)
 
 
 class MatchingJob(StreamingJob):
@@ -37,15 +56,20 @@ class MatchingJob(StreamingJob):
         policy: Policy = RetryEverySlot(),
         *,
         end_ms: int | None = None,
+        buckets: int | None = None,
         mirrors: Mapping[str, Callable[[DataFrame], None]] | None = None,
     ):
-        """`end_ms` is the last arrival time of a bounded input. Until then the newest slot stays open."""
+        """`end_ms` is the last arrival time of a bounded input. Until then the newest slot stays open.
+
+        Give `buckets` if batches can have more clicks than fit a broadcast, so that even those leave
+        the impression table where it is.
+        """
         super().__init__(folder, mirrors)
         self._policy, self._end_ms = policy, end_ms
         details = ddl(field for field in AD_FIELDS if field.name in self.details)
         click = f"{ENVELOPE}, {ddl(CLICK.fields)}"
         found = f"impression_seq bigint, impression_arrival_ms bigint, {details}"
-        self._impressions = Table("impressions", f"{ENVELOPE}, {KEY} string, {details}", latest)
+        self._impressions = Table("impressions", f"{ENVELOPE}, {KEY} string, {details}", latest, buckets)
         self._waiting = Table("waiting_clicks", f"{click}, outcome string, attempts bigint")
         self._settled = Table("settled_clicks", f"{self._waiting.schema}, {found}")
         self._quarantine = Table("quarantine", f"kind string, rejected string, {click}, {details}, payload binary")
@@ -61,7 +85,13 @@ class MatchingJob(StreamingJob):
     def _seed(self, tables: Mapping[Table, DataFrame]) -> None:
         if self.state.last_commit().version == 0:
             # Seeded rows get a null envelope, which any later write outranks.
-            self.state.commit(None, replace={t: t.conform(with_defaults(rows)) for t, rows in tables.items()})
+            spread = {t: rows.repartition(t.buckets, KEY) if t.buckets else rows for t, rows in tables.items()}
+            self.state.commit(None, replace={table: with_defaults(rows) for table, rows in spread.items()})
+
+    def settings(self) -> dict[str, str]:
+        """With as many shuffle partitions as buckets, an upsert comes out of its aggregate bucketed."""
+        buckets = self._impressions.buckets
+        return super().settings() | ({SHUFFLE_PARTITIONS: str(buckets)} if buckets else {})
 
     def impressions(self) -> DataFrame:
         return self.state.read(self._impressions).drop("seq", "arrival_ms")
@@ -94,23 +124,27 @@ class MatchingJob(StreamingJob):
                 return
 
             clicks = events.where(is_event(CLICK)).select("seq", "arrival_ms", *CLICK.columns, "attempts")
-            narrow = _narrowing(clicks, sizes)
+            clicked = ClickedRequests(clicks.select(KEY), sizes.clicks, sizes.click_key_bytes)
             backlog = Backlog(
                 clicks,
-                narrow(impressions),
+                clicked.narrow(impressions),
                 now_ms,
                 complete=self.is_complete(now_ms),
-                stored=narrow(self.state.unmerged(self._impressions)),
+                stored=self.stored_impressions(events, clicked),
                 row_count=sizes.clicks + sizes.impressions,
             )
             with cached(self._policy.settle(backlog)) as outcomes:
                 pending = F.col("outcome") == PENDING
                 added[self._settled] = outcomes.where(~pending)
-                added |= self.on_attributed(outcomes.where(F.col("outcome") == ATTRIBUTED), narrow)
+                added |= self.on_attributed(outcomes.where(F.col("outcome") == ATTRIBUTED), clicked)
                 replaced = {self._waiting: outcomes.where(pending)}
                 self.state.commit(batch_id, add=added, replace=replaced, clock_ms=now_ms)
 
-    def on_attributed(self, attributed: DataFrame, narrow: Narrowing) -> dict[Table, DataFrame]:
+    def stored_impressions(self, events: DataFrame, clicked: ClickedRequests) -> DataFrame:
+        """The impressions of earlier batches, at least the last of each clicked request."""
+        return clicked.narrow(self.state.unmerged(self._impressions), self._impressions.buckets)
+
+    def on_attributed(self, attributed: DataFrame, clicked: ClickedRequests) -> dict[Table, DataFrame]:
         """Further rows to commit with a batch, given its attributed clicks."""
         return {}
 
@@ -125,18 +159,6 @@ def _measure(events: DataFrame) -> Row:
     ).first()
 
 
-def _narrowing(clicks: DataFrame, sizes: Row) -> Narrowing:
-    """A filter that drops unclicked requests during the scan, if the clicked ids are few enough.
-
-    A live batch thus shuffles only the stored rows that it needs. A batch too large for that is
-    itself comparable to the table, and shuffles all of it.
-    """
-    if not fits_broadcast(clicks, sizes.clicks, sizes.click_key_bytes):
-        return lambda rows: rows
-    clicked = F.broadcast(clicks.select(KEY))
-    return lambda rows: rows.join(clicked, KEY, "left_semi").select(*rows.columns)
-
-
 class AttributionJob(MatchingJob):
     """Matching that also keeps the index `ads`, where a request's last attributed click wins.
 
@@ -156,49 +178,5 @@ class AttributionJob(MatchingJob):
     def ads(self) -> DataFrame:
         return self.state.read(self._ads).drop("seq", "arrival_ms")
 
-    def on_attributed(self, attributed: DataFrame, narrow: Narrowing) -> dict[Table, DataFrame]:
+    def on_attributed(self, attributed: DataFrame, clicked: ClickedRequests) -> dict[Table, DataFrame]:
         return {self._ads: attributed}
-
-
-def _add_up(totals: DataFrame) -> DataFrame:
-    sums = totals.groupBy("ad_id", "magnitude").agg(F.sum("ads").alias("ads"), F.sum("amount").alias("amount"))
-    return sums.where("ads != 0 OR amount != 0")
-
-
-class SpendJob(AttributionJob):
-    """Attribution that also keeps `spend` per ad, committed together with the Ad index.
-
-    Taking a cost back out of a sum of doubles leaves an error behind, and after an absurd cost
-    nothing else. So costs are summed as decimals, in one total for each range of magnitude.
-    """
-
-    details = ("ad_id", "advertiser_cost", "impression_time")
-    _spend = Table("spend", "ad_id string, magnitude int, ads bigint, amount decimal(38,12)", _add_up)
-    _DIGITS_PER_MAGNITUDE = 6
-
-    def on_attributed(self, attributed: DataFrame, narrow: Narrowing) -> dict[Table, DataFrame]:
-        writes = union_all(
-            [
-                attributed.select(*self._ads.columns, F.lit(False).alias("indexed")),
-                narrow(self.state.unmerged(self._ads)).withColumn("indexed", F.lit(True)),
-            ]
-        )
-        ad = F.struct("arrival_ms", "seq", "ad_id", billable_cost().alias("cost"))
-        changes = (
-            writes.groupBy(KEY)
-            .agg(F.max(F.when(F.col("indexed"), ad)).alias("old"), F.max(ad).alias("new"))
-            .where("NOT old <=> new")
-            .selectExpr("stack(2, new.ad_id, new.cost, 1L, old.ad_id, old.cost, -1L) AS (ad_id, cost, ads)")
-            .where("ad_id IS NOT NULL")
-        )
-        step = self._DIGITS_PER_MAGNITUDE
-        magnitude = F.greatest((F.floor(F.log10(F.abs("cost")) / step) - 1) * step, F.lit(-300)).cast("int")
-        amount = (F.col("cost") * F.col("ads") / F.pow(10, "magnitude")).cast("decimal(38,12)")
-        entries = changes.withColumn("magnitude", magnitude).withColumn("amount", amount)
-        return super().on_attributed(attributed, narrow) | {self._spend: entries}
-
-    def spend(self) -> DataFrame:
-        """The number of Ads and their summed cost, for each ad that holds any."""
-        value = F.col("amount").cast("double") * F.pow(10, "magnitude")
-        totals = self.state.read(self._spend).groupBy("ad_id")
-        return totals.agg(F.sum("ads").alias("ads"), F.sum(value).alias("spend"))

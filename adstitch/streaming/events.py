@@ -37,17 +37,6 @@ def with_ticks(events: DataFrame, others: DataFrame) -> DataFrame:
     return union_all([events, others.select(F.col("arrival_ms").alias("clock_ms"))])
 
 
-def on_wall_clock(events: DataFrame) -> DataFrame:
-    """Time the events by the real clock, which goes on ticking while none arrives.
-
-    In a stream, `current_timestamp` is the batch's time as kept in the checkpoint, so a batch that
-    runs again after a failure sees the same clock.
-    """
-    ticks = events.sparkSession.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
-    ticking = union_all([events, ticks.select(F.col("value").alias("clock_ms"))])
-    return ticking.withColumn("clock_ms", F.unix_millis(F.current_timestamp()))
-
-
 def is_event(kind: Kind) -> Column:
     """Whether a row is a usable event of this kind."""
     return (F.col("kind") == kind.name) & F.col("rejected").isNull()

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from adstitch.session import configured
+from adstitch.session import SHUFFLE_PARTITIONS, configured
 from adstitch.sources.folders import Location
 from adstitch.sources.state import JobState
 
@@ -16,7 +16,6 @@ _STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.1
 
 
@@ -91,7 +90,7 @@ class AggregatingJob(StreamingJob):
         """Keep state off the heap and, on one machine, in one store per core, unless told otherwise."""
         defaults = dict(_STATE_STORE_DEFAULTS)
         if self.spark.sparkContext.master.startswith("local"):
-            defaults[_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
+            defaults[SHUFFLE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
         return super().settings() | {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
 
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -104,9 +103,8 @@ class AggregatingJob(StreamingJob):
     def has_started(self) -> bool:
         return self.state.last_commit().batch_id is not None
 
-    def open_groups(self, operator_id: int = 0) -> DataFrame:
+    def open_groups(self) -> DataFrame:
         """The keys and partial aggregates that were still in the state store at the last commit."""
-        options = {"operatorId": operator_id, "batchId": self.state.last_commit().batch_id}
-        groups = self.spark.read.format("statestore").options(**options).load(self.checkpoint.path)
+        groups = self.spark.read.load(self.checkpoint.path, "statestore", batchId=self.state.last_commit().batch_id)
         keys, values = (groups.schema[part].dataType.names for part in ("key", "value"))
         return groups.select("key.*", *[f"value.{name}" for name in values if name not in keys])

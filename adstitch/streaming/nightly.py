@@ -12,16 +12,17 @@ from adstitch.operators.keyed import latest
 from adstitch.operators.retries import RetryEverySlot
 from adstitch.session import configured
 from adstitch.sources.folders import Location
+from adstitch.sources.outputs import materialize
 from adstitch.sources.state import Table
-from adstitch.streaming.attribution import AttributionJob, Narrowing
+from adstitch.streaming.attribution import AttributionJob, ClickedRequests
 from adstitch.streaming.events import from_feeds
 
 
 class NightlyJob(AttributionJob):
     """A day is one slot and one commit. Unfound clicks carry over if their deadline is past midnight."""
 
-    def __init__(self, folder: Location, ttl_ms: int = CLICK_TTL_MS):
-        super().__init__(folder, RetryEverySlot(DAY, ttl_ms))
+    def __init__(self, folder: Location, ttl_ms: int = CLICK_TTL_MS, *, buckets: int | None = None):
+        super().__init__(folder, RetryEverySlot(DAY, ttl_ms), buckets=buckets)
 
     @property
     def _ads(self) -> Table:
@@ -30,7 +31,7 @@ class NightlyJob(AttributionJob):
     def is_complete(self, now_ms: int) -> bool:
         return True
 
-    def on_attributed(self, attributed: DataFrame, narrow: Narrowing) -> dict[Table, DataFrame]:
+    def on_attributed(self, attributed: DataFrame, clicked: ClickedRequests) -> dict[Table, DataFrame]:
         found_on = utc_day(F.greatest("arrival_ms", "impression_arrival_ms"))
         return {self._ads: attributed.withColumn("written_day", found_on)}
 
@@ -39,14 +40,16 @@ class NightlyJob(AttributionJob):
 
         A day without events needs no run: what expires on it is worked out on the next.
         """
-        events = from_feeds(feeds)
-        arrival = F.col("arrival_ms")
-        finished = self.state.last_commit().batch_id
+        arrival, finished = F.col("arrival_ms"), self.state.last_commit().batch_id
+        events = from_feeds(feeds).withColumn("day", period(arrival, DAY))
         if finished is not None:
             events = events.where(arrival >= (finished + 1) * DAY)
         if before_ms is not None:
             events = events.where(arrival < before_ms // DAY * DAY)
-        days = events.agg(F.collect_set(period(arrival, DAY))).first()[0]
+        days = sorted(events.agg(F.collect_set("day")).first()[0])
+        if len(days) > 1:
+            # One pass puts each day in a folder, instead of a pass over all days for each.
+            events = materialize(events, ["day"])
         with configured(self.spark, self.settings()):
-            for day in sorted(days):
-                self.run_batch(events.where(arrival.between(day * DAY, (day + 1) * DAY - 1)), day)
+            for day in days:
+                self.run_batch(events.where(F.col("day") == day), day)

@@ -7,12 +7,13 @@ import pytest
 from adstitch.events import CLICK, IMPRESSION
 from adstitch.operators.retries import ReleaseOnArrival, RetryEveryBatch, RetryEverySlot
 from adstitch.sources.tables import SCHEMAS
-from adstitch.streaming.attribution import AttributionJob, MatchingJob, SpendJob
+from adstitch.streaming.attribution import AttributionJob, MatchingJob
 from adstitch.streaming.bursts import ClickBurstsJob
 from adstitch.streaming.events import from_feeds
 from adstitch.streaming.intervals import UnclickedJob, WindowedMatchJob
 from adstitch.streaming.monitors import IntakeErrorsJob, ThroughputJob, TrendingJob
 from adstitch.streaming.resends import DedupeJob
+from adstitch.streaming.spend import SpendJob
 from adstitch.streaming.windows import AppWindowsJob
 from tests.odd_data import START_MS
 from tests.support import assert_same_rows, write_tables
