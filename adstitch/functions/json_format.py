@@ -3,11 +3,12 @@
 `from_json` alone is too forgiving for an intake: it ignores whatever follows the first value, and
 it respells numbers and forgets whether they were quoted. So every string and bare literal is first
 rewritten to a *token*, the JSON string `<literal>:<string content>`, and a closing element is put
-behind the body. Spark's parser still judges the syntax and undoes the escapes:
+behind the body. Spark's parser still checks the syntax and undoes the escapes:
 
     {"a": 1e3, "b": "x"}   is parsed as   [{":a": "1e3:", ":b": ":x"}, {"end": ""}]
 
-A null stays null, and a nested object or array comes out as JSON text.
+A null stays null, and a nested object or array comes out as JSON text. Half of an escaped surrogate
+pair, which UTF-8 cannot hold, reads as `?`.
 """
 
 from collections.abc import Iterable
@@ -18,9 +19,12 @@ from pyspark.sql import functions as F
 from adstitch.events import COST, TEXT, TIME, Field, Kind
 from adstitch.functions.values import is_finite, names_where, unless_default
 
-# The grammar of RFC 8259. A literal in front of a colon is left bare, for the parser to refuse.
+# The number of RFC 8259.
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_STRING_OR_LITERAL = rf'"(?>([^"\\]*(?:\\.[^"\\]*)*+))"|({_NUMBER}|true|false)(?![ \t\r\n]*+:)'
+# A string may run to the end, and a number never starts inside another, so no text is scanned twice.
+_STRING = r'"(?s)(?>([^"\\]*(?:\\.[^"\\]*)*+))(?:"|\\?\z)'
+# A literal in front of a colon is left bare, for the parser to refuse.
+_LITERAL = rf"(?<![0-9])({_NUMBER}|true|false)(?![ \t\r\n]*+:)"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 _BIGINT_DIGITS = 19
@@ -28,7 +32,7 @@ _BIGINT_DIGITS = 19
 
 def wrapped_body(body: Column) -> Column:
     """The parsed body and its closing element. Give this a column, then pass it to `members`."""
-    tokens = F.regexp_replace(body, _STRING_OR_LITERAL, '"$2:$1"')
+    tokens = F.regexp_replace(body, f"{_STRING}|{_LITERAL}", '"$2:$1"')
     wrapped = F.concat(F.lit("["), tokens, F.lit(',{"end":""}]'))
     return F.from_json(wrapped, "array<map<string,string>>", _STRICT)
 
@@ -111,7 +115,7 @@ def _whole_number(text: Column) -> Column:
     integer, fraction, exponent = (
         F.regexp_extract(text, r"([0-9]+)\.?([0-9]*)[eE]?(.*)", group) for group in (1, 2, 3)
     )
-    digits = F.rtrim(F.concat(integer, fraction), F.lit("0"))
+    digits = F.regexp_replace(F.concat(integer, fraction), "(?<!0)0++$", "")
     power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast(TIME)
     zeros = power + F.length(integer) - F.length(digits)
     return F.when(digits == "", 0).when(

@@ -1,7 +1,8 @@
 """Finding pairs of similar sets without comparing all pairs.
 
-MinHash bands propose pairs, and each proposal is then counted exactly. Sets stay rows throughout,
-so no task holds a whole set and a member that most sets share costs nothing extra.
+Equal sets are first collapsed into one. MinHash bands then propose pairs among the rest, and each
+proposal is counted exactly. Sets stay rows throughout, so no task holds a whole set, and a member
+that most sets share costs nothing extra.
 """
 
 import math
@@ -12,53 +13,79 @@ from pyspark.sql import functions as F
 from adstitch.sources.outputs import materialize
 
 _HASHES_PER_BAND = 5
-# The chance to miss a pair that is just similar enough. Equal sets agree in every band.
+# The chance to miss a pair that is just similar enough.
 _MISS_RATE = 0.01
 _TILE_SETS = 500
 
 
 def similar_sets(members: DataFrame, min_percent: int, min_size: int) -> DataFrame:
-    """From rows (`owner`, `member`), the pairs `a < b` that share at least `min_percent` of their union.
+    """From rows (`owner`, `member`), the owners `a < b` whose sets share at least `min_percent` of their union.
 
     Returns `a`, `b`, the number of `shared` members and the `similarity`.
     """
     members = materialize(members.distinct())
-    signatures = materialize(_signatures(members, min_percent / 100).where(F.col("size") >= min_size))
-    pairs = _proposals(signatures).where(100 * F.col("small_size") >= min_percent * F.col("large_size"))
-    shared = (
-        pairs.distinct()
-        .join(members.withColumnRenamed("owner", "small"), "small")
-        .join(members.withColumnRenamed("owner", "large"), ["large", "member"], "left_semi")
-        .groupBy(*pairs.columns)
-        .agg(F.count("*").alias("shared"))
+    sets = materialize(_signatures(members, min_percent / 100).where(F.col("size") >= min_size))
+    distinct_sets = sets.groupBy("fingerprint", "size").agg(
+        F.min("owner").alias("owner"), F.first("buckets").alias("buckets"), F.count("*").alias("copies")
+    )
+    overlaps = _overlaps(_proposals(distinct_sets, min_percent), members)
+    similar = overlaps.where(100 * F.col("shared") >= min_percent * F.col("either"))
+    equal = distinct_sets.where("copies > 1").selectExpr(
+        "fingerprint AS set_a", "fingerprint AS set_b", "size AS shared", "size AS either"
     )
-    union = F.col("small_size") + F.col("large_size") - F.col("shared")
-    return shared.where(100 * F.col("shared") >= min_percent * union).select(
-        F.least("small", "large").alias("a"),
-        F.greatest("small", "large").alias("b"),
-        "shared",
-        (F.col("shared") / union).alias("similarity"),
+
+    pairs = similar.unionByName(equal)
+    for side in "ab":
+        pairs = _join_in_tiles(pairs, sets.selectExpr(f"fingerprint AS set_{side}", f"owner AS {side}"), f"set_{side}")
+    return pairs.where("set_a != set_b OR a < b").selectExpr(
+        "least(a, b) AS a", "greatest(a, b) AS b", "shared", "shared / either AS similarity"
     )
 
 
 def _signatures(members: DataFrame, similarity: float) -> DataFrame:
+    """Per owner: the set's `size`, a 128-bit `fingerprint`, and the `buckets` of its MinHash bands."""
     band_misses = max(1 - similarity**_HASHES_PER_BAND, _MISS_RATE)
     bands = range(math.ceil(math.log(_MISS_RATE) / math.log(band_misses)))
     minima = [", ".join(f"min(xxhash64(code, {band}, {n}))" for n in range(_HASHES_PER_BAND)) for band in bands]
-    buckets = F.expr(f"array({', '.join(f'xxhash64({band})' for band in minima)})")
-    coded = members.select("owner", F.xxhash64("member").alias("code"))
-    return coded.groupBy("owner").agg(F.count("*").alias("size"), buckets.alias("buckets"))
+    return (
+        members.withColumn("code", F.xxhash64("member"))
+        .groupBy("owner")
+        .agg(
+            F.count("*").alias("size"),
+            F.expr("concat(bit_xor(code), ':', bit_xor(xxhash64(1, member))) AS fingerprint"),
+            F.expr(f"array({', '.join(f'xxhash64({band})' for band in minima)}) AS buckets"),
+        )
+    )
 
 
-def _proposals(signatures: DataFrame) -> DataFrame:
-    """The pairs of sets that agree in a band, the smaller set first.
+def _proposals(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs (`small`, `large`) of sets that agree in a band and are close enough in size."""
+    entries = sets.selectExpr("struct(size, owner, fingerprint) AS small", "explode(buckets) AS bucket")
+    pairs = _join_in_tiles(entries, entries.withColumnRenamed("small", "large"), "bucket")
+    return pairs.where(f"small < large AND 100 * small.size >= {min_percent} * large.size").drop("bucket").distinct()
 
-    A bucket of many near-copies is split into tiles, so that its pairs come from many tasks.
-    """
-    entries = signatures.select("owner", "size", F.explode("buckets").alias("bucket"))
-    tiling = entries.groupBy("bucket").count().where("count > 1")
-    entries = entries.join(tiling.select("bucket", F.ceil(F.col("count") / _TILE_SETS).alias("tiles")), "bucket")
-    small = entries.selectExpr("bucket", "pmod(xxhash64(owner), tiles) AS tile", "owner AS small", "size AS small_size")
-    large = entries.selectExpr("bucket", "explode(sequence(0, tiles - 1)) AS tile", "owner AS large", "size AS large_size")
-    ordered = "small_size < large_size OR (small_size = large_size AND small < large)"
-    return small.join(large.hint("merge"), ["bucket", "tile"]).where(ordered).drop("bucket", "tile")
+
+def _overlaps(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The number of members `shared` by the sets of each pair, and of those in `either`."""
+    pairs = pairs.selectExpr(
+        "small.owner AS small",
+        "large.owner AS large",
+        "small.fingerprint AS set_a",
+        "large.fingerprint AS set_b",
+        "small.size + large.size AS sizes",
+    )
+    return (
+        pairs.join(members.withColumnRenamed("owner", "small"), "small")
+        .join(members.withColumnRenamed("owner", "large"), ["large", "member"], "left_semi")
+        .groupBy("set_a", "set_b", "sizes")
+        .count()
+        .selectExpr("set_a", "set_b", "count AS shared", "sizes - count AS either")
+    )
+
+
+def _join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key with many `right` rows is split over several tasks."""
+    tiling = right.groupBy(key).agg(F.ceil(F.count("*") / _TILE_SETS).alias("tiles"))
+    left = left.join(tiling, key).withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
+    right = right.join(tiling, key).withColumn("tile", F.pmod(F.xxhash64(*right.columns), F.col("tiles")))
+    return left.drop("tiles").join(right.drop("tiles").hint("merge"), [key, "tile"]).drop("tile")

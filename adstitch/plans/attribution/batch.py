@@ -21,7 +21,7 @@ from adstitch.operators.attribution import (
 from adstitch.operators.intake import damaged, sound
 from adstitch.operators.keyed import keyless, union_all
 from adstitch.operators.requests import requests
-from adstitch.operators.skew import lookup
+from adstitch.operators.skew import hot_keys, lookup
 from adstitch.plans import inputs
 from adstitch.session import cached
 from adstitch.sources.bucketed import bucket_count, read_bucketed, write_bucketed
@@ -126,9 +126,9 @@ def colocated_match(
     table = Output(spark, output).folder / "impressions"
     buckets = buckets or bucket_count(spark, locate(spark, data_dir, "impression_store").size())
     write_bucketed(inputs.impression_store(spark, data_dir).repartition(buckets, KEY), table, buckets)
+    clicks = inputs.usable_clicks(spark, data_dir)
     # The hint rules out a broadcast of the table, however small it is.
-    clicks = inputs.usable_clicks(spark, data_dir).hint("merge")
-    return lookup(clicks, read_bucketed(table)).select("seq", *AD_COLUMNS)
+    return lookup(clicks.hint("merge"), read_bucketed(table), hot=hot_keys(clicks)).select("seq", *AD_COLUMNS)
 
 
 def attribute_clicks_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def ad_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_defaults(read_table(spark, data_dir, "ad_index"))
 
 
-def judged_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def labelled_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Every request with `columns` and whether it was clicked; see `operators.requests`."""
     return with_clicks(requests(usable_impressions(spark, data_dir), *columns), usable_clicks(spark, data_dir))
 

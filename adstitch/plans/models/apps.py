@@ -10,7 +10,7 @@ from adstitch.operators.clustering import cluster
 from adstitch.operators.requests import is_placed
 from adstitch.operators.skew import lookup
 from adstitch.operators.timeline import Timeline
-from adstitch.plans.inputs import hourly_traffic, judged_requests
+from adstitch.plans.inputs import hourly_traffic, labelled_requests
 from adstitch.plans.models.effects import TRAIN_BEFORE_MS
 from adstitch.sources.outputs import materialize
 
@@ -32,7 +32,7 @@ def segment_apps(spark: SparkSession, data_dir: str, *, segments: int = 4, min_r
     }
     shares = [(F.count_if(sign) / F.count("*")).alias(name) for name, sign in signs.items()]
     apps = (
-        judged_requests(spark, data_dir, "app_id", "arrival_ms")
+        labelled_requests(spark, data_dir, "app_id", "arrival_ms")
         .where("app_id != ''")
         .groupBy("app_id")
         .agg(F.count("*").alias("requests"), *shares)
@@ -79,7 +79,7 @@ def recommend_ads(
     Apps are grouped into `tastes` by the ads clicked in them. An ad's score is its success within
     the app's group; its success overall breaks ties and ranks the ads that are new to the group.
     """
-    shown = judged_requests(spark, data_dir, "ad_id", "app_id", "arrival_ms")
+    shown = labelled_requests(spark, data_dir, "ad_id", "app_id", "arrival_ms")
     clicked = shown.where(F.col("clicked") & is_placed() & (F.col("arrival_ms") < train_before_ms))
     pairs = materialize(clicked.groupBy("app_id", "ad_id").agg(F.log2(1 + F.count("*")).alias("success")))
     apps = materialize(_taste_groups(pairs, tastes))

@@ -8,7 +8,7 @@ from adstitch.functions.values import is_priced
 from adstitch.operators.effects import EffectsModel, fit_clicks, fit_prices
 from adstitch.operators.placements import APP, Placements
 from adstitch.operators.requests import HUMAN_DELAY_MS, is_placed, requests
-from adstitch.plans.inputs import judged_requests, usable_impressions
+from adstitch.plans.inputs import labelled_requests, usable_impressions
 from adstitch.sources.outputs import Output, materialize
 
 TRAIN_BEFORE_MS = 1_741_910_400_000  # 2025-03-14
@@ -23,7 +23,7 @@ def ad_app_click_effects(spark: SparkSession, data_dir: str, *, passes: int = PA
 
     An effect is the factor by which an ad or an app moves the overall click-through rate.
     """
-    model = fit_clicks(judged_requests(spark, data_dir, "ad_id", "app_id").where(is_placed()), passes)
+    model = fit_clicks(labelled_requests(spark, data_dir, "ad_id", "app_id").where(is_placed()), passes)
     return model.table.where("entity != 'base'").select("entity", "entity_id", "requests", "clicked", "effect")
 
 
@@ -34,7 +34,7 @@ def predict_clicks(
 
     The model is written to `click_model`; `EffectsModel` on that table scores without training.
     """
-    shown = judged_requests(spark, data_dir, "ad_id", "app_id", "arrival_ms")
+    shown = labelled_requests(spark, data_dir, "ad_id", "app_id", "arrival_ms")
     shown = materialize(shown.select(KEY, "ad_id", "app_id", "arrival_ms", "clicked"))
     is_history = F.col("arrival_ms") < train_before_ms
     model = fit_clicks(shown.where(is_history), _PREDICTION_PASSES)
@@ -64,7 +64,7 @@ def app_risk_propagation(spark: SparkSession, data_dir: str, *, passes: int = PA
     An ad takes the mean risk of its apps. An app's risk is half its own share of suspect requests
     and half the mean of its ads. Every request weighs the same.
     """
-    shown = judged_requests(spark, data_dir, "ad_id", "app_id").where(is_placed())
+    shown = labelled_requests(spark, data_dir, "ad_id", "app_id").where(is_placed())
     suspect = F.count_if(F.col("fastest_click_ms") < HUMAN_DELAY_MS).alias("suspect")
     placements = Placements(shown.groupBy("ad_id", "app_id").agg(F.count("*").alias("requests"), suspect))
     own_risk = F.sum("suspect") / F.sum("requests")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adstitch.functions.times import utc_day, utc_hour, utc_weekday
 from adstitch.functions.values import billable_cost, sum_if
 from adstitch.operators.requests import click_rate, is_placed, request_counts
-from adstitch.plans.inputs import ad_index, judged_requests
+from adstitch.plans.inputs import ad_index, labelled_requests
 from adstitch.sources.outputs import Output, materialize
 
 
@@ -21,7 +21,7 @@ def _spend() -> Column:
 def ad_daily_performance(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The advertiser's report: requests, clicks, click-through rate, apps and spend per ad and day."""
     report = (
-        judged_requests(spark, data_dir, "ad_id", "app_id", "advertiser_cost")
+        labelled_requests(spark, data_dir, "ad_id", "app_id", "advertiser_cost")
         .groupBy("ad_id", utc_day("impression_time").alias("day"))
         .agg(*request_counts(), F.expr("count(DISTINCT nullif(app_id, '')) AS apps"), _spend())
         .select("ad_id", "day", "requests", "clicked", click_rate().alias("ctr"), "apps", "spend")
@@ -34,7 +34,7 @@ def app_rolling_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     days = Window.partitionBy("app_id").orderBy(F.unix_date("day"))
     week = days.rangeBetween(-6, 0)
     return (
-        judged_requests(spark, data_dir, "app_id", "advertiser_cost")
+        labelled_requests(spark, data_dir, "app_id", "advertiser_cost")
         .groupBy("app_id", utc_day("impression_time").alias("day"))
         .agg(*request_counts(), _spend())
         .withColumn("ctr_7d", F.sum("clicked").over(week) / F.sum("requests").over(week))
@@ -45,7 +45,7 @@ def app_rolling_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_ads_per_app(spark: SparkSession, data_dir: str, *, places: int = 5) -> DataFrame:
     """For each app, the ads that earn it the most clicks; of two equals, the one that needed fewer requests."""
     ads = (
-        judged_requests(spark, data_dir, "ad_id", "app_id")
+        labelled_requests(spark, data_dir, "ad_id", "app_id")
         .where(is_placed())
         .groupBy("app_id", "ad_id")
         .agg(*request_counts())
@@ -64,7 +64,7 @@ def top_ads_per_app(spark: SparkSession, data_dir: str, *, places: int = 5) -> D
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, click-through rate and price by weekday and hour, for scheduling ads."""
     hours = (
-        judged_requests(spark, data_dir, "advertiser_cost")
+        labelled_requests(spark, data_dir, "advertiser_cost")
         .where("impression_time > 0")
         .groupBy(utc_weekday("impression_time").alias("weekday"), utc_hour("impression_time").alias("hour"))
         .agg(*request_counts(), _spend())
@@ -82,7 +82,7 @@ def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow ads from their launch day: how many keep running, and how their click-through rate wears off."""
     ad_days = (
-        judged_requests(spark, data_dir, "ad_id", "arrival_ms")
+        labelled_requests(spark, data_dir, "ad_id", "arrival_ms")
         .where("ad_id != ''")
         .groupBy("ad_id", utc_day("arrival_ms").alias("day"))
         .agg(*request_counts())

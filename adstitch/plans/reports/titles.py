@@ -11,7 +11,7 @@ from adstitch.operators.components import components
 from adstitch.operators.keyed import with_defaults
 from adstitch.operators.requests import click_rate, request_counts
 from adstitch.operators.skew import lookup
-from adstitch.plans.inputs import ad_index, judged_requests, raw_feed
+from adstitch.plans.inputs import ad_index, labelled_requests, raw_feed
 from adstitch.sources.outputs import Output, materialize
 
 SAVED_SEARCHES = ("winter boots", "free trial", "smart camera sale")
@@ -54,7 +54,7 @@ def title_term_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `lift` compares a word's rate with that of all requests. Each title is split once per ad.
     """
-    shown = judged_requests(spark, data_dir, "ad_id", "ad_title")
+    shown = labelled_requests(spark, data_dir, "ad_id", "ad_title")
     titles = materialize(shown.groupBy("ad_id", "ad_title").agg(*request_counts()))
     overall = titles.agg(F.sum("clicked") / F.sum("requests")).scalar()
     return (

@@ -26,7 +26,7 @@ _UNTIMELY = Table("untimely_events", f"kind string, {ENVELOPE}, {ddl(AD_FIELDS)}
 
 
 class IntervalJob(StreamingJob):
-    """Judge each event of one kind once, as soon as no timely event can change the verdict.
+    """Decide on each event of one kind once, as soon as no timely event can change the verdict.
 
     The input is a stream of `streaming.events` in arrival order. The *horizon* trails the latest
     arrival by the allowed lateness: every timely event still to come is dated at or after it.

@@ -16,6 +16,7 @@ _STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _POLL_SECONDS = 0.1
 
 
@@ -97,7 +98,9 @@ class AggregatingJob(StreamingJob):
         if self.state.has_finished(batch_id):
             # The state store advances only if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()
-        else:
+            return
+        # Spark turns adaptive execution off for a stateful query, but the work on its output can use it.
+        with configured(batch.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
             self.process(batch, batch_id)
 
     def has_started(self) -> bool:

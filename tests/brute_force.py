@@ -111,7 +111,7 @@ def _member_value(value, type_):
         return None
     text = json.dumps(value) if isinstance(value, bool) else str(value)
     if type_ is str:
-        return text
+        return text.encode(errors="replace").decode()
     if type_ is float and text in ("NaN", "Infinity", "-Infinity"):
         return float(text)
     if not _NUMBER.fullmatch(text):

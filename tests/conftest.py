@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from adstitch.operators.skew import BROADCAST_SETTING, SAMPLING_SETTING
-from adstitch.session import configured
+from adstitch.session import SESSION_DEFAULTS, configured
 from adstitch.sources.folders import Location
 from tests.odd_data import odd_tables
 from tests.support import write_tables
@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config(map=SESSION_DEFAULTS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -42,10 +42,8 @@ ODD_BODIES = [
     *['{"request\\u0049d":"\\u0061\\/\\"\\\\"}', '{"requestId":"\\x"}', '{"requestId":"a\nb"}', '{"requestId":"\\\'"}'],
     *['{"requestId":"a","requestId":"b"}', '{"requestId":"a","requestId":null}', '{"requestId":"a","requestId":[]}'],
     *['{"requestId":{"x":[1,{"y":2,"y":3}]},"requestId":"a"}', '{"requestId":{"x":01},"requestId":"a"}'],
-    *[
-        f'{{"requestId":{value}}}'
-        for value in '1.50 -0 1E+3 123456789012345678901234567890 true false True NaN {} "{}" ":" "\\ud83c\\udf89"'.split()
-    ],
+    *[f'{{"requestId":{value}}}' for value in "1.50 -0 1E+3 123456789012345678901234567890 true false True".split()],
+    *[f'{{"requestId":{value}}}' for value in 'NaN {} "{}" ":" "\\ud83c\\udf89"'.split()],
     *[
         f'{{"requestId":"a","{name}":{quote}{value}{quote}}}'
         for name in ("clickTime", "impressionTime", "advertiserCost")

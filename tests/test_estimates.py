@@ -66,7 +66,7 @@ def test_sketches_of_more_ids_than_they_can_hold(spark, tmp_path):
     ids = ["barely hot" if number % 490 == 0 else str(number) for number in range(150_000)]
     data_dir = write_tables(
         tmp_path,
-        ad_impressions=[(n, START_MS, id_, "ad", "", 1.0, f"app {n // 3}", "", 0) for n, id_ in enumerate(ids[:120_000])],
+        ad_impressions=[(n, START_MS, id_, "ad", "", 1.0, str(n // 3), "", 0) for n, id_ in enumerate(ids[:120_000])],
         ad_clicks=[(n, START_MS, id_, 0) for n, id_ in enumerate(ids[70_000:])],
     )
     test_sketches(spark, data_dir)

@@ -1,6 +1,7 @@
 """The JSON and binary forms of events, and the intake that turns one into the other."""
 
 import json
+import random
 from collections import defaultdict
 
 import pytest
@@ -13,6 +14,7 @@ from adstitch.plans.ingest import formats, intake, steps
 from adstitch.plans.monitoring.streams import stream_intake_errors
 from adstitch.sources.tables import read_table
 from tests import brute_force
+from tests.odd_data import ODD_BODIES
 from tests.support import assert_same_rows, physical_plan, read_rows, tuples, write_tables
 
 KINDS = list(brute_force.MEMBERS)
@@ -65,6 +67,24 @@ def test_parse_events_json(spark, data_dir):
         assert_same_rows(job(spark, data_dir), [(*event[:2], *event[3]) for event in events if event[2] == kind])
 
 
+def test_mutated_and_oversized_bodies(spark, tmp_path):
+    # Made-up bodies, deliberately corrupted.
+    pick = random.Random(1)
+    seeds = [body for body in ODD_BODIES if brute_force.json_object(body)]
+    many = 300_000
+    bodies = ['{"requestId":"' + '\\"' * many, '{"requestId":"' + "a\\n" * many + '"}', "{" + "1" * many + ":1}"]
+    for _ in range(20_000):
+        body = list(pick.choice(seeds))
+        for _ in range(pick.choice([1, 1, 2, 3])):
+            start = pick.randrange(len(body) + 1)
+            body[start : start + pick.randrange(2)] = pick.choices('{}[]":,\\ \n0019.eE+-tu', k=pick.randrange(3))
+        bodies.append("".join(body))
+    requests = [(seq, 0, "PUT", f"/events/{pick.choice(KINDS)}", body) for seq, body in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, http_requests=requests)
+    test_parse_events_json(spark, data_dir)
+    test_audit_body_fields(spark, data_dir)
+
+
 def test_filtering_parsed_requests_does_not_repeat_the_parsing(spark, odd_dir):
     parsed = parse_requests(read_table(spark, odd_dir, "http_requests")).where("well_formed AND click_time > 0")
     assert physical_plan(parsed).count("from_json") == 1

@@ -94,9 +94,9 @@ def test_cost_prediction_beats_the_mean_of_the_ad(spark, sample_dir):
     overall = fmean(math.log(request.cost) for request in priced)
     usual = {ad_id: fmean(math.log(r.cost) for r in shown) for ad_id, shown in grouped(priced, "ad_id").items()}
     predicted = {row[0]: row[2] for row in tuples(effects.predict_cost(spark, sample_dir))}
-    judged = [request for request in later if 0 < request.cost < math.inf]
-    error = fmean(abs(math.log(predicted[r.request_id] / r.cost)) for r in judged)
-    assert error <= 0.75 * fmean(abs(usual.get(r.ad_id, overall) - math.log(r.cost)) for r in judged)
+    held_out = [request for request in later if 0 < request.cost < math.inf]
+    error = fmean(abs(math.log(predicted[r.request_id] / r.cost)) for r in held_out)
+    assert error <= 0.75 * fmean(abs(usual.get(r.ad_id, overall) - math.log(r.cost)) for r in held_out)
 
 
 def test_predictions_are_in_range_and_ignore_what_they_predict(spark, odd_dir, tmp_path):

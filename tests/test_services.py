@@ -8,22 +8,26 @@ from pathlib import Path
 import pytest
 
 from adstitch import cli
+from adstitch.plans.catalog import all_jobs
 from adstitch.services import Services
 from adstitch.sources.endpoints import from_kafka
 from tests.support import assert_same_rows, tuples, write_tables
 
+PROJECT = Path(__file__).parents[1]
+
 
 def test_a_job_runs_from_the_command_line_with_its_settings(spark, odd_dir, tmp_path):
     cli.main(["retry_ttl_sweep", odd_dir, "--ttls-ms", "1", "2", "--result", str(tmp_path / "result")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")).select("ttl_ms"), [(1,), (2,)])
 
 
-def test_help_lists_the_jobs():
-    assert "attribute_clicks" in cli.build_parser().format_help()
+def test_help_and_documentation_list_every_job():
+    help_text, documentation = cli.build_parser().format_help(), (PROJECT / "docs" / "jobs.md").read_text()
+    assert [name for name in all_jobs() if name not in help_text or f"`{name}`" not in documentation] == []
 
 
 def test_the_example_settings_load():
-    services = Services.from_toml((Path(__file__).parents[1] / "services.example.toml").read_text())
+    services = Services.from_toml((PROJECT / "services.example.toml").read_text())
     assert services.intake.broker.format == "kafka" and services.attribution.ad_sink.camel_case
 
 
@@ -35,8 +39,8 @@ def test_incomplete_settings_are_refused(text):
 
 def test_kafka_messages_get_a_unique_number_and_an_arrival_time(spark):
     sent = datetime.datetime.fromtimestamp(1.5, datetime.UTC)
-    messages = [(0, 7, sent, b"a"), (1, 7, sent, None)]
-    records = from_kafka(spark.createDataFrame(messages, "partition int, offset long, timestamp timestamp, value binary"))
+    schema = "partition int, offset long, timestamp timestamp, value binary"
+    records = from_kafka(spark.createDataFrame([(0, 7, sent, b"a"), (1, 7, sent, None)], schema))
     assert_same_rows(records, [(7, 1500, b"a"), (2**48 + 7, 1500, None)])
 
 

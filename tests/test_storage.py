@@ -14,6 +14,7 @@ from adstitch.sources import state
 from adstitch.sources.bucketed import read_bucketed
 from adstitch.sources.folders import shared_folder
 from adstitch.sources.state import JobState, Table
+from adstitch.streaming.attribution import ClickedRequests
 from tests.support import assert_same_rows, physical_plan, read_rows, tuples, write_tables
 
 KEYED = Table("keyed", "key bigint, version bigint", lambda rows: latest(rows, ["key"], ["version"]))
@@ -51,6 +52,17 @@ def test_a_failed_commit_changes_no_table(spark, folder):
     assert not JobState(folder).has_finished(1)
 
 
+def test_a_large_batch_reads_bucketed_parts_without_shuffling_them(spark, folder, as_if_large):
+    table = Table("impressions", "request_id string, version bigint", buckets=8)
+    tables = JobState(folder)
+    for batch_id in range(2):
+        tables.commit(batch_id, add={table: changes(spark, batch_id).withColumnRenamed("key", "request_id")})
+    clicked = ClickedRequests(spark.range(1, 9).selectExpr("string(id) AS request_id"), count=8, text_bytes=8)
+    found = clicked.narrow(tables.unmerged(table), table.buckets)
+    assert physical_plan(found).count("Bucketed: true") == 2
+    assert_same_rows(found, [("1", 0), ("1", 1), ("2", 1)])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

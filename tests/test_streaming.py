@@ -87,7 +87,8 @@ def test_waiting_clicks_around_their_deadline(folder, policy, outcomes):
     feeder = Feeder(folder, lambda at: MatchingJob(at, policy, end_ms=START_MS + 303_000), both_feeds)
     job = feeder.feed(ad_clicks=[click(seq, 500, f"r{seq}", 500) for seq in range(4)])
     assert job.clicks().where("outcome = 'pending'").count() == 4
-    job = feeder.feed(ad_impressions=[impression(n, at, f"r{n}", 0) for n, at in enumerate([300_499, 302_999, 303_000])])
+    arrivals = [300_499, 302_999, 303_000]
+    job = feeder.feed(ad_impressions=[impression(seq, at, f"r{seq}", 0) for seq, at in enumerate(arrivals)])
     assert_same_rows(job.clicks().select("seq", "outcome", "attempts"), [(n, *o) for n, o in enumerate(outcomes)])
 
 
