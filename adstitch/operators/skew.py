@@ -18,6 +18,7 @@ from adstitch.events import KEY
 SAMPLING_SETTING = "spark.adstitch.rowsPerDraw"
 _ROWS_PER_DRAW = 10_000
 _MAX_DRAWS = 20_000
+_THINNING_TASKS = 8
 # Input worth fewer draws than this fits one task, whatever its keys.
 _MIN_DRAWS = 16
 _HOT_DRAWS = 5
@@ -28,12 +29,17 @@ _ROW_OVERHEAD_BYTES = 48
 
 
 def draw(rows: DataFrame, row_count: int | None = None) -> list[Row]:
-    """A uniform sample of bounded size; empty if `rows` are too few to need spreading out."""
+    """A uniform sample of bounded size, in one pass; empty if `rows` are too few to need spreading out.
+
+    A known `row_count` spares that pass for small input.
+    """
     step = int(rows.sparkSession.conf.get(SAMPLING_SETTING, str(_ROWS_PER_DRAW)))
-    row_count = rows.count() if row_count is None else row_count
-    if row_count < _MIN_DRAWS * step:
+    if row_count is not None and row_count < _MIN_DRAWS * step:
         return []
-    return rows.sample(min(1 / step, _MAX_DRAWS / row_count), seed=1).collect()
+    # The sample is thinned in a few tasks, because every task may return the whole limit.
+    thinned = rows.sample(1 / step, seed=1).repartition(_THINNING_TASKS).orderBy(F.rand(seed=2)).limit(_MAX_DRAWS)
+    drawn = thinned.collect()
+    return drawn if len(drawn) >= _MIN_DRAWS else []
 
 
 def frequent(drawn_keys: Iterable) -> list:

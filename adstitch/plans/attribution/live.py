@@ -149,7 +149,7 @@ def stream_attribution_wall_clock(
 
 
 def _topics_in_place(spark: SparkSession, data_dir: str, *kinds: Kind) -> DataFrame:
-    return from_topics({kind: stream_table(spark, data_dir, TOPICS[kind]) for kind in kinds})
+    return from_topics({kind: stream_table(spark, data_dir, TOPICS[kind], spread=True) for kind in kinds})
 
 
 def _replay_topics(

@@ -16,7 +16,7 @@ from adstitch.sources.tables import read_table
 
 def audit_body_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find schema drift at the intake: the member names and value types that clients send, and since when."""
-    routed = route(read_table(spark, data_dir, "http_requests")).where("kind IS NOT NULL")
+    routed = route(read_table(spark, data_dir, "http_requests", spread=True)).where("kind IS NOT NULL")
     name = F.col("name")
     known = by_kind(lambda kind: F.col("member").isin([field.json_name for field in kind.fields]))
     return (

@@ -28,7 +28,7 @@ def receive_events(
     Returns each request's topic and outcome, and the published bytes if it was accepted.
     """
     job = IntakeJob(job_folder(spark, output), impression_topic, click_topic)
-    job.start(stream_table(spark, data_dir, "http_requests")).awaitTermination()
+    job.start(stream_table(spark, data_dir, "http_requests", spread=True)).awaitTermination()
     return job.receipts().select("seq", "topic", "outcome", as_hex("payload").alias("payload_hex"))
 
 
@@ -38,7 +38,7 @@ def parse_events_json(spark: SparkSession, data_dir: str, *, output: str | None
     Writes a table per kind, and a quarantine of unrouted and malformed requests. Nothing else is
     validated, so future times and empty ids stay.
     """
-    parsed = parse_requests(read_table(spark, data_dir, "http_requests"))
+    parsed = parse_requests(read_table(spark, data_dir, "http_requests", spread=True))
     parsed = parsed.withColumn("outcome", F.when(F.col("kind").isNull(), UNKNOWN_ROUTE).otherwise(MALFORMED))
     envelope = ["seq", "arrival_ms", "kind"]
     tables = {kind.name: [*envelope, *kind.columns] for kind in KINDS}

@@ -32,13 +32,14 @@ def parse_clicks_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
-    requests = read_table(spark, data_dir, "http_requests").where(F.col("url_path") == kind.url_path)
+    requests = read_table(spark, data_dir, "http_requests", spread=True).where(F.col("url_path") == kind.url_path)
     return intake.parse_requests(requests).where("well_formed").select("seq", "arrival_ms", *kind.columns)
 
 
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the intake: the outcome that each request would get. Nothing is published."""
-    return intake.screen_requests(read_table(spark, data_dir, "http_requests")).select("seq", "kind", "outcome")
+    requests = read_table(spark, data_dir, "http_requests", spread=True)
+    return intake.screen_requests(requests).select("seq", "kind", "outcome")
 
 
 def validate_impressions(spark: SparkSession, data_dir: str) -> DataFrame:

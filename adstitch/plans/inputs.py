@@ -34,7 +34,7 @@ def usable_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded_topic(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
-    return decode_records(read_table(spark, data_dir, TOPICS[kind]), kind)
+    return decode_records(read_table(spark, data_dir, TOPICS[kind], spread=True), kind)
 
 
 def impression_store(spark: SparkSession, data_dir: str) -> DataFrame:

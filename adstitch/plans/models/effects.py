@@ -1,5 +1,7 @@
 """Telling apart what an ad contributes from what the apps that show it contribute."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,34 +30,53 @@ def ad_app_click_effects(spark: SparkSession, data_dir: str, *, passes: int = PA
 
 
 def predict_clicks(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, train_before_ms: int = TRAIN_BEFORE_MS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    train_before_ms: int = TRAIN_BEFORE_MS,
+    model: str | None = None,
 ) -> DataFrame:
     """Learn from earlier requests how likely an impression is to be clicked, and score the later ones.
 
-    The model is written to `click_model`; `EffectsModel` on that table scores without training.
+    The model is saved as the table `model`. Given that table's path, the job scores without training.
     """
     shown = labelled_requests(spark, data_dir, "ad_id", "app_id", "arrival_ms")
-    shown = materialize(shown.select(KEY, "ad_id", "app_id", "arrival_ms", "clicked"))
-    is_history = F.col("arrival_ms") < train_before_ms
-    model = fit_clicks(shown.where(is_history), _PREDICTION_PASSES)
-    model = EffectsModel(Output(spark, output).write("click_model", model.table))
-    return model.predict(shown.where(~is_history), "probability", *_PROBABILITY_RANGE).select(
-        KEY, "clicked", "probability"
-    )
+    history, later = _split(shown.select(KEY, "ad_id", "app_id", "arrival_ms", "clicked"), train_before_ms)
+    effects = _saved_or_fitted(spark, model, output, lambda: fit_clicks(history, _PREDICTION_PASSES))
+    return effects.predict(later, "probability", *_PROBABILITY_RANGE).select(KEY, "clicked", "probability")
 
 
 def predict_cost(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, train_before_ms: int = TRAIN_BEFORE_MS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    train_before_ms: int = TRAIN_BEFORE_MS,
+    model: str | None = None,
 ) -> DataFrame:
-    """Learn the usual price of an ad in an app, to fill in missing costs and expose mispriced impressions."""
+    """Learn the usual price of an ad in an app, to fill in missing costs and expose mispriced impressions.
+
+    The model is saved as the table `model`. Given that table's path, the job scores without training.
+    """
     shown = requests(usable_impressions(spark, data_dir), "ad_id", "app_id", "advertiser_cost", "arrival_ms")
-    shown = materialize(shown.drop("impression_time"))
-    is_history = F.col("arrival_ms") < train_before_ms
-    model = fit_prices(shown.where(is_history & is_priced()), _PREDICTION_PASSES)
-    model = EffectsModel(Output(spark, output).write("cost_model", model.table))
-    return model.predict(shown.where(~is_history), "expected_cost", *_PRICE_RANGE).select(
-        KEY, "advertiser_cost", "expected_cost"
-    )
+    history, later = _split(shown.drop("impression_time"), train_before_ms)
+    effects = _saved_or_fitted(spark, model, output, lambda: fit_prices(history.where(is_priced()), _PREDICTION_PASSES))
+    return effects.predict(later, "expected_cost", *_PRICE_RANGE).select(KEY, "advertiser_cost", "expected_cost")
+
+
+def _split(shown: DataFrame, at_ms: int) -> tuple[DataFrame, DataFrame]:
+    """The requests that arrived before `at_ms`, without their ids, and the others; computed once."""
+    is_later = F.col("arrival_ms") >= at_ms
+    parts = shown.withColumns({"is_later": is_later, KEY: F.when(is_later, F.col(KEY))})
+    parts = materialize(parts.drop("arrival_ms"))
+    return parts.where("NOT is_later"), parts.where("is_later")
+
+
+def _saved_or_fitted(
+    spark: SparkSession, saved: str | None, output: str | None, fit: Callable[[], EffectsModel]
+) -> EffectsModel:
+    return EffectsModel(spark.read.parquet(saved) if saved else Output(spark, output).write("model", fit().table))
 
 
 def app_risk_propagation(spark: SparkSession, data_dir: str, *, passes: int = PASSES) -> DataFrame:

@@ -36,7 +36,7 @@ def stream_intake_errors(
 ) -> DataFrame:
     """Count the intake's outcomes per hour, with an alert when more than `alert_share` are rejections."""
     job = monitors.IntakeErrorsJob(job_folder(spark, output), alert_share)
-    job.start(stream_table(spark, data_dir, "http_requests")).awaitTermination()
+    job.start(stream_table(spark, data_dir, "http_requests", spread=True)).awaitTermination()
     return job.hours()
 
 

@@ -17,6 +17,8 @@ from adstitch.sources.tables import batch_bytes, locate, read_table
 MIN_DELIVERIES = 3
 # Each batch of a matching job scans what the earlier ones stored, so history goes in few, large batches.
 MAX_DELIVERIES = 8
+# Small row groups let all cores read a delivery, even if few tasks wrote it.
+_ROW_GROUP_BYTES = 4 * 2**20
 
 
 class Replay:
@@ -72,7 +74,8 @@ class Replay:
 
         def stage(name: str) -> None:
             rows = self._tables[name].withColumn("delivery", delivery.otherwise(len(cuts)))
-            rows.write.partitionBy("delivery").parquet((copy / "staged" / name).path)
+            writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.partitionBy("delivery").parquet((copy / "staged" / name).path)
 
         together(self._folder.spark, *[partial(stage, name) for name in self._tables])
         return {"cuts": cuts, "end_ms": end_ms, "copy": copy.name}

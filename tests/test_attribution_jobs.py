@@ -3,9 +3,13 @@
 import datetime
 from collections import defaultdict
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from adstitch.plans.attribution import batch, live
 from adstitch.plans.maintenance.tables import backfill_ad_index, compact_click_topic
 from adstitch.plans.monitoring.streams import stream_dedupe_clicks
+from adstitch.streaming.attribution import AttributionJob
 from tests import brute_force
 from tests.brute_force import in_arrival_order, last_writes
 from tests.odd_data import DAY_MS
@@ -71,14 +75,32 @@ def test_stream_retry_clicks_with_other_settings(spark, odd_dir):
     )
 
 
-def test_requests_to_ads(spark, data_dir):
+def ads_from_requests(data_dir: str) -> list[tuple]:
     accepted = {kind: [] for kind in brute_force.MEMBERS}
     for request in read_rows(data_dir, "http_requests"):
         kind, outcome, values = brute_force.screen(request)
         if outcome == "accepted":
             accepted[kind].append(brute_force.RECORDS[kind](*request[:2], *values))
     results = brute_force.run_slots(*accepted.values(), end_ms(data_dir, "http_requests"))
-    assert_same_rows(live.requests_to_ads(spark, data_dir), brute_force.ads(results).values())
+    return list(brute_force.ads(results).values())
+
+
+def test_requests_to_ads(spark, data_dir):
+    assert_same_rows(live.requests_to_ads(spark, data_dir), ads_from_requests(data_dir))
+
+
+def test_requests_to_ads_resumes_after_a_crash_between_its_stages(spark, odd_dir, tmp_path, monkeypatch):
+    run_batch = AttributionJob.run_batch
+
+    def crash_in_second_batch(job, batch, batch_id):
+        assert batch_id != 1, "made to fail"
+        run_batch(job, batch, batch_id)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
+        patch.setattr(AttributionJob, "run_batch", crash_in_second_batch)
+        live.requests_to_ads(spark, odd_dir, output=str(tmp_path))
+    assert_same_rows(live.requests_to_ads(spark, odd_dir, output=str(tmp_path)), ads_from_requests(odd_dir))
+    assert spark.read.parquet(str(tmp_path / "intake" / "logs")).count() == len(read_rows(odd_dir, "http_requests"))
 
 
 def test_wall_clock_service_takes_a_small_backlog_in_one_batch(spark, data_dir):

@@ -82,7 +82,8 @@ def test_click_prediction_beats_the_overall_rate_and_scores_from_its_saved_model
     rate = fmean(map(clicked.get, history))
     assert fmean(loss(*row[1:]) for row in scored) <= 0.95 * fmean(loss(row[1], rate) for row in scored)
 
-    saved = EffectsModel(spark.read.parquet(str(tmp_path / "click_model")))
+    assert_same_rows(effects.predict_clicks(spark, sample_dir, model=str(tmp_path / "model")), scored)
+    saved = EffectsModel(spark.read.parquet(str(tmp_path / "model")))
     rows = spark.createDataFrame([(later[0].ad_id, later[0].app_id), ("new", "new")], "ad_id string, app_id string")
     known = next(probability for request_id, _, probability in scored if request_id == later[0].request_id)
     assert_same_rows(saved.predict(rows, "p", 0.0, 1.0).select("p"), [(known,), (rate,)])
