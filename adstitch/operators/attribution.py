@@ -67,9 +67,11 @@ def attribute(clicks: DataFrame, store: DataFrame) -> DataFrame:
     return lookup(clicks, store, then=latest_ads).select(*AD_COLUMNS)
 
 
-def label_clicks(clicks: DataFrame, store: DataFrame, now_ms: int, ttl_ms: int = CLICK_TTL_MS) -> DataFrame:
+def label_clicks(
+    clicks: DataFrame, store: DataFrame, now_ms: int, ttl_ms: int = CLICK_TTL_MS, hot: list | None = None
+) -> DataFrame:
     """Each click once, with the columns of its stored impression and its `outcome` as of `now_ms`."""
-    found = lookup(clicks, beside_clicks(store), "left", then=lambda pairs: pairs.distinct())
+    found = lookup(clicks, beside_clicks(store), "left", then=lambda pairs: pairs.distinct(), hot=hot)
     return found.withColumn("outcome", outcome(is_alive(now_ms, ttl_ms)))
 
 

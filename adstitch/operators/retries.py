@@ -15,6 +15,7 @@ from adstitch.functions.times import END_OF_TIME, SECOND, period
 from adstitch.operators.as_of import as_of_join
 from adstitch.operators.attribution import CLICK_TTL_MS, is_alive, label_clicks, outcome
 from adstitch.operators.keyed import latest
+from adstitch.operators.skew import hot_keys
 
 # How often waiting clicks are looked up again.
 RETRY_INTERVAL_MS = 3 * SECOND
@@ -132,7 +133,8 @@ class RetryEveryBatch:
         if backlog.stored is not None:
             known = known.unionByName(backlog.stored)
         clicks = backlog.clicks.groupBy(*_CLICK_COLUMNS).agg((F.max("attempts") + 1).alias("attempts"))
-        return label_clicks(clicks, latest(known), backlog.now_ms, self.ttl_ms)
+        hot = hot_keys(backlog.clicks, row_count=backlog.row_count)
+        return label_clicks(clicks, latest(known), backlog.now_ms, self.ttl_ms, hot)
 
 
 def _conclude(clicks: DataFrame, found: Column, waits: Column) -> DataFrame:

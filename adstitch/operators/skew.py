@@ -47,9 +47,9 @@ def frequent(drawn_keys: Iterable) -> list:
     return [key for key, draws in Counter(drawn_keys).items() if draws >= _HOT_DRAWS]
 
 
-def hot_keys(rows: DataFrame, key: str = KEY) -> list:
+def hot_keys(rows: DataFrame, key: str = KEY, row_count: int | None = None) -> list:
     """The keys with very many rows. There are at most a few thousand, however large `rows` is."""
-    return frequent(row[key] for row in draw(rows.select(key).dropna()))
+    return frequent(row[key] for row in draw(rows.select(key).dropna(), row_count))
 
 
 def lookup(

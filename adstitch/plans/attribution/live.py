@@ -40,7 +40,8 @@ def index_clicks(
     spark: SparkSession, data_dir: str, *, output: str | None = None, ttl_ms: int = CLICK_TTL_MS
 ) -> DataFrame:
     """Look the click topic up in the standing impression table, and upsert Ads into a copy of the index."""
-    job = AttributionJob(job_folder(spark, output), RetryEveryBatch(ttl_ms))
+    buckets = store_buckets(spark, data_dir, "impression_store", TOPICS[CLICK])
+    job = AttributionJob(job_folder(spark, output), RetryEveryBatch(ttl_ms), buckets=buckets)
     job.seed(impression_store(spark, data_dir), ad_index(spark, data_dir))
     job.start(_topics_in_place(spark, data_dir, CLICK)).awaitTermination()
     return job.ads()
@@ -156,7 +157,8 @@ def _replay_topics(
     folder: Location, data_dir: str, policy: Policy, *seeds: DataFrame, until_ms: int | None = None
 ) -> AttributionJob:
     replay = Replay(folder, data_dir, TOPICS.values(), pauses_ms=[] if until_ms is None else [until_ms])
-    job = AttributionJob(folder, policy, end_ms=replay.end_ms, buckets=store_buckets(folder.spark, data_dir, TOPICS))
+    buckets = store_buckets(folder.spark, data_dir, *TOPICS.values())
+    job = AttributionJob(folder, policy, end_ms=replay.end_ms, buckets=buckets)
     job.seed(*seeds)
     events = from_topics({kind: replay.stream(name) for kind, name in TOPICS.items()})
     replay.play(lambda: job.start(events), until_ms=until_ms)
@@ -165,7 +167,8 @@ def _replay_topics(
 
 def _replay_feeds(job_type: type[Job], folder: Location, data_dir: str, policy: Policy) -> Job:
     replay = Replay(folder, data_dir, FEEDS.values(), columns=job_type.input_columns())
-    job = job_type(folder, policy, end_ms=replay.end_ms, buckets=store_buckets(folder.spark, data_dir, FEEDS))
+    buckets = store_buckets(folder.spark, data_dir, *FEEDS.values())
+    job = job_type(folder, policy, end_ms=replay.end_ms, buckets=buckets)
     events = from_feeds({kind: replay.stream(name) for kind, name in FEEDS.items()})
     replay.play(lambda: job.start(events))
     return job

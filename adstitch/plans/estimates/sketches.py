@@ -16,6 +16,8 @@ from adstitch.sources.outputs import Output
 _SKETCH_BITS = 14
 _QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 _QUANTILE_ACCURACY = 1_000
+# Where groups are few, the sketches of all tasks are merged in this many lanes before they meet in one.
+_LANES = 512
 
 
 def approx_ad_reach(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -52,10 +54,13 @@ def approx_hot_requests(spark: SparkSession, data_dir: str, *, share: float = 0.
     that. The sketch is off by at most an eighth of `share`, and the line is drawn in between.
     """
     tracked, reported = math.ceil(32 / share), math.ceil(2 / share)
-    feeds = both_feeds(spark, data_dir, lambda rows, _: usable(rows)).groupBy("kind")
     return (
-        feeds.agg(F.expr(f"approx_top_k({KEY}, {reported}, {tracked}) AS items"), F.count("*").alias("total"))
-        .selectExpr("kind", f"inline(items) AS ({KEY}, estimate)", "total")
+        _events_in_lanes(spark, data_dir)
+        .groupBy("kind", "lane")
+        .agg(F.expr(f"approx_top_k_accumulate({KEY}, {tracked}) AS sketch"), F.count("*").alias("total"))
+        .groupBy("kind")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
+        .selectExpr("kind", f"inline(approx_top_k_estimate(sketch, {reported})) AS ({KEY}, estimate)", "total")
         .where(F.col("estimate") > 0.75 * share * F.col("total"))
     )
 
@@ -66,11 +71,12 @@ def approx_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.theta_sketch_agg(F.when(F.col("kind") == kind.name, F.col(KEY)), _SKETCH_BITS).alias(kind.name)
         for kind in KINDS
     ]
-    days = both_feeds(spark, data_dir, lambda rows, _: usable(rows)).groupBy(utc_day("arrival_ms").alias("day"))
+    lanes = _events_in_lanes(spark, data_dir).groupBy(utc_day("arrival_ms").alias("day"), "lane").agg(*sketches)
     impression_ids, click_ids = F.theta_sketch_estimate(IMPRESSION.name), F.theta_sketch_estimate(CLICK.name)
     shared_ids = F.theta_sketch_estimate(F.theta_intersection(IMPRESSION.name, CLICK.name))
     return (
-        days.agg(*sketches)
+        lanes.groupBy("day")
+        .agg(*[F.theta_union_agg(kind.name, _SKETCH_BITS).alias(kind.name) for kind in KINDS])
         .select(
             "day",
             impression_ids.alias("impression_ids"),
@@ -79,3 +85,8 @@ def approx_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("match_rate", F.try_divide("shared_ids", "click_ids"))
     )
+
+
+def _events_in_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = both_feeds(spark, data_dir, lambda rows, _: usable(rows).select(KEY, "arrival_ms"))
+    return events.withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(_LANES)))

@@ -50,11 +50,11 @@ def labelled_requests(spark: SparkSession, data_dir: str, *columns: str) -> Data
     return with_clicks(requests(usable_impressions(spark, data_dir), *columns), usable_clicks(spark, data_dir))
 
 
-def store_buckets(spark: SparkSession, data_dir: str, tables: dict[Kind, str]) -> int | None:
-    """How to bucket the impression table of a job on `tables`. None if their clicks are too few to need it."""
-    if locate(spark, data_dir, tables[CLICK]).size() <= broadcast_limit(spark):
+def store_buckets(spark: SparkSession, data_dir: str, impressions: str, clicks: str) -> int | None:
+    """The buckets for the impression table of a job on two input tables. None if the clicks are too few for it."""
+    if locate(spark, data_dir, clicks).size() <= broadcast_limit(spark):
         return None
-    return bucket_count(spark, locate(spark, data_dir, tables[IMPRESSION]).size())
+    return bucket_count(spark, locate(spark, data_dir, impressions).size())
 
 
 def last_arrival(spark: SparkSession, data_dir: str, tables: dict[Kind, str]) -> int:

@@ -42,7 +42,8 @@ def backfill_ad_index(
     A rerun continues after the last finished day. A nightly run passes the current time as
     `before_ms` to leave today for tomorrow. Returns the Ad index with the day of each row's write.
     """
-    job = NightlyJob(job_folder(spark, output), ttl_ms, buckets=inputs.store_buckets(spark, data_dir, FEEDS))
+    buckets = inputs.store_buckets(spark, data_dir, *FEEDS.values())
+    job = NightlyJob(job_folder(spark, output), ttl_ms, buckets=buckets)
     job.seed(inputs.impression_store(spark, data_dir), inputs.ad_index(spark, data_dir))
     job.catch_up({kind: inputs.raw_feed(spark, data_dir, kind) for kind in KINDS}, before_ms)
     return job.ads()

@@ -69,11 +69,11 @@ def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(utc_weekday("impression_time").alias("weekday"), utc_hour("impression_time").alias("hour"))
         .agg(*request_counts(), _spend())
     )
-    # The window is over the 168 hours of a week.
+    hours = materialize(hours)
     return hours.withColumns(
         {
             "ctr": click_rate(),
-            "traffic_share": F.col("requests") / F.sum("requests").over(Window.partitionBy()),
+            "traffic_share": F.col("requests") / hours.agg(F.sum("requests")).scalar(),
             "cost_per_click": F.try_divide("spend", "clicked"),
         }
     ).drop("spend")

@@ -43,8 +43,8 @@ class MatchingJob(StreamingJob):
     """Store impressions and give every click one final outcome, from a stream of `streaming.events`.
 
     Tables: `impressions` by request, `waiting_clicks`, the log of `settled_clicks` and `quarantine`.
-    State is kept in tables rather than per key in the state store, where all events of a flooded
-    request id would pass through one task.
+    State is kept in tables, since a per-key state function would get all events of a flooded request
+    id in one task.
     """
 
     # The impression fields that the job carries besides the request id.
@@ -108,6 +108,7 @@ class MatchingJob(StreamingJob):
         return self._end_ms is not None and now_ms >= self._end_ms
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # The quarantine holds whole events, so it has the columns that a stream of one kind lacks.
         new = self._quarantine.conform(batch, "clock_ms", "0L AS attempts")
         waiting = self.state.read(self._waiting).drop("outcome").withColumn("kind", F.lit(CLICK.name))
         with cached(union_all([new, waiting])) as events:
