@@ -10,6 +10,8 @@ from adstitch.plans.catalog import all_jobs
 from adstitch.services import Services
 from adstitch.session import get_session
 
+_OUTPUT_HELP = "the folder for the job's tables; default: a new one under spark.checkpoint.dir"
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adstitch", description="Click attribution on Spark.")
@@ -37,7 +39,8 @@ def _add_settings(command: argparse.ArgumentParser, job: Callable) -> None:
             is_list = typing.get_origin(hint) is Sequence
             parsing = {"type": (typing.get_args(hint) or [hint])[0], "nargs": "+" if is_list else None}
         flag = f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+        text = _OUTPUT_HELP if parameter.name == "output" else "default: %(default)s"
+        command.add_argument(flag, default=parameter.default, help=text, **parsing)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -7,7 +7,7 @@ chains shrink geometrically, and a node's neighbours are only ever reduced to th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adstitch.operators.skew import lookup
+from adstitch.operators.skew import hot_keys, lookup
 from adstitch.sources.outputs import materialize
 
 
@@ -17,8 +17,10 @@ def components(edges: DataFrame) -> DataFrame:
     The least nodes themselves get no row.
     """
     edges = materialize(edges.distinct())
+    most_edges = edges.count()  # neither step adds any
     while not _are_stars(edges):
-        edges = materialize(_link_smaller_neighbours(materialize(_link_larger_neighbours(edges))))
+        edges = materialize(_link_larger_neighbours(edges, most_edges))
+        edges = materialize(_link_smaller_neighbours(edges, most_edges))
     return edges
 
 
@@ -28,18 +30,20 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.groupBy("id").agg(F.expr("sum(parents) + max(has_child) AS roles")).where("roles > 1").isEmpty()
 
 
-def _least_parents(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least")).withColumnRenamed("node", key)
+def _with_least_parent(edges: DataFrame, end: str, most_edges: int) -> DataFrame:
+    """Add the `least` parent of one end of each edge; null if that end has no parent."""
+    least = edges.groupBy("node").agg(F.min("parent").alias("least")).withColumnRenamed("node", end)
+    return lookup(edges, least, "left", key=end, hot=hot_keys(edges, end, most_edges))
 
 
-def _link_larger_neighbours(edges: DataFrame) -> DataFrame:
+def _link_larger_neighbours(edges: DataFrame, most_edges: int) -> DataFrame:
     """Move each edge from its parent to that parent's least neighbour."""
-    moved = lookup(edges, _least_parents(edges, "parent"), "left", key="parent")
+    moved = _with_least_parent(edges, "parent", most_edges)
     return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
-def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
+def _link_smaller_neighbours(edges: DataFrame, most_edges: int) -> DataFrame:
     """Link each node and all its parents to the least of them."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    linked = lookup(edges, _least_parents(edges, "node"), key="node")
+    linked = _with_least_parent(edges, "node", most_edges)
     return linked.select(child.alias("node"), F.col("least").alias("parent")).distinct()

@@ -10,8 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Recording the Python call site of every column expression takes a fifth of a small micro-batch.
-SESSION_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
+SESSION_DEFAULTS = {
+    # Recording the Python call site of every column expression takes a fifth of a small micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These two let each micro-batch reuse the classes that were generated and compiled for the last.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
 
 
 def get_session(app_name: str) -> SparkSession:

@@ -9,7 +9,6 @@ A load only adds folders of its own, so late rows never cause a day to be rewrit
 
 import json
 from collections.abc import Mapping
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ class Archive:
         return self._folder / "loads" / f"{number}.json"
 
     def _finished_loads(self) -> int:
-        return next(number for number in count() if not self._receipt(number).exists())
+        return len((self._folder / "loads").numbered_files(".json"))
 
     def load(self, feeds: Mapping[Kind, DataFrame], before_ms: int | None = None) -> None:
         """Add the events that arrived since the last load and before `before_ms`.

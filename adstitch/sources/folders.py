@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -25,8 +26,15 @@ class Location:
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _hadoop(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
@@ -42,6 +50,16 @@ class Location:
         files, path = self._hadoop()
         return files.getFileStatus(path).isFile()
 
+    def numbered_files(self, suffix: str) -> list[int]:
+        """The numbers of the files `<number><suffix>` in this folder; none if it does not exist."""
+        files, path = self._hadoop()
+        if not files.exists(path):
+            return []
+        # The paths come over as one text, since fetching each would be a call to the JVM of its own.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return [int(number) for number in re.findall(rf"/([0-9]+){re.escape(suffix)}[,}}]", listing)]
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         files, path = self._hadoop()
@@ -62,7 +80,7 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
+    def publish_text(self, text: str) -> OwnLocation:
         """Create this file so that readers see all of it or nothing. Fails if it exists."""
         draft = Location(self.spark, f"{self.path}.{unique_suffix()}.draft")
         files, path = draft._hadoop()
@@ -72,18 +90,15 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self)
+        return OwnLocation(self.spark, self.path)
 
-    def new_folder(self, prefix: str) -> OwnFolder:
+    def new_folder(self, prefix: str) -> OwnLocation:
         """A place inside this folder that nobody has used before."""
-        return OwnFolder(self, prefix)
-
+        return OwnLocation(self.spark, f"{self.path}/{prefix}-{unique_suffix()}")
 
-class OwnFolder(Location):
-    """A folder under a fresh name chosen by this process: the only thing the library deletes."""
 
-    def __init__(self, parent: Location, prefix: str):
-        self.name = f"{prefix}-{unique_suffix()}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+class OwnLocation(Location):
+    """A file or folder that did not exist before this process made it: the only thing the library deletes."""
 
     def delete(self) -> None:
         files, path = self._hadoop()

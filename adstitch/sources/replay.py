@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adstitch.operators.keyed import union_all
 from adstitch.session import together
-from adstitch.sources.folders import Location, OwnFolder
+from adstitch.sources.folders import Location, OwnLocation
 from adstitch.sources.tables import batch_bytes, locate, read_table
 
 MIN_DELIVERIES = 3
@@ -26,7 +26,8 @@ class Replay:
 
     The files of a table can hold rows in any order, so one pass without a shuffle sorts the rows
     into deliveries of about equal size. `play` moves one delivery at a time into the folders that
-    the streams watch. Progress is kept in `folder`: a new `Replay` on it goes on where one stopped.
+    the streams watch. Progress is kept in `folder`: a new `Replay` on it goes on where one stopped,
+    with the rows that the tables had at first.
     """
 
     def __init__(
@@ -48,7 +49,7 @@ class Replay:
                 name: rows.select(*[column for column in rows.columns if column in columns])
                 for name, rows in self._tables.items()
             }
-        self._own_copy: OwnFolder | None = None
+        self._own_copy: OwnLocation | None = None
         plan_file = self._folder / "plan.json"
         if not plan_file.exists():
             if deliveries is None:

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 
 from adstitch.session import together
 from adstitch.sources.bucketed import read_bucketed, write_bucketed
-from adstitch.sources.folders import Location, OwnFolder
+from adstitch.sources.folders import Location, OwnLocation
 
 # This many parts of one level are merged into one part of the next. The number of parts, and the
 # number of times a row is rewritten, then grow with the logarithm of the number of batches.
 MERGE_FANOUT = 16
-# Replaced parts stay for this many commits, for the sake of readers that are still at work.
+# This many commits stay readable, for the sake of readers that are still at work.
 RETAINED_COMMITS = 200
 
 _PLAIN, _BUCKETED = "part", "bucketed"
@@ -71,20 +71,15 @@ class JobState:
         self._folder = folder
         self._mirrors = dict(mirrors or {})
         self._last = Commit()
-        self._own_parts: dict[str, OwnFolder] = {}
-        self._replaced_parts: deque[set[str]] = deque()
+        self._commits = folder / "commits"
+        self._own_parts: dict[str, OwnLocation] = {}
+        self._outdated: deque[list[OwnLocation]] = deque()
 
     def _commit_file(self, version: int) -> Location:
-        return self._folder / "commits" / f"{version}.json"
+        return self._commits / f"{version}.json"
 
     def last_commit(self) -> Commit:
-        """The newest commit, found by doubling steps because the folder can be too long to list."""
-        version, step = self._last.version, 1
-        while step:
-            if self._commit_file(version + step).exists():
-                version, step = version + step, step * 2
-            else:
-                step //= 2
+        version = max(self._commits.numbered_files(".json"), default=0)
         if version != self._last.version:
             self._last = Commit(**json.loads(self._commit_file(version).read_text()))
         return self._last
@@ -123,9 +118,9 @@ class JobState:
         written = together(self._folder.spark, *writes)
         parts = last.parts | {table.name: new for table, new in zip([*add, *replace], written)}
         commit = Commit(last.version + 1, batch_id, clock_ms, parts)
-        self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
+        commit_file = self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
         self._last = commit
-        self._clean_up()
+        self._clean_up(commit_file)
 
     def _scan(self, table: Table, parts: Collection[str]) -> DataFrame:
         spark, folder = self._folder.spark, self._folder / table.name
@@ -156,10 +151,11 @@ class JobState:
             parts = {name: parts[name] for name in parts if name not in peers} | merged
         return parts
 
-    def _clean_up(self) -> None:
-        """Delete the parts that this process wrote and that have long been replaced."""
+    def _clean_up(self, commit_file: OwnLocation) -> None:
+        """Delete the commit files and parts that this process wrote and that have long been replaced."""
         live = {name for parts in self._last.parts.values() for name in parts}
-        self._replaced_parts.append(set(self._own_parts) - live)
-        if len(self._replaced_parts) > RETAINED_COMMITS:
-            for name in self._replaced_parts.popleft() & set(self._own_parts):
-                self._own_parts.pop(name).delete()
+        replaced = [self._own_parts.pop(name) for name in self._own_parts.keys() - live]
+        self._outdated.append([commit_file, *replaced])
+        if len(self._outdated) > RETAINED_COMMITS:
+            for outdated in self._outdated.popleft():
+                outdated.delete()

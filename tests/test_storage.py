@@ -27,14 +27,15 @@ def changes(spark, version: int):
 
 def test_parts_are_merged_and_only_own_ones_deleted(spark, folder, monkeypatch):
     monkeypatch.setattr(state, "MERGE_FANOUT", 2)
-    monkeypatch.setattr(state, "RETAINED_COMMITS", 0)
-    JobState(folder).commit(0, add={KEYED: changes(spark, 0), LOG: changes(spark, 0)})
+    monkeypatch.setattr(state, "RETAINED_COMMITS", 1)
+    reader = JobState(folder)
+    reader.commit(0, add={KEYED: changes(spark, 0), LOG: changes(spark, 0)})
     inherited = set(Path(folder.path, "keyed").iterdir())
     tables = JobState(folder)
     for batch_id in range(1, 5):
         tables.commit(batch_id, add={KEYED: changes(spark, batch_id), LOG: changes(spark, batch_id)})
 
-    reader = JobState(folder)
+    assert sorted((folder / "commits").numbered_files(".json")) == [1, 5]
     assert_same_rows(reader.read(KEYED), [(key, min(key, 4)) for key in range(6)])
     assert reader.read(LOG).count() == 10
     live = reader.last_commit().parts["keyed"]
