@@ -103,10 +103,6 @@ class MatchingJob(StreamingJob):
     def quarantine(self) -> DataFrame:
         return self.state.read(self._quarantine)
 
-    def is_complete(self, now_ms: int) -> bool:
-        """Whether all events of the slot that holds `now_ms` have been read."""
-        return self._end_ms is not None and now_ms >= self._end_ms
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The quarantine holds whole events, so it has the columns that a stream of one kind lacks.
         new = self._quarantine.conform(batch, "clock_ms", "0L AS attempts")
@@ -130,7 +126,7 @@ class MatchingJob(StreamingJob):
                 clicks,
                 clicked.narrow(impressions),
                 now_ms,
-                complete=self.is_complete(now_ms),
+                complete=self._end_ms is not None and now_ms >= self._end_ms,
                 stored=self.stored_impressions(events, clicked),
                 row_count=sizes.clicks + sizes.impressions,
             )

@@ -1,25 +1,29 @@
-"""Attribution as a nightly batch: the streaming job's batch step, run once per day of arrival."""
+"""Attribution as a nightly batch, on the same tables as the streaming job."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adstitch.events import Kind
-from adstitch.functions.times import DAY, period, utc_day
-from adstitch.operators.attribution import CLICK_TTL_MS
-from adstitch.operators.keyed import latest
-from adstitch.operators.retries import RetryEverySlot
+from adstitch.events import CLICK, IMPRESSION, KEY, Kind
+from adstitch.functions.times import DAY, period
+from adstitch.operators.attribution import ATTRIBUTED, CLICK_TTL_MS, PENDING
+from adstitch.operators.keyed import latest, union_all
+from adstitch.operators.retries import Backlog, RetryEverySlot
 from adstitch.session import configured
 from adstitch.sources.folders import Location
 from adstitch.sources.outputs import materialize
 from adstitch.sources.state import Table
 from adstitch.streaming.attribution import AttributionJob, ClickedRequests
-from adstitch.streaming.events import from_feeds
+from adstitch.streaming.events import from_feeds, is_event
 
 
 class NightlyJob(AttributionJob):
-    """A day is one slot and one commit. Unfound clicks carry over if their deadline is past midnight."""
+    """A day of arrival is one slot and one commit. Unfound clicks carry over if their deadline is past midnight.
+
+    A run that has several days to catch up on does their lookups in one join, and so scans the
+    impression table once rather than once a day. It still commits them one after another.
+    """
 
     def __init__(self, folder: Location, ttl_ms: int = CLICK_TTL_MS, *, buckets: int | None = None):
         super().__init__(folder, RetryEverySlot(DAY, ttl_ms), buckets=buckets)
@@ -28,28 +32,53 @@ class NightlyJob(AttributionJob):
     def _ads(self) -> Table:
         return Table("ads", f"{super()._ads.schema}, written_day date", latest)
 
-    def is_complete(self, now_ms: int) -> bool:
-        return True
-
-    def on_attributed(self, attributed: DataFrame, clicked: ClickedRequests) -> dict[Table, DataFrame]:
-        found_on = utc_day(F.greatest("arrival_ms", "impression_arrival_ms"))
-        return {self._ads: attributed.withColumn("written_day", found_on)}
-
     def catch_up(self, feeds: Mapping[Kind, DataFrame], before_ms: int | None = None) -> None:
-        """Run the days after the last finished one, leaving out any that is not over by `before_ms`.
-
-        A day without events needs no run: what expires on it is worked out on the next.
-        """
+        """Run the days after the last finished one, leaving out any that is not over by `before_ms`."""
         arrival, finished = F.col("arrival_ms"), self.state.last_commit().batch_id
-        events = from_feeds(feeds).withColumn("day", period(arrival, DAY))
+        events = from_feeds(feeds).drop("clock_ms").withColumn("day", period(arrival, DAY))
         if finished is not None:
             events = events.where(arrival >= (finished + 1) * DAY)
         if before_ms is not None:
             events = events.where(arrival < before_ms // DAY * DAY)
         days = sorted(events.agg(F.collect_set("day")).first()[0])
-        if len(days) > 1:
-            # One pass puts each day in a folder, instead of a pass over all days for each.
-            events = materialize(events, ["day"])
+        if not days:
+            return
+
         with configured(self.spark, self.settings()):
-            for day in days:
-                self.run_batch(events.where(F.col("day") == day), day)
+            clicks = self._settle(events, days)
+            if len(days) > 1:
+                # One pass puts each day in a folder, instead of a pass over all days for each.
+                events = materialize(events, ["day"])
+            # A day without events has no commit. What expires on it goes with the next one.
+            for previous, day in zip([finished, *days], days):
+                self._commit_day(day, previous, events.where(F.col("day") == day), clicks)
+
+    def _settle(self, events: DataFrame, days: Sequence[int]) -> DataFrame:
+        """The outcome of each new or carried click, with the day that settles it. Pending ones get a later day."""
+        waiting = self.state.read(self._waiting)
+        clicks = union_all([events.where(is_event(CLICK)).select("seq", "arrival_ms", *CLICK.columns), waiting])
+        count, text_bytes = clicks.agg(F.count("*"), F.sum(F.octet_length(KEY))).first()
+        clicked = ClickedRequests(clicks.select(KEY), count, text_bytes or 0)
+        impressions = clicked.narrow(events.where(is_event(IMPRESSION)).select(*self._impressions.columns))
+        backlog = Backlog(clicks, impressions, days[-1] * DAY, stored=self.stored_impressions(events, clicked))
+
+        nights = F.col("attempts") - (F.col("outcome") != PENDING).cast("int")
+        timing = {"settled_day": period("arrival_ms", DAY) + nights, "carried": (nights > 0).cast("int")}
+        return materialize(self._policy.settle(backlog).withColumns(timing).hint("rebalance", *timing), list(timing))
+
+    def _commit_day(self, day: int, previous: int | None, events: DataFrame, clicks: DataFrame) -> None:
+        settled_day = F.col("settled_day")
+        settled = clicks.where(settled_day.between(day if previous is None else previous + 1, day))
+        attempts = day - period("arrival_ms", DAY) + 1
+        carried = clicks.where((F.col("carried") == 1) & (settled_day > day) & (attempts > 0))
+        ads = settled.where(F.col("outcome") == ATTRIBUTED).withColumn("written_day", F.date_from_unix_date(F.lit(day)))
+        self.state.commit(
+            day,
+            add={
+                self._impressions: events.where(is_event(IMPRESSION)),
+                self._quarantine: self._quarantine.conform(events.where("rejected IS NOT NULL")).hint("rebalance"),
+                self._settled: settled,
+                self._ads: ads,
+            },
+            replace={self._waiting: carried.withColumns({"outcome": F.lit(PENDING), "attempts": attempts})},
+        )

@@ -12,10 +12,11 @@ from adstitch.streaming.bursts import ClickBurstsJob
 from adstitch.streaming.events import from_feeds
 from adstitch.streaming.intervals import UnclickedJob, WindowedMatchJob
 from adstitch.streaming.monitors import IntakeErrorsJob, ThroughputJob, TrendingJob
+from adstitch.streaming.nightly import NightlyJob
 from adstitch.streaming.resends import DedupeJob
 from adstitch.streaming.spend import SpendJob
 from adstitch.streaming.windows import AppWindowsJob
-from tests.odd_data import START_MS
+from tests.odd_data import DAY_MS, START_MS
 from tests.support import assert_same_rows, write_tables
 
 HOUR_MS = 3_600_000
@@ -117,6 +118,26 @@ def test_a_later_impression_never_revises_an_ad(folder):
     assert (job.ads().first().ad_id, job.impressions().first().ad_id) == ("first", "second")
 
 
+def test_a_catch_up_that_fails_leaves_whole_days_and_their_carried_clicks(spark, folder, monkeypatch):
+    shown = [impression(1, DAY_MS + 5, "a", 0), impression(2, 3 * DAY_MS, "b", 0), impression(3, 3 * DAY_MS, "c", 0)]
+    clicks = [click(1, DAY_MS - 1, "a", DAY_MS - 1), click(2, 0, "b", 2 * DAY_MS), click(3, 0, "c", 9 * DAY_MS)]
+    feeds = {
+        IMPRESSION: spark.createDataFrame(shown, SCHEMAS["ad_impressions"]),
+        CLICK: spark.createDataFrame(clicks, SCHEMAS["ad_clicks"]),
+    }
+    job = NightlyJob(folder)
+    commits = iter([job.state.commit] * 2)
+    monkeypatch.setattr(job.state, "commit", lambda *day, **changes: next(commits)(*day, **changes))
+    with pytest.raises(StopIteration):
+        job.catch_up(feeds)
+    fates = ["seq", "outcome", "attempts"]
+    assert_same_rows(job.clicks().select(fates), [(1, "attributed", 2), (2, "pending", 2), (3, "pending", 2)])
+    assert_same_rows(job.impressions().select("request_id"), [("a",)])
+
+    NightlyJob(folder).catch_up(feeds)
+    assert_same_rows(job.clicks().select(fates), [(1, "attributed", 2), (2, "expired", 3), (3, "attributed", 4)])
+
+
 def test_a_click_stays_open_for_the_latest_timely_impression(folder):
     feeder = Feeder(folder, WindowedMatchJob, both_feeds)
     first = [impression(1, -300_000, "a", -300_000), impression(2, -300_000, "b", -300_000)]
