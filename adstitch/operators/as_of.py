@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstitch.events import ARRIVAL, KEY
+from adstitch.operators.keyed import union_all
 from adstitch.operators.timeline import Timeline
 
 
@@ -22,30 +23,28 @@ def as_of_join(
     Versions at the same time are ordered by arrival. Identical events give one row. Both sides are
     sorted into one timeline, so the work grows with the rows and not with their possible pairs.
 
-    An event that precedes all versions gets null or, given `fallback_order`, the version that is
-    least in that order. `standing` holds further versions that have few rows per request, such as
-    a stored table, and need not be searched for hot keys. `row_count` spares counting the rest.
+    An event that precedes all versions gets null or, given a `fallback_order` over the envelope, the
+    version that is least in it. `standing` holds further versions with few rows per request, such as a
+    stored table, which need no search for hot keys. A small `row_count` of the rest spares that search.
     """
-    columns = versions.columns
     own = [name for name in events.columns if name not in (KEY, *ARRIVAL)]
+    details = {name: f"version_{name}" for name in versions.columns if name not in (KEY, *ARRIVAL)}
 
     def on_timeline(rows: DataFrame) -> DataFrame:
-        placed = [version_at.alias("at"), F.lit(False).alias("is_event")]
-        if fallback_order is not None:
-            placed.append(fallback_order.alias("fallback_order"))
-        return rows.select(KEY, *ARRIVAL, *placed, F.struct(*columns).alias("version"))
+        placed = rows.select(KEY, *ARRIVAL, *details, version_at.alias("at"), F.lit(False).alias("is_event"))
+        return placed.withColumnsRenamed(details)
 
-    rows = events.select(KEY, *ARRIVAL, *own, event_at.alias("at"), F.lit(True).alias("is_event"))
-    rows = rows.unionByName(on_timeline(versions), allowMissingColumns=True)
+    placed_events = events.select(KEY, *ARRIVAL, *own, event_at.alias("at"), F.lit(True).alias("is_event"))
+    rows = union_all([placed_events, on_timeline(versions)])
     timeline = Timeline(rows, KEY, ("at", "is_event", *ARRIVAL), row_count)
     if standing is not None:
-        rows = rows.unionByName(on_timeline(standing), allowMissingColumns=True)
+        rows = union_all([rows, on_timeline(standing)])
 
-    version, match = F.col("version"), F.col("in_force")
-    measures = {"in_force": timeline.last_known(version), "is_copy": timeline.is_copy()}
+    is_version, match = ~F.col("is_event"), F.col("in_force")
+    version = F.struct(*ARRIVAL, *[F.col(column).alias(name) for name, column in details.items()])
+    measures = {"in_force": timeline.last_known(F.when(is_version, version)), "is_copy": timeline.is_copy()}
     if fallback_order is not None:
-        candidate = F.when(~F.col("is_event"), F.struct("fallback_order", version))
-        measures["fallback"] = timeline.overall(F.min, candidate)
-        match = F.coalesce(match, F.col("fallback.version"))
+        measures["fallback"] = timeline.least_by(version, F.when(is_version, fallback_order))
+        match = F.coalesce(match, "fallback")
     scanned = timeline.scan(rows, **measures).where("is_event AND NOT is_copy")
     return scanned.select(*events.columns, match.alias("match"))

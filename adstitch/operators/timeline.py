@@ -20,6 +20,7 @@ from adstitch.session import SHUFFLE_PARTITIONS
 
 _SLICE, _CUTS, _POSITION = "slice", "slice_cuts", "slice_position"
 _SLICES_PER_PARTITION = 8
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -97,9 +98,13 @@ class Timeline:
 
         The result also has the column `slice`, so that scanning it again needs no new shuffle.
         """
-        rows = rows if _SLICE in rows.columns else self._sliced(rows)
+        in_order = rows
+        if _SLICE not in rows.columns:
+            rows = self._sliced(rows)
+            # Left to the window, the shuffle and the sort would also carry every measure's argument.
+            in_order = rows.repartition(self._key, _SLICE).sortWithinPartitions(self._key, _SLICE, *self._order)
         split = {name: m for name, m in measures.items() if isinstance(m, Measure)}
-        scanned = rows.withColumns({**measures, **{name: m.within for name, m in split.items()}})
+        scanned = in_order.withColumns({**measures, **{name: m.within for name, m in split.items()}})
         if not (self._search_steps and split):
             return scanned
         carried = {name: f"{name}_carried" for name in split}
@@ -173,12 +178,20 @@ class Timeline:
             F.coalesce,
         )
 
-    def overall(self, aggregate: Callable[[Column], Column], value: Column) -> Measure:
-        """`F.sum`, `F.min` or `F.max` of the value over all rows of the key."""
-        whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    def total(self, value: Column) -> Measure:
+        """The sum over all rows of the key."""
         return Measure(
-            aggregate(value).over(self._inside.rowsBetween(*whole)),
-            aggregate(value),
-            lambda part: aggregate(part).over(self._slices.rowsBetween(*whole)),
+            F.sum(value).over(self._inside.rowsBetween(*_ALL_ROWS)),
+            F.sum(value),
+            lambda part: F.sum(part).over(self._slices.rowsBetween(*_ALL_ROWS)),
             lambda within, carry: F.coalesce(carry, within),
         )
+
+    def least_by(self, value: Column, order: Column) -> Measure:
+        """The value in the key's row with the least `order` that is not null."""
+        return Measure(
+            F.min_by(value, order).over(self._inside.rowsBetween(*_ALL_ROWS)),
+            F.struct(F.min_by(value, order).alias("value"), F.min(order).alias("order")),
+            lambda least: F.min_by(least, least["order"]).over(self._slices.rowsBetween(*_ALL_ROWS)),
+            lambda within, carry: F.when(carry.isNull(), within).otherwise(carry["value"]),
+        )

@@ -29,7 +29,7 @@ def app_cost_percentiles(spark: SparkSession, data_dir: str, *, outlier_factor:
 
     ascending = Timeline(prices, "app_id", ["price"])
     priced = F.col("priced")
-    ranked = ascending.scan(prices, so_far=ascending.running_sum(priced), total=ascending.overall(F.sum, priced))
+    ranked = ascending.scan(prices, so_far=ascending.running_sum(priced), total=ascending.total(priced))
     names = [f"p{q}" for q in PERCENTILES]
     percentiles = ranked.groupBy("app_id").agg(
         *[F.expr(f"min(if(100 * so_far >= {q} * total, price, NULL)) AS p{q}") for q in PERCENTILES]

@@ -62,7 +62,8 @@ def test_timeline_equals_a_window_and_cuts_the_hot_key(spark, at):
         "known": (timeline.last_known(value), F.last(value, True).over(window)),
         "previous": (timeline.previous(number), F.lag(number).over(window)),
         "following": (timeline.following(number), F.lead(number).over(window)),
-        "total": (timeline.overall(F.sum, value), F.sum(value).over(Window.partitionBy("key"))),
+        "total": (timeline.total(value), F.sum(value).over(Window.partitionBy("key"))),
+        "least": (timeline.least_by(value, -number), F.min_by(value, -number).over(Window.partitionBy("key"))),
     }
     scanned = timeline.scan(rows, **{name: split for name, (split, _) in measures.items()})
     expected = rows.select("id", *[whole for _, whole in measures.values()])
