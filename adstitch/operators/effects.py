@@ -1,6 +1,6 @@
 """Models of the form `base * effect of the ad * effect of the app`, fitted and kept as tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -60,7 +60,9 @@ def fit_prices(priced: DataFrame, passes: int) -> EffectsModel:
     return _fit(placements, F.exp(log_base), effect, passes)
 
 
-def _fit(placements: Placements, base: Column, effect, passes: int, totals: Sequence[str] = ()) -> EffectsModel:
+def _fit(
+    placements: Placements, base: Column, effect: Callable[[Column], Column], passes: int, totals: Sequence[str] = ()
+) -> EffectsModel:
     neutral = placements.rows.select(APP).distinct().withColumn("value", F.lit(1.0))
     fitted = placements.alternate(neutral, effect, effect, passes)
     parts = [placements.rows.sparkSession.range(1).select(F.lit("base").alias("entity"), base.alias("effect"))]

@@ -61,7 +61,7 @@ class RetryEverySlot:
     """
 
     slot_ms: int = RETRY_INTERVAL_MS
-    ttl_ms: int = CLICK_TTL_MS
+    ttl_ms: int | Column = CLICK_TTL_MS
 
     def slot(self, time: Column | str = "arrival_ms") -> Column:
         return period(time, self.slot_ms)

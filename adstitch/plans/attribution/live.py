@@ -116,7 +116,12 @@ def requests_to_ads(
     folder = job_folder(spark, output)
     replay = Replay(folder, data_dir, ["http_requests"])
     intake = IntakeJob(folder / "intake")
-    attribution = AttributionJob(folder / "attribution", RetryEverySlot(interval_ms, ttl_ms), end_ms=replay.end_ms)
+    attribution = AttributionJob(
+        folder / "attribution",
+        RetryEverySlot(interval_ms, ttl_ms),
+        end_ms=replay.end_ms,
+        buckets=store_buckets(spark, data_dir, impressions="http_requests", clicks="http_requests"),
+    )
 
     def published() -> DataFrame:
         return with_ticks(from_topics({kind: intake.topic(kind) for kind in KINDS}), intake.rejections())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstitch.events import KEY
@@ -69,7 +69,7 @@ def retry_backlog(spark: SparkSession, data_dir: str, *, ttl_ms: int = CLICK_TTL
     )
 
 
-def _schedules(spark: SparkSession, data_dir: str, ttl_ms) -> DataFrame:
+def _schedules(spark: SparkSession, data_dir: str, ttl_ms: Column) -> DataFrame:
     """The lookups of each distinct click under the retry time, or times, that `ttl_ms` yields."""
     stored = usable_impressions(spark, data_dir).groupBy(KEY).agg(F.min("arrival_ms").alias("stored_ms"))
     clicks = lookup(usable_clicks(spark, data_dir), stored, "left", then=lambda rows: rows.distinct())

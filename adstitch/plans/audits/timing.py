@@ -1,6 +1,6 @@
 """When events arrive: their order, delays, rates and silences."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstitch.events import ARRIVAL, CLICK, IMPRESSION, KEY, KINDS, Kind
@@ -133,7 +133,7 @@ def audit_traffic_anomalies(
         .agg(now.alias("impressions"), F.sort_array(F.array(*earlier))[len(earlier) // 2].alias("usual"))
     )
 
-    def dwarfs(large: str, small: str):
+    def dwarfs(large: str, small: str) -> Column:
         return (F.col(large) >= min_impressions) & (F.col(large) > factor * F.col(small))
 
     direction = F.when(dwarfs("impressions", "usual"), "surge").when(dwarfs("usual", "impressions"), "drop")

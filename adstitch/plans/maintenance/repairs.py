@@ -1,6 +1,6 @@
 """Finding what the streaming job missed, and where the tables disagree."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstitch.events import AD_COLUMNS, ARRIVAL, IMPRESSION_DETAILS, KEY
@@ -39,7 +39,7 @@ def reconcile_live_and_batch(spark: SparkSession, data_dir: str, *, ttl_ms: int
     backlog = Backlog(clicks, impressions, inputs.last_arrival(spark, data_dir, FEEDS))
     final = latest(impressions).selectExpr(KEY, "seq AS final_seq", "impression_time AS final_time")
 
-    def last_pair(condition, impression_seq: str):
+    def last_pair(condition: Column, impression_seq: str) -> Column:
         pair = F.struct(F.col(impression_seq).alias("impression_seq"), F.col("seq").alias("click_seq"))
         return F.max_by(pair, F.when(condition, F.struct(*ARRIVAL)))
 

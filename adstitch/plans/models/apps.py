@@ -1,5 +1,7 @@
 """Learning how apps behave: their segments, their traffic tomorrow, and the ads that would suit them."""
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ FORECAST_FROM_MS = 1_742_083_200_000  # 2025-03-16
 LATE_ARRIVAL_MS = 3 * SECOND
 
 _EVERYONE = -1
+_MAX_TASTES = 256
 
 
 def segment_apps(spark: SparkSession, data_dir: str, *, segments: int = 4, min_requests: int = 20) -> DataFrame:
@@ -72,17 +75,17 @@ def forecast_app_traffic(spark: SparkSession, data_dir: str, *, from_ms: int = F
 
 
 def recommend_ads(
-    spark: SparkSession, data_dir: str, *, train_before_ms: int = TRAIN_BEFORE_MS, places: int = 5, tastes: int = 12
+    spark: SparkSession, data_dir: str, *, train_before_ms: int = TRAIN_BEFORE_MS, places: int = 5
 ) -> DataFrame:
     """Suggest to each app the ads that earn clicks in similar apps but have earned it none yet.
 
-    Apps are grouped into `tastes` by the ads clicked in them. An ad's score is its success within
+    Apps are grouped into tastes by the ads clicked in them. An ad's score is its success within
     the app's group; its success overall breaks ties and ranks the ads that are new to the group.
     """
     shown = labelled_requests(spark, data_dir, "ad_id", "app_id", "arrival_ms")
     clicked = shown.where(F.col("clicked") & is_placed() & (F.col("arrival_ms") < train_before_ms))
     pairs = materialize(clicked.groupBy("app_id", "ad_id").agg(F.log2(1 + F.count("*")).alias("success")))
-    apps = materialize(_taste_groups(pairs, tastes))
+    apps = materialize(_taste_groups(pairs))
     charts = _charts(lookup(pairs, apps, key="app_id"))
 
     # An app can know at most `known` ads, so its best new ones are this far down either chart.
@@ -99,7 +102,7 @@ def recommend_ads(
     return candidates.select("app_id", place.alias("place"), "ad_id", "score").where(F.col("place") <= places)
 
 
-def _taste_groups(pairs: DataFrame, tastes: int) -> DataFrame:
+def _taste_groups(pairs: DataFrame) -> DataFrame:
     """Each app's `taste`, from the direction of its ALS factors, and its number of `known` ads.
 
     ALS takes 32-bit ids, so ids are hashed. A rare collision only blurs the taste of an app.
@@ -113,6 +116,7 @@ def _taste_groups(pairs: DataFrame, tastes: int) -> DataFrame:
     factors = learner.fit(ratings).userFactors.withColumnRenamed("features", "factors")
     length = F.sqrt(F.aggregate("factors", F.lit(1e-30), lambda total, factor: total + factor * factor))
     direction = F.transform("factors", lambda factor: factor / F.col("length"))
+    tastes = min(max(2, math.isqrt(factors.count())), _MAX_TASTES)
     groups = cluster(factors.withColumn("length", length), direction, tastes, "taste")
     return apps.join(groups, F.hash("app_id") == F.col("id")).select("app_id", "known", "taste")
 
