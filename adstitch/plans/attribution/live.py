@@ -4,6 +4,7 @@
 and the durable tables, and `ttl_ms` is how long after its own time a click may wait.
 """
 
+from functools import cache
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,10 +124,12 @@ def requests_to_ads(
         buckets=store_buckets(spark, data_dir, impressions="http_requests", clicks="http_requests"),
     )
 
+    @cache
     def published() -> DataFrame:
+        """The logs as a stream of events. They exist only once the intake has started."""
         return with_ticks(from_topics({kind: intake.topic(kind) for kind in KINDS}), intake.rejections())
 
-    replay.play(lambda: intake.start(replay.stream("http_requests")), lambda: attribution.start(published()))
+    replay.play(intake.writer(replay.stream("http_requests")).start, lambda: attribution.start(published()))
     return attribution.ads()
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adstitch.events import CLICK, IMPRESSION, Kind
 from adstitch.operators.intake import ACCEPTED, by_kind, screen_requests, with_payloads
@@ -33,6 +33,10 @@ class IntakeJob:
         self._topics = {IMPRESSION: impression_topic, CLICK: click_topic}
 
     def start(self, requests: DataFrame, interval_ms: int | None = None) -> StreamingQuery:
+        return self.writer(requests, interval_ms).start()
+
+    def writer(self, requests: DataFrame, interval_ms: int | None = None) -> DataStreamWriter:
+        """The intake as a query that can be started any number of times."""
         accepted = F.col("outcome") == ACCEPTED
         topic = by_kind(lambda kind: F.lit(self._topics[kind]))
         records = with_payloads(screen_requests(requests)).select(
@@ -45,7 +49,7 @@ class IntakeJob:
             F.when(accepted, topic).otherwise(QUARANTINE).alias("log"),
         )
         writer = stream_writer(records, type(self).__name__, self._folder / "checkpoint", interval_ms)
-        return writer.partitionBy("log").start(self._logs.path, format="parquet")
+        return writer.format("parquet").partitionBy("log").option("path", self._logs.path)
 
     def start_relay(self, broker: Endpoint, interval_ms: int | None = None) -> StreamingQuery:
         """Forward the published records to a message broker as `topic` and `value`, without keys."""
