@@ -1,27 +1,17 @@
-"""Learning how apps behave: their segments, their traffic tomorrow, and the ads that would suit them."""
+"""Learning how apps behave: their segments, and their traffic tomorrow."""
 
-import math
-
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstitch.functions.times import DAY, HOUR, SECOND, WEEK, elapsed, period
 from adstitch.functions.values import sum_if
 from adstitch.operators.clustering import cluster
-from adstitch.operators.requests import is_placed
-from adstitch.operators.skew import lookup
-from adstitch.operators.timeline import Timeline
 from adstitch.plans.inputs import hourly_traffic, labelled_requests
-from adstitch.plans.models.effects import TRAIN_BEFORE_MS
 from adstitch.sources.outputs import materialize
 
 FORECAST_FROM_MS = 1_742_083_200_000  # 2025-03-16
 LATE_ARRIVAL_MS = 3 * SECOND
 
-_EVERYONE = -1
-_MAX_TASTES = 256
-
 
 def segment_apps(spark: SparkSession, data_dir: str, *, segments: int = 4, min_requests: int = 20) -> DataFrame:
     """Group apps by their shares of clicked requests, of early clicks and of late impressions.
@@ -53,83 +43,29 @@ def forecast_app_traffic(spark: SparkSession, data_dir: str, *, from_ms: int = F
     weekday, and each app gets its past share of that.
     """
     traffic = materialize(hourly_traffic(spark, data_dir).where(F.col("hour_ms") < from_ms + DAY))
-    offset = F.col("hour_ms") - from_ms
-    history = traffic.where(offset < 0).withColumns({"day": period(offset, DAY), "hour": F.pmod(offset, F.lit(DAY))})
-    days = history.groupBy("day").agg(F.sum("impressions").alias("impressions"))
-    same_weekday = F.avg(F.when(F.col("day") % (WEEK // DAY) == 0, F.col("impressions")))
-    total, typical_day = days.agg(
-        F.sum("impressions"), F.coalesce((same_weekday + F.avg("impressions")) / 2, F.avg("impressions"))
-    ).first()
-    by_hour = history.agg(*[sum_if(F.col("hour") == hour, "impressions") for hour in range(0, DAY, HOUR)]).first()
-    curve = F.lit([typical_day * count / total if total else 0.0 for count in by_hour])
-
+    history, actual = traffic.where(F.col("hour_ms") < from_ms), traffic.where(F.col("hour_ms") >= from_ms)
     forecasts = (
         history.groupBy("app_id")
-        .agg((F.sum("impressions") / F.lit(total)).alias("share"))
-        .select("app_id", "share", F.posexplode(curve).alias("hour", "expected"))
-        .selectExpr("app_id", f"{from_ms}L + hour * {HOUR} AS hour_ms", "share * expected AS forecast")
+        .agg(F.sum("impressions").alias("past"))
+        .select("app_id", "past", F.posexplode(F.lit(_next_day_curve(history, from_ms))).alias("hour", "part"))
+        .selectExpr("app_id", f"{from_ms}L + hour * {HOUR} AS hour_ms", "past * part AS forecast")
     )
-    return forecasts.join(traffic.where(offset >= 0), ["app_id", "hour_ms"], "left").selectExpr(
+    return forecasts.join(actual, ["app_id", "hour_ms"], "left").selectExpr(
         "app_id", "hour_ms", "coalesce(impressions, 0) AS actual", "forecast"
     )
 
 
-def recommend_ads(
-    spark: SparkSession, data_dir: str, *, train_before_ms: int = TRAIN_BEFORE_MS, places: int = 5
-) -> DataFrame:
-    """Suggest to each app the ads that earn clicks in similar apps but have earned it none yet.
+def _next_day_curve(history: DataFrame, from_ms: int) -> list[float]:
+    """The traffic to expect in each of the next 24 hours, as a fraction of all traffic in `history`.
 
-    Apps are grouped into tastes by the ads clicked in them. An ad's score is its success within
-    the app's group; its success overall breaks ties and ranks the ads that are new to the group.
+    The day's total is put half-way between that of an average day and that of the same weekday.
     """
-    shown = labelled_requests(spark, data_dir, "ad_id", "app_id", "arrival_ms")
-    clicked = shown.where(F.col("clicked") & is_placed() & (F.col("arrival_ms") < train_before_ms))
-    pairs = materialize(clicked.groupBy("app_id", "ad_id").agg(F.log2(1 + F.count("*")).alias("success")))
-    apps = materialize(_taste_groups(pairs))
-    charts = _charts(lookup(pairs, apps, key="app_id"))
-
-    # An app can know at most `known` ads, so its best new ones are this far down either chart.
-    depth = F.sequence(F.lit(1), F.col("known") + places)
-    candidates = (
-        apps.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
-        .select("app_id", "taste", F.explode(depth).alias("rank"))
-        .join(charts, ["taste", "rank"])
-        .groupBy("app_id", "ad_id")
-        .agg(F.max("score").alias("score"))
-        .join(pairs, ["app_id", "ad_id"], "left_anti")
-    )
-    place = F.row_number().over(Window.partitionBy("app_id").orderBy(F.desc("score"), "ad_id"))
-    return candidates.select("app_id", place.alias("place"), "ad_id", "score").where(F.col("place") <= places)
-
-
-def _taste_groups(pairs: DataFrame) -> DataFrame:
-    """Each app's `taste`, from the direction of its ALS factors, and its number of `known` ads.
-
-    ALS takes 32-bit ids, so ids are hashed. A rare collision only blurs the taste of an app.
-    """
-    apps = pairs.groupBy("app_id").agg(F.count("*").alias("known"))
-    if pairs.isEmpty():
-        return apps.withColumn("taste", F.lit(0))
-    ratings = pairs.select(F.hash("app_id").alias("user"), F.hash("ad_id").alias("item"), F.lit(1.0).alias("rating"))
-    blocks = len(pairs.inputFiles())
-    learner = ALS(rank=12, maxIter=4, regParam=0.05, alpha=2.0, implicitPrefs=True, seed=1).setNumBlocks(blocks)
-    factors = learner.fit(ratings).userFactors.withColumnRenamed("features", "factors")
-    length = F.sqrt(F.aggregate("factors", F.lit(1e-30), lambda total, factor: total + factor * factor))
-    direction = F.transform("factors", lambda factor: factor / F.col("length"))
-    tastes = min(max(2, math.isqrt(factors.count())), _MAX_TASTES)
-    groups = cluster(factors.withColumn("length", length), direction, tastes, "taste")
-    return apps.join(groups, F.hash("app_id") == F.col("id")).select("app_id", "known", "taste")
-
-
-def _charts(pairs: DataFrame) -> DataFrame:
-    """The `rank` and `score` of the ads in each taste, and of all ads for everyone."""
-    in_taste = pairs.groupBy("ad_id", "taste").agg(F.sum("success").alias("success"))
-    overall = F.sum("success").over(Window.partitionBy("ad_id"))
-    scores = materialize(
-        in_taste.withColumn("tie_break", overall / (overall + 1))
-        .selectExpr("ad_id", f"stack(2, taste, success + tie_break, {_EVERYONE}, tie_break) AS (taste, score)")
-        .groupBy("ad_id", "taste")
-        .agg(F.max("score").alias("score"), (-F.max("score")).alias("descending"))
+    offset = F.col("hour_ms") - from_ms
+    hours = [sum_if(F.pmod(offset, F.lit(DAY)) == start, "impressions") for start in range(0, DAY, HOUR)]
+    days = history.groupBy(period(offset, DAY).alias("day")).agg(
+        F.sum("impressions").alias("total"), F.array(*hours).alias("hours")
     )
-    best_first = Timeline(scores, "taste", ["descending", "ad_id"])
-    return best_first.scan(scores, rank=best_first.rank()).select("taste", "rank", "ad_id", "score")
+    same_weekday = F.avg(F.when(F.pmod("day", F.lit(WEEK // DAY)) == 0, F.col("total")))
+    next_day = (F.avg("total") + F.coalesce(same_weekday, F.avg("total"))) / 2 / F.sum("total")
+    curve = days.agg(*[next_day * F.sum(F.col("hours")[hour]) / F.sum("total") for hour in range(len(hours))])
+    return [part or 0.0 for part in curve.first()]

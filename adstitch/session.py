@@ -25,6 +25,11 @@ def get_session(app_name: str) -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the former ones back after it."""

@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from adstitch.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -122,7 +124,7 @@ def shared_folder(spark: SparkSession) -> Location:
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if path:
         return Location(spark, path)
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     temporary = tempfile.mkdtemp(prefix="adstitch-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)

@@ -9,6 +9,17 @@ from adstitch.operators.keyed import union_all
 from adstitch.sources.state import Table
 from adstitch.streaming.attribution import AttributionJob, ClickedRequests
 
+_DIGITS_PER_MAGNITUDE = 6
+_LEAST_MAGNITUDE = -300
+
+
+def _as_amounts(changes: DataFrame) -> DataFrame:
+    """Write `cost * ads` as `amount * 10^magnitude`, with room in the decimal for all digits of the cost."""
+    ranges = F.floor(F.log10(F.abs("cost")) / _DIGITS_PER_MAGNITUDE) - 1
+    magnitude = F.greatest(ranges * _DIGITS_PER_MAGNITUDE, F.lit(_LEAST_MAGNITUDE)).cast("int")
+    amount = (F.col("cost") * F.col("ads") / F.pow(10, "magnitude")).cast("decimal(38,12)")
+    return changes.withColumn("magnitude", magnitude).withColumn("amount", amount)
+
 
 def _add_up(totals: DataFrame) -> DataFrame:
     sums = totals.groupBy("ad_id", "magnitude").agg(F.sum("ads").alias("ads"), F.sum("amount").alias("amount"))
@@ -18,13 +29,12 @@ def _add_up(totals: DataFrame) -> DataFrame:
 class SpendJob(AttributionJob):
     """Attribution that also keeps `spend` per ad, committed together with the Ad index.
 
-    Taking a cost back out of a sum of doubles leaves an error behind, and after an absurd cost
-    nothing else. So costs are summed as decimals, in one total for each range of magnitude.
+    Taking a cost back out of a sum of doubles leaves an error, which after an absurd cost swamps the
+    rest. So costs are summed as decimals, in one total for each range of magnitude.
     """
 
     details = ("ad_id", "advertiser_cost", "impression_time")
     _spend = Table("spend", "ad_id string, magnitude int, ads bigint, amount decimal(38,12)", _add_up)
-    _DIGITS_PER_MAGNITUDE = 6
 
     def on_attributed(self, attributed: DataFrame, clicked: ClickedRequests) -> dict[Table, DataFrame]:
         writes = union_all(
@@ -41,11 +51,7 @@ class SpendJob(AttributionJob):
             .selectExpr("stack(2, new.ad_id, new.cost, 1L, old.ad_id, old.cost, -1L) AS (ad_id, cost, ads)")
             .where("ad_id IS NOT NULL")
         )
-        step = self._DIGITS_PER_MAGNITUDE
-        magnitude = F.greatest((F.floor(F.log10(F.abs("cost")) / step) - 1) * step, F.lit(-300)).cast("int")
-        amount = (F.col("cost") * F.col("ads") / F.pow(10, "magnitude")).cast("decimal(38,12)")
-        entries = changes.withColumn("magnitude", magnitude).withColumn("amount", amount)
-        return super().on_attributed(attributed, clicked) | {self._spend: entries}
+        return super().on_attributed(attributed, clicked) | {self._spend: _as_amounts(changes)}
 
     def spend(self) -> DataFrame:
         """The number of Ads and their summed cost, for each ad that holds any."""

@@ -10,6 +10,7 @@ import pytest
 
 from adstitch.operators.effects import EffectsModel
 from adstitch.plans.models import apps, effects, fraud
+from adstitch.plans.models.recommendations import recommend_ads
 from tests import brute_force
 from tests.odd_data import DAY_MS, START_MS
 from tests.support import assert_same_rows, read_rows, tuples, write_tables
@@ -156,7 +157,7 @@ def clicked_pairs(data_dir: str) -> list[set]:
 def test_every_app_gets_its_fill_of_new_ads(spark, data_dir):
     known, _ = clicked_pairs(data_dir)
     suggestions = defaultdict(list)
-    for app_id, *suggestion in sorted(tuples(apps.recommend_ads(spark, data_dir))):
+    for app_id, *suggestion in sorted(tuples(recommend_ads(spark, data_dir))):
         suggestions[app_id].append(suggestion)
     assert suggestions.keys() <= {app_id for app_id, _ in known}
     for app_id in {app_id for app_id, _ in known}:
@@ -173,7 +174,7 @@ def test_recommendations_beat_the_most_popular_ads(spark, sample_dir):
     popular = set()
     for app_id in {app_id for app_id, _ in known}:
         popular.update([(app_id, ad_id) for ad_id in chart if (app_id, ad_id) not in known][:5])
-    suggested = set(tuples(apps.recommend_ads(spark, sample_dir).select("app_id", "ad_id")))
+    suggested = set(tuples(recommend_ads(spark, sample_dir).select("app_id", "ad_id")))
     assert len(suggested & later) > len(popular & later)
 
 
