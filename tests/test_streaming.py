@@ -15,6 +15,7 @@ from adstitch.streaming.monitors import IntakeErrorsJob, ThroughputJob, Trending
 from adstitch.streaming.nightly import NightlyJob
 from adstitch.streaming.resends import DedupeJob
 from adstitch.streaming.spend import SpendJob
+from adstitch.streaming.wall_clock import WallClockJob
 from adstitch.streaming.windows import AppWindowsJob
 from tests.odd_data import DAY_MS, START_MS
 from tests.support import assert_same_rows, write_tables
@@ -111,6 +112,25 @@ def test_a_batch_that_runs_again_after_a_crash_changes_nothing(folder, lost):
     assert_same_rows(job.clicks().select("seq", "impression_seq"), [(1, 1), (2, 2), (3, 4), (4, 3)])
 
 
+def test_the_service_survives_losing_its_caches_in_the_middle_of_a_batch(spark, folder):
+    class Forgetful(WallClockJob):
+        def on_attributed(self, attributed, clicked):
+            attributed.count()
+            blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+            for rdd_id in list(spark._jsc.getPersistentRDDs()):
+                blocks.removeRdd(rdd_id, True)
+            return super().on_attributed(attributed, clicked)
+
+    feeder = Feeder(folder, Forgetful, both_feeds)
+    feeder.feed(ad_impressions=[impression(1, 0, "a", 0, "first"), impression(2, 0, "b", 0, "first")])
+    job = feeder.feed(
+        ad_impressions=[impression(3, 1, "b", 0, "second")], ad_clicks=[click(1, 1, "a", 1), click(2, 1, "b", 1)]
+    )
+    assert_same_rows(job.ads().select("request_id", "ad_id"), [("a", "first"), ("b", "second")])
+    job = feeder.feed(ad_clicks=[click(3, 2, "b", 2)])
+    assert_same_rows(job.clicks().select("seq", "impression_seq"), [(1, 1), (2, 3), (3, 3)])
+
+
 def test_a_later_impression_never_revises_an_ad(folder):
     feeder = Feeder(folder, AttributionJob, both_feeds)
     feeder.feed(ad_impressions=[impression(1, 0, "a", 0, "first")], ad_clicks=[click(1, 1, "a", 1)])
