@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -45,6 +46,8 @@ def _add_settings(command: argparse.ArgumentParser, job: Callable) -> None:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     settings = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("adstitch").setLevel(logging.INFO)
     command = settings.pop("command")
     if command == "serve":
         services = Services.from_toml(settings["settings"].read_text(encoding="utf-8"))

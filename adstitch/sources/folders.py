@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import atexit
+import logging
 import re
 import shutil
 import tempfile
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 from adstitch.session import is_local
@@ -108,7 +111,12 @@ class OwnLocation(Location):
 
     def delete_at_exit(self) -> None:
         files, path = self._hadoop()
-        files.deleteOnExit(path)
+
+        def delete_unless_jvm_is_gone() -> None:
+            with suppress(Py4JError, OSError):
+                files.delete(path, True)
+
+        atexit.register(delete_unless_jvm_is_gone)
 
 
 def unique_suffix() -> str:
@@ -133,5 +141,7 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def job_folder(spark: SparkSession, output: str | None) -> Location:
-    """Where a job keeps its tables: `output`, or else a new folder in the shared storage."""
-    return Location(spark, output) if output else shared_folder(spark).new_folder("job")
+    """Where a job keeps its tables: `output`, or else a new folder in the shared storage, which stays."""
+    folder = Location(spark, output) if output else shared_folder(spark).new_folder("job")
+    logging.getLogger(__name__).info("The job's tables are in %s", folder.path)
+    return folder

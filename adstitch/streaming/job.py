@@ -107,7 +107,10 @@ class AggregatingJob(StreamingJob):
         return self.state.last_commit().batch_id is not None
 
     def open_groups(self) -> DataFrame:
-        """The keys and partial aggregates that were still in the state store at the last commit."""
+        """The keys and partial aggregates that were still in the state store at the last commit.
+
+        Spark's state reader cannot open a checkpoint whose path has a space in it.
+        """
         groups = self.spark.read.load(self.checkpoint.path, "statestore", batchId=self.state.last_commit().batch_id)
         keys, values = (groups.schema[part].dataType.names for part in ("key", "value"))
         return groups.select("key.*", *[f"value.{name}" for name in values if name not in keys])
