@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from adstitch.operators.keyed import union_all
 from adstitch.operators.placements import AD, APP, Placements
 from adstitch.operators.requests import request_counts
+from adstitch.operators.skew import hot_keys, lookup
 
 # Every ad and app starts out as if it had got just this many expected clicks.
 PRIOR_CLICKS = 5
@@ -23,13 +24,17 @@ class EffectsModel:
     table: DataFrame
 
     def predict(self, rows: DataFrame, name: str, lowest: float, highest: float) -> DataFrame:
-        """Add the prediction, held within a range, as column `name`. An unseen ad or app has effect 1."""
+        """Add the prediction, held within a range, as column `name`. An unseen ad or app has effect 1.
+
+        A model that was fitted on no rows predicts the geometric middle of the range.
+        """
         base = self.table.where("entity = 'base'").agg(F.max("effect")).scalar()
         prediction = F.coalesce(base, F.lit((lowest * highest) ** 0.5))
         joined = rows
         for entity, side in _ENTITIES.items():
             effects = self.table.where(F.col("entity") == entity)
-            joined = joined.join(effects.selectExpr(f"entity_id AS {side}", f"effect AS {entity}_effect"), side, "left")
+            effects = effects.selectExpr(f"entity_id AS {side}", f"effect AS {entity}_effect")
+            joined = lookup(joined, effects, "left", key=side, hot=hot_keys(rows, side))
             prediction *= F.coalesce(f"{entity}_effect", F.lit(1.0))
         return joined.select(*rows.columns, F.least(F.greatest(prediction, F.lit(lowest)), F.lit(highest)).alias(name))
 

@@ -62,6 +62,10 @@ class Commit:
     clock_ms: int = 0
     parts: dict[str, dict[str, int]] = field(default_factory=dict)  # table, folder, level
 
+    def includes(self, batch_id: int | None) -> bool:
+        """Whether a batch has been applied. The id None stands for the seed, which precedes all batches."""
+        return self.batch_id is not None and (batch_id is None or batch_id <= self.batch_id)
+
 
 class JobState:
     """The tables of one job. Only one process may write them, but any number may read."""
@@ -85,8 +89,7 @@ class JobState:
         return self._last
 
     def has_finished(self, batch_id: int) -> bool:
-        finished = self.last_commit().batch_id
-        return finished is not None and batch_id <= finished
+        return self.last_commit().includes(batch_id)
 
     def unmerged(self, table: Table) -> DataFrame:
         """The rows of all parts, for a caller that narrows them down before merging."""
@@ -111,8 +114,10 @@ class JobState:
         replace: Mapping[Table, DataFrame] | None = None,
         clock_ms: int = 0,
     ) -> None:
-        """Add rows to some tables and replace the content of others, all or nothing."""
+        """Add rows to some tables and replace the content of others, all or nothing, and once per batch."""
         add, replace, last = add or {}, replace or {}, self.last_commit()
+        if last.includes(batch_id):
+            return
         writes = [partial(self._add, t, rows, last.parts.get(t.name, {})) for t, rows in add.items()]
         writes += [partial(self._write, table, rows, level=_WHOLE) for table, rows in replace.items()]
         written = together(self._folder.spark, *writes)

@@ -43,6 +43,12 @@ def test_parts_are_merged_and_only_own_ones_deleted(spark, folder, monkeypatch):
     assert set(Path(folder.path, "keyed").iterdir()) == inherited | {Path(folder.path, "keyed", name) for name in live}
 
 
+def test_a_batch_is_committed_once_also_by_a_writer_that_was_left_behind(spark, folder):
+    for writer in [JobState(folder), JobState(folder)]:
+        writer.commit(0, add={LOG: changes(spark, 0)})
+    assert JobState(folder).read(LOG).count() == 2
+
+
 def test_a_failed_commit_changes_no_table(spark, folder):
     tables = JobState(folder)
     tables.commit(0, add={KEYED: changes(spark, 0)})
