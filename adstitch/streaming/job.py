@@ -37,7 +37,8 @@ def stop_when_idle(query: StreamingQuery) -> None:
 
     try:
         while not query.awaitTermination(_POLL_SECONDS):
-            if (progress := query.lastProgress) and is_idle(progress):
+            # The first batch does not count: it may only repeat an idle one that the last run left open.
+            if (batches := query.recentProgress[1:]) and is_idle(batches[-1]):
                 break
     finally:
         query.stop()

@@ -1,11 +1,13 @@
 """How the streaming jobs behave over time: batch boundaries, crashes, and what they forget."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
 from adstitch.events import CLICK, IMPRESSION
 from adstitch.operators.retries import ReleaseOnArrival, RetryEveryBatch, RetryEverySlot
+from adstitch.plans.attribution.live import stream_attribution_wall_clock
 from adstitch.sources.tables import SCHEMAS
 from adstitch.streaming.attribution import AttributionJob, MatchingJob
 from adstitch.streaming.bursts import ClickBurstsJob
@@ -17,6 +19,7 @@ from adstitch.streaming.resends import DedupeJob
 from adstitch.streaming.spend import SpendJob
 from adstitch.streaming.wall_clock import WallClockJob
 from adstitch.streaming.windows import AppWindowsJob
+from tests import brute_force
 from tests.odd_data import DAY_MS, START_MS
 from tests.support import assert_same_rows, write_tables
 
@@ -51,12 +54,13 @@ class Feeder:
         job.start(self._source(self.stream)).awaitTermination()
         return job
 
-    def forget_last(self, commits: str) -> None:
-        """Leave things as a crash would that came just before the last file in `commits` was written."""
-        files = [file for file in Path(self._folder.path, commits).iterdir() if not file.name.startswith(".")]
-        last = max(files, key=lambda file: int(file.stem))
-        last.unlink()
-        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+def forget_last(folder, commits: str) -> None:
+    """Leave things as a crash would that came just before the last file in `commits` was written."""
+    files = [file for file in Path(folder.path, commits).iterdir() if file.stem.isdigit()]
+    last = max(files, key=lambda file: int(file.stem))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
 def both_feeds(stream):
@@ -106,7 +110,7 @@ def test_a_batch_that_runs_again_after_a_crash_changes_nothing(folder, lost):
         ad_clicks=[click(4, 6, "a", 6)],
     )
     for commits in lost:
-        feeder.forget_last(commits)
+        forget_last(folder, commits)
     job = feeder.run()
     assert_same_rows(job.spend(), [("x", 1, 0.1), ("y", 2, 5.0)])
     assert_same_rows(job.clicks().select("seq", "impression_seq"), [(1, 1), (2, 2), (3, 4), (4, 3)])
@@ -131,6 +135,19 @@ def test_the_service_survives_losing_its_caches_in_the_middle_of_a_batch(spark,
     assert_same_rows(job.clicks().select("seq", "impression_seq"), [(1, 1), (2, 3), (3, 3)])
 
 
+def test_the_service_does_not_stop_at_an_idle_batch_left_over_from_its_last_run(spark, folder, tmp_path):
+    data_dir = write_tables(tmp_path / "data", impression_store=[impression(0, 0, "a", 0)[2:]])
+    topic = Path(data_dir, "click_topic.parquet")
+    topic.unlink()
+    topic.mkdir()
+    stream_attribution_wall_clock(spark, data_dir, output=folder.path)
+    forget_last(folder, "checkpoint/commits")
+
+    write_tables(tmp_path / "more", click_topic=[(1, START_MS, brute_force.encode(("a", START_MS)))])
+    shutil.copy(tmp_path / "more" / topic.name, topic)
+    assert stream_attribution_wall_clock(spark, data_dir, output=folder.path).count() == 1
+
+
 def test_a_later_impression_never_revises_an_ad(folder):
     feeder = Feeder(folder, AttributionJob, both_feeds)
     feeder.feed(ad_impressions=[impression(1, 0, "a", 0, "first")], ad_clicks=[click(1, 1, "a", 1)])
@@ -202,7 +219,7 @@ def test_closed_hours_leave_the_state_store(folder):
     edge = HOUR_MS + 299_999
     feeder.feed(ad_impressions=[impression(1, 0, "a", 0), impression(2, edge, "b", edge)])
     feeder.feed(ad_impressions=[impression(3, edge, "a", HOUR_MS - 1), impression(4, edge + 1, "b", edge + 1)])
-    feeder.forget_last("checkpoint/commits")
+    forget_last(folder, "checkpoint/commits")
     job = feeder.run()
     assert_same_rows(job.closed_hours(), [("app", START_MS, 2, 1, 2.0)])
     assert_same_rows(job.hours(), [("app", START_MS, 2, 1, 2.0), ("app", START_MS + HOUR_MS, 2, 1, 2.0)])
