@@ -1,6 +1,6 @@
 """The streaming attribution jobs, run over stored input until it is used up.
 
-`adstitch.services` runs the same jobs on live sources. In each job, `output` holds the checkpoint
+`adstitch.services` runs the wall-clock job on live sources. In each job, `output` holds the checkpoint
 and the durable tables, and `ttl_ms` is how long after its own time a click may wait.
 """
 
@@ -60,8 +60,13 @@ def stream_attribution(
 
     Every `interval_ms` of arrival time, impressions are stored and new and waiting clicks looked up.
     """
-    tables = impression_store(spark, data_dir), ad_index(spark, data_dir)
-    return _replay_topics(job_folder(spark, output), data_dir, RetryEverySlot(interval_ms, ttl_ms), *tables).ads()
+    folder = job_folder(spark, output)
+    replay = Replay(folder, data_dir, TOPICS.values())
+    buckets = store_buckets(spark, data_dir, *TOPICS.values())
+    job = AttributionJob(folder, RetryEverySlot(interval_ms, ttl_ms), end_ms=replay.end_ms, buckets=buckets)
+    job.seed(impression_store(spark, data_dir), ad_index(spark, data_dir))
+    _play_topics(replay, job)
+    return job.ads()
 
 
 def stream_resume(
@@ -69,11 +74,17 @@ def stream_resume(
 ) -> DataFrame:
     """Stop streaming attribution at `restart_ms`, restart it, and account for every click record once.
 
-    The second run shares nothing with the first but the folder, and ends as an unbroken run would.
+    The second job has nothing but the state that the first has saved, and ends as an unbroken run would.
     """
-    folder, store = job_folder(spark, output), impression_store(spark, data_dir)
-    _replay_topics(folder, data_dir, RetryEverySlot(), store, until_ms=restart_ms)
-    job = _replay_topics(folder, data_dir, RetryEverySlot(), store)
+    folder = job_folder(spark, output)
+    replay = Replay(folder, data_dir, TOPICS.values(), pauses_ms=[restart_ms])
+    settings = {"end_ms": replay.end_ms, "buckets": store_buckets(spark, data_dir, *TOPICS.values())}
+    stopped = AttributionJob(folder, **settings)
+    stopped.seed(impression_store(spark, data_dir))
+    _play_topics(replay, stopped, until_ms=restart_ms)
+
+    job = AttributionJob(folder, **settings)
+    _play_topics(replay, job)
     rejected = job.quarantine().where(F.col("kind") == CLICK.name).select("seq", F.lit("rejected").alias("outcome"))
     return job.clicks().select("seq", "outcome", "impression_time").unionByName(rejected, allowMissingColumns=True)
 
@@ -161,16 +172,9 @@ def _topics_in_place(spark: SparkSession, data_dir: str, *kinds: Kind) -> DataFr
     return from_topics({kind: stream_table(spark, data_dir, TOPICS[kind], spread=True) for kind in kinds})
 
 
-def _replay_topics(
-    folder: Location, data_dir: str, policy: Policy, *seeds: DataFrame, until_ms: int | None = None
-) -> AttributionJob:
-    replay = Replay(folder, data_dir, TOPICS.values(), pauses_ms=[] if until_ms is None else [until_ms])
-    buckets = store_buckets(folder.spark, data_dir, *TOPICS.values())
-    job = AttributionJob(folder, policy, end_ms=replay.end_ms, buckets=buckets)
-    job.seed(*seeds)
+def _play_topics(replay: Replay, job: AttributionJob, until_ms: int | None = None) -> None:
     events = from_topics({kind: replay.stream(name) for kind, name in TOPICS.items()})
     replay.play(lambda: job.start(events), until_ms=until_ms)
-    return job
 
 
 def _replay_feeds(job_type: type[Job], folder: Location, data_dir: str, policy: Policy) -> Job:
