@@ -4,7 +4,7 @@
 and the durable tables, and `ttl_ms` is how long after its own time a click may wait.
 """
 
-from functools import cache
+from functools import cache, partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,9 @@ RESTART_MS = 1_741_564_800_000  # 2025-03-10
 
 Job = TypeVar("Job", bound=MatchingJob)
 
+# Each batch of a matching job scans what the earlier ones stored, so history goes in few, large batches.
+_replay = partial(Replay, max_deliveries=8)
+
 
 def store_impressions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Upsert the impression topic into a copy of the impression table. The last write wins."""
@@ -61,7 +64,7 @@ def stream_attribution(
     Every `interval_ms` of arrival time, impressions are stored and new and waiting clicks looked up.
     """
     folder = job_folder(spark, output)
-    replay = Replay(folder, data_dir, TOPICS.values())
+    replay = _replay(folder, data_dir, TOPICS.values())
     buckets = store_buckets(spark, data_dir, *TOPICS.values())
     job = AttributionJob(folder, RetryEverySlot(interval_ms, ttl_ms), end_ms=replay.end_ms, buckets=buckets)
     job.seed(impression_store(spark, data_dir), ad_index(spark, data_dir))
@@ -77,7 +80,7 @@ def stream_resume(
     The second job has nothing but the state that the first has saved, and ends as an unbroken run would.
     """
     folder = job_folder(spark, output)
-    replay = Replay(folder, data_dir, TOPICS.values(), pauses_ms=[restart_ms])
+    replay = _replay(folder, data_dir, TOPICS.values(), pauses_ms=[restart_ms])
     settings = {"end_ms": replay.end_ms, "buckets": store_buckets(spark, data_dir, *TOPICS.values())}
     stopped = AttributionJob(folder, **settings)
     stopped.seed(impression_store(spark, data_dir))
@@ -126,7 +129,7 @@ def requests_to_ads(
 ) -> DataFrame:
     """Run the system from end to end: HTTP requests, the intake, its published logs, attribution, Ads."""
     folder = job_folder(spark, output)
-    replay = Replay(folder, data_dir, ["http_requests"])
+    replay = _replay(folder, data_dir, ["http_requests"])
     intake = IntakeJob(folder / "intake")
     attribution = AttributionJob(
         folder / "attribution",
@@ -178,7 +181,7 @@ def _play_topics(replay: Replay, job: AttributionJob, until_ms: int | None = Non
 
 
 def _replay_feeds(job_type: type[Job], folder: Location, data_dir: str, policy: Policy) -> Job:
-    replay = Replay(folder, data_dir, FEEDS.values(), columns=job_type.input_columns())
+    replay = _replay(folder, data_dir, FEEDS.values(), columns=job_type.input_columns())
     buckets = store_buckets(folder.spark, data_dir, *FEEDS.values())
     job = job_type(folder, policy, end_ms=replay.end_ms, buckets=buckets)
     events = from_feeds({kind: replay.stream(name) for kind, name in FEEDS.items()})

@@ -15,8 +15,7 @@ from adstitch.sources.folders import Location, OwnLocation
 from adstitch.sources.tables import batch_bytes, locate, read_table
 
 MIN_DELIVERIES = 3
-# Each batch of a matching job scans what the earlier ones stored, so history goes in few, large batches.
-MAX_DELIVERIES = 8
+MAX_DELIVERIES = 200
 # Small row groups let all cores read a delivery, even if few tasks wrote it.
 _ROW_GROUP_BYTES = 4 * 2**20
 
@@ -37,10 +36,10 @@ class Replay:
         tables: Iterable[str],
         *,
         columns: Collection[str] | None = None,
-        deliveries: int | None = None,
+        max_deliveries: int = MAX_DELIVERIES,
         pauses_ms: Sequence[int] = (),
     ):
-        """`columns` limits what is copied. No delivery spans one of the arrival times in `pauses_ms`."""
+        """`columns` limits what is copied. Deliveries are sized for the cluster, and also cut at `pauses_ms`."""
         spark = folder.spark
         self._folder = folder / "replay"
         self._tables = {name: read_table(spark, data_dir, name) for name in tables}
@@ -52,10 +51,9 @@ class Replay:
         self._own_copy: OwnLocation | None = None
         plan_file = self._folder / "plan.json"
         if not plan_file.exists():
-            if deliveries is None:
-                size = sum(locate(spark, data_dir, name).size() for name in self._tables)
-                needed = min(MAX_DELIVERIES, math.ceil(size / batch_bytes(spark)))
-                deliveries = max(MIN_DELIVERIES - len(pauses_ms), needed, 1)
+            size = sum(locate(spark, data_dir, name).size() for name in self._tables)
+            needed = min(max_deliveries, math.ceil(size / batch_bytes(spark)))
+            deliveries = max(MIN_DELIVERIES - len(pauses_ms), needed, 1)
             plan_file.publish_text(json.dumps(self._stage(deliveries, pauses_ms)))
         plan = json.loads(plan_file.read_text())
         self._cuts, self._copy = plan["cuts"], self._folder / plan["copy"]

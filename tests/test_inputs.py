@@ -33,9 +33,10 @@ def test_a_batch_per_file_equals_one_file_spread_over_all_cores(spark, odd_dir,
     assert_same_rows(job(spark, split_dir), tuples(job(spark, odd_dir)))
 
 
-def test_replay_delivers_every_row_in_order_and_leaves_the_input_alone(spark, split_dir, folder):
+def test_replay_delivers_every_row_in_order_and_leaves_the_input_alone(spark, split_dir, folder, monkeypatch):
+    monkeypatch.setattr(tables, "_BATCH_BYTES_PER_CORE", 1)
     files = sorted(Path(split_dir).rglob("*"))
-    replay, batches = Replay(folder, split_dir, ["ad_clicks"], deliveries=4), []
+    replay, batches = Replay(folder, split_dir, ["ad_clicks"], max_deliveries=4), []
 
     def record(batch, _):
         batches.append(batch.agg(F.min("arrival_ms"), F.max("arrival_ms"), F.count("*")).first())
