@@ -9,9 +9,9 @@ The language model is counted over the whole corpus into a hashed table of fixed
 """
 
 import re
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -64,18 +64,51 @@ _GLYPH = rf"[\w{_SIGNS}]"
 _PIECE = 256
 _SPACED = rf"{_GLYPH}(?P<gap>[{SEPARATORS}]){_GLYPH}(?:(?P=gap){_GLYPH})+(?!\w)"
 # A word with a lookalike before a letter, one after a letter that is no common punctuation, or a tripled letter.
-_GARBLED = rf"{_GLYPH}*?(?:[\d{_SIGNS}]{_LETTER}|(?P<letter>{_LETTER})(?:[\d$@+]|(?P=letter){{2}})){_GLYPH}*"
-_SUSPECT = re.compile(rf"(?<!{_GLYPH})(?:{_SPACED}|{_GARBLED})")
+_LEADING, _TRAILING = rf"[\d{_SIGNS}]", r"[\d$@+]"
+_GARBLED = rf"{_GLYPH}*?(?:{_LEADING}{_LETTER}|(?P<letter>{_LETTER})(?:{_TRAILING}|(?P=letter){{2}})){_GLYPH}*"
+_SUSPECT = re.compile(f"{_SPACED}|{_GARBLED}")
 _IS_SPACED = re.compile(_SPACED).fullmatch
 
 
+def _tabulated(points: np.ndarray, function: Callable[[str], int], dtype: type) -> np.ndarray:
+    """`function` of each character, called once for each distinct one."""
+    table = np.zeros(int(points.max(initial=0)) + 1, dtype)
+    table[points] = 1
+    for point in np.flatnonzero(table).tolist():
+        table[point] = function(chr(point))
+    return table.take(points)
+
+
 def _symbols(points: np.ndarray) -> np.ndarray:
     """The model's symbol for each character: one per letter regardless of case, and one for all the rest."""
-    table = np.zeros(int(points.max(initial=0)) + 1, np.uint64)
-    for point in np.flatnonzero(np.bincount(points)).tolist():
-        is_letter = chr(point).isalpha()
-        table[point] = 2 + ord(chr(point).lower()[0]) % (2**_SYMBOL_BITS - 2) if is_letter else _BOUNDARY
-    return table[points]
+
+    def symbol(character: str) -> int:
+        return 2 + ord(character.lower()[0]) % (2**_SYMBOL_BITS - 2) if character.isalpha() else _BOUNDARY
+
+    return _tabulated(points, symbol, np.uint64)
+
+
+def _suspects(texts: list[str]) -> list[list[re.Match]]:
+    """The stretches of each text that look disguised. Arrays find the few words at which the pattern is tried."""
+    classes = [re.compile(pattern) for pattern in (_GLYPH, _LETTER, _LEADING, _TRAILING, f"[{SEPARATORS}]")]
+    points, offsets = code_points([f"{text}\n" for text in texts])
+    flags = _tabulated(points, lambda c: sum(1 << bit for bit, known in enumerate(classes) if known.match(c)), np.uint8)
+    glyph, letter, leading, trailing, separator = ((flags & 1 << bit) > 0 for bit in range(len(classes)))
+    returns = points == np.roll(points, -2)
+    is_start = glyph & ~np.roll(glyph, 1)
+    is_spaced = is_start & np.roll(separator & returns, -1)
+    is_tripled = returns & (points == np.roll(points, -1))
+    is_garbled = (leading & np.roll(letter, -1)) | (letter & (np.roll(trailing, -1) | is_tripled))
+    starts = np.flatnonzero(is_start)
+    starts = starts[np.unique(np.searchsorted(starts, np.flatnonzero(is_spaced | is_garbled), side="right") - 1)]
+    owners = np.searchsorted(offsets, starts, side="right") - 1
+
+    found = [[] for _ in texts]
+    for owner, start in zip(owners.tolist(), (starts - offsets[owners]).tolist()):
+        is_free = not found[owner] or found[owner][-1].end() <= start
+        if is_free and (match := _SUSPECT.match(texts[owner], start)):
+            found[owner].append(match)
+    return found
 
 
 def _last(history: np.ndarray, symbols: int) -> np.ndarray:
@@ -103,7 +136,7 @@ class CharacterModel(NamedTuple):
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts with each disguised stretch replaced by its likeliest reading."""
         texts = texts.to_pylist()
-        found = [list(_SUSPECT.finditer(text)) for text in texts]
+        found = _suspects(texts)
         readings = self._readings(list({match[0] for matches in found for match in matches}))
 
         def rewritten(text: str, matches: list[re.Match]) -> str:
@@ -114,56 +147,71 @@ class CharacterModel(NamedTuple):
         return pa.array(map(rewritten, texts, found), pa.string())
 
     def _readings(self, stretches: list[str]) -> dict[str, str]:
-        lattices = [(stretch, _lattice(stretch)) for stretch in stretches]
-        pieces = [(stretch, steps[at : at + _PIECE]) for stretch, steps in lattices for at in range(0, len(steps), _PIECE)]
-        parts = {stretch: [] for stretch in stretches}
-        for (stretch, _), reading in zip(pieces, _viterbi(self, [steps for _, steps in pieces]) if pieces else []):
-            parts[stretch].append(reading)
-        return {stretch: "".join(readings) for stretch, readings in parts.items()}
+        cuts = {stretch: range(0, len(stretch), _PIECE) for stretch in stretches}
+        pieces = [stretch[at : at + _PIECE] for stretch in stretches for at in cuts[stretch]]
+        spaced = np.repeat([bool(_IS_SPACED(stretch)) for stretch in stretches], list(map(len, cuts.values())))
+        readings = iter(_viterbi(self, _lattices(pieces, spaced)) if pieces else [])
+        return {stretch: "".join(islice(readings, len(cuts[stretch]))) for stretch in stretches}
 
 
 # The readings of one written character, each as the character meant, or none, and its cost.
 Step = list[tuple[str, float]]
 
 
-def _lattice(stretch: str) -> list[Step]:
-    is_spaced, lowered = bool(_IS_SPACED(stretch)), [character.lower() for character in stretch]
-    cased = str.upper if stretch.isupper() else str
-    steps = []
-    for character, run in groupby(enumerate(lowered), key=itemgetter(1)):
-        places = [place for place, _ in run]
-        for place in places:
-            written = stretch[place]
-            if is_spaced and place % 2:
-                step = [("", 0.0), (written, _GAP_KEPT_COST)]
-            elif character in LOOKALIKES:
-                is_inside = written.isdigit() or places[0] > 0 and places[-1] < len(stretch) - 1
-                step = [(written, _LITERAL_INSIDE_COST if is_inside else 0.0)]
-                step += [(cased(letter), _LOOKALIKE_COST) for letter in LOOKALIKES[character]]
-            else:
-                step = [(written, 0.0)]
-            if place > places[0]:
-                step = [(meant, cost + _REPEAT_KEPT_COST * meant.isalnum()) for meant, cost in step]
-                step.append(("", _REPEAT_DROPPED_COST))
-            steps.append(step)
-    return steps
-
-
-def _viterbi(model: CharacterModel, lattices: list[list[Step]]) -> list[str]:
+class Lattices(NamedTuple):
+    """Lattice `i` has the steps numbered `step_ids[offsets[i]:offsets[i + 1]]`. Its last is the end of a word."""
+
+    steps: list[Step]
+    step_ids: np.ndarray
+    offsets: np.ndarray
+
+
+def _channel(written: str, is_gap: bool, is_inside: bool, is_repeat: bool, is_shouted: bool) -> Step:
+    """What a character may stand for. It is inside if other characters come before and after its run."""
+    if is_gap:
+        step = [("", 0.0), (written, _GAP_KEPT_COST)]
+    elif letters := LOOKALIKES.get(written):
+        step = [(written, _LITERAL_INSIDE_COST if is_inside or written.isdigit() else 0.0)]
+        step += [(letter, _LOOKALIKE_COST) for letter in (letters.upper() if is_shouted else letters)]
+    else:
+        step = [(written, 0.0)]
+    if is_repeat:
+        step = [(meant, cost + _REPEAT_KEPT_COST * meant.isalnum()) for meant, cost in step]
+        step.append(("", _REPEAT_DROPPED_COST))
+    return step
+
+
+def _lattices(stretches: list[str], is_spaced: np.ndarray) -> Lattices:
+    points, offsets = code_points([f"{stretch}\n" for stretch in stretches])
+    owners = np.repeat(np.arange(len(stretches)), np.diff(offsets))
+    places, firsts, lasts = np.arange(len(points)), offsets[owners], offsets[owners + 1] - 2
+    lowered = _tabulated(points, lambda character: ord(character.lower()[0]), np.uint32)
+    is_repeat = lowered == np.roll(lowered, 1)
+    runs = np.cumsum(~is_repeat)
+    traits = [
+        is_spaced[owners] & ((places - firsts) % 2 == 1) & (places <= lasts),
+        (runs > runs[firsts]) & (runs < runs[lasts]),
+        is_repeat,
+        np.fromiter(map(str.isupper, stretches), bool)[owners],
+    ]
+    keys = reduce(lambda key, trait: key << 1 | trait, traits, points)
+    _, examples, step_ids = np.unique(keys, return_index=True, return_inverse=True)
+    return Lattices([_channel(chr(points[at]), *(trait[at] for trait in traits)) for at in examples], step_ids, offsets)
+
+
+def _viterbi(model: CharacterModel, lattices: Lattices) -> list[str]:
     """The cheapest reading of each lattice. Of the paths that reach a step with the same history, one goes on."""
-    steps = [step for lattice in lattices for step in (*lattice, [(" ", 0.0)])]
-    meant, costs = zip(*(arc for step in steps for arc in step))
-    arc_costs, arc_counts = np.array(costs), np.fromiter(map(len, steps), np.int64)
+    meant, costs = zip(*(arc for step in lattices.steps for arc in step))
+    arc_costs, arc_counts = np.array(costs), np.fromiter(map(len, lattices.steps), np.int64)
     is_silent = np.array([not character for character in meant])
     arc_symbols = _symbols(code_points([character or " " for character in meant])[0])
-    lengths = np.fromiter(map(len, lattices), np.int64) + 1
-    first_arcs, first_steps = offsets_of(arc_counts), offsets_of(lengths)
+    first_arcs, first_steps, lengths = offsets_of(arc_counts), lattices.offsets, np.diff(lattices.offsets)
 
-    owners, totals = np.arange(len(lattices)), np.zeros(len(lattices))
-    histories, trail = np.full(len(lattices), _BOUNDARY, np.uint64), []
+    owners, totals = np.arange(len(lengths)), np.zeros(len(lengths))
+    histories, trail = np.full(len(lengths), _BOUNDARY, np.uint64), []
     for place in range(lengths.max()):
         going = np.flatnonzero(lengths[owners] > place)
-        at = first_steps[owners[going]] + place
+        at = lattices.step_ids[first_steps[owners[going]] + place]
         arcs, parents = ranges(first_arcs[at], arc_counts[at]), np.repeat(going, arc_counts[at])
         owners, before, symbols = owners[parents], histories[parents], arc_symbols[arcs]
         ends_word = symbols == _BOUNDARY
@@ -176,7 +224,7 @@ def _viterbi(model: CharacterModel, lattices: list[list[Step]]) -> list[str]:
         owners, totals, histories = owners[best], totals[best], histories[best]
         trail.append((owners, arcs[best], parents[best]))
 
-    chosen, paths = np.zeros(len(steps), np.int64), np.zeros(0, np.int64)
+    chosen, paths = np.zeros(first_steps[-1], np.int64), np.zeros(0, np.int64)
     for place, (owners, arcs, parents) in reversed(list(enumerate(trail))):
         paths = np.append(paths, np.flatnonzero(lengths[owners] == place + 1))
         chosen[first_steps[owners[paths]] + place] = arcs[paths]
@@ -216,7 +264,9 @@ def _add_ngrams(counts: np.ndarray, texts: pa.Array) -> None:
         histories |= earlier * in_word << np.uint64(_SYMBOL_BITS * (back - 1))
         in_word &= earlier != _BOUNDARY
     counted = (symbols != _BOUNDARY) | (histories != _BOUNDARY)
-    histories, symbols, weights = histories[counted], symbols[counted], weights[counted]
+    ngrams = pa.array(histories << np.uint64(_SYMBOL_BITS) | symbols).dictionary_encode()
+    weights = np.bincount(ngrams.indices.to_numpy(), weights * counted).astype(np.int64)
+    histories, symbols = np.divmod(ngrams.dictionary.to_numpy(), np.uint64(2**_SYMBOL_BITS))
     for order in range(1, _ORDER + 1):
         for cells in _cells(histories, symbols, order):
             np.add.at(counts, cells, weights)
