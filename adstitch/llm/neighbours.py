@@ -3,14 +3,15 @@
 Each vector is keyed by its nearest pivot and its distance from it (Jagadish et al., "iDistance", 2005).
 Sorted by that key, the vectors fall into annuli of bounded size, however many are equal. By the triangle
 inequality, a query's distance from a pivot bounds its score with everything in an annulus. A query
-visits annuli in the order of those bounds, in waves of growing size, and stops once the next bound is
-below its k-th score. Pivots only steer the work: the result is that of comparing everything.
+starts at its nearest pivot, visits annuli in the order of those bounds, in waves of growing size, and stops
+once the next bound is below its k-th score. Pivots only steer the work and never change the result.
 
 Vectors without clusters in many dimensions give loose bounds. The search then does the work of a blocked
 matrix product, and still holds only one annulus and one block of queries in a task.
 """
 
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from adstitch.llm.batches import ranges
 from adstitch.llm.joins import broadcast_if_small
+from adstitch.operators.keyed import union_all
 from adstitch.sources.outputs import materialize
 
 _LLOYD_ITERATIONS = 8
@@ -30,9 +32,8 @@ _QUERIES_PER_PRODUCT = 256
 # Bounds are computed in doubles. This share of their terms is added, so that rounding never prunes a tie.
 _SLACK = 1e-6
 
-_ANNULUS_SCHEMA = (
-    "pivot int, inner double, outer double, max_norm double, ids array<long>, vectors array<array<long>>"
-)
+_ANNULUS_SCHEMA = "pivot int, inner double, outer double, max_norm double, ids array<long>, vectors array<array<long>>"
+_MEASURE_SCHEMA = "query_id long, threshold long, pivot int, norm double, distance double, product double"
 _HIT_SCHEMA = "query_id long, vec_id long, score long"
 
 
@@ -85,48 +86,74 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 5, *, exclude_own_id:
     queries = _usable(queries, "query_id").groupBy("query_id").agg(F.min("vector").alias("vector"))
     queries = materialize(queries)
     blocks = queries.count() // _QUERIES_PER_BLOCK + 1
-    probes = materialize(plan_probes(index, queries))
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = queries.sparkSession.createDataFrame([], f"{_HIT_SCHEMA}, rank int").limit(0)
-    visited, wave = 0, 1
-    while True:
+
+    def visit(due: DataFrame, *earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The best hits after these visits, and the queries with the score that a further hit must reach."""
+        hits = union_all([_visit(index.annuli, due, blocks, k, exclude_own_id), *earlier])
+        best = materialize(hits.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k))
         thresholds = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("threshold"))
-        due = probes.where(F.col("turn").between(visited + 1, visited + wave))
-        due = due.join(queries.join(thresholds, "query_id", "left"), "query_id")
-        due = due.where(F.col("threshold").isNull() | (F.col("bound") >= F.col("threshold")))
+        return best, queries.join(thresholds, "query_id", "left")
+
+    searching = queries.withColumn("threshold", F.lit(None).cast("long"))
+    first = plan_probes(index, searching, nearest_pivot_only=True).where("turn = 1")
+    first = materialize(first.select("query_id", "annulus"))
+    best, searching = visit(first.join(searching, "query_id"))
+    probes = materialize(plan_probes(index, searching).join(first, first.columns, "left_anti"))
+    for wave in count(1):
+        due = probes.where(F.col("turn") <= _WAVE_GROWTH**wave).join(searching, "query_id").where(_may_enter())
         if due.isEmpty():
             return best.select("query_id", "rank", "vec_id", "score")
-        hits = best.drop("rank").unionByName(_visit(index.annuli, due, blocks, k, exclude_own_id))
-        best = materialize(hits.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k))
-        visited, wave = visited + wave, wave * _WAVE_GROWTH
+        best, searching = visit(due, best)
+        probes = probes.where(F.col("turn") > _WAVE_GROWTH**wave)
 
 
-def plan_probes(index: PivotIndex, queries: DataFrame) -> DataFrame:
-    """For each `query_id` and `annulus`, an upper `bound` on their scores and its `turn` among the query's bounds."""
+def plan_probes(index: PivotIndex, queries: DataFrame, *, nearest_pivot_only: bool = False) -> DataFrame:
+    """Each `query_id` with each `annulus` whose `bound` reaches its `threshold`, and that bound's `turn`.
+
+    The whole cell of a pivot is ruled out first, so a query never meets the annuli of distant ones.
+    """
     pivots = index.pivots
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = _matrix(batch["vector"], pivots.shape[1]).astype(np.float64)
+            distances = _distances(points, pivots)
+            cells = distances.argmin(axis=1)[:, None] if nearest_pivot_only else np.arange(len(pivots))
+            rows, cells = (part.reshape(-1) for part in np.broadcast_arrays(np.arange(len(points))[:, None], cells))
             columns = {
-                "query_id": np.repeat(batch["query_id"].to_numpy(), len(pivots)),
-                "pivot": np.tile(np.arange(len(pivots), dtype=np.int32), len(points)),
-                "norm": np.repeat(np.linalg.norm(points, axis=1), len(pivots)),
-                "distance": _distances(points, pivots).reshape(-1),
-                "product": (points[:, : pivots.shape[1]] @ pivots.T).reshape(-1),
+                "query_id": batch["query_id"].take(rows),
+                "threshold": batch["threshold"].take(rows),
+                "pivot": cells.astype(np.int32),
+                "norm": np.linalg.norm(points, axis=1)[rows],
+                "distance": distances[rows, cells],
+                "product": (points[:, : pivots.shape[1]] @ pivots.T)[rows, cells],
             }
             yield pa.record_batch(columns)
 
-    measured = queries.mapInArrow(measure, "query_id long, pivot int, norm double, distance double, product double")
+    extents = index.annuli.drop("ids", "vectors")
+    cells = extents.groupBy("pivot").agg(
+        F.min("inner").alias("inner"), F.max("outer").alias("outer"), F.max("max_norm").alias("max_norm")
+    )
+    near = queries.mapInArrow(measure, _MEASURE_SCHEMA).join(F.broadcast(cells), "pivot")
+    near = near.withColumn("bound", _bound()).where(_may_enter())
+    probes = near.drop("inner", "outer", "max_norm").join(broadcast_if_small(extents), "pivot")
+    probes = probes.withColumn("bound", _bound()).where(_may_enter())
+    turn = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("bound"), "distance", "annulus"))
+    return probes.select("query_id", "annulus", "bound", turn.alias("turn"))
+
+
+def _bound() -> Column:
+    """The most that a query can score with a vector between the `inner` and `outer` distance from a pivot."""
     norm, distance, outer, max_norm = map(F.col, ["norm", "distance", "outer", "max_norm"])
-    # No vector of the annulus is nearer to the query than this, and 2 q.x = |q|^2 + |x|^2 - |q - x|^2.
+    # No such vector is nearer to the query than this, and 2 q.x = |q|^2 + |x|^2 - |q - x|^2.
     gap = F.greatest(distance - outer, F.col("inner") - distance, F.lit(0.0))
     bound = F.least((norm**2 + max_norm**2 - gap**2) / 2, F.col("product") + norm * outer, norm * max_norm)
-    slack = _SLACK * (1 + norm + max_norm + distance + outer) ** 2
-    probes = measured.join(broadcast_if_small(index.annuli.drop("ids", "vectors")), "pivot")
-    probes = probes.select("query_id", "annulus", "distance", (bound + slack).alias("bound"))
-    turn = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("bound"), "distance", "annulus"))
-    return probes.withColumn("turn", turn).drop("distance")
+    return bound + _SLACK * (1 + norm + max_norm + distance + outer) ** 2
+
+
+def _may_enter() -> Column:
+    return F.col("threshold").isNull() | (F.col("bound") >= F.col("threshold"))
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
@@ -148,13 +175,13 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def _choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
+def _choose_pivots(sample: np.ndarray, wanted: int) -> np.ndarray:
     """Lloyd's k-means, started from points that lie far apart."""
     if not len(sample):
         return np.zeros((1, 1))
     pivots = sample[:1].astype(np.float64)
     nearest = np.full(len(sample), np.inf)
-    while len(pivots) < count and (nearest := np.minimum(nearest, _distances(sample, pivots[-1:])[:, 0])).any():
+    while len(pivots) < wanted and (nearest := np.minimum(nearest, _distances(sample, pivots[-1:])[:, 0])).any():
         pivots = np.vstack([pivots, sample[nearest.argmax()]])
     for _ in range(_LLOYD_ITERATIONS):
         cells = _distances(sample, pivots).argmin(axis=1)
@@ -165,10 +192,10 @@ def _choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
 def _pack_annuli(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[pa.RecordBatch]:
     """Cut sorted rows into runs with one pivot, and make one row of each run."""
     for batch in batches:
-        pivots, firsts, counts = np.unique(batch["pivot"].to_numpy(), return_index=True, return_counts=True)
-        for pivot, first, count in zip(pivots, firsts, counts):
-            for start in range(first, first + count, most_rows):
-                run = batch.slice(start, min(most_rows, first + count - start))
+        pivots, firsts, sizes = np.unique(batch["pivot"].to_numpy(), return_index=True, return_counts=True)
+        for pivot, first, size in zip(pivots, firsts, sizes):
+            for start in range(first, first + size, most_rows):
+                run = batch.slice(start, min(most_rows, first + size - start))
                 whole = pa.array([0, len(run)], pa.int32())
                 columns = {
                     "pivot": pa.array([pivot], pa.int32()),
@@ -203,7 +230,8 @@ def _visit(annuli: DataFrame, visits: DataFrame, blocks: int, k: int, exclude_ow
     visitors = visits.select("annulus", block, "query_id", "vector", "threshold")
     wanted = visitors.select(F.col("annulus").alias("wanted"), F.col("block").alias("copy")).distinct()
     copies = annuli.select(F.col("annulus").alias("wanted"), "ids", "vectors").join(wanted, "wanted")
-    return copies.groupBy("wanted", "copy").cogroup(visitors.groupBy("annulus", "block")).applyInArrow(score_block, _HIT_SCHEMA)
+    meetings = copies.groupBy("wanted", "copy").cogroup(visitors.groupBy("annulus", "block"))
+    return meetings.applyInArrow(score_block, _HIT_SCHEMA)
 
 
 def _inner_products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
