@@ -8,18 +8,20 @@
    bucket is capped: a large one is cut into tiles, and documents that provably cannot link stay out.
 
 A tile compares full shingle sets by a matrix product and returns only a spanning forest of its links, so
-pairs never become rows. Only the texts of documents that share a bucket are shuffled.
+pairs never become rows. Only the texts of documents that share a bucket are shuffled. The forests are
+united task by task, and no task or driver ever holds them all.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adstitch.llm.batches import over_texts, offsets_of
+from adstitch.llm.batches import offsets_of, over_texts
 from adstitch.llm.joins import broadcast_if_small, salted_join, unused_name
 from adstitch.llm.superminhash import ShingleSets, band_keys, shingle_sets, signatures
 from adstitch.operators.components import components
@@ -28,6 +30,8 @@ from adstitch.sources.outputs import materialize
 # A document weighs at least this many shingles, which bounds the documents in a block as well.
 _DOCUMENT_WEIGHT = 400
 _COLUMNS_PER_PRODUCT = 4096
+_LINKS_PER_FOREST = 500_000
+_LINK_SCHEMA = "node long, parent long"
 
 
 @dataclass(frozen=True)
@@ -64,11 +68,11 @@ def near_duplicate_groups(documents: DataFrame, settings: NearDuplicateSettings
     candidates = broadcast_if_small(members.select("doc_id").distinct())
     texts = materialize(documents.join(candidates, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text")))
 
-    first_links = components(_verify(_pivot_tiles(members), texts, settings))
+    first_links = _unite(_verify(_pivot_tiles(members), texts, settings))
     unsettled = materialize(_unsettled(_with_component(members, first_links)))
     other_links = _verify(_pair_tiles(_without_loners(unsettled, texts, settings), settings), texts, settings)
 
-    links = components(copies.unionByName(first_links).unionByName(other_links))
+    links = _unite(copies.unionByName(first_links).unionByName(other_links))
     grouped = _with_component(sketches.select("doc_id", "n_shingles"), links)
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -197,10 +201,23 @@ def _verify(tiles: DataFrame, texts: DataFrame, settings: NearDuplicateSettings)
         shared = _intersection_sizes(sets, probes)
         unions = sets.sizes[probes, None] + sets.sizes - shared
         similar = 100 * shared >= settings.similarity_percent * unions
-        parents = _union_find(ids[row].tolist() for row in similar)
-        return pa.table({"node": pa.array(parents.keys(), pa.int64()), "parent": pa.array(parents.values(), pa.int64())})
+        return pa.table(_union_find(ids[row].tolist() for row in similar))
 
-    return tiles.join(texts, "doc_id").groupBy("tile").applyInArrow(verify_tile, "node long, parent long")
+    return tiles.join(texts, "doc_id").groupBy("tile").applyInArrow(verify_tile, _LINK_SCHEMA)
+
+
+def _unite(links: DataFrame) -> DataFrame:
+    """Link each document to the least of its component.
+
+    Each task runs union-find on its links. What is left are the trees that reach across tasks.
+    """
+
+    def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+        while some := list(islice(pairs, _LINKS_PER_FOREST)):
+            yield _union_find(some)
+
+    return components(links.hint("rebalance", "node").mapInArrow(forests, _LINK_SCHEMA))
 
 
 def _intersection_sizes(sets: ShingleSets, probes: np.ndarray) -> np.ndarray:
@@ -220,8 +237,8 @@ def _intersection_sizes(sets: ShingleSets, probes: np.ndarray) -> np.ndarray:
     return sizes
 
 
-def _union_find(groups: Iterable[list[int]]) -> dict[int, int]:
-    """Unite the ids of each group. Maps every id but the least of its component to that one."""
+def _union_find(groups: Iterable[Iterable[int]]) -> pa.RecordBatch:
+    """Unite the ids of each group. Links every id but the least of its component to that one."""
     parents: dict[int, int] = {}
 
     def find(node: int) -> int:
@@ -235,4 +252,5 @@ def _union_find(groups: Iterable[list[int]]) -> dict[int, int]:
     for group in groups:
         least, *others = sorted(set(map(find, group)))
         parents.update(dict.fromkeys(others, least))
-    return {node: find(node) for node in list(parents)}
+    nodes = list(parents)
+    return pa.record_batch({"node": pa.array(nodes, pa.int64()), "parent": pa.array(map(find, nodes), pa.int64())})
