@@ -126,13 +126,12 @@ class _Merger:
             if (fitting := np.flatnonzero((lengths > shorter) & (lengths <= width))).size:
                 self._merge_together(starts[fitting], lengths[fitting], width)
         for long in np.flatnonzero(lengths > _SEGMENT_WIDTHS[-1]):
-            self._merge_alone(np.arange(cuts[long], cuts[long + 1]))
+            self._merge_alone(cuts[long], cuts[long + 1])
         return self.symbols
 
-    def _is_kept(self, places: np.ndarray) -> np.ndarray:
-        """Whether the candidates at these places escape dropout."""
-        drawn = mix(self.keys[places] + self.candidates[places].astype(np.uint64) * ODD_MULTIPLIER)
-        return drawn >> np.uint64(11) >= self.skip_below
+    def _is_kept(self, places: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Whether the candidates for these pieces at these places escape dropout."""
+        return mix(self.keys[places] + np.uint64(pieces) * ODD_MULTIPLIER) >> np.uint64(11) >= self.skip_below
 
     def _merge(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge one candidate per segment. Returns the places whose candidates changed, and by which merge."""
@@ -158,26 +157,35 @@ class _Merger:
             rows = (best[segments] & (2**_PLACE_BITS - 1)).astype(np.int64)
             entries[rows * len(starts) + segments] = _NO_MERGE
             places = starts[segments] + rows
-            kept = self._is_kept(places)
+            kept = self._is_kept(places, self.candidates[places])
             changed, merges = self._merge(places[kept])
             segments = segments[kept][merges]
             rows = changed - starts[segments]
             entries[rows * len(starts) + segments] = self.model.priorities[self.candidates[changed]] | rows
 
-    def _merge_alone(self, places: np.ndarray) -> None:
-        """Work off the agenda of one long segment as a heap."""
-
-        def entries(places: np.ndarray) -> list[tuple[int, int, int]]:
-            places = places[self.candidates[places] >= 0]
-            pieces = self.candidates[places]
-            return list(zip(self.model.priorities[pieces].tolist(), places.tolist(), pieces.tolist()))
-
-        agenda = sorted(entries(places))
-        while agenda:
-            _, place, piece = heapq.heappop(agenda)
-            if self.candidates[place] == piece and self._is_kept(np.array([place]))[0]:
-                for entry in entries(self._merge(np.array([place]))[0]):
-                    heapq.heappush(agenda, entry)
+    def _merge_alone(self, start: int, end: int) -> None:
+        """Work off the agenda of one long segment as a heap. An entry is stale once either symbol has changed."""
+        model, agenda = self.model, []
+        symbols = [_UNKNOWN, *self.symbols[start:end].tolist(), _UNKNOWN]
+        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+
+        def offer(left: int) -> None:
+            if (pair := symbols[left] << 32 | symbols[after[left]]) in model.pairs:
+                if (piece := int(model.merged[model.pairs.get_loc(pair)])) >= 0:
+                    heapq.heappush(agenda, (int(model.priorities[piece]), left, piece, pair))
+
+        for left in range(1, len(symbols) - 2):
+            offer(left)
+        with np.errstate(over="ignore"):
+            while agenda:
+                _, left, piece, pair = heapq.heappop(agenda)
+                right = after[left]
+                if symbols[left] << 32 | symbols[right] == pair and self._is_kept(start + left - 1, piece):
+                    symbols[left], symbols[right] = piece, _ABSORBED
+                    after[left], before[after[right]] = after[right], left
+                    offer(before[left])
+                    offer(left)
+        self.symbols[start:end] = symbols[1:-1]
 
 
 def encode_pieces(

@@ -34,7 +34,9 @@ def model():
 
 @pytest.fixture(scope="module")
 def library():
-    return sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ[MODEL_FOLDER_VARIABLE], DEFAULT_MODEL))
+    return sentencepiece.SentencePieceProcessor(
+        model_file=os.path.join(os.environ[MODEL_FOLDER_VARIABLE], DEFAULT_MODEL)
+    )
 
 
 def encode(model, texts: list[str], dropout: float, key: int = 7) -> list[list[int]]:
@@ -87,7 +89,9 @@ def test_odd_rows_come_back_through_spark(spark, model):
     texts = [*TEXTS, None, "▁ ▁", " ".join(prose(random.Random(2), 250_000))]
     rows = with_columns_named(documents(spark, [(None, text) for text in texts * 2]), "n_pieces", "result")
     decoded = decode_pieces(encode_pieces(rows, model), model, "decoded")
-    assert tuples(decoded.select("decoded", "lossless", "result")) == [(text or "", True, "result") for text in texts * 2]
+    assert tuples(decoded.select("decoded", "lossless", "result")) == [
+        (text or "", True, "result") for text in texts * 2
+    ]
     assert encode_pieces(rows.limit(0), model).count() == 0
 
 
