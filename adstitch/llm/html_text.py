@@ -20,6 +20,7 @@ from adstitch.llm.batches import over_texts
 from adstitch.llm.html_tree import CELLS, HEADINGS, LISTS, SECTIONS, Element, parse
 
 _PARAGRAPHS = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
+_SECTION_ORDER = {"thead": -1, "tfoot": 1}
 _INDENTED = {"blockquote", "dd"}
 _WHITE_SPACE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _COLUMN_GAP = " | "
@@ -131,6 +132,10 @@ class _Flow:
             self.add(block.children, block.preformatted)
 
 
+def _tag(node: Element | str) -> str:
+    return "" if isinstance(node, str) else node.tag
+
+
 def _number(element: Element, attribute: str, default: int = 1) -> int:
     digits = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
     return int(digits[1]) if digits else default
@@ -141,7 +146,7 @@ def _numbering(items: Element) -> Iterator[int] | None:
         return None
     if "reversed" not in items.attributes:
         return count(_number(items, "start"))
-    return count(_number(items, "start", sum(getattr(child, "tag", "") == "li" for child in items.children)), -1)
+    return count(_number(items, "start", sum(_tag(child) == "li" for child in items.children)), -1)
 
 
 def _rows(table: Element) -> tuple[list[list[Element]], list[Element | str]]:
@@ -149,8 +154,8 @@ def _rows(table: Element) -> tuple[list[list[Element]], list[Element | str]]:
     rows, others = [], []
 
     def collect(parent: Element) -> None:
-        for child in sorted(parent.children, key=lambda node: {"thead": -1, "tfoot": 1}.get(getattr(node, "tag", ""), 0)):
-            tag = getattr(child, "tag", "")
+        for child in sorted(parent.children, key=lambda node: _SECTION_ORDER.get(_tag(node), 0)):
+            tag = _tag(child)
             if tag == "tr":
                 rows.append([])
             if tag == "tr" or tag in SECTIONS:

@@ -28,23 +28,25 @@ _VOID = _tags("area base br col embed hr img input link meta param source track
 _RAW_TEXT = _tags("iframe noembed noframes noscript script style textarea title xmp")
 _NEVER_SHOWN = (_RAW_TEXT - {"textarea", "xmp"}) | _tags("audio canvas datalist defs desc metadata rp template video")
 _PREFORMATTED = _tags("listing pre textarea xmp")
+_FORMATTING = _tags("a b big code em font i nobr s small span strike strong tt u")
 _FOREIGN = _tags("math svg")
 # These frame every page, written or not, so their tags open and close nothing.
 _FRAME = _tags("body colgroup head html")
 
 _TABLE_SCOPE = _tags("table template")
 _SCOPE = _TABLE_SCOPE | CELLS | _tags("button caption object")
+_INLINE_SCOPE = _SCOPE | BLOCKS
 _TABLE_PARTS = CELLS | SECTIONS | _tags("caption tr")
 _HOLDS_NO_TEXT = SECTIONS | _tags("table tr")
 # For a start tag: the open elements that it ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
-    "a": (_tags("a"), _SCOPE | BLOCKS),
+    "a": (_tags("a"), _INLINE_SCOPE),
     "li": (_tags("li"), _SCOPE | LISTS),
     "tr": (_tags("caption tr"), _TABLE_SCOPE),
     **dict.fromkeys(["dd", "dt"], (_tags("dd dt"), _SCOPE | {"dl"})),
     **dict.fromkeys(["optgroup", "option"], (_tags("option"), _SCOPE | {"select"})),
     **dict.fromkeys(["rp", "rt"], (_tags("rp rt"), _SCOPE | {"ruby"})),
-    **dict.fromkeys(HEADINGS, (HEADINGS, _SCOPE | BLOCKS)),
+    **dict.fromkeys(HEADINGS, (HEADINGS, _INLINE_SCOPE)),
     **dict.fromkeys(CELLS, (CELLS | {"caption"}, _TABLE_SCOPE)),
     **dict.fromkeys(SECTIONS | {"caption"}, (SECTIONS | {"caption"}, _TABLE_SCOPE)),
 }
@@ -81,13 +83,14 @@ class Element:
         style = dict(_STYLE.findall(attributes.get("style", "").lower()))
         is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         display = style.get("display", "none" if is_hidden else "block" if tag in BLOCKS else "inline")
+        white_space = style.get("white-space", "pre" if self.preformatted or tag in _PREFORMATTED else "normal")
         return Element(
             tag,
             attributes,
             is_block=tag == "option" or not display.startswith(("inline", "contents")),
             displayed=self.displayed and display != "none" and tag not in _NEVER_SHOWN and not self.folds(tag),
             visible={"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), self.visible),
-            preformatted=style.get("white-space", "pre" if self.preformatted or tag in _PREFORMATTED else "")[:3] == "pre",
+            preformatted=white_space.startswith("pre"),
         )
 
 
@@ -123,8 +126,12 @@ class _Builder:
     def end(self, tag: str) -> None:
         if tag == "br" or (tag == "p" and not self.open_tags["p"]):
             self.start(tag, {})
-        scope = _TABLE_SCOPE if tag in _TABLE_PARTS or tag in _TABLE_SCOPE else _SCOPE
-        self._close(HEADINGS if tag in HEADINGS else {tag}, scope)
+        if tag in _TABLE_PARTS or tag in _TABLE_SCOPE:
+            self._close({tag}, _TABLE_SCOPE)
+        elif tag in _FORMATTING:
+            self._close({tag}, _INLINE_SCOPE)
+        else:
+            self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE)
 
     def text(self, text: str) -> None:
         parent = self.open[-1]
@@ -157,7 +164,7 @@ class _Builder:
 
 def parse(html: str) -> Element:
     """The body of a page, holding only what is displayed."""
-    html = re.sub(r"\r\n?", "\n", html).replace("\0", "").removeprefix("﻿")
+    html = re.sub(r"\r\n?", "\n", html).replace("\0", "").removeprefix("\ufeff")
     builder, place = _Builder(), 0
     while markup := _MARKUP.search(html, place):
         if markup.start() > place:

@@ -16,6 +16,7 @@ BLOCKS = {
     "a<b> b </b> <i>c</i>d<br>e<br><br>f<br>": "a b cd\ne\n\nf",
     "<p><b>bold<br><p>next</p>tail": "bold\n\nnext\n\ntail",
     "<pre>\n  a\n\n\t<b>b</b>  c</pre>d": "  a\n\n\tb  c\n\nd",
+    "<b><p>mis</b>nested</p>tags": "misnested\n\ntags",
     "a</p>b<hr>c": "a\n\nb\n\nc",
     "<blockquote><p>a<p>b</blockquote>": "  a\n\n  b",
     "<h1>a<h2>b</h1>c": "a\n\nb\n\nc",
@@ -49,7 +50,9 @@ CHARACTERS = {
 }
 
 
-@pytest.mark.parametrize("html, text", (BLOCKS | LISTS | TABLES | VISIBILITY | CHARACTERS).items(), ids=lambda text: text[:30])
+@pytest.mark.parametrize(
+    "html, text", (BLOCKS | LISTS | TABLES | VISIBILITY | CHARACTERS).items(), ids=lambda text: text[:30]
+)
 def test_a_page_is_laid_out(html, text):
     assert render(html) == text
 
