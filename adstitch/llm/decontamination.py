@@ -48,7 +48,9 @@ class OverlapSettings:
         return F.ceil(shingles * self.containment_percent / 100)
 
 
-def find_overlaps(documents: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()) -> DataFrame:
+def find_overlaps(
+    documents: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
+) -> DataFrame:
     """Every occurrence in `documents` (`doc_id`, `text`) of a window of `benchmark` (`item_id`, `text`).
 
     The columns are `doc_id`, `item_id`, the word at which it `start`s, from 0, its `length` in words, and
@@ -69,7 +71,9 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, settings: OverlapS
     return _verified(documents, candidates, windows, settings)
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()) -> DataFrame:
+def contamination(
+    documents: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
+) -> DataFrame:
     """Add `n_words`, the `n_hit` of them inside any occurrence, the `item_ids` that occur, and `contaminated`.
 
     A null or empty text has no words and is clean, as is every text if the benchmark is empty. An item
@@ -81,9 +85,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, settings: OverlapS
     totals = find_overlaps(documents, benchmark, settings).groupBy("row")
     totals = totals.agg(F.size(F.array_distinct(hit)).alias("n_hit"), F.collect_set("item_id").alias("item_ids"))
     totals = broadcast_if_small(materialize(totals), F.length(F.col("item_ids").cast("string")) * 4)
-    joined, result = attach(documents, row_identity("doc_id", "text"), totals)
+    counted = documents.withColumn("n_words", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long"))
+    joined, result = attach(counted, row_identity("doc_id", "text"), totals)
     columns = {
-        "n_words": F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long"),
         "n_hit": F.coalesce(F.col(result)["n_hit"], F.lit(0)).cast("long"),
         "item_ids": F.coalesce(F.sort_array(F.col(result)["item_ids"]), F.array()),
         "contaminated": F.col(result).isNotNull(),
@@ -128,12 +132,13 @@ def _shingles(rows: DataFrame, widths: list[int]) -> DataFrame:
     return sized.withColumn("shingle", hashed).drop("words", "word", "text")
 
 
-def _prefixes(windows: DataFrame, corpus_shingles: DataFrame, widths: list[int], settings: OverlapSettings) -> DataFrame:
+def _prefixes(windows: DataFrame, corpus: DataFrame, widths: list[int], settings: OverlapSettings) -> DataFrame:
     """For each window, the rarest shingles of which every occurrence must hold one, with their `offset`."""
     tokens = _shingles(windows.drop("item_id").distinct(), widths).where("shingle_width = width")
     tokens = materialize(tokens.select("window_id", "length", "width", "shingle", F.col("place").alias("offset")))
     known = broadcast_if_small(materialize(tokens.select("shingle").distinct()))
-    frequencies = corpus_shingles.join(known, "shingle", "left_semi").groupBy("shingle").count()
+    # Spark moves a broadcast join below the count. A shuffle join stays above it, where no shingle is hot.
+    frequencies = corpus.groupBy("shingle").count().join(known, "shingle", "left_semi")
     by_rarity = Window.partitionBy("window_id").orderBy(F.asc_nulls_first("count"), "offset")
     ranked = salted_join(tokens, frequencies, "shingle", "window_id", "left")
     ranked = ranked.withColumn("rank", F.row_number().over(by_rarity))

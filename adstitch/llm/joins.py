@@ -61,4 +61,4 @@ def attach(rows: DataFrame, identity: Column, results: DataFrame) -> tuple[DataF
     """
     key, result = unused_name(rows, "row"), unused_name(rows, "result")
     packed = results.select(F.col("row").alias(key), F.struct(*results.drop("row").columns).alias(result))
-    return rows.join(packed, identity == F.col(key), "left").drop(key), result
+    return rows.withColumn(key, identity).join(packed, key, "left").drop(key), result

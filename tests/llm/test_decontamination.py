@@ -66,7 +66,9 @@ def test_odd_rows_and_clashing_columns(spark):
     item, long = "one two three", " ".join(prose(random.Random(2), 200_000))
     clean = [(None, "one two"), (1, None), (2, long), (3, ""), (3, "")]
     names = ["row", "result", "words", "count", "n_hit"]
-    rows = with_columns_named(documents(spark, [*clean, (None, item), (2, f"{long} {item}"), (4, item), (4, item)]), *names)
+    rows = with_columns_named(
+        documents(spark, [*clean, (None, item), (2, f"{long} {item}"), (4, item), (4, item)]), *names
+    )
     assert_same_rows(drop_contaminated(rows, benchmark(spark, [(None, item)])), [(*row, *names) for row in clean])
 
 
