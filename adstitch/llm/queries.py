@@ -84,7 +84,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document as `kind:start:end`, with counts and a digest of those of a known form."""
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spans, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda one: one["kind"] == kind)).cast("long").alias(f"n_{kind}")

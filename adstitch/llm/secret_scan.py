@@ -7,6 +7,7 @@ and become a literal of the plan, so scanning is one pass without a join or a sh
 """
 
 import math
+import re
 import string
 from collections import Counter
 from collections.abc import Callable
@@ -37,7 +38,6 @@ RANDOM = "random"
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 # State 0 is the start of a token, and each character of the alphabet is a state after it.
 _STATES = len(ALPHABET) + 1
-_TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _SAMPLE_LENGTH = 10
 # Samples show only a few of the alphabets that keys are written in, so this much of that model is uniform.
 _UNIFORM_SHARE = 0.5
@@ -54,11 +54,16 @@ class RandomnessModel(NamedTuple):
         return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + F.get(table, step))
 
 
+def _token_pattern(min_length: int) -> str:
+    return f"[{re.escape(ALPHABET)}]{{{min_length},}}"
+
+
 def _steps(token: Column) -> Column:
     """The steps of a token from state to state, each as one number. Any other character starts anew."""
 
     def numbered(states: Column) -> Column:
-        return F.transform(states, lambda state, place: F.coalesce(F.get(states, place - 1), F.lit(0)) * _STATES + state)
+        before = F.slice(F.array_prepend(states, 0), 1, F.size(states))
+        return F.zip_with(before, states, lambda state, following: state * _STATES + following)
 
     return let(F.transform(characters(token), lambda character: F.instr(F.lit(ALPHABET), character)), numbered)
 
@@ -69,7 +74,7 @@ def weakly_labelled_samples(documents: DataFrame) -> DataFrame:
     Access keys and long hexadecimal numbers stand for random strings. Long tokens made of words, in lower,
     upper, camel or snake case, stand for ordinary ones.
     """
-    tokens = documents.select(F.explode(matches(F.col("text"), f"{_TOKEN_CHARACTER}{{{_SAMPLE_LENGTH},}}")).alias("token"))
+    tokens = documents.select(F.explode(matches(F.col("text"), _token_pattern(_SAMPLE_LENGTH))).alias("token"))
     is_random = F.col("token").rlike(f"^(?:{FORMS['access'].pattern}|{FORMS['hex'].pattern})$")
     is_ordinary = ~F.col("token").rlike(r"\d[A-Za-z]|\+|[a-z][A-Z].?[A-Z]")
     return tokens.where(is_random | is_ordinary).withColumn("is_random", is_random)
@@ -134,7 +139,7 @@ def scan_secrets(
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
     by_form = [_spans(text, form.pattern, kind, long_enough(form)) for kind, form in enumerate(FORMS.values())]
-    random = F.filter(_spans(text, f"{_TOKEN_CHARACTER}{{{min_length},}}", len(FORMS), looks_random), is_new)
+    random = F.filter(_spans(text, _token_pattern(min_length), len(FORMS), looks_random), is_new)
     secrets = F.transform(F.sort_array(F.concat(known, random)), named)
     return documents.withColumn(known, F.concat(*by_form)).withColumn("secrets", secrets).drop(known)
 

@@ -84,13 +84,14 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     for attempt in count():
         if waiting.isEmpty():
             return assigned
-        draws = waiting.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(_DRAWS[min(attempt, len(_DRAWS) - 1)]))))
+        n_draws = _DRAWS[min(attempt, len(_DRAWS) - 1)]
+        draws = waiting.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(n_draws))))
         draws = draws.withColumn("seed", F.sha2(F.concat_ws("|", secret, F.lit(attempt), "draw", kind, value), 256))
         draws = draws.withColumn("surrogate", _make_up(growth=max(0, attempt + 1 - len(_DRAWS))))
         free = draws.select("kind", "value", "seed", "surrogate").join(taken, ["kind", "surrogate"], "left_anti")
         claim = F.when(value != F.col("surrogate"), F.struct("seed", "value"))
-        claims = free.groupBy("kind", "surrogate").agg(F.min(claim).alias("first")).select("kind", "surrogate", "first.*")
-        won = claims.groupBy("kind", "value").agg(F.min_by("surrogate", "seed").alias("surrogate"))
+        claims = free.groupBy("kind", "surrogate").agg(F.min(claim).alias("first"))
+        won = claims.groupBy("kind", "first.value").agg(F.min_by("surrogate", "first.seed").alias("surrogate"))
         outcome = materialize(waiting.join(won, ["kind", "value"], "left"))
         settled = outcome.where(F.col("surrogate").isNotNull()).select("kind", "value", "surrogate")
         assigned, taken = assigned.union(settled), taken.union(settled.drop("value"))

@@ -123,7 +123,8 @@ def _learn_lexicon(examples: DataFrame, settings: ToxicitySettings) -> Lexicon:
     words = F.array_distinct(matches(F.lower("restored"), r"\p{L}+"))
     terms = examples.select("label", F.explode(F.array_distinct(F.flatten(F.transform(words, terms_of)))).alias("term"))
     is_toxic, toxic, clean = F.col("label") == 1, F.col("toxic"), F.col("clean")
-    counts = materialize(terms.groupBy("term").agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean")))
+    counts = terms.groupBy("term").agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean"))
+    counts = materialize(counts)
     all_toxic, all_clean = ((total or 0) + 1 for total in counts.agg(F.sum(toxic), F.sum(clean)).first())
 
     def surprise(count: Column, total: int) -> Column:

@@ -82,12 +82,13 @@ def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSetting
         return labelled.sparkSession.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{RULE_SCHEMA}>>")))
 
     tokens = examples.select("url", "verdict", F.explode(url_tokens(F.col("url"))).alias("token"))
-    share_blocked = F.avg((F.col("verdict") == BLOCK).cast("double"))
-    frequent = tokens.groupBy("token").agg(F.count("*").alias("urls"), F.abs(share_blocked - blocked / total).alias("lean"))
+    lean = F.abs(F.avg((F.col("verdict") == BLOCK).cast("double")) - blocked / total)
+    frequent = tokens.groupBy("token").agg(F.count("*").alias("urls"), lean.alias("lean"))
     frequent = broadcast_if_small(materialize(frequent.where(F.col("urls") >= least)), F.length("token"))
     most_telling = F.sort_array(F.collect_list(F.struct("lean", "urls", "token")), asc=False)["token"]
     basket = F.array_append(F.slice(most_telling, 1, settings.basket_tokens), F.col("verdict"))
-    baskets = materialize(tokens.join(frequent, "token").groupBy("url", "verdict").agg(basket.alias("items")).select("items"))
+    baskets = tokens.join(frequent, "token").groupBy("url", "verdict").agg(basket.alias("items"))
+    baskets = materialize(baskets.select("items"))
     # FP-growth rounds its count up, so half a URL less keeps the threshold clear of rounding errors.
     model = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(1, baskets.count()))).fit(baskets)
     itemsets = materialize(model.freqItemsets.where(F.col("freq") >= least))

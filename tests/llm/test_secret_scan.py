@@ -50,7 +50,9 @@ def model(spark):
 
 def test_known_forms_are_found_where_python_finds_them(spark):
     pick = random.Random(2)
-    parts = ["password", "Secret", "API_key", "toKen", "toKen", "=", " : ", '"', "'", " ", "\n", "😀", "AKIA", "ABCDEF12", "x"]
+    parts = [
+        "password", "Secret", "API_key", "toKen", "toKen", "=", " : ", '"', "'", " ", "\n", "😀", "AKIA", "ABCDEF12", "x"
+    ]
     texts = ["".join(pick.choices([*parts, *["0123456789abcdef"] * 4, "=", "="], k=40)) for _ in range(400)]
     texts += ["token: secret : abcdefghij", "AKIA" + "A" * 11, "AKIA" + "A" * 12, "f" * 31, "f" * 32, "passwd=1234567"]
 

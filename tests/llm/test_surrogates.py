@@ -68,7 +68,9 @@ def test_an_entity_gets_one_surrogate_in_every_layout(replaced):
 
 
 def test_check_digits_are_valid(replaced):
-    card, iban = surrogate(replaced, "4111111111111111"), surrogate(replaced, "GB82 WEST 1234 5698 7654 32").replace(" ", "")
+    card, iban = surrogate(replaced, "4111111111111111"), surrogate(
+        replaced, "GB82 WEST 1234 5698 7654 32"
+    ).replace(" ", "")
     assert sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(card))) % 10 == 0
     assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
 
@@ -96,7 +98,9 @@ def test_a_clean_text_stays(replaced, text):
 
 def test_entities_that_crowd_a_format_still_get_distinct_unreal_surrogates(spark):
     given = [("given_name", name.lower()) for name in SCRIPTS["Latin"].given[FEMALE].split()]
-    addresses = [("ip", f"{a}.{b}.{c}.{d}") for a in range(1, 10) for b in range(10) for c in range(10) for d in range(9)]
+    addresses = [
+        ("ip", f"{a}.{b}.{c}.{d}") for a in range(1, 10) for b in range(10) for c in range(10) for d in range(9)
+    ]
     found = spark.createDataFrame(given + addresses + given, "kind string, value string")
     assigned = tuples(assign_surrogates(found, KEY))
     assert sorted(row[:2] for row in assigned) == sorted(given + addresses)
