@@ -41,7 +41,8 @@ def use_surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     spans = unused_name(docs, "spans")
     replaced = replace_personal_data(docs, session_key(spark), spans)
     if "n_chars" in docs.columns:
-        replaced = replaced.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars")))
+        n_chars = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
+        replaced = replaced.withColumn("n_chars", n_chars)
     return replaced.drop(spans)
 
 
