@@ -4,16 +4,17 @@ A document is the mean of the vectors of its hashed words, word pairs and charac
 softmax layer on that mean gives the class. Vectors and layer are learned together by stochastic
 gradient descent (Joulin et al., "Bag of Tricks for Efficient Text Classification", 2017).
 
-The model has a fixed size and is fitted on a bounded sample. Scoring is one pass without a shuffle.
+The model has a fixed size, and an executor fits it on a bounded sample. Scoring is one pass without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adstitch.llm.batches import (
@@ -33,6 +34,7 @@ from adstitch.llm.training import labelled_sample
 _END_OF_LINE = " </s> "
 # All pairs of a word with itself share a bucket, so that what is learned about stutter holds for unseen words.
 _DOUBLED_WORD_BUCKET = 0
+_PARAMETERS = ("embeddings", "weights", "bias")
 
 
 @dataclass(frozen=True)
@@ -132,30 +134,47 @@ def train_quality_model(
     Nulls and repeated rows are treated as `labelled_sample` says. Without any example the model
     scores every text 0.88, so that a filter without evidence keeps everything.
     """
-    sample = labelled_sample(documents, labels, settings.max_examples)
-    so_far = F.sum(F.length("text")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
-    fitting = sample.where(F.length("text") <= settings.max_characters).withColumn("so_far", so_far)
-    examples = fitting.where(F.col("so_far") <= settings.max_characters).toArrow().sort_by("doc_id")
-    texts, bags = examples["text"].combine_chunks(), []
-    for rows in slices(pc.binary_length(texts).to_numpy()):
-        features = _Features(texts[rows], settings)
-        bags.extend(map(features.bag, range(rows.stop - rows.start)))
-    return _descend(bags, examples["label"].to_numpy(), settings)
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _descend(list(_examples(batches, settings)), settings)
+        yield pa.record_batch({name: [getattr(model, name).tobytes()] for name in _PARAMETERS})
 
-def _descend(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, settings: QualitySettings) -> QualityModel:
+    sample = labelled_sample(documents, labels, settings.max_examples)
+    in_order = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
+    fitted = in_order.mapInArrow(fit, ", ".join(f"{name} binary" for name in _PARAMETERS)).collect()
+    if not fitted:
+        return _descend([], settings)
+    embeddings, weights, bias = (np.frombuffer(values, np.float32) for values in fitted[0])
+    return QualityModel(settings, embeddings.reshape(-1, settings.dimensions), weights.reshape(-1, 2), bias)
+
+
+def _examples(batches: Iterator[pa.RecordBatch], settings: QualitySettings) -> Iterator[tuple]:
+    """The buckets, their shares and the label of each document that still fits into `max_characters`."""
+    room = settings.max_characters
+    for batch in batches:
+        fits = []
+        for length in pc.utf8_length(batch["text"]).to_pylist():
+            fits.append(length <= room)
+            room -= length * fits[-1]
+        batch = batch.filter(fits)
+        for rows in slices(pc.binary_length(batch["text"]).to_numpy()):
+            features = _Features(batch["text"][rows], settings)
+            yield from ((*features.bag(number), label) for number, label in enumerate(batch["label"][rows].to_pylist()))
+
+
+def _descend(examples: list[tuple], settings: QualitySettings) -> QualityModel:
     """Minimise cross-entropy, one example at a time."""
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
     weights = random.normal(0, settings.dimensions**-0.5, (settings.dimensions, 2)).astype(np.float32)
     bias = np.array([-1, 1], np.float32)
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(settings.epochs)])[: settings.max_updates]
+    order = np.concatenate([random.permutation(len(examples)) for _ in range(settings.epochs)])[: settings.max_updates]
     for step, example in enumerate(order):
-        buckets, shares = bags[example]
+        buckets, shares, label = examples[example]
         vectors = embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
         error = _softmax(hidden @ weights + bias)
-        error[labels[example]] -= 1
+        error[label] -= 1
         error *= settings.learning_rate * (1 - step / len(order))
         # Dividing by the norm lets a long text, whose shares are all small, teach as much as a short one.
         embeddings[buckets] = vectors - np.outer(shares / np.linalg.norm(shares), weights @ error)
