@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working arrays are tens of times larger than their text, so a task takes this much of it at a time.
-SLICE_BYTES = 2**20
+SLICE_BYTES = 2**19
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

@@ -242,7 +242,7 @@ def train_character_model(documents: DataFrame) -> CharacterModel:
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2**_TABLE_BITS, np.int64)
         for batch in batches:
-            for rows in slices(pc.binary_length(batch["text"]).to_numpy(), 4 * SLICE_BYTES):
+            for rows in slices(pc.binary_length(batch["text"]).to_numpy(), 8 * SLICE_BYTES):
                 _add_ngrams(counts, batch["text"][rows])
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells.astype(np.int32), "count": counts[cells]})

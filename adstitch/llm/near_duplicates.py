@@ -198,10 +198,12 @@ def _verify(tiles: DataFrame, texts: DataFrame, settings: NearDuplicateSettings)
     def verify_tile(tile: pa.Table) -> pa.Table:
         ids, probes = tile["doc_id"].to_numpy(), np.flatnonzero(tile["is_probe"].to_numpy())
         sets = shingle_sets(tile["text"].combine_chunks(), settings.shingle_words)
-        shared = _intersection_sizes(sets, probes)
-        unions = sets.sizes[probes, None] + sets.sizes - shared
-        similar = 100 * shared >= settings.similarity_percent * unions
-        return pa.table(_union_find(ids[row].tolist() for row in similar))
+
+        def similar(probe: int, shared: np.ndarray) -> list[int]:
+            unions = sets.sizes[probe] + sets.sizes - shared
+            return ids[100 * shared.astype(np.int64) >= settings.similarity_percent * unions].tolist()
+
+        return pa.table(_union_find(map(similar, probes, _intersection_sizes(sets, probes))))
 
     return tiles.join(texts, "doc_id").groupBy("tile").applyInArrow(verify_tile, _LINK_SCHEMA)
 
@@ -227,12 +229,12 @@ def _intersection_sizes(sets: ShingleSets, probes: np.ndarray) -> np.ndarray:
     owners = sets.owners()[order][np.repeat(holders > 1, holders)]
     holders = holders[holders > 1]
     columns, bounds = np.repeat(np.arange(len(holders)), holders), offsets_of(holders)
-    sizes = np.zeros((len(probes), len(sets.sizes)), np.int64)
+    sizes = np.zeros((len(probes), len(sets.sizes)), np.int32)
     for first in range(0, len(holders), _COLUMNS_PER_PRODUCT):
         end = min(first + _COLUMNS_PER_PRODUCT, len(holders))
         incidence, cells = np.zeros((len(sets.sizes), end - first), np.float32), slice(bounds[first], bounds[end])
         incidence[owners[cells], columns[cells] - first] = 1
-        sizes += (incidence[probes] @ incidence.T).astype(np.int64)
+        sizes += (incidence[probes] @ incidence.T).astype(np.int32)
     sizes[np.arange(len(probes)), probes] = sets.sizes[probes]
     return sizes
 
