@@ -59,10 +59,11 @@ def _signatures(members: DataFrame, similarity: float) -> DataFrame:
 
 
 def _proposals(sets: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs (`small`, `large`) of sets that agree in a band and are close enough in size."""
-    entries = sets.selectExpr("struct(size, owner, fingerprint) AS small", "explode(buckets) AS bucket")
+    """The pairs (`small`, `large`) of sets that are close enough in size, each from the first band they agree in."""
+    entries = sets.selectExpr("struct(size, owner, fingerprint, buckets) AS small", "explode(buckets) AS bucket")
     pairs = _join_in_tiles(entries, entries.withColumnRenamed("small", "large"), "bucket")
-    return pairs.where(f"small < large AND 100 * small.size >= {min_percent} * large.size").drop("bucket").distinct()
+    pairs = pairs.where(f"small < large AND 100 * small.size >= {min_percent} * large.size")
+    return pairs.where("bucket = get(array_intersect(small.buckets, large.buckets), 0)").drop("bucket")
 
 
 def _overlaps(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def _overlaps(pairs: DataFrame, members: DataFrame) -> DataFrame:
         "small.size + large.size AS sizes",
     )
     return (
-        pairs.join(members.withColumnRenamed("owner", "small"), "small")
+        _join_in_tiles(pairs, members.withColumnRenamed("owner", "small"), "small")
         .join(members.withColumnRenamed("owner", "large"), ["large", "member"], "left_semi")
         .groupBy("set_a", "set_b", "sizes")
         .count()

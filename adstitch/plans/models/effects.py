@@ -16,7 +16,7 @@ from adstitch.sources.outputs import Output, materialize
 TRAIN_BEFORE_MS = 1_741_910_400_000  # 2025-03-14
 PASSES = 10
 _PREDICTION_PASSES = 3
-_PROBABILITY_RANGE = (1e-6, 0.95)
+_LEAST_PROBABILITY = 1e-6
 _PRICE_RANGE = (1e-300, 1e300)
 
 
@@ -36,15 +36,18 @@ def predict_clicks(
     output: str | None = None,
     train_before_ms: int = TRAIN_BEFORE_MS,
     model: str | None = None,
+    max_probability: float = 0.95,
 ) -> DataFrame:
     """Learn from earlier requests how likely an impression is to be clicked, and score the later ones.
 
     The model is saved as the table `model`. Given that table's path, the job scores without training.
+    The effects of ad and app multiply and could pass 1, so a prediction stops at `max_probability`.
     """
     shown = labelled_requests(spark, data_dir, "ad_id", "app_id", "arrival_ms")
     history, later = _split(shown.select(KEY, "ad_id", "app_id", "arrival_ms", "clicked"), train_before_ms)
     effects = _saved_or_fitted(spark, model, output, lambda: fit_clicks(history, _PREDICTION_PASSES))
-    return effects.predict(later, "probability", *_PROBABILITY_RANGE).select(KEY, "clicked", "probability")
+    scored = effects.predict(later, "probability", _LEAST_PROBABILITY, max_probability)
+    return scored.select(KEY, "clicked", "probability")
 
 
 def predict_cost(

@@ -16,32 +16,48 @@ from adstitch.operators.skew import lookup
 from adstitch.operators.timeline import Timeline
 from adstitch.plans.inputs import labelled_requests
 from adstitch.plans.models.effects import TRAIN_BEFORE_MS
+from adstitch.session import SHUFFLE_PARTITIONS
 from adstitch.sources.outputs import materialize
 
-_MAX_TASTES = 256
+_RANKS_PER_CHUNK = 1000
 # The number of the chart that holds all ads.
 _EVERYONE = -1
 
 
 def recommend_ads(
-    spark: SparkSession, data_dir: str, *, train_before_ms: int = TRAIN_BEFORE_MS, places: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_before_ms: int = TRAIN_BEFORE_MS,
+    places: int = 5,
+    tastes: int | None = None,
+    blocks: int = 4,
 ) -> DataFrame:
     """Suggest to each app the ads that earn clicks in similar apps but have earned it none yet.
 
     Apps are grouped into tastes by the ads clicked in them. An ad's score is its success within
     the app's group; its success overall breaks ties and ranks the ads that are new to the group.
+
+    `tastes` is the number of groups, by default the square root of the number of apps. Learning is split
+    into `blocks`; give it one for every few million pairs of app and ad. The result depends on these
+    settings, but not on files, partitions or the cluster.
     """
     shown = labelled_requests(spark, data_dir, "ad_id", "app_id", "arrival_ms")
     clicked = shown.where(F.col("clicked") & is_placed() & (F.col("arrival_ms") < train_before_ms))
-    pairs = materialize(clicked.groupBy("app_id", "ad_id").agg(F.log2(1 + F.count("*")).alias("success")))
-    apps = materialize(_taste_groups(pairs))
+    # Decimals add up to the same in any order.
+    success = F.log2(1 + F.count("*")).cast("decimal(8, 6)").alias("success")
+    pairs = materialize(clicked.groupBy("app_id", "ad_id").agg(success))
+    apps = materialize(_taste_groups(pairs, tastes, blocks))
     charts = _charts(lookup(pairs, apps, key="app_id"))
 
     # An app can know at most `known` ads, so its best new ones are this far down either chart.
-    depth = F.sequence(F.lit(1), F.col("known") + places)
+    depth, first = F.col("known") + places, F.col("first")
+    chunks = apps.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_CHUNK))))
+    ranks = F.sequence(first, F.least(first + _RANKS_PER_CHUNK - 1, depth))
     candidates = (
-        apps.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
-        .select("app_id", "taste", F.explode(depth).alias("rank"))
+        chunks.repartition(int(spark.conf.get(SHUFFLE_PARTITIONS)), "app_id", "first")
+        .withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
+        .select("app_id", "taste", F.explode(ranks).alias("rank"))
         .join(charts, ["taste", "rank"])
         .groupBy("app_id", "ad_id")
         .agg(F.max("score").alias("score"))
@@ -51,21 +67,23 @@ def recommend_ads(
     return candidates.select("app_id", place.alias("place"), "ad_id", "score").where(F.col("place") <= places)
 
 
-def _taste_groups(pairs: DataFrame) -> DataFrame:
+def _taste_groups(pairs: DataFrame, tastes: int | None, blocks: int) -> DataFrame:
     """Each app's `taste`, from the direction of its ALS factors, and its number of `known` ads.
 
     ALS takes 32-bit ids, so ids are hashed. A rare collision only blurs the taste of an app.
+    Both learners draw random numbers per partition, so their input gets a fixed layout.
     """
     apps = pairs.groupBy("app_id").agg(F.count("*").alias("known"))
     if pairs.isEmpty():
         return apps.withColumn("taste", F.lit(0))
     ratings = pairs.select(F.hash("app_id").alias("user"), F.hash("ad_id").alias("item"), F.lit(1.0).alias("rating"))
-    blocks = len(pairs.inputFiles())
+    ratings = ratings.repartition(blocks, "user", "item").sortWithinPartitions("user", "item")
     learner = ALS(rank=12, maxIter=4, regParam=0.05, alpha=2.0, implicitPrefs=True, seed=1).setNumBlocks(blocks)
     factors = learner.fit(ratings).userFactors.withColumnRenamed("features", "factors")
+    factors = factors.repartition(blocks, "id").sortWithinPartitions("id")
     length = F.sqrt(F.aggregate("factors", F.lit(1e-30), lambda total, factor: total + factor * factor))
     direction = F.transform("factors", lambda factor: factor / F.col("length"))
-    tastes = min(max(2, math.isqrt(factors.count())), _MAX_TASTES)
+    tastes = max(2, tastes or math.isqrt(factors.count()))
     groups = cluster(factors.withColumn("length", length), direction, tastes, "taste")
     return apps.join(groups, F.hash("app_id") == F.col("id")).select("app_id", "known", "taste")
 
@@ -73,7 +91,7 @@ def _taste_groups(pairs: DataFrame) -> DataFrame:
 def _charts(pairs: DataFrame) -> DataFrame:
     """The `rank` and `score` of the ads in each taste, and of all ads for everyone."""
     in_taste = pairs.groupBy("ad_id", "taste").agg(F.sum("success").alias("success"))
-    overall = F.sum("success").over(Window.partitionBy("ad_id"))
+    overall = F.sum("success").over(Window.partitionBy("ad_id")).cast("double")
     scores = materialize(
         in_taste.withColumn("tie_break", overall / (overall + 1))
         .selectExpr("ad_id", f"stack(2, taste, success + tie_break, {_EVERYONE}, tie_break) AS (taste, score)")

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from adstitch.operators.effects import EffectsModel
 from adstitch.plans.models import apps, effects, fraud
 from adstitch.plans.models.recommendations import recommend_ads
+from adstitch.session import configured
 from tests import brute_force
 from tests.odd_data import DAY_MS, START_MS
 from tests.support import assert_same_rows, read_rows, tuples, write_tables
@@ -167,7 +169,16 @@ def test_every_app_gets_its_fill_of_new_ads(spark, data_dir):
         assert len(allowed.intersection(ad_ids)) == len(ad_ids) and scores == sorted(scores, reverse=True)
 
 
-def test_recommendations_beat_the_most_popular_ads(spark, sample_dir):
+def test_recommendations_do_not_depend_on_partitions(spark, sample_dir):
+    scattered = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, scattered):
+        expected = tuples(recommend_ads(spark, sample_dir))
+    assert sorted(tuples(recommend_ads(spark, sample_dir))) == sorted(expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_recommendations_beat_the_most_popular_ads(spark, sample_dir, scale):
+    sample_dir = str(Path(sample_dir).with_name(scale))
     known, later = clicked_pairs(sample_dir)
     reach = Counter(ad_id for _, ad_id in known)
     chart = sorted(reach, key=lambda ad_id: (-reach[ad_id], ad_id))
