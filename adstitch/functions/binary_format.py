@@ -5,10 +5,11 @@ functions take their place as Arrow UDFs. The UDFs capture nothing but a message
 executors need `protobuf` but not this package.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from operator import attrgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,10 +76,15 @@ def encode(kind: Kind, where: Column | None = None) -> Column:
     Null, empty and zero fields are left out, so equal events give equal bytes. A negative time is
     written as its 64 bits, unsigned.
     """
-    load, names = _message_loader(kind), kind.columns
+    return encode_any({kind: F.lit(True) if where is None else where})
+
+
+def encode_any(conditions: Mapping[Kind, Column]) -> Column:
+    """As `encode`, for the first kind whose condition the row meets. All kinds share one pass through Python."""
+    loaders = [_message_loader(kind) for kind in conditions]
 
     def encode_events(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        event = load()
+        message_types = [load() for load in loaders]
 
         def wire_values(column):
             values = column.to_numpy(zero_copy_only=False)
@@ -88,14 +94,20 @@ def encode(kind: Kind, where: Column | None = None) -> Column:
                 values = values + 0.0  # turns -0.0 into the 0.0 that is left out
             return values.tolist()
 
-        for batch in batches:
-            rows = zip(*map(wire_values, batch.drop_null().flatten()))
+        def encode_kind(event, fields):
+            names, rows = [field.name for field in fields.type], zip(*map(wire_values, fields.drop_null().flatten()))
             encoded = (event(**dict(zip(names, row))).SerializeToString() for row in rows)
-            present = batch.is_valid().to_numpy(zero_copy_only=False)
-            yield pa.array([next(encoded) if wanted else None for wanted in present], pa.binary())
+            present = fields.is_valid().to_numpy(zero_copy_only=False)
+            return pa.array([next(encoded) if wanted else None for wanted in present], pa.binary())
+
+        for batch in batches:
+            yield pc.coalesce(*map(encode_kind, message_types, batch.flatten()))
+
+    def fields_of(kind: Kind) -> Column:
+        return F.struct(*[or_default(field).alias(field.name) for field in kind.fields])
 
-    fields = F.struct(*[or_default(field).alias(field.name) for field in kind.fields])
-    return F.arrow_udf(encode_events, "binary")(fields if where is None else F.when(where, fields))
+    events = [F.when(condition, fields_of(kind)).alias(kind.name) for kind, condition in conditions.items()]
+    return F.arrow_udf(encode_events, "binary")(F.struct(*events))
 
 
 def as_hex(payload: Column | str) -> Column:

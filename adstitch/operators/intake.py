@@ -98,8 +98,8 @@ def screen_requests(requests: DataFrame) -> DataFrame:
 def with_payloads(screened: DataFrame) -> DataFrame:
     """Add the binary `payload` of each accepted event."""
     accepted = F.col("outcome") == ACCEPTED
-    payloads = [binary_format.encode(kind, accepted & (F.col("kind") == kind.name)) for kind in KINDS]
-    return screened.withColumn("payload", F.coalesce(*payloads))
+    payload = binary_format.encode_any({kind: accepted & (F.col("kind") == kind.name) for kind in KINDS})
+    return screened.withColumn("payload", payload)
 
 
 def encode_records(events: DataFrame, kind: Kind) -> DataFrame:
