@@ -10,12 +10,13 @@ from adstitch.functions.times import utc_day
 from adstitch.operators.keyed import usable
 from adstitch.operators.requests import requests, with_delay
 from adstitch.plans.inputs import both_feeds, usable_clicks, usable_impressions
-from adstitch.sources.outputs import Output
+from adstitch.sources.outputs import Output, materialize
 
 # 2^14 entries give distinct counts a standard error of about 0.8%.
 _SKETCH_BITS = 14
 _QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 _QUANTILE_ACCURACY = 1_000
+_EXACT_IN_DOUBLES = 2**53
 # Where groups are few, the sketches of all tasks are merged in this many lanes before they meet in one.
 _LANES = 512
 
@@ -42,9 +43,16 @@ def reach(summaries: DataFrame) -> DataFrame:
 def approx_click_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per app how long users take to click, to within a thousandth in rank."""
     delays = with_delay(requests(usable_impressions(spark, data_dir), "app_id"), usable_clicks(spark, data_dir))
-    quantiles = F.percentile_approx("delay_ms", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    delays, delay = materialize(delays.select("app_id", "delay_ms")), F.col("delay_ms")
+    quantiles = F.percentile_approx(delay.cast("double"), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     named = [quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)]
-    return delays.groupBy("app_id").agg(F.count("*").alias("clicked"), *named)
+    estimates = delays.groupBy("app_id").agg(F.count("*").alias("clicked"), *named)
+    # The sketch works in doubles, so an estimate that they have rounded is traced back to a real delay.
+    rounded = delays.where(delay >= _EXACT_IN_DOUBLES).groupBy("app_id", delay.cast("double")).agg(F.min(delay))
+    for name in _QUANTILES:
+        traced = estimates.join(rounded.toDF("app_id", name, "real"), ["app_id", name], "left")
+        estimates = traced.withColumn(name, F.coalesce("real", F.col(name).cast("bigint"))).drop("real")
+    return estimates.select("app_id", "clicked", *_QUANTILES)
 
 
 def approx_hot_requests(spark: SparkSession, data_dir: str, *, share: float = 0.002) -> DataFrame:

@@ -15,3 +15,8 @@ def test_job_matches_its_definition(spark, data_dir, job):
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, tuples(expected))
+
+
+@pytest.mark.parametrize("job", DEFINED_JOBS)
+def test_the_comparison_has_rows_on_some_data(sample_dir, odd_dir, job):
+    assert any(run_sql(data_dir, sql_definition(job)).num_rows for data_dir in (odd_dir, sample_dir))
