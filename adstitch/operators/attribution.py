@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adstitch.events import AD_COLUMNS, ARRIVAL, IMPRESSION, KEY
 from adstitch.functions.times import MINUTE
 from adstitch.operators.keyed import latest
-from adstitch.operators.skew import lookup
+from adstitch.operators.skew import lookup, lookup_once
 
 ATTRIBUTED = "attributed"
 INVALID = "invalid"
@@ -64,7 +64,7 @@ def latest_ads(pairs: DataFrame) -> DataFrame:
 
 def attribute(clicks: DataFrame, store: DataFrame) -> DataFrame:
     """The Ads that `clicks` earn on the impression table."""
-    return lookup(clicks, store, then=latest_ads).select(*AD_COLUMNS)
+    return lookup_once(clicks, store, then=latest_ads).select(*AD_COLUMNS)
 
 
 def label_clicks(

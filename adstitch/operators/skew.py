@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adstitch.events import KEY
+from adstitch.sources.outputs import materialize
 
 # One row in this many is drawn, until the limit on draws thins the sample further.
 SAMPLING_SETTING = "spark.adstitch.rowsPerDraw"
@@ -64,7 +65,7 @@ def lookup(
     """Join `rows` to a `table` that has at most one row per key.
 
     Ordinary keys meet in a shuffle join. The rows of hot keys stay where they are, and their one
-    table row each is broadcast to them.
+    table row each is broadcast to them. That reads the table a second time; see `lookup_once`.
 
     `how` is any join type but a full one. `then` is further work that never combines rows of
     different keys; done here, it reuses the partitioning of the join. Pass `hot` if it is known.
@@ -80,6 +81,31 @@ def lookup(
     return then(shuffled).unionByName(then(in_place))
 
 
+def lookup_once(
+    rows: DataFrame,
+    table: DataFrame,
+    how: str = "inner",
+    *,
+    key: str = KEY,
+    then: Callable[[DataFrame], DataFrame] = lambda joined: joined,
+) -> DataFrame:
+    """A `lookup` for a table that costs more to compute again than the joined rows cost to store.
+
+    One stand-in for each hot key goes through the shuffle join and fetches the key's table row. The
+    result is stored, and the stand-ins in it are broadcast to the hot rows.
+    """
+    hot = hot_keys(rows, key)
+    if not hot:
+        return then(rows.join(table, key, how))
+    is_hot = F.col(key).isin(hot).eqNullSafe(True)
+    stand_ins = rows.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(hot)).alias(key))
+    joined = rows.where(~is_hot).unionByName(stand_ins, allowMissingColumns=True).join(table, key, how)
+    stored = materialize(joined.withColumn("is_stand_in", is_hot.cast("int")), ["is_stand_in"])
+    fetched = stored.where("is_stand_in = 1").drop(*rows.drop(key).columns)
+    in_place = rows.where(is_hot).join(F.broadcast(fetched), key)
+    return then(stored.where("is_stand_in = 0").unionByName(in_place).drop("is_stand_in"))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
 

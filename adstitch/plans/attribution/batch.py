@@ -21,7 +21,7 @@ from adstitch.operators.attribution import (
 from adstitch.operators.intake import damaged, sound
 from adstitch.operators.keyed import keyless, union_all
 from adstitch.operators.requests import requests
-from adstitch.operators.skew import hot_keys, lookup
+from adstitch.operators.skew import hot_keys, lookup, lookup_once
 from adstitch.plans import inputs
 from adstitch.session import cached
 from adstitch.sources.bucketed import bucket_count, read_bucketed, write_bucketed
@@ -88,7 +88,7 @@ def invalid_clicks(spark: SparkSession, data_dir: str, *, output: str | None = N
         F.min("impression_time").alias("earliest_time"),
     ).select(KEY, "stored.*", "earliest_time")
     clicks = inputs.usable_clicks(spark, data_dir)
-    early = lookup(clicks, store, then=lambda pairs: pairs.where(~is_causal()).distinct()).select(
+    early = lookup_once(clicks, store, then=lambda pairs: pairs.where(~is_causal()).distinct()).select(
         "seq",
         *AD_COLUMNS,
         elapsed("click_time", "impression_time").alias("early_ms"),

@@ -9,14 +9,14 @@ from adstitch.functions.times import utc_day
 from adstitch.functions.values import unless_default
 from adstitch.operators.intake import by_kind, route, with_members
 from adstitch.operators.requests import HUMAN_DELAY_MS, click_delay, requests
-from adstitch.operators.skew import lookup
+from adstitch.operators.skew import hot_keys, lookup
 from adstitch.plans.inputs import both_feeds, usable_clicks, usable_impressions
 from adstitch.sources.tables import read_table
 
 
 def audit_body_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find schema drift at the intake: the member names and value types that clients send, and since when."""
-    routed = route(read_table(spark, data_dir, "http_requests", spread=True)).where("kind IS NOT NULL")
+    routed = route(read_table(spark, data_dir, "http_requests")).where("kind IS NOT NULL")
     name = F.col("name")
     known = by_kind(lambda kind: F.col("member").isin([field.json_name for field in kind.fields]))
     return (
@@ -82,19 +82,22 @@ def audit_repeated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("replayed")
     )
 
-    def roll_up(impressions: DataFrame) -> DataFrame:
-        return (
-            impressions.groupBy(*IMPRESSION.columns)
-            .agg(F.count("*").alias("row_count"), F.count_distinct("seq").alias("records"))
-            .groupBy(KEY, "ad_id", "app_id")
-            .agg(rows, records, F.count("*").alias("versions"))
-            .groupBy(KEY)
-            .agg(rows, records, versions, F.count("*").alias("placements"))
-        )
-
     impressions = usable_impressions(spark, data_dir)
-    repeated = impressions.groupBy(KEY).count().where("count > 1")
-    return lookup(impressions, repeated, "left_semi", then=roll_up).withColumn("verdict", verdict)
+    repeated = impressions.groupBy(F.col(KEY).alias("repeated_id")).count().where("count > 1").drop("count")
+    # A hot id is known to repeat. Its rows go through the join under made-up ids, which spreads them out.
+    is_hot = F.col(KEY).isin(hot_keys(impressions))
+    return (
+        impressions.withColumn("route", F.when(is_hot, F.spark_partition_id().cast("string")).otherwise(F.col(KEY)))
+        .join(repeated, F.col("route") == F.col("repeated_id"), "left")
+        .where(is_hot | F.col("repeated_id").isNotNull())
+        .groupBy(*IMPRESSION.columns)
+        .agg(F.count("*").alias("row_count"), F.count_distinct("seq").alias("records"))
+        .groupBy(KEY, "ad_id", "app_id")
+        .agg(rows, records, F.count("*").alias("versions"))
+        .groupBy(KEY)
+        .agg(rows, records, versions, F.count("*").alias("placements"))
+        .withColumn("verdict", verdict)
+    )
 
 
 def audit_app_click_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from adstitch.events import AD_COLUMNS, ARRIVAL, IMPRESSION_DETAILS, KEY
 from adstitch.functions.values import changed_fields
 from adstitch.operators.attribution import ATTRIBUTED, CLICK_TTL_MS, beside_clicks, is_causal
-from adstitch.operators.keyed import earliest, latest
+from adstitch.operators.keyed import earliest, latest, union_all
 from adstitch.operators.retries import Backlog, RetryEverySlot
-from adstitch.operators.skew import hot_keys, lookup
+from adstitch.operators.skew import lookup_once
 from adstitch.operators.versions import packed
 from adstitch.plans import inputs
 from adstitch.sources.outputs import Output
@@ -22,7 +22,8 @@ def recover_expired_clicks(
     policy = RetryEverySlot(ttl_ms=ttl_ms)
     first = beside_clicks(earliest(inputs.usable_impressions(spark, data_dir)))
     missed = is_causal() & (policy.slot("impression_arrival_ms") > policy.last_slot())
-    recovered = lookup(inputs.usable_clicks(spark, data_dir), first, then=lambda pairs: pairs.where(missed).distinct())
+    clicks = inputs.usable_clicks(spark, data_dir)
+    recovered = lookup_once(clicks, first, then=lambda pairs: pairs.where(missed).distinct())
     gave_up_ms = (policy.last_slot() + 1) * policy.slot_ms
     missed_by = (F.col("impression_arrival_ms") - gave_up_ms).alias("missed_by_ms")
     return Output(spark, output).write("corrections", recovered.select("seq", *AD_COLUMNS, missed_by))
@@ -37,19 +38,12 @@ def reconcile_live_and_batch(spark: SparkSession, data_dir: str, *, ttl_ms: int
     clicks = inputs.usable_clicks(spark, data_dir)
     impressions = inputs.usable_impressions(spark, data_dir).select(KEY, *ARRIVAL, "impression_time")
     backlog = Backlog(clicks, impressions, inputs.last_arrival(spark, data_dir, FEEDS))
-    final = latest(impressions).selectExpr(KEY, "seq AS final_seq", "impression_time AS final_time")
-
-    def last_pair(condition: Column, impression_seq: str) -> Column:
-        pair = F.struct(F.col(impression_seq).alias("impression_seq"), F.col("seq").alias("click_seq"))
-        return F.max_by(pair, F.when(condition, F.struct(*ARRIVAL)))
-
-    def both_ads(settled: DataFrame) -> DataFrame:
-        return settled.groupBy(KEY).agg(
-            last_pair(F.col("outcome") == ATTRIBUTED, "impression_seq").alias("live"),
-            last_pair(F.col("click_time") >= F.col("final_time"), "final_seq").alias("batch"),
-        )
+    live = RetryEverySlot(ttl_ms=ttl_ms).settle(backlog).where(F.col("outcome") == ATTRIBUTED)
+    batch = lookup_once(clicks, beside_clicks(latest(impressions))).where(is_causal())
 
-    ads = lookup(RetryEverySlot(ttl_ms=ttl_ms).settle(backlog), final, then=both_ads, hot=hot_keys(clicks))
+    pair = F.struct("arrival_ms", F.col("seq").alias("click_seq"), "impression_seq")
+    pairs = union_all([live.select(KEY, pair.alias("live")), batch.select(KEY, pair.alias("batch"))])
+    ads = pairs.groupBy(KEY).agg(F.max("live").alias("live"), F.max("batch").alias("batch"))
     difference = F.when(F.isnull("batch"), "live_only").when(F.isnull("live"), "batch_only").otherwise("other_pair")
     seqs = [
         F.col(f"{side}.{kind}_seq").alias(f"{side}_{kind}_seq")

@@ -11,7 +11,7 @@ from adstitch.functions.times import END_OF_TIME, elapsed, period, utc_day
 from adstitch.operators import bloom, similarity
 from adstitch.operators.components import components
 from adstitch.operators.resends import drop_resends
-from adstitch.operators.skew import hot_keys, lookup
+from adstitch.operators.skew import hot_keys, lookup, lookup_once
 from adstitch.operators.timeline import Timeline
 from adstitch.session import configured
 from adstitch.sources.tables import SCHEMAS
@@ -36,12 +36,13 @@ def test_time_arithmetic_at_the_limits(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 @pytest.mark.parametrize("table_keys", ["key != '7'", "key != 'hot'"])
-def test_lookup_equals_a_join(spark, how, table_keys):
+@pytest.mark.parametrize("join", [lookup, lookup_once])
+def test_lookup_equals_a_join(spark, join, how, table_keys):
     rows = skewed_rows(spark)
     table = rows.select("key").union(spark.sql("SELECT 'unused'")).distinct().where(table_keys)
     table = table.withColumn("length", F.length("key"))
     assert hot_keys(rows, "key") == ["hot"]
-    assert_same_rows(lookup(rows, table, how, key="key"), tuples(rows.join(table, "key", how)))
+    assert_same_rows(join(rows, table, how, key="key"), tuples(rows.join(table, "key", how)))
 
 
 def test_lookup_leaves_a_hot_key_spread_out(spark):
