@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstitch.events import AD_COLUMNS, KINDS, Kind
+from adstitch.events import AD_COLUMNS, CLICK, IMPRESSION, KINDS, Kind
 from adstitch.functions.binary_format import as_hex
 from adstitch.functions.json_format import event_body, event_member_names
 from adstitch.operators.documents import from_documents, to_documents
@@ -13,19 +13,35 @@ from adstitch.plans.inputs import ad_index, both_feeds, decoded_topic
 from adstitch.sources.outputs import Output
 from adstitch.streaming.intake import QUARANTINE
 
+_ENVELOPE = ("seq", "arrival_ms")
+
 
 def decode_events_proto(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Decode both binary logs into typed columns, marking damaged records instead of failing.
 
     Writes a table per kind, and a quarantine with the bytes of the records that are not decodable.
     """
-    records = union_all(decoded_topic(spark, data_dir, kind) for kind in KINDS)
+    written = _decode_logs(spark, data_dir, output, *KINDS)
+    return written.select(F.col("kind").alias("topic"), "seq", "decodable", *AD_COLUMNS)
+
+
+def decode_impressions_proto(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Run `decode_events_proto` on the impression log alone, and say why any record is `rejected`."""
+    return _decode_logs(spark, data_dir, output, IMPRESSION).select(*_ENVELOPE, *IMPRESSION.columns, "rejected")
+
+
+def decode_clicks_proto(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Run `decode_events_proto` on the click log alone, and say why any record is `rejected`."""
+    return _decode_logs(spark, data_dir, output, CLICK).select(*_ENVELOPE, *CLICK.columns, "rejected")
+
+
+def _decode_logs(spark: SparkSession, data_dir: str, output: str | None, *kinds: Kind) -> DataFrame:
+    records = union_all(decoded_topic(spark, data_dir, kind) for kind in kinds)
     records = records.withColumn("decodable", ~F.col("rejected").eqNullSafe(UNDECODABLE))
-    envelope = ["kind", "seq", "arrival_ms", "decodable"]
-    tables = {kind.name: [*envelope, *kind.columns] for kind in KINDS} | {QUARANTINE: [*envelope, "payload"]}
+    common = ["kind", *_ENVELOPE, "decodable", "rejected"]
+    tables = {kind.name: [*common, *kind.columns] for kind in kinds} | {QUARANTINE: [*common, "payload"]}
     table = F.when(F.col("decodable"), F.col("kind")).otherwise(QUARANTINE)
-    written = Output(spark, output).split("events", records, table, tables)
-    return written.select(F.col("kind").alias("topic"), "seq", "decodable", *AD_COLUMNS)
+    return Output(spark, output).split("events", records, table, tables)
 
 
 def encode_events_proto(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

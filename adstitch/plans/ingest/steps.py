@@ -8,7 +8,7 @@ from adstitch.functions.binary_format import as_hex
 from adstitch.operators import intake
 from adstitch.operators.documents import to_camel_case
 from adstitch.operators.keyed import union_all, with_defaults
-from adstitch.plans.inputs import both_feeds, decoded_topic, impression_store, raw_feed
+from adstitch.plans.inputs import both_feeds, impression_store, raw_feed
 from adstitch.sources.folders import job_folder
 from adstitch.sources.outputs import Output
 from adstitch.sources.tables import RECORD_SCHEMA, TOPICS, read_table, stream_table
@@ -32,13 +32,13 @@ def parse_clicks_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
-    requests = read_table(spark, data_dir, "http_requests", spread=True).where(F.col("url_path") == kind.url_path)
+    requests = read_table(spark, data_dir, "http_requests").where(F.col("url_path") == kind.url_path)
     return intake.parse_requests(requests).where("well_formed").select("seq", "arrival_ms", *kind.columns)
 
 
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the intake: the outcome that each request would get. Nothing is published."""
-    requests = read_table(spark, data_dir, "http_requests", spread=True)
+    requests = read_table(spark, data_dir, "http_requests")
     return intake.screen_requests(requests).select("seq", "kind", "outcome")
 
 
@@ -91,16 +91,6 @@ def _readable(records: DataFrame, *leading: str) -> DataFrame:
     return records.select(*leading, "seq", "arrival_ms", as_hex("payload").alias("payload_hex"))
 
 
-def decode_impressions_proto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record of the impression topic as typed fields, with the reason if it is `rejected`."""
-    return decoded_topic(spark, data_dir, IMPRESSION).drop("kind", "payload")
-
-
-def decode_clicks_proto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record of the click topic as typed fields, with the reason if it is `rejected`."""
-    return decoded_topic(spark, data_dir, CLICK).drop("kind", "payload")
-
-
 def map_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impression table under the camelCase names that senders and the search index use."""
     return to_camel_case(impression_store(spark, data_dir))

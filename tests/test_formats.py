@@ -90,6 +90,16 @@ def test_filtering_parsed_requests_does_not_repeat_the_parsing(spark, odd_dir):
     assert physical_plan(parsed).count("from_json") == 1
 
 
+@pytest.mark.parametrize("job", [formats.decode_events_proto, formats.decode_clicks_proto])
+def test_undecodable_records_are_quarantined_with_their_bytes(spark, tmp_path, job):
+    # These payloads are deliberately damaged: cut short, not UTF-8, and missing.
+    damaged = [(1, 5, b"\x0a\x05ab"), (2, 5, b"\x0a\x01\xff"), (3, 5, None)]
+    data_dir = write_tables(tmp_path / "in", click_topic=[*damaged, (4, 5, brute_force.encode(("r", 1)))])
+    assert job(spark, data_dir, output=str(tmp_path)).count() == 4
+    quarantine = spark.read.parquet(f"{tmp_path}/events/table=quarantine")
+    assert_same_rows(quarantine.select("seq", "arrival_ms", "payload"), damaged)
+
+
 def test_decode_events_proto(spark, data_dir):
     records = {
         kind: [(*row[:2], brute_force.decode(kind, row[2])) for row in read_rows(data_dir, f"{kind}_topic")]
@@ -99,7 +109,7 @@ def test_decode_events_proto(spark, data_dir):
         formats.decode_events_proto(spark, data_dir),
         [(kind, seq, bool(values), *as_ad_fields(kind, values)) for kind in KINDS for seq, _, values in records[kind]],
     )
-    for kind, job in zip(KINDS, (steps.decode_impressions_proto, steps.decode_clicks_proto)):
+    for kind, job in zip(KINDS, (formats.decode_impressions_proto, formats.decode_clicks_proto)):
         damaged = (*[None] * len(brute_force.MEMBERS[kind]), "undecodable")
         expected = [
             (seq, arrival_ms, *((*values, None if values[0] else "empty_key") if values else damaged))
