@@ -8,6 +8,7 @@ from adstitch.functions.times import HOUR, period_start
 from adstitch.operators.intake import ACCEPTED, REQUEST_OUTCOMES, screen_requests
 from adstitch.operators.keyed import latest
 from adstitch.operators.retries import RETRY_INTERVAL_MS
+from adstitch.operators.skew import fits_broadcast
 from adstitch.session import cached
 from adstitch.sources.folders import Location
 from adstitch.sources.state import Table
@@ -124,12 +125,18 @@ class TrendingJob(AggregatingJob):
         window = F.explode(F.sequence(hour - self._reach_ms, hour, F.lit(HOUR))).alias("window_ms")
         ranking = Window.partitionBy("window_ms").orderBy(F.desc("clicks"), "ad_id")
         with cached(batch) as changed:
-            first, last = changed.agg(F.min(hour) - self._reach_ms, F.max(hour)).first()
-            nearby = self.state.unmerged(self._counts).where((hour >= first) & (hour - self._reach_ms <= last))
+            # One click with a wild date must not stretch the work over all hours in between.
+            windows = changed.select("hour_ms").distinct().select(window).distinct()
+            steps = F.sequence(F.lit(0), F.lit(self._reach_ms), F.lit(HOUR))
+            covered = F.transform(steps, lambda step: F.try_add("window_ms", step))
+            hours = windows.select(F.explode(covered).alias("hour_ms"))
+            if fits_broadcast(hours, hours.count(), text_bytes=0):
+                windows, hours = F.broadcast(windows), F.broadcast(hours)
+            nearby = self.state.unmerged(self._counts).join(hours, "hour_ms", "left_semi")
             leaders = (
                 self._counts.merge(changed.unionByName(nearby))
                 .select(window, "ad_id", "clicks")
-                .where(F.col("window_ms").between(first, last))
+                .join(windows, "window_ms", "left_semi")
                 .groupBy("window_ms", "ad_id")
                 .agg(F.sum("clicks").alias("clicks"))
                 .withColumns({"place": F.row_number().over(ranking), "batch_id": F.lit(batch_id)})
