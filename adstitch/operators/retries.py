@@ -1,7 +1,8 @@
 """What becomes of clicks that arrive before their impression.
 
-Each policy takes a `Backlog` and gives every click an outcome. Pending clicks go into the next
-backlog unchanged, so a batch job and a stream cut anywhere reach the same outcomes.
+Each policy takes a `Backlog` and gives every click the outcome that it has if the input ends there.
+Clicks whose outcome more input could change go into the next backlog, so a batch job and a stream cut
+anywhere reach the same outcomes.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from adstitch.events import ARRIVAL, CLICK, IMPRESSION_DETAILS
 from adstitch.functions.times import END_OF_TIME, SECOND, period
 from adstitch.operators.as_of import as_of_join
-from adstitch.operators.attribution import CLICK_TTL_MS, is_alive, label_clicks, outcome
+from adstitch.operators.attribution import CLICK_TTL_MS, PENDING, is_alive, label_clicks, outcome
 from adstitch.operators.keyed import latest
 from adstitch.operators.skew import hot_keys
 
@@ -30,7 +31,6 @@ class Backlog:
     clicks: DataFrame
     impressions: DataFrame  # those that arrived since the last backlog
     now_ms: int
-    complete: bool = True  # false while events may still arrive at `now_ms` or in its slot
     stored: DataFrame | None = None  # earlier impressions; the envelope is null if unknown
     row_count: int | None = None  # of clicks and impressions, if already known
 
@@ -50,6 +50,9 @@ class Policy(Protocol):
     def settle(self, backlog: Backlog) -> DataFrame:
         """Each click once, with `outcome`, `attempts` and the columns of the impression it found."""
 
+    def is_final(self, now_ms: int) -> Column:
+        """Whether no event that arrives from `now_ms` on can change such a row."""
+
 
 @dataclass(frozen=True)
 class RetryEverySlot:
@@ -93,13 +96,15 @@ class RetryEverySlot:
         )
 
     def settle(self, backlog: Backlog) -> DataFrame:
-        closed_slot = backlog.now_ms // self.slot_ms - (0 if backlog.complete else 1)
         last_of_first_slot = F.struct(self.slot(), *map(F.bitwise_not, ARRIVAL))
         clicks = backlog.as_of(self.slot(), last_of_first_slot)
         stored_at = F.when(F.col("match").isNotNull(), F.coalesce("match.arrival_ms", "arrival_ms"))
-        clicks = self.schedule(clicks, self.slot(stored_at), closed_slot)
+        clicks = self.schedule(clicks, self.slot(stored_at), backlog.now_ms // self.slot_ms)
         return _conclude(clicks, F.col("found"), F.col("waits"))
 
+    def is_final(self, now_ms: int) -> Column:
+        return _is_settled() & (self.slot() + F.col("attempts") <= now_ms // self.slot_ms)
+
 
 @dataclass(frozen=True)
 class ReleaseOnArrival:
@@ -112,10 +117,11 @@ class ReleaseOnArrival:
         clicks = backlog.as_of(arrival, F.struct(*ARRIVAL))
         released = F.greatest(arrival, "match.arrival_ms")
         in_time = (released == arrival) | (F.col("click_time") > released - self.ttl_ms)
-        # A newer impression may yet arrive within the same millisecond as the click.
-        undecided = F.lit(not backlog.complete) & (arrival >= backlog.now_ms)
-        waits = undecided | is_alive(backlog.now_ms, self.ttl_ms)
-        return _conclude(clicks.withColumn("attempts", F.lit(1)), in_time & ~undecided, waits)
+        return _conclude(clicks.withColumn("attempts", F.lit(1)), in_time, is_alive(backlog.now_ms, self.ttl_ms))
+
+    def is_final(self, now_ms: int) -> Column:
+        """Another impression may yet arrive within the millisecond of the click or of its release."""
+        return _is_settled() & (F.greatest("arrival_ms", "impression_arrival_ms") < now_ms)
 
 
 @dataclass(frozen=True)
@@ -136,6 +142,13 @@ class RetryEveryBatch:
         hot = hot_keys(backlog.clicks, row_count=backlog.row_count)
         return label_clicks(clicks, latest(known), backlog.now_ms, self.ttl_ms, hot)
 
+    def is_final(self, now_ms: int) -> Column:
+        return _is_settled()
+
+
+def _is_settled() -> Column:
+    return F.col("outcome") != PENDING
+
 
 def _conclude(clicks: DataFrame, found: Column, waits: Column) -> DataFrame:
     """Spread the `match` of each click that has found it over columns, and add the outcome."""

@@ -1,25 +1,29 @@
-"""The streaming attribution jobs, run over stored input until it is used up.
+"""The streaming attribution jobs, run over stored input until it is used up. A rerun takes what has been added.
 
 `adstitch.services` runs the wall-clock job on live sources. In each job, `output` holds the checkpoint
-and the durable tables, and `ttl_ms` is how long after its own time a click may wait.
+and the durable tables, and `ttl_ms` is how long after its own time a click may wait. The jobs that keep
+whole Ads end by writing `<output>/impressions` and `<output>/ads` as plain Parquet for other readers.
 """
 
-from functools import cache, partial
+import time
+from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstitch.events import CLICK, IMPRESSION, KEY, KINDS, Kind
+from adstitch.events import ARRIVAL, CLICK, IMPRESSION, KEY, KINDS, Kind
 from adstitch.operators.attribution import CLICK_TTL_MS
 from adstitch.operators.retries import RETRY_INTERVAL_MS, Policy, ReleaseOnArrival, RetryEveryBatch, RetryEverySlot
 from adstitch.plans.inputs import ad_index, impression_store, store_buckets
+from adstitch.sources.bucketed import bucket_count
+from adstitch.sources.endpoints import Endpoint
 from adstitch.sources.folders import Location, job_folder
 from adstitch.sources.replay import Replay
-from adstitch.sources.tables import FEEDS, TOPICS, stream_table
+from adstitch.sources.tables import FEEDS, RECORD_SCHEMA, TOPICS, locate, stream_table
 from adstitch.streaming.attribution import AttributionJob, MatchingJob
 from adstitch.streaming.events import from_feeds, from_topics, with_ticks
-from adstitch.streaming.intake import IntakeJob
+from adstitch.streaming.intake import QUARANTINE, IntakeJob
 from adstitch.streaming.job import stop_when_idle
 from adstitch.streaming.spend import SpendJob
 from adstitch.streaming.wall_clock import WallClockJob
@@ -28,27 +32,25 @@ RESTART_MS = 1_741_564_800_000  # 2025-03-10
 
 Job = TypeVar("Job", bound=MatchingJob)
 
-# Each batch of a matching job scans what the earlier ones stored, so history goes in few, large batches.
-_replay = partial(Replay, max_deliveries=8)
-
 
 def store_impressions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Upsert the impression topic into a copy of the impression table. The last write wins."""
-    job = AttributionJob(job_folder(spark, output))
+    buckets = store_buckets(spark, data_dir, "impression_store", TOPICS[IMPRESSION])
+    job = AttributionJob(job_folder(spark, output), buckets=buckets)
     job.seed(impression_store(spark, data_dir))
     job.start(_topics_in_place(spark, data_dir, IMPRESSION)).awaitTermination()
-    return job.impressions()
+    return job.publish()["impressions"]
 
 
 def index_clicks(
     spark: SparkSession, data_dir: str, *, output: str | None = None, ttl_ms: int = CLICK_TTL_MS
 ) -> DataFrame:
     """Look the click topic up in the standing impression table, and upsert Ads into a copy of the index."""
-    buckets = store_buckets(spark, data_dir, "impression_store", TOPICS[CLICK])
+    buckets = store_buckets(spark, data_dir, "impression_store")
     job = AttributionJob(job_folder(spark, output), RetryEveryBatch(ttl_ms), buckets=buckets)
     job.seed(impression_store(spark, data_dir), ad_index(spark, data_dir))
     job.start(_topics_in_place(spark, data_dir, CLICK)).awaitTermination()
-    return job.ads()
+    return job.publish()["ads"]
 
 
 def stream_attribution(
@@ -56,20 +58,38 @@ def stream_attribution(
     data_dir: str,
     *,
     output: str | None = None,
+    impression_topic: str | None = None,
+    click_topic: str | None = None,
+    impression_sink: str | None = None,
+    ad_sink: str | None = None,
     interval_ms: int = RETRY_INTERVAL_MS,
     ttl_ms: int = CLICK_TTL_MS,
+    keep_running: bool = False,
 ) -> DataFrame:
     """Run both topics through the whole streaming job, on top of the existing tables; return the Ad index.
 
-    Every `interval_ms` of arrival time, impressions are stored and new and waiting clicks looked up.
+    Every `interval_ms` of arrival time, impressions are stored and new and waiting clicks looked up. The
+    topics are Parquet logs, by default those of the data folder. A sink, named as `Endpoint.parse` says,
+    gets a copy of every final upsert. With `keep_running`, the job follows the topics until it is interrupted.
     """
     folder = job_folder(spark, output)
-    replay = _replay(folder, data_dir, TOPICS.values())
-    buckets = store_buckets(spark, data_dir, *TOPICS.values())
-    job = AttributionJob(folder, RetryEverySlot(interval_ms, ttl_ms), end_ms=replay.end_ms, buckets=buckets)
+    given = {TOPICS[IMPRESSION]: impression_topic, TOPICS[CLICK]: click_topic}
+    logs = {name: Location(spark, path) if path else locate(spark, data_dir, name) for name, path in given.items()}
+    sinks = {"impressions": impression_sink, "ads": ad_sink}
+    table_bytes = locate(spark, data_dir, "impression_store").size() + logs[TOPICS[IMPRESSION]].size()
+    job = AttributionJob(
+        folder,
+        RetryEverySlot(interval_ms, ttl_ms),
+        buckets=bucket_count(spark, table_bytes),
+        mirrors={table: Endpoint.parse(sink).upsert for table, sink in sinks.items() if sink},
+    )
     job.seed(impression_store(spark, data_dir), ad_index(spark, data_dir))
-    _play_topics(replay, job)
-    return job.ads()
+    while True:
+        topics = {name: spark.read.schema(RECORD_SCHEMA).parquet(log.path) for name, log in logs.items()}
+        job.play(Replay(folder, topics), _topic_events)
+        if not keep_running:
+            return job.publish()["ads"]
+        time.sleep(interval_ms / 1000)
 
 
 def stream_resume(
@@ -80,14 +100,16 @@ def stream_resume(
     The second job has nothing but the state that the first has saved, and ends as an unbroken run would.
     """
     folder = job_folder(spark, output)
-    replay = _replay(folder, data_dir, TOPICS.values(), pauses_ms=[restart_ms])
-    settings = {"end_ms": replay.end_ms, "buckets": store_buckets(spark, data_dir, *TOPICS.values())}
-    stopped = AttributionJob(folder, **settings)
-    stopped.seed(impression_store(spark, data_dir))
-    _play_topics(replay, stopped, until_ms=restart_ms)
-
-    job = AttributionJob(folder, **settings)
-    _play_topics(replay, job)
+
+    def run_until(stop_ms: int | None) -> AttributionJob:
+        job = AttributionJob(folder, buckets=store_buckets(spark, data_dir, "impression_store", TOPICS[IMPRESSION]))
+        job.seed(impression_store(spark, data_dir))
+        job.play(Replay.of_tables(folder, data_dir, TOPICS.values(), before_ms=stop_ms), _topic_events)
+        return job
+
+    run_until(restart_ms)
+    job = run_until(None)
+    job.publish()
     rejected = job.quarantine().where(F.col("kind") == CLICK.name).select("seq", F.lit("rejected").alias("outcome"))
     return job.clicks().select("seq", "outcome", "impression_time").unionByName(rejected, allowMissingColumns=True)
 
@@ -129,22 +151,17 @@ def requests_to_ads(
 ) -> DataFrame:
     """Run the system from end to end: HTTP requests, the intake, its published logs, attribution, Ads."""
     folder = job_folder(spark, output)
-    replay = _replay(folder, data_dir, ["http_requests"])
     intake = IntakeJob(folder / "intake")
-    attribution = AttributionJob(
-        folder / "attribution",
-        RetryEverySlot(interval_ms, ttl_ms),
-        end_ms=replay.end_ms,
-        buckets=store_buckets(spark, data_dir, impressions="http_requests", clicks="http_requests"),
-    )
+    intake.start(stream_table(spark, data_dir, "http_requests")).awaitTermination()
 
-    @cache
-    def published() -> DataFrame:
-        """The logs as a stream of events. They exist only once the intake has started."""
-        return with_ticks(from_topics({kind: intake.topic(kind) for kind in KINDS}), intake.rejections())
+    def events(read: Callable[[str], DataFrame]) -> DataFrame:
+        return with_ticks(_topic_events(read), read(QUARANTINE))
 
-    replay.play(intake.writer(replay.stream("http_requests")).start, lambda: attribution.start(published()))
-    return attribution.ads()
+    logs = {name: intake.published(kind) for kind, name in TOPICS.items()} | {QUARANTINE: intake.rejections()}
+    buckets = store_buckets(spark, data_dir, "http_requests")
+    attribution = AttributionJob(folder, RetryEverySlot(interval_ms, ttl_ms), buckets=buckets)
+    attribution.play(Replay(folder, logs, columns=[*ARRIVAL, "payload"]), events)
+    return attribution.publish()["ads"]
 
 
 def stream_attribution_wall_clock(
@@ -168,22 +185,19 @@ def stream_attribution_wall_clock(
         query.awaitTermination()
     else:
         stop_when_idle(query)
-    return job.ads()
+    return job.publish()["ads"]
 
 
 def _topics_in_place(spark: SparkSession, data_dir: str, *kinds: Kind) -> DataFrame:
-    return from_topics({kind: stream_table(spark, data_dir, TOPICS[kind], spread=True) for kind in kinds})
+    return from_topics({kind: stream_table(spark, data_dir, TOPICS[kind]) for kind in kinds})
 
 
-def _play_topics(replay: Replay, job: AttributionJob, until_ms: int | None = None) -> None:
-    events = from_topics({kind: replay.stream(name) for kind, name in TOPICS.items()})
-    replay.play(lambda: job.start(events), until_ms=until_ms)
+def _topic_events(read: Callable[[str], DataFrame]) -> DataFrame:
+    return from_topics({kind: read(name) for kind, name in TOPICS.items()})
 
 
 def _replay_feeds(job_type: type[Job], folder: Location, data_dir: str, policy: Policy) -> Job:
-    replay = _replay(folder, data_dir, FEEDS.values(), columns=job_type.input_columns())
-    buckets = store_buckets(folder.spark, data_dir, *FEEDS.values())
-    job = job_type(folder, policy, end_ms=replay.end_ms, buckets=buckets)
-    events = from_feeds({kind: replay.stream(name) for kind, name in FEEDS.items()})
-    replay.play(lambda: job.start(events))
+    job = job_type(folder, policy, buckets=store_buckets(folder.spark, data_dir, FEEDS[IMPRESSION]))
+    replay = Replay.of_tables(folder, data_dir, FEEDS.values(), columns=job_type.input_columns())
+    job.play(replay, lambda read: from_feeds({kind: read(name) for kind, name in FEEDS.items()}))
     return job

@@ -10,7 +10,6 @@ from adstitch.functions.times import HOUR, period_start
 from adstitch.operators.intake import decode_records
 from adstitch.operators.keyed import union_all, usable, with_defaults
 from adstitch.operators.requests import requests, with_clicks
-from adstitch.operators.skew import broadcast_limit
 from adstitch.sources.bucketed import bucket_count
 from adstitch.sources.tables import FEEDS, TOPICS, locate, read_table
 
@@ -34,7 +33,7 @@ def usable_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded_topic(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
-    return decode_records(read_table(spark, data_dir, TOPICS[kind], spread=True), kind)
+    return decode_records(read_table(spark, data_dir, TOPICS[kind]), kind)
 
 
 def impression_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +49,9 @@ def labelled_requests(spark: SparkSession, data_dir: str, *columns: str) -> Data
     return with_clicks(requests(usable_impressions(spark, data_dir), *columns), usable_clicks(spark, data_dir))
 
 
-def store_buckets(spark: SparkSession, data_dir: str, impressions: str, clicks: str) -> int | None:
-    """The buckets for the impression table of a job on two input tables. None if the clicks are too few for it."""
-    if locate(spark, data_dir, clicks).size() <= broadcast_limit(spark):
-        return None
-    return bucket_count(spark, locate(spark, data_dir, impressions).size())
+def store_buckets(spark: SparkSession, data_dir: str, *tables: str) -> int:
+    """The buckets for a new impression table that these input tables will fill."""
+    return bucket_count(spark, sum(locate(spark, data_dir, name).size() for name in tables))
 
 
 def last_arrival(spark: SparkSession, data_dir: str, tables: dict[Kind, str]) -> int:

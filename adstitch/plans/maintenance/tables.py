@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstitch.events import ARRIVAL, CLICK, KEY, KINDS
+from adstitch.events import ARRIVAL, CLICK, IMPRESSION, KEY, KINDS
 from adstitch.functions.times import DAY
 from adstitch.functions.values import billable_cost, sum_if
 from adstitch.operators import versions
@@ -15,6 +15,7 @@ from adstitch.plans import inputs
 from adstitch.session import cached
 from adstitch.sources.archive import Archive
 from adstitch.sources.folders import job_folder
+from adstitch.sources.ledger import Ledger
 from adstitch.sources.outputs import Output
 from adstitch.sources.tables import FEEDS
 from adstitch.streaming.nightly import NightlyJob
@@ -39,14 +40,19 @@ def backfill_ad_index(
 ) -> DataFrame:
     """Attribute one day of arrivals after another on top of the existing tables, committing each day.
 
-    A rerun continues after the last finished day. A nightly run passes the current time as
-    `before_ms` to leave today for tomorrow. Returns the Ad index with the day of each row's write.
+    A rerun continues after the last finished day, which is the last that both feeds have passed. Rows that
+    turn up for such a day go to `late_rows`. Pass the current time as `before_ms` to leave today out
+    altogether. Returns the Ad index with the day of each row's write.
     """
-    buckets = inputs.store_buckets(spark, data_dir, *FEEDS.values())
-    job = NightlyJob(job_folder(spark, output), ttl_ms, buckets=buckets)
+    folder = job_folder(spark, output)
+    buckets = inputs.store_buckets(spark, data_dir, "impression_store", FEEDS[IMPRESSION])
+    job = NightlyJob(folder, ttl_ms, buckets=buckets)
     job.seed(inputs.impression_store(spark, data_dir), inputs.ad_index(spark, data_dir))
-    job.catch_up({kind: inputs.raw_feed(spark, data_dir, kind) for kind in KINDS}, before_ms)
-    return job.ads()
+    feeds, ledger = {kind: inputs.raw_feed(spark, data_dir, kind) for kind in KINDS}, Ledger(folder)
+    if load := ledger.next_load({FEEDS[kind]: rows for kind, rows in feeds.items()}):
+        ledger.record(load, late_before_ms=job.unfinished_from_ms())
+    job.catch_up(feeds, before_ms)
+    return job.publish()["ads"]
 
 
 def impression_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The monitoring streams, run over stored input until it is used up.
+"""The monitoring streams, run over stored input until it is used up. A rerun takes what has been added.
 
 An event is *timely* if it arrives no earlier than it is dated and at most `lateness_ms` later.
 """
@@ -36,7 +36,7 @@ def stream_intake_errors(
 ) -> DataFrame:
     """Count the intake's outcomes per hour, with an alert when more than `alert_share` are rejections."""
     job = monitors.IntakeErrorsJob(job_folder(spark, output), alert_share)
-    job.start(stream_table(spark, data_dir, "http_requests", spread=True)).awaitTermination()
+    job.start(stream_table(spark, data_dir, "http_requests")).awaitTermination()
     return job.hours()
 
 
@@ -81,11 +81,11 @@ def stream_unclicked_impressions(
 def _run_interval_job(
     job_type: type[IntervalJob], folder: Location, data_dir: str, window_ms: int, lateness_ms: int
 ) -> DataFrame:
-    replay = Replay(folder, data_dir, FEEDS.values())
-    job = job_type(folder, window_ms, lateness_ms, end_ms=replay.end_ms)
+    replay = Replay.of_tables(folder, data_dir, FEEDS.values())
+    job = job_type(folder, window_ms, lateness_ms)
     events = from_feeds({kind: replay.stream(name) for kind, name in FEEDS.items()})
     replay.play(lambda: job.start(events))
-    return job.results()
+    return job.results_so_far()
 
 
 def stream_dedupe_clicks(
@@ -93,7 +93,7 @@ def stream_dedupe_clicks(
 ) -> DataFrame:
     """Drop each click that equals one kept less than `memory_ms` of arrival time before it."""
     folder = job_folder(spark, output)
-    replay = Replay(folder, data_dir, [FEEDS[CLICK]])
+    replay = Replay.of_tables(folder, data_dir, [FEEDS[CLICK]])
     job = DedupeJob(folder, memory_ms)
     replay.play(lambda: job.start(replay.stream(FEEDS[CLICK])))
     return job.clean_clicks()
@@ -104,7 +104,7 @@ def stream_app_windows(
 ) -> DataFrame:
     """Total the timely impressions per app and hour of event time, and set the others aside."""
     folder = job_folder(spark, output)
-    replay = Replay(folder, data_dir, [FEEDS[IMPRESSION]])
+    replay = Replay.of_tables(folder, data_dir, [FEEDS[IMPRESSION]])
     job = windows.AppWindowsJob(folder, lateness_ms)
     impressions = replay.stream(FEEDS[IMPRESSION])
     replay.play(lambda: job.start(impressions), lambda: job.start_side_table(impressions))
@@ -122,7 +122,7 @@ def stream_click_bursts(
 ) -> DataFrame:
     """Detect click spam: runs of `min_clicks` or more click times on one request, less than `gap_ms` apart."""
     folder = job_folder(spark, output)
-    replay = Replay(folder, data_dir, [FEEDS[CLICK]])
+    replay = Replay.of_tables(folder, data_dir, [FEEDS[CLICK]])
     job = bursts.ClickBurstsJob(folder, gap_ms, min_clicks, lateness_ms)
     replay.play(lambda: job.start(replay.stream(FEEDS[CLICK])))
     return job.bursts()

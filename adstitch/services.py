@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adstitch.events import CLICK, IMPRESSION, Kind
+from adstitch.functions.times import HOUR, SECOND
 from adstitch.operators.attribution import CLICK_TTL_MS
 from adstitch.operators.retries import RETRY_INTERVAL_MS
 from adstitch.plans.inputs import ad_index, impression_store
@@ -52,6 +53,7 @@ class AttributionService:
     seed_dir: str | None = None  # a data folder with the impression table and Ad index to start from
     interval_ms: int = RETRY_INTERVAL_MS
     ttl_ms: int = CLICK_TTL_MS
+    publish_ms: int = HOUR  # how often `<folder>/impressions` and `<folder>/ads` are written anew
 
     def job(self, spark: SparkSession) -> WallClockJob:
         sinks = {"impressions": self.impression_sink, "ads": self.ad_sink}
@@ -98,7 +100,11 @@ class Services:
         """Run until one query ends, then stop the others, so that a failure takes the process down."""
         queries = self.start(spark)
         try:
-            spark.streams.awaitAnyTermination()
+            if self.attribution:
+                while not spark.streams.awaitAnyTermination(self.attribution.publish_ms / SECOND):
+                    self.attribution.job(spark).publish()
+            else:
+                spark.streams.awaitAnyTermination()
         finally:
             for query in queries:
                 query.stop()

@@ -2,12 +2,11 @@
 
     <folder>/events/kind=<kind>/day=<day>/load=<number>/*.parquet
     <folder>/quarantine/load=<number>/*.parquet
-    <folder>/loads/<number>.json
+    <folder>/loads/, the `Ledger` of what has been read
 
 A load only adds folders of its own, so late rows never cause a day to be rewritten.
 """
 
-import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -20,6 +19,7 @@ from adstitch.operators.keyed import union_all, with_defaults
 from adstitch.operators.skew import hot_keys
 from adstitch.session import together
 from adstitch.sources.folders import Location
+from adstitch.sources.ledger import Ledger
 
 _SCHEMA = f"{ENVELOPE}, {ddl(AD_FIELDS)}, kind string, day date, load int"
 
@@ -27,30 +27,20 @@ _SCHEMA = f"{ENVELOPE}, {ddl(AD_FIELDS)}, kind string, day date, load int"
 class Archive:
     def __init__(self, folder: Location):
         self._folder = folder
-
-    def _receipt(self, number: int) -> Location:
-        return self._folder / "loads" / f"{number}.json"
-
-    def _finished_loads(self) -> int:
-        return len((self._folder / "loads").numbered_files(".json"))
+        self._ledger = Ledger(folder)
 
     def load(self, feeds: Mapping[Kind, DataFrame], before_ms: int | None = None) -> None:
-        """Add the events that arrived since the last load and before `before_ms`.
+        """Add the events that no load has taken, however old, of those that arrived before `before_ms`.
 
-        Copies of a row arrive together, so no load repeats a row of another. A load that failed is
-        run again with the same or a later limit, and then replaces its own folders.
+        The feeds are scans of files. A load that failed is run again with the same or a later limit, and
+        then replaces its own folders.
         """
-        number, arrival = self._finished_loads(), F.col("arrival_ms")
-        events = union_all(validate(with_defaults(rows), kind) for kind, rows in feeds.items())
-        if number:
-            events = events.where(arrival > json.loads(self._receipt(number - 1).read_text())["through_ms"])
-        if before_ms is not None:
-            events = events.where(arrival < before_ms)
-        through_ms = events.agg(F.max(arrival)).first()[0]
-        if through_ms is None:
+        load = self._ledger.next_load({kind.name: rows for kind, rows in feeds.items()}, before_ms)
+        if load is None:
             return
 
-        events = events.withColumn("load", F.lit(number))
+        events = union_all(validate(with_defaults(load.rows[kind.name]), kind) for kind in feeds)
+        events = events.withColumn("load", F.lit(load.number))
         accepted = F.col("outcome") == ACCEPTED
         day = utc_day(F.coalesce(IMPRESSION.time, CLICK.time))
         archived = events.where(accepted).drop("outcome").withColumn("day", day)
@@ -64,7 +54,7 @@ class Archive:
             lambda: self._write("events", archived, "kind", "day", "load"),
             lambda: self._write("quarantine", events.where(~accepted).distinct(), "load"),
         )
-        self._receipt(number).publish_text(json.dumps({"through_ms": through_ms}))
+        self._ledger.record(load)
 
     def _write(self, table: str, rows: DataFrame, *partition_by: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -75,7 +65,7 @@ class Archive:
         spark, table = self._folder.spark, self._folder / "events"
         if not table.exists():
             return spark.createDataFrame([], _SCHEMA)
-        return spark.read.schema(_SCHEMA).parquet(table.path).where(F.col("load") < self._finished_loads())
+        return spark.read.schema(_SCHEMA).parquet(table.path).where(F.col("load") < len(self._ledger.receipts()))
 
     def inventory(self) -> DataFrame:
         """What each kind and day holds, with the number of records that arrived on a later day."""

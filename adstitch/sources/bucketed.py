@@ -21,6 +21,14 @@ def bucket_count(spark: SparkSession, table_bytes: int) -> int:
     return min(wanted, _MAX_BUCKETS)
 
 
+def recorded_buckets(folder: Location, wanted: int | None) -> int:
+    """The buckets of the tables in a job's folder. The first job there decides, and later ones follow it."""
+    layout = folder / _LAYOUT_FILE
+    if not layout.exists():
+        layout.publish_text(json.dumps({"buckets": wanted or bucket_count(folder.spark, 0)}))
+    return json.loads(layout.read_text())["buckets"]
+
+
 def write_bucketed(rows: DataFrame, folder: Location, buckets: int) -> None:
     """Write sorted bucket files, and beside them what `read_bucketed` needs to know.
 
@@ -32,10 +40,16 @@ def write_bucketed(rows: DataFrame, folder: Location, buckets: int) -> None:
     (folder / _LAYOUT_FILE).publish_text(json.dumps({"buckets": buckets, "schema": rows.schema.toDDL()}))
 
 
-def read_bucketed(folder: Location) -> DataFrame:
-    """The table with its layout known to Spark. Any session can read it, with or without a metastore."""
-    layout = json.loads((folder / _LAYOUT_FILE).read_text())
-    path = folder.uri().replace("\\", "\\\\").replace("'", "\\'")
+def read_bucketed(folder: Location, *siblings: Location) -> DataFrame:
+    """The table with its layout known to Spark. Any session can read it, with or without a metastore.
+
+    `siblings` are folders beside it with the same layout. They join the same scan, because Spark takes a
+    union of bucketed scans for partitioned by key although it only chains their partitions.
+    """
+    layout, path = json.loads((folder / _LAYOUT_FILE).read_text()), folder.uri()
+    if siblings:
+        path = f"{path.removesuffix(folder.name)}{{{','.join(part.name for part in (folder, *siblings))}}}"
+    path = path.replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_entry(folder.spark) as name:
         folder.spark.sql(
             f"CREATE TABLE {name} ({layout['schema']}) USING parquet CLUSTERED BY ({KEY}) "

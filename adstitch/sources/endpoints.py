@@ -5,15 +5,20 @@ Each is named by a Spark data source format and its options. Its connector must
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstitch.events import AD_COLUMNS
+from adstitch.events import AD_COLUMNS, ARRIVAL
 from adstitch.operators.documents import to_camel_case
 from adstitch.sources.tables import RECORD_SCHEMA
 
 _OFFSET_BITS = 48
+_MESSAGE_SCHEMA = (
+    "topic string, partition int, offset bigint, timestamp timestamp, value binary, "
+    "headers array<struct<key: string, value: binary>>"
+)
 
 
 @dataclass(frozen=True)
@@ -21,16 +26,25 @@ class Endpoint:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     camel_case: bool = False  # whether a sink names its columns as the JSON form does
+    topic: str | None = None  # the topic to read, if the source is files of relayed messages
+
+    @classmethod
+    def parse(cls, text: str) -> "Endpoint":
+        """From the path of a Parquet folder, or from `<format>?<option>=<value>&...`."""
+        name, has_options, options = text.partition("?")
+        return cls(name, dict(parse_qsl(options))) if has_options else cls(options={"path": text})
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         return spark.readStream.format(self.format).schema(schema).options(**self.options).load()
 
     def stream_records(self, spark: SparkSession) -> DataFrame:
         """A topic as a stream of log records, from its earliest one."""
-        if self.format != "kafka":
-            return self.stream(spark, RECORD_SCHEMA)
-        options = {"startingOffsets": "earliest", **self.options}
-        return from_kafka(spark.readStream.format("kafka").options(**options).load())
+        if self.format == "kafka":
+            options = {"startingOffsets": "earliest", **self.options, "includeHeaders": "true"}
+            return from_messages(spark.readStream.format("kafka").options(**options).load())
+        if self.topic:
+            return from_messages(self.stream(spark, _MESSAGE_SCHEMA).where(F.col("topic") == self.topic))
+        return self.stream(spark, RECORD_SCHEMA)
 
     def upsert(self, rows: DataFrame) -> None:
         """Append the event fields of `rows` to a sink that keeps the last write per request id."""
@@ -39,10 +53,23 @@ class Endpoint:
         rows.write.format(self.format).options(**self.options).mode("append").save()
 
 
-def from_kafka(messages: DataFrame) -> DataFrame:
-    """Kafka messages as log records, which arrive in order of time, partition and offset."""
+def to_messages(records: DataFrame) -> DataFrame:
+    """Log records with a `topic` as Kafka messages. Tasks send in any order, so headers carry that of arrival."""
+    values = {name: F.col(name).cast("string").cast("binary") for name in ARRIVAL}
+    headers = [F.struct(F.lit(name).alias("key"), value.alias("value")) for name, value in values.items()]
+    return records.select("topic", F.col("payload").alias("value"), F.array(*headers).alias("headers"))
+
+
+def from_messages(messages: DataFrame) -> DataFrame:
+    """Kafka messages as log records. Without the headers of `to_messages`, time, partition and offset order them."""
+
+    def header(name: str) -> Column:
+        last = F.try_element_at(F.filter("headers", lambda header: header["key"] == name), F.lit(-1))
+        return last["value"].cast("string").try_cast("bigint")
+
+    position = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
     return messages.select(
-        (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("seq"),
-        F.unix_millis("timestamp").alias("arrival_ms"),
+        F.coalesce(header("seq"), position).alias("seq"),
+        F.coalesce(header("arrival_ms"), F.unix_millis("timestamp")).alias("arrival_ms"),
         F.col("value").alias("payload"),
     )

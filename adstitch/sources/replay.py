@@ -1,21 +1,19 @@
-"""Feeding stored history to a streaming job in order of arrival."""
+"""Feeding stored tables, and whatever is added to them later, to a streaming job in order of arrival."""
 
-import json
 import math
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adstitch.operators.keyed import union_all
 from adstitch.session import together
 from adstitch.sources.folders import Location, OwnLocation
-from adstitch.sources.tables import batch_bytes, locate, read_table
+from adstitch.sources.ledger import Ledger, Load
+from adstitch.sources.tables import batch_bytes, read_table
 
-MIN_DELIVERIES = 3
-MAX_DELIVERIES = 200
 # Small row groups let all cores read a delivery, even if few tasks wrote it.
 _ROW_GROUP_BYTES = 4 * 2**20
 
@@ -23,83 +21,108 @@ _ROW_GROUP_BYTES = 4 * 2**20
 class Replay:
     """Input tables as file streams that advance through arrival time side by side.
 
-    The files of a table can hold rows in any order, so one pass without a shuffle sorts the rows
-    into deliveries of about equal size. `play` moves one delivery at a time into the folders that
-    the streams watch. Progress is kept in `folder`: a new `Replay` on it goes on where one stopped,
-    with the rows that the tables had at first.
+    The files of a table can hold rows in any order. So each new `Replay` on a `folder` takes the rows that
+    are new to it and, in one pass without a shuffle, sorts them into deliveries of about `batch_bytes`.
+    Those are moved, one at a time, into the folders that the streams watch. A row that is older than one
+    taken before cannot be delivered in order, and goes to `<folder>/late_rows`.
     """
 
     def __init__(
         self,
         folder: Location,
-        data_dir: str,
-        tables: Iterable[str],
+        tables: Mapping[str, DataFrame],
         *,
         columns: Collection[str] | None = None,
-        max_deliveries: int = MAX_DELIVERIES,
-        pauses_ms: Sequence[int] = (),
+        before_ms: int | None = None,
     ):
-        """`columns` limits what is copied. Deliveries are sized for the cluster, and also cut at `pauses_ms`."""
-        spark = folder.spark
+        """`columns` limits what is copied. Rows that arrive from `before_ms` on are left for a later replay."""
         self._folder = folder / "replay"
-        self._tables = {name: read_table(spark, data_dir, name) for name in tables}
-        if columns is not None:
-            self._tables = {
-                name: rows.select(*[column for column in rows.columns if column in columns])
-                for name, rows in self._tables.items()
-            }
+        self._schemas = {
+            name: rows.select(*[column for column in rows.columns if columns is None or column in columns]).schema
+            for name, rows in tables.items()
+        }
         self._own_copy: OwnLocation | None = None
-        plan_file = self._folder / "plan.json"
-        if not plan_file.exists():
-            size = sum(locate(spark, data_dir, name).size() for name in self._tables)
-            needed = min(max_deliveries, math.ceil(size / batch_bytes(spark)))
-            deliveries = max(MIN_DELIVERIES - len(pauses_ms), needed, 1)
-            plan_file.publish_text(json.dumps(self._stage(deliveries, pauses_ms)))
-        plan = json.loads(plan_file.read_text())
-        self._cuts, self._copy = plan["cuts"], self._folder / plan["copy"]
-        self.end_ms: int | None = plan["end_ms"]
-
-    def _stage(self, deliveries: int, pauses_ms: Sequence[int]) -> dict:
-        arrivals = union_all(rows.select("arrival_ms") for rows in self._tables.values())
-        shares = [number / deliveries for number in range(deliveries)]
-        starts, end_ms = arrivals.agg(
-            F.percentile_approx("arrival_ms", shares, 20 * deliveries), F.max("arrival_ms")
-        ).first()
-        cuts = sorted({*(starts or [])[1:], *pauses_ms})
-        delivery = F.when(F.lit(False), 0)
-        for number, cut in enumerate(cuts):
-            delivery = delivery.when(F.col("arrival_ms") < cut, number)
+        ledger = Ledger(folder)
+        if load := ledger.next_load(tables, before_ms):
+            clock_ms = max((receipt["last_ms"] for receipt in ledger.receipts()), default=load.first_ms)
+            deliveries = self._stage(load, clock_ms)
+            ledger.record(load, late_before_ms=clock_ms, copy=self._own_copy.name, deliveries=deliveries)
+        planned = [(receipt["copy"], part) for receipt in ledger.receipts() for part in range(receipt["deliveries"])]
+        played = set((self._folder / "played").numbered_files(".done"))
+        self._pending = {number: source for number, source in enumerate(planned) if number not in played}
+
+    @classmethod
+    def of_tables(cls, folder: Location, data_dir: str, names: Iterable[str], **settings) -> "Replay":
+        return cls(folder, {name: read_table(folder.spark, data_dir, name) for name in names}, **settings)
+
+    def _stage(self, load: Load, clock_ms: int) -> int:
+        """Copy the rows from `clock_ms` on into deliveries, and return how many those are."""
+        tables = {name: rows.where(F.col("arrival_ms") >= clock_ms) for name, rows in load.rows.items()}
+        wanted, cuts = math.ceil(load.file_bytes / batch_bytes(self._folder.spark)), []
+        if wanted > 1:
+            arrivals = union_all(rows.select("arrival_ms") for rows in tables.values())
+            shares = [number / wanted for number in range(1, wanted)]
+            cuts = sorted(set(arrivals.agg(F.percentile_approx("arrival_ms", shares, 20 * wanted)).first()[0] or []))
         copy = self._own_copy = self._folder.new_folder("copy")
 
         def stage(name: str) -> None:
-            rows = self._tables[name].withColumn("delivery", delivery.otherwise(len(cuts)))
-            writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-            writer.partitionBy("delivery").parquet((copy / "staged" / name).path)
+            rows = tables[name].select(*self._schemas[name].names, _part_of(cuts, 0, len(cuts)).alias("part"))
+            rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("part").parquet((copy / name).path)
+
+        together(self._folder.spark, *[partial(stage, name) for name in tables])
+        return len(cuts) + 1
 
-        together(self._folder.spark, *[partial(stage, name) for name in self._tables])
-        return {"cuts": cuts, "end_ms": end_ms, "copy": copy.name}
+    def _places(self, table: str, number: int) -> tuple[Location, Location]:
+        """Where a table's share of a delivery waits, and where the stream finds it."""
+        copy, part = self._pending[number]
+        return self._folder / copy / table / f"part={part}", self._folder / "delivered" / table / str(number)
 
     def stream(self, table: str) -> DataFrame:
-        reader = self._folder.spark.readStream.schema(self._tables[table].schema)
-        return reader.parquet((self._copy / "delivered" / table / "*").path)
+        reader = self._folder.spark.readStream.schema(self._schemas[table])
+        return reader.parquet((self._folder / "delivered" / table / "*").path)
+
+    def pending(self) -> list[int]:
+        """The numbers of the deliveries that have not been played."""
+        return list(self._pending)
+
+    def upcoming(self, table: str) -> DataFrame:
+        """The rows that the stream has yet to finish, with their `delivery`. Use them before playing."""
+        paths = {place.path: n for n in self._pending for place in self._places(table, n) if place.exists()}
+        rows = self._folder.spark.read.schema(self._schemas[table]).parquet(*paths)
+        numbers = [F.lit(item) for path, number in paths.items() for item in ("/".join(path.split("/")[-3:]), number)]
+        folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+/[^/]+)/[^/]+$", 1)
+        return rows.withColumn("delivery", F.create_map(*numbers).cast("map<string, int>")[folder])
 
-    def play(self, *stages: Callable[[], StreamingQuery], until_ms: int | None = None) -> None:
-        """Deliver what is left, or up to the pause `until_ms`, and run `stages` after each delivery.
+    def deliver(self) -> Iterator[int]:
+        """Make each pending delivery and yield its number. It counts as played once the next is asked for.
 
-        Each stage starts a query that takes all available input and stops. Since nothing runs
-        during a move, no query sees half a delivery, even on storage without atomic renames.
+        The caller runs its queries to the end of their input in between. Since nothing runs during a move,
+        no query sees half a delivery, even on storage without atomic renames.
         """
-        last = len(self._cuts) if until_ms is None else self._cuts.index(until_ms)
-        for number in range(last + 1):
-            played = self._folder / f"played-{number}"
-            if played.exists():
-                continue
-            for name in self._tables:
-                staged = self._copy / "staged" / name / f"delivery={number}"
-                if staged.exists():
-                    staged.move_to(self._copy / "delivered" / name / str(number))
+        for number, (copy, _) in list(self._pending.items()):
+            moves = [places for table in self._schemas if (places := self._places(table, number))[0].exists()]
+            for staged, delivered in moves:
+                staged.move_to(delivered)
+            yield number
+            (self._folder / "played" / f"{number}.done").publish_text("")
+            del self._pending[number]
+            if self._own_copy and copy == self._own_copy.name:
+                for _, delivered in moves:
+                    OwnLocation(delivered.spark, delivered.path).delete()
+        if self._own_copy:
+            self._own_copy.delete()
+
+    def play(self, *stages: Callable[[], StreamingQuery]) -> None:
+        """Run `stages` after each delivery. Each starts a query that takes all available input and stops."""
+        for _ in self.deliver():
             for start in stages:
                 start().awaitTermination()
-            played.publish_text("")
-        if until_ms is None and self._own_copy:
-            self._own_copy.delete()
+
+
+def _part_of(cuts: list[int], first: int, last: int) -> Column:
+    """How many of the cuts a row's arrival has reached, by binary search between two known counts."""
+    if first == last:
+        return F.lit(first)
+    middle = (first + last) // 2
+    earlier, later = _part_of(cuts, first, middle), _part_of(cuts, middle + 1, last)
+    return F.when(F.col("arrival_ms") < cuts[middle], earlier).otherwise(later)

@@ -5,7 +5,7 @@ that lists the parts of every table. So all tables move together, a batch that f
 no trace for readers, and an upsert costs as much as its own rows rather than the whole table.
 
     <folder>/commits/<version>.json
-    <folder>/<table>/part-<unique>/*.parquet
+    <folder>/parts/<table>/<kind>-<unique>/*.parquet
 """
 
 import json
@@ -61,6 +61,12 @@ class Commit:
     batch_id: int | None = None
     clock_ms: int = 0
     parts: dict[str, dict[str, int]] = field(default_factory=dict)  # table, folder, level
+    base: dict[str, dict[str, int]] | None = None  # of a provisional commit, the parts that it was made on
+
+    @property
+    def firm_parts(self) -> dict[str, dict[str, int]]:
+        """The parts that the next commit builds on."""
+        return self.parts if self.base is None else self.base
 
     def includes(self, batch_id: int | None) -> bool:
         """Whether a batch has been applied. The id None stands for the seed, which precedes all batches."""
@@ -72,7 +78,7 @@ class JobState:
 
     def __init__(self, folder: Location, mirrors: Mapping[str, Callable[[DataFrame], None]] | None = None):
         """`mirrors` pass the rows added to the named tables on to other systems, at least once."""
-        self._folder = folder
+        self._folder = folder / "parts"
         self._mirrors = dict(mirrors or {})
         self._last = Commit()
         self._commits = folder / "commits"
@@ -92,8 +98,8 @@ class JobState:
         return self.last_commit().includes(batch_id)
 
     def unmerged(self, table: Table) -> DataFrame:
-        """The rows of all parts, for a caller that narrows them down before merging."""
-        return self._scan(table, self.last_commit().parts.get(table.name, {}))
+        """The rows of all parts that are not provisional, for a caller that narrows them down before merging."""
+        return self._scan(table, self.last_commit().firm_parts.get(table.name, {}))
 
     def stream_seed(self, table: Table) -> list[DataFrame]:
         """The part that the table started from, if it has one, as a stream that delivers it once."""
@@ -113,16 +119,24 @@ class JobState:
         add: Mapping[Table, DataFrame] | None = None,
         replace: Mapping[Table, DataFrame] | None = None,
         clock_ms: int = 0,
+        provisional: bool = False,
     ) -> None:
-        """Add rows to some tables and replace the content of others, all or nothing, and once per batch."""
+        """Add rows to some tables and replace the content of others, all or nothing, and once per batch.
+
+        Readers see a `provisional` commit, but it does not finish its batch, and the next commit takes it back.
+        """
         add, replace, last = add or {}, replace or {}, self.last_commit()
         if last.includes(batch_id):
             return
-        writes = [partial(self._add, t, rows, last.parts.get(t.name, {})) for t, rows in add.items()]
+        base = last.firm_parts
+        writes = [partial(self._add, table, rows, base.get(table.name, {})) for table, rows in add.items()]
         writes += [partial(self._write, table, rows, level=_WHOLE) for table, rows in replace.items()]
         written = together(self._folder.spark, *writes)
-        parts = last.parts | {table.name: new for table, new in zip([*add, *replace], written)}
-        commit = Commit(last.version + 1, batch_id, clock_ms, parts)
+        parts = base | {table.name: new for table, new in zip([*add, *replace], written)}
+        if provisional:
+            commit = Commit(last.version + 1, last.batch_id, last.clock_ms, parts, base)
+        else:
+            commit = Commit(last.version + 1, batch_id, clock_ms, parts)
         commit_file = self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
         self._last = commit
         self._clean_up(commit_file)
@@ -131,7 +145,9 @@ class JobState:
         spark, folder = self._folder.spark, self._folder / table.name
         if not parts:
             return table.conform(spark.range(1).limit(0))
-        scans = [read_bucketed(folder / part) for part in parts if part.startswith(_BUCKETED)]
+        scans = []
+        if bucketed := [folder / part for part in parts if part.startswith(_BUCKETED)]:
+            scans.append(read_bucketed(*bucketed))
         if plain := [(folder / part).path for part in parts if part.startswith(_PLAIN)]:
             scans.append(spark.read.schema(table.schema).parquet(*plain))
         return reduce(lambda left, right: left.union(right), scans)

@@ -20,34 +20,26 @@ SCHEMAS = {
 FEEDS: dict[Kind, str] = {IMPRESSION: "ad_impressions", CLICK: "ad_clicks"}
 TOPICS: dict[Kind, str] = {IMPRESSION: "impression_topic", CLICK: "click_topic"}
 
+BATCH_BYTES_SETTING = "spark.adstitch.batchBytes"
 _BATCH_BYTES_PER_CORE = 512 * 2**20
-_SPREAD_BYTES = (4 * 2**20, 256 * 2**20)
 
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> Location:
     return Location(spark, data_dir) / f"{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """A table with its declared schema. Jobs that parse every row ask for `spread`."""
-    table = locate(spark, data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(table.path)
-    return _spread(rows, table) if spread else rows
-
-
-def _spread(rows: DataFrame, table: Location) -> DataFrame:
-    """Deal a mid-sized single file out to all cores, since it can have fewer row groups than there are cores."""
-    cores = table.spark.sparkContext.defaultParallelism
-    least, most = _SPREAD_BYTES
-    return rows.repartition(cores, "seq") if table.is_file() and least < table.size() < most else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(locate(spark, data_dir, name).path)
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    """How much of a backlog one micro-batch takes on. It grows with the cluster."""
-    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    """How much of a backlog one micro-batch takes on. Unless the session sets it, it grows with the cluster."""
+    default = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, oldest first, read where they lie.
 
     This suits jobs that take rows in any order; `Replay` serves the others.
@@ -55,5 +47,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool
     table = locate(spark, data_dir, name)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     files = locate(spark, data_dir, f"{{{name}}}") if table.is_file() else table
-    rows = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(files.path)
-    return _spread(rows, table) if spread else rows
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(files.path)

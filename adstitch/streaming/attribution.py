@@ -1,24 +1,33 @@
 """Incremental attribution: the impression table, waiting clicks and the Ad index."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from adstitch.events import AD_FIELDS, CLICK, ENVELOPE, IMPRESSION, IMPRESSION_DETAILS, KEY, ddl
+from adstitch.events import AD_FIELDS, ARRIVAL, CLICK, ENVELOPE, IMPRESSION, IMPRESSION_DETAILS, KEY, ddl
 from adstitch.functions.values import sum_if
 from adstitch.operators.attribution import ATTRIBUTED, PENDING
 from adstitch.operators.keyed import latest, union_all, with_defaults
 from adstitch.operators.retries import Backlog, Policy, RetryEverySlot
 from adstitch.operators.skew import fits_broadcast
 from adstitch.session import SHUFFLE_PARTITIONS, cached
+from adstitch.sources.bucketed import recorded_buckets
 from adstitch.sources.folders import Location
+from adstitch.sources.outputs import Output, materialize
+from adstitch.sources.replay import Replay
 from adstitch.sources.state import Table
 from adstitch.streaming.events import is_event
 from adstitch.streaming.job import StreamingJob
 
 
+def _in_buckets(rows: DataFrame, buckets: int | None) -> DataFrame:
+    """Lay rows out as a table is stored. Against any more partitions, Spark would shuffle the table instead."""
+    return rows.repartition(buckets, KEY) if buckets else rows
+
+
 @dataclass(frozen=True)
 class ClickedRequests:
     """The request ids of a batch's clicks, with their measured size."""
@@ -27,15 +36,19 @@ class ClickedRequests:
     count: int
     text_bytes: int
 
+    @classmethod
+    def measure(cls, clicks: DataFrame) -> "ClickedRequests":
+        count, text_bytes = clicks.agg(F.count("*"), F.sum(F.octet_length(KEY))).first()
+        return cls(clicks.select(KEY), count, text_bytes or 0)
+
     def narrow(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
-        """Drop the rows of other requests, if that can be done without shuffling `rows`."""
+        """Drop the rows of other requests. Rows that are stored in `buckets` are never shuffled for it."""
         if fits_broadcast(self.ids, self.count, self.text_bytes):
             ids = F.broadcast(self.ids)
-        elif buckets:
-            fits_task = fits_broadcast(self.ids, self.count // buckets, self.text_bytes // buckets)
-            ids = self.ids.distinct().hint("shuffle_hash" if fits_task else "merge")
         else:
-            return rows
+            tasks = buckets or int(self.ids.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+            fits_task = fits_broadcast(self.ids, self.count // tasks, self.text_bytes // tasks)
+            ids = _in_buckets(self.ids.distinct(), buckets).hint("shuffle_hash" if fits_task else "merge")
         return rows.join(ids, KEY, "left_semi").select(*rows.columns)
 
 
@@ -45,33 +58,34 @@ class MatchingJob(StreamingJob):
     Tables: `impressions` by request, `waiting_clicks`, the log of `settled_clicks` and `quarantine`.
     State is kept in tables, since a per-key state function would get all events of a flooded request
     id in one task.
+
+    The end of the input closes nothing. A click waits for as long as more input could change its outcome,
+    and it waits with the outcome that it has so far. Readers see that one.
     """
 
     # The impression fields that the job carries besides the request id.
     details: Sequence[str] = ("impression_time",)
+    is_bucketed = True
 
     def __init__(
         self,
         folder: Location,
         policy: Policy = RetryEverySlot(),
         *,
-        end_ms: int | None = None,
         buckets: int | None = None,
         mirrors: Mapping[str, Callable[[DataFrame], None]] | None = None,
     ):
-        """`end_ms` is the last arrival time of a bounded input. Until then the newest slot stays open.
-
-        Give `buckets` if batches can have more clicks than fit a broadcast, so that even those leave
-        the impression table where it is.
-        """
+        """The keyed tables are stored in `buckets`, by default one per core. A folder keeps its first number."""
         super().__init__(folder, mirrors)
-        self._policy, self._end_ms = policy, end_ms
+        self._policy = policy
+        self._fetched_ahead: DataFrame | None = None
+        buckets = recorded_buckets(folder, buckets) if self.is_bucketed else None
         details = ddl(field for field in AD_FIELDS if field.name in self.details)
         click = f"{ENVELOPE}, {ddl(CLICK.fields)}"
         found = f"impression_seq bigint, impression_arrival_ms bigint, {details}"
         self._impressions = Table("impressions", f"{ENVELOPE}, {KEY} string, {details}", latest, buckets)
-        self._waiting = Table("waiting_clicks", f"{click}, outcome string, attempts bigint")
-        self._settled = Table("settled_clicks", f"{self._waiting.schema}, {found}")
+        self._waiting = Table("waiting_clicks", f"{click}, outcome string, attempts bigint, {found}")
+        self._settled = Table("settled_clicks", self._waiting.schema)
         self._quarantine = Table("quarantine", f"kind string, rejected string, {click}, {details}, payload binary")
 
     @classmethod
@@ -85,8 +99,8 @@ class MatchingJob(StreamingJob):
     def _seed(self, tables: Mapping[Table, DataFrame]) -> None:
         if self.state.last_commit().version == 0:
             # Seeded rows get a null envelope, which any later write outranks.
-            spread = {t: rows.repartition(t.buckets, KEY) if t.buckets else rows for t, rows in tables.items()}
-            self.state.commit(None, replace={table: with_defaults(rows) for table, rows in spread.items()})
+            seeds = {table: with_defaults(_in_buckets(rows, table.buckets)) for table, rows in tables.items()}
+            self.state.commit(None, replace=seeds)
 
     def settings(self) -> dict[str, str]:
         """With as many shuffle partitions as buckets, an upsert comes out of its aggregate bucketed."""
@@ -103,11 +117,39 @@ class MatchingJob(StreamingJob):
     def quarantine(self) -> DataFrame:
         return self.state.read(self._quarantine)
 
+    def play(self, replay: Replay, to_events: Callable[[Callable[[str], DataFrame]], DataFrame]) -> None:
+        """Run a replay to its end. `to_events` makes the events, given a function that reads a table by name.
+
+        A scan of the impression table in every batch would make a long history quadratic. So what all
+        batches but the first will look up is fetched in one pass, and each reads only its own share.
+        """
+        later = replay.pending()[1:]
+        fetched = self._fetch_ahead(to_events(replay.upcoming)) if later else None
+        events = to_events(replay.stream)
+        try:
+            for number in replay.deliver():
+                self._fetched_ahead = fetched.where(F.col("delivery") == number) if number in later else None
+                self.start(events).awaitTermination()
+        finally:
+            self._fetched_ahead = None
+
+    def _fetch_ahead(self, upcoming: DataFrame) -> DataFrame:
+        """For each `delivery` and each request that it clicks, the impression that is stored when it begins."""
+        stored = self.state.unmerged(self._impressions).withColumn("delivery", F.lit(-1))
+        rows = union_all([upcoming.where(is_event(IMPRESSION) | is_event(CLICK)), stored])
+        is_click = F.col("kind").eqNullSafe(CLICK.name)
+        version = F.when(~is_click, F.struct(*ARRIVAL, *self.details))
+        # After this aggregate, even a flooded request has only one row per delivery.
+        steps = rows.groupBy(KEY, "delivery").agg(F.max(version).alias("version"), F.max(is_click).alias("clicked"))
+        earlier = Window.partitionBy(KEY).orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
+        wanted = steps.withColumn("version", F.max("version").over(earlier)).where("clicked AND version IS NOT NULL")
+        return materialize(wanted.select(KEY, "version.*", "delivery").hint("rebalance", "delivery"), ["delivery"])
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The quarantine holds whole events, so it has the columns that a stream of one kind lacks.
         new = self._quarantine.conform(batch, "clock_ms", "0L AS attempts")
-        waiting = self.state.read(self._waiting).drop("outcome").withColumn("kind", F.lit(CLICK.name))
-        with cached(union_all([new, waiting])) as events:
+        waiting = self.state.read(self._waiting).select(*ARRIVAL, *CLICK.columns, "attempts")
+        with cached(union_all([new, waiting.withColumn("kind", F.lit(CLICK.name))])) as events:
             sizes = _measure(events)
             now_ms = self.advance_clock(sizes.clock_ms)
             impressions = events.where(is_event(IMPRESSION)).select(*self._impressions.columns)
@@ -118,6 +160,7 @@ class MatchingJob(StreamingJob):
                 added[self._quarantine] = events.where("rejected IS NOT NULL").hint("rebalance")
             if not sizes.clicks:
                 self.state.commit(batch_id, add=added, clock_ms=now_ms)
+                _log_batch(batch_id, sizes, {})
                 return
 
             clicks = events.where(is_event(CLICK)).select("seq", "arrival_ms", *CLICK.columns, "attempts")
@@ -125,21 +168,32 @@ class MatchingJob(StreamingJob):
             backlog = Backlog(
                 clicks,
                 clicked.narrow(impressions),
-                now_ms,
-                complete=self._end_ms is not None and now_ms >= self._end_ms,
+                self.expiry_clock(now_ms, sizes.first_impression_ms),
                 stored=self.stored_impressions(events, clicked),
                 row_count=sizes.clicks + sizes.impressions,
             )
             with cached(self._policy.settle(backlog)) as outcomes:
-                pending = F.col("outcome") == PENDING
-                added[self._settled] = outcomes.where(~pending)
-                added |= self.on_attributed(outcomes.where(F.col("outcome") == ATTRIBUTED), clicked)
-                replaced = {self._waiting: outcomes.where(pending)}
+                is_final = self._policy.is_final(now_ms)
+                counts = outcomes.groupBy(F.when(is_final, F.col("outcome")).otherwise(PENDING)).count().collect()
+                added[self._settled] = outcomes.where(is_final)
+                added |= self.on_attributed(outcomes.where(is_final & (F.col("outcome") == ATTRIBUTED)), clicked)
+                replaced = {self._waiting: outcomes.where(~is_final)}
                 self.state.commit(batch_id, add=added, replace=replaced, clock_ms=now_ms)
+                _log_batch(batch_id, sizes, dict(counts))
+
+    def expiry_clock(self, now_ms: int, first_impression_ms: int | None) -> int:
+        """The time that deadlines are held against, given the batch's first arrival on the impression source."""
+        return now_ms
 
     def stored_impressions(self, events: DataFrame, clicked: ClickedRequests) -> DataFrame:
         """The impressions of earlier batches, at least the last of each clicked request."""
-        return clicked.narrow(self.state.unmerged(self._impressions), self._impressions.buckets)
+        if self._fetched_ahead is None:
+            stored = clicked.narrow(self.state.unmerged(self._impressions), self._impressions.buckets)
+        else:
+            stored = self._fetched_ahead.drop("delivery")
+        holders = self.state.unmerged(self._waiting).where(F.col(IMPRESSION.time).isNotNull())
+        held = holders.select(*[F.col(f"impression_{name}").alias(name) for name in ARRIVAL], KEY, *self.details)
+        return stored.unionByName(held.distinct())
 
     def on_attributed(self, attributed: DataFrame, clicked: ClickedRequests) -> dict[Table, DataFrame]:
         """Further rows to commit with a batch, given its attributed clicks."""
@@ -153,9 +207,15 @@ def _measure(events: DataFrame) -> Row:
         F.count_if(is_event(CLICK)).alias("clicks"),
         sum_if(is_event(CLICK), F.octet_length(KEY)).alias("click_key_bytes"),
         F.count("rejected").alias("rejected"),
+        F.min(F.when(F.col("kind") == IMPRESSION.name, F.col("arrival_ms"))).alias("first_impression_ms"),
     ).first()
 
 
+def _log_batch(batch_id: int, sizes: Row, outcomes: Mapping[str, int]) -> None:
+    counts = {"impressions": sizes.impressions, "rejected": sizes.rejected} | dict(sorted(outcomes.items()))
+    logging.getLogger(__name__).info("Batch %d: %s", batch_id, ", ".join(f"{n} {name}" for name, n in counts.items()))
+
+
 class AttributionJob(MatchingJob):
     """Matching that also keeps the index `ads`, where a request's last attributed click wins.
 
@@ -166,14 +226,29 @@ class AttributionJob(MatchingJob):
 
     @property
     def _ads(self) -> Table:
-        return Table("ads", f"{self._impressions.schema}, click_time bigint", latest)
+        return Table("ads", f"{self._impressions.schema}, click_time bigint", latest, self._impressions.buckets)
 
     def seed(self, impressions: DataFrame, ads: DataFrame | None = None) -> None:
         """Start from copies of an existing impression table and Ad index."""
         self._seed({self._impressions: impressions} | ({} if ads is None else {self._ads: ads}))
 
+    def _provisional_ads(self) -> DataFrame:
+        """The attributed clicks of the slot that is still open."""
+        return self._ads.conform(self.state.read(self._waiting).where(F.col("outcome") == ATTRIBUTED))
+
     def ads(self) -> DataFrame:
-        return self.state.read(self._ads).drop("seq", "arrival_ms")
+        """The index with the Ads of the open slot. Only those are shuffled for it."""
+        ad = F.struct(*[name for name in self._ads.columns if name not in (KEY, *ARRIVAL)])
+        newer = _in_buckets(latest(self._provisional_ads()), self._ads.buckets).select(KEY, ad.alias("newer"))
+        both = self.state.read(self._ads).select(KEY, ad.alias("indexed")).join(newer, KEY, "full")
+        return both.select(KEY, F.coalesce("newer", "indexed").alias("ad")).select(KEY, "ad.*")
+
+    def publish(self) -> dict[str, DataFrame]:
+        """Write `<folder>/impressions` and `<folder>/ads` as plain Parquet tables with one row per request.
+
+        They show the last commit, and any process may write them, also while the job runs.
+        """
+        return Output(self.spark, self.folder.path).write_all(impressions=self.impressions(), ads=self.ads())
 
     def on_attributed(self, attributed: DataFrame, clicked: ClickedRequests) -> dict[Table, DataFrame]:
         return {self._ads: attributed}

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from adstitch.events import CLICK, IMPRESSION, Kind
 from adstitch.operators.intake import ACCEPTED, by_kind, screen_requests, with_payloads
-from adstitch.sources.endpoints import Endpoint
+from adstitch.sources.endpoints import Endpoint, to_messages
 from adstitch.sources.folders import Location
 from adstitch.sources.tables import REQUEST_SCHEMA
 from adstitch.streaming.job import stream_writer
@@ -33,10 +33,6 @@ class IntakeJob:
         self._topics = {IMPRESSION: impression_topic, CLICK: click_topic}
 
     def start(self, requests: DataFrame, interval_ms: int | None = None) -> StreamingQuery:
-        return self.writer(requests, interval_ms).start()
-
-    def writer(self, requests: DataFrame, interval_ms: int | None = None) -> DataStreamWriter:
-        """The intake as a query that can be started any number of times."""
         accepted = F.col("outcome") == ACCEPTED
         topic = by_kind(lambda kind: F.lit(self._topics[kind]))
         records = with_payloads(screen_requests(requests)).select(
@@ -49,12 +45,11 @@ class IntakeJob:
             F.when(accepted, topic).otherwise(QUARANTINE).alias("log"),
         )
         writer = stream_writer(records, type(self).__name__, self._folder / "checkpoint", interval_ms)
-        return writer.format("parquet").partitionBy("log").option("path", self._logs.path)
+        return writer.format("parquet").partitionBy("log").start(self._logs.path)
 
     def start_relay(self, broker: Endpoint, interval_ms: int | None = None) -> StreamingQuery:
-        """Forward the published records to a message broker as `topic` and `value`, without keys."""
-        published = self._log_stream().where(F.col("log") != QUARANTINE)
-        messages = published.select("topic", F.col("payload").alias("value"))
+        """Forward the published records to a message broker, without keys and with their order in headers."""
+        messages = to_messages(self._log_stream().where(F.col("log") != QUARANTINE))
         writer = stream_writer(messages, "IntakeRelay", self._folder / "relay_checkpoint", interval_ms)
         return writer.format(broker.format).options(**broker.options).start()
 
@@ -66,9 +61,13 @@ class IntakeJob:
         """The published records of one kind as a stream, from the earliest."""
         return self._log_stream().where(F.col("log") == self._topics[kind]).select("seq", "arrival_ms", "payload")
 
+    def published(self, kind: Kind) -> DataFrame:
+        """The receipts of the records that have been published on one topic."""
+        return self.receipts().where(F.col("log") == self._topics[kind])
+
     def rejections(self) -> DataFrame:
-        """The quarantined requests as a stream."""
-        return self._log_stream().where(F.col("log") == QUARANTINE).drop("payload", "log")
+        """The receipts of the quarantined requests."""
+        return self.receipts().where(F.col("log") == QUARANTINE)
 
     def _log_stream(self) -> DataFrame:
         return self._folder.spark.readStream.schema(_LOG_SCHEMA).parquet(self._logs.path)

@@ -9,8 +9,8 @@ from abc import abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adstitch.events import CLICK, ENVELOPE, IMPRESSION, KEY, AD_FIELDS, Kind, ddl
-from adstitch.functions.times import END_OF_TIME, MINUTE
+from adstitch.events import AD_FIELDS, CLICK, ENVELOPE, IMPRESSION, KEY, Kind, ddl
+from adstitch.functions.times import MINUTE
 from adstitch.operators.as_of import as_of_join
 from adstitch.session import cached
 from adstitch.sources.folders import Location
@@ -35,17 +35,9 @@ class IntervalJob(StreamingJob):
     subject: Kind
     results_table: Table
 
-    def __init__(
-        self,
-        folder: Location,
-        window_ms: int = MATCH_WINDOW_MS,
-        lateness_ms: int = MAX_LATENESS_MS,
-        *,
-        end_ms: int | None = None,
-    ):
-        """`end_ms` is the last arrival time of a bounded input. It closes whatever is still open."""
+    def __init__(self, folder: Location, window_ms: int = MATCH_WINDOW_MS, lateness_ms: int = MAX_LATENESS_MS):
         super().__init__(folder)
-        self.window_ms, self._lateness_ms, self._end_ms = window_ms, lateness_ms, end_ms
+        self.window_ms, self._lateness_ms = window_ms, lateness_ms
 
     @abstractmethod
     def is_closed(self, horizon_ms: int) -> Column:
@@ -60,8 +52,7 @@ class IntervalJob(StreamingJob):
         usable, timely = F.col("rejected").isNull(), is_timely(F.col("time_ms"), self._lateness_ms)
         with cached(batch.select(*_RECENT.columns, "clock_ms", (usable & timely).alias("counts"))) as arrived:
             now_ms = self.advance_clock(arrived.agg(F.max("clock_ms")).first()[0])
-            has_ended = self._end_ms is not None and now_ms >= self._end_ms
-            horizon_ms = END_OF_TIME if has_ended else now_ms - self._lateness_ms
+            horizon_ms = now_ms - self._lateness_ms
 
             events = arrived.where("counts").select(*_RECENT.columns).unionByName(self.recent())
             is_subject = F.col("kind") == self.subject.name
@@ -78,8 +69,15 @@ class IntervalJob(StreamingJob):
             )
 
     def results(self) -> DataFrame:
+        """The verdicts that are final."""
         return self.state.read(self.results_table)
 
+    def results_so_far(self) -> DataFrame:
+        """The final verdicts, and those that the open events get if no more input comes."""
+        recent, is_subject = self.recent(), F.col("kind") == self.subject.name
+        provisional = self.decide(recent.where(is_subject), recent.where(~is_subject))
+        return self.results().union(self.results_table.conform(provisional))
+
     def recent(self) -> DataFrame:
         return self.state.read(_RECENT)
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from adstitch.session import SHUFFLE_PARTITIONS, configured, is_local
+from adstitch.session import configured
 from adstitch.sources.folders import Location
 from adstitch.sources.state import JobState
 
@@ -89,10 +89,8 @@ class AggregatingJob(StreamingJob):
     """A job whose `prepare` aggregates in Spark's state store."""
 
     def settings(self) -> dict[str, str]:
-        """Keep state off the heap unless the session says otherwise; on one machine, in one store per core."""
+        """Keep state off the heap unless the session says otherwise."""
         settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_STORE_DEFAULTS.items()}
-        if is_local(self.spark):
-            settings[SHUFFLE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
         return super().settings() | settings
 
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:

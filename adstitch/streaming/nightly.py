@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adstitch.events import CLICK, IMPRESSION, KEY, Kind
+from adstitch.events import CLICK, IMPRESSION, Kind
 from adstitch.functions.times import DAY, period
 from adstitch.operators.attribution import ATTRIBUTED, CLICK_TTL_MS, PENDING
 from adstitch.operators.keyed import latest, union_all
@@ -23,6 +23,9 @@ class NightlyJob(AttributionJob):
 
     A run that has several days to catch up on does their lookups in one join, and so scans the
     impression table once rather than once a day. It still commits them one after another.
+
+    A day is finished once every feed has rows of a later one. The days after that may still grow, so
+    they share one provisional commit, which the next run does again.
     """
 
     def __init__(self, folder: Location, ttl_ms: int = CLICK_TTL_MS, *, buckets: int | None = None):
@@ -30,19 +33,26 @@ class NightlyJob(AttributionJob):
 
     @property
     def _ads(self) -> Table:
-        return Table("ads", f"{super()._ads.schema}, written_day date", latest)
+        return Table("ads", f"{super()._ads.schema}, written_day date", latest, self._impressions.buckets)
+
+    def unfinished_from_ms(self) -> int | None:
+        """The midnight after the last finished day, if there is one."""
+        finished = self.state.last_commit().batch_id
+        return None if finished is None else (finished + 1) * DAY
 
     def catch_up(self, feeds: Mapping[Kind, DataFrame], before_ms: int | None = None) -> None:
         """Run the days after the last finished one, leaving out any that is not over by `before_ms`."""
-        arrival, finished = F.col("arrival_ms"), self.state.last_commit().batch_id
+        arrival, previous = F.col("arrival_ms"), self.state.last_commit().batch_id
         events = from_feeds(feeds).drop("clock_ms").withColumn("day", period(arrival, DAY))
-        if finished is not None:
-            events = events.where(arrival >= (finished + 1) * DAY)
+        if previous is not None:
+            events = events.where(arrival >= self.unfinished_from_ms())
+        days_by_kind = dict(events.groupBy("kind").agg(F.collect_set("day")).collect())
+        days = sorted(set().union(*days_by_kind.values()))
         if before_ms is not None:
-            events = events.where(arrival < before_ms // DAY * DAY)
-        days = sorted(events.agg(F.collect_set("day")).first()[0])
+            events, days = events.where(arrival < before_ms // DAY * DAY), [d for d in days if d < before_ms // DAY]
         if not days:
             return
+        first_open = min(max(days_by_kind.get(kind.name, days[:1])) for kind in feeds)
 
         with configured(self.spark, self.settings()):
             clicks = self._settle(events, days)
@@ -50,15 +60,16 @@ class NightlyJob(AttributionJob):
                 # One pass puts each day in a folder, instead of a pass over all days for each.
                 events = materialize(events, ["day"])
             # A day without events has no commit. What expires on it goes with the next one.
-            for previous, day in zip([finished, *days], days):
-                self._commit_day(day, previous, events.where(F.col("day") == day), clicks)
+            for day in days:
+                if day < first_open or day == days[-1]:
+                    self._commit_days(days[0] if previous is None else previous + 1, day, events, clicks, first_open)
+                    previous = day
 
     def _settle(self, events: DataFrame, days: Sequence[int]) -> DataFrame:
         """The outcome of each new or carried click, with the day that settles it. Pending ones get a later day."""
-        waiting = self.state.read(self._waiting)
-        clicks = union_all([events.where(is_event(CLICK)).select("seq", "arrival_ms", *CLICK.columns), waiting])
-        count, text_bytes = clicks.agg(F.count("*"), F.sum(F.octet_length(KEY))).first()
-        clicked = ClickedRequests(clicks.select(KEY), count, text_bytes or 0)
+        arrived = union_all([events.where(is_event(CLICK)), self.state.unmerged(self._waiting)])
+        clicks = arrived.select("seq", "arrival_ms", *CLICK.columns)
+        clicked = ClickedRequests.measure(clicks)
         impressions = clicked.narrow(events.where(is_event(IMPRESSION)).select(*self._impressions.columns))
         backlog = Backlog(clicks, impressions, days[-1] * DAY, stored=self.stored_impressions(events, clicked))
 
@@ -66,19 +77,22 @@ class NightlyJob(AttributionJob):
         timing = {"settled_day": period("arrival_ms", DAY) + nights, "carried": (nights > 0).cast("int")}
         return materialize(self._policy.settle(backlog).withColumns(timing).hint("rebalance", *timing), list(timing))
 
-    def _commit_day(self, day: int, previous: int | None, events: DataFrame, clicks: DataFrame) -> None:
+    def _commit_days(self, first: int, last: int, events: DataFrame, clicks: DataFrame, first_open: int) -> None:
         settled_day = F.col("settled_day")
-        settled = clicks.where(settled_day.between(day if previous is None else previous + 1, day))
-        attempts = day - period("arrival_ms", DAY) + 1
-        carried = clicks.where((F.col("carried") == 1) & (settled_day > day) & (attempts > 0))
-        ads = settled.where(F.col("outcome") == ATTRIBUTED).withColumn("written_day", F.date_from_unix_date(F.lit(day)))
+        events = events.where(F.col("day").between(first, last))
+        settled = clicks.where(settled_day.between(first, last))
+        attempts = last - period("arrival_ms", DAY) + 1
+        carried = clicks.where((F.col("carried") == 1) & (settled_day > last) & (attempts > 0))
+        carried = carried.select("seq", "arrival_ms", *CLICK.columns)
+        ads = settled.where(F.col("outcome") == ATTRIBUTED)
         self.state.commit(
-            day,
+            last,
             add={
                 self._impressions: events.where(is_event(IMPRESSION)),
                 self._quarantine: self._quarantine.conform(events.where("rejected IS NOT NULL")).hint("rebalance"),
                 self._settled: settled,
-                self._ads: ads,
+                self._ads: ads.withColumn("written_day", F.date_from_unix_date(settled_day.cast("int"))),
             },
             replace={self._waiting: carried.withColumns({"outcome": F.lit(PENDING), "attempts": attempts})},
+            provisional=last >= first_open,
         )

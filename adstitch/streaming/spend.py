@@ -37,10 +37,14 @@ class SpendJob(AttributionJob):
     _spend = Table("spend", "ad_id string, magnitude int, ads bigint, amount decimal(38,12)", _add_up)
 
     def on_attributed(self, attributed: DataFrame, clicked: ClickedRequests) -> dict[Table, DataFrame]:
+        return super().on_attributed(attributed, clicked) | {self._spend: self.changes(attributed, clicked)}
+
+    def changes(self, attributed: DataFrame, clicked: ClickedRequests) -> DataFrame:
+        """What these clicks add to the totals and take out of them. The index is read where it lies."""
         writes = union_all(
             [
                 attributed.select(*self._ads.columns, F.lit(False).alias("indexed")),
-                clicked.narrow(self.state.unmerged(self._ads)).withColumn("indexed", F.lit(True)),
+                clicked.narrow(self.state.unmerged(self._ads), self._ads.buckets).withColumn("indexed", F.lit(True)),
             ]
         )
         ad = F.struct("arrival_ms", "seq", "ad_id", billable_cost().alias("cost"))
@@ -51,10 +55,12 @@ class SpendJob(AttributionJob):
             .selectExpr("stack(2, new.ad_id, new.cost, 1L, old.ad_id, old.cost, -1L) AS (ad_id, cost, ads)")
             .where("ad_id IS NOT NULL")
         )
-        return super().on_attributed(attributed, clicked) | {self._spend: _as_amounts(changes)}
+        return _as_amounts(changes).select(*self._spend.columns)
 
     def spend(self) -> DataFrame:
         """The number of Ads and their summed cost, for each ad that holds any."""
         value = F.col("amount").cast("double") * F.pow(10, "magnitude")
-        totals = self.state.read(self._spend).groupBy("ad_id")
+        provisional = self._provisional_ads()
+        changes = self.changes(provisional, ClickedRequests.measure(provisional))
+        totals = _add_up(self.state.unmerged(self._spend).union(changes)).groupBy("ad_id")
         return totals.agg(F.sum("ads").alias("ads"), F.sum(value).alias("spend"))

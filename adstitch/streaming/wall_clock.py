@@ -25,6 +25,8 @@ class WallClockJob(AttributionJob, AggregatingJob):
     """
 
     output_mode = "update"
+    # Its tables are never joined, and buckets would multiply the files of every small batch.
+    is_bucketed = False
 
     def __init__(
         self,
@@ -53,5 +55,12 @@ class WallClockJob(AttributionJob, AggregatingJob):
         # This is the batch's time as kept in the checkpoint, so a batch that runs again sees the same clock.
         return union_all([stream, stored, ticks]).withColumn("clock_ms", F.unix_millis(F.current_timestamp()))
 
+    def expiry_clock(self, now_ms: int, first_impression_ms: int | None) -> int:
+        """On a backlog the clicks can run ahead, so they expire only as far as the impressions have been read.
+
+        A source that gives a batch no record has none unread, and the real clock counts.
+        """
+        return now_ms if first_impression_ms is None else min(now_ms, first_impression_ms)
+
     def stored_impressions(self, events: DataFrame, clicked: ClickedRequests) -> DataFrame:
         return clicked.narrow(events.where(F.col("kind") == _STORED).select(*self._impressions.columns))

@@ -24,6 +24,8 @@ class AppWindowsJob(AggregatingJob):
     _hours = Table("app_hours", "app_id string, hour_ms bigint, impressions bigint, requests bigint, cost double")
 
     def __init__(self, folder: Location, lateness_ms: int = MAX_LATENESS_MS):
+        if {" ", "%"} & set(folder.uri()):
+            raise ValueError(f"Spark's state reader cannot open a path with a space or a percent sign: {folder.uri()}")
         super().__init__(folder)
         self._lateness_ms = lateness_ms
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from adstitch.operators.skew import BROADCAST_SETTING, SAMPLING_SETTING
 from adstitch.session import SESSION_DEFAULTS, configured
 from adstitch.sources.folders import Location
+from adstitch.sources.tables import BATCH_BYTES_SETTING
 from tests.odd_data import odd_tables
 from tests.support import write_tables
 
@@ -16,11 +17,14 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "3")
+        .config("spark.driver.memory", "3g")
         .config("spark.ui.enabled", "false")
         .config(map=SESSION_DEFAULTS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.sql.maxMetadataStringLength", "1000")
         # Far from UTC, to expose any result that depends on the session's time zone.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .getOrCreate()
@@ -42,8 +46,13 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small input take the paths for large input: hot keys are split and nothing fits a broadcast."""
-    settings = {SAMPLING_SETTING: "4", BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Make small input take the paths for large input: split hot keys, no broadcasts, several batches."""
+    settings = {
+        SAMPLING_SETTING: "4",
+        BROADCAST_SETTING: "0",
+        BATCH_BYTES_SETTING: "10000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with configured(spark, settings):
         yield
 

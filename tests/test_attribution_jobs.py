@@ -54,9 +54,12 @@ def test_index_clicks(spark, data_dir):
     assert_same_rows(live.index_clicks(spark, data_dir), expected.values())
 
 
-def test_stream_attribution(spark, data_dir):
+def test_stream_attribution(spark, data_dir, tmp_path):
     results = brute_force.run_slots(*logged(data_dir), end_ms(data_dir, *TOPICS), store(data_dir))
-    assert_same_rows(live.stream_attribution(spark, data_dir), (index(data_dir) | brute_force.ads(results)).values())
+    ads, table = index(data_dir) | brute_force.ads(results), store(data_dir) | last_writes(logged(data_dir)[0])
+    assert_same_rows(live.stream_attribution(spark, data_dir, output=str(tmp_path)), ads.values())
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/ads"), ads.values())
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/impressions"), [impression[2:] for impression in table.values()])
 
 
 def test_stream_resume(spark, data_dir):
@@ -89,6 +92,7 @@ def test_requests_to_ads(spark, data_dir):
     assert_same_rows(live.requests_to_ads(spark, data_dir), ads_from_requests(data_dir))
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_requests_to_ads_resumes_after_a_crash_between_its_stages(spark, odd_dir, tmp_path, monkeypatch):
     run_batch = AttributionJob.run_batch
 

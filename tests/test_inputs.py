@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adstitch.plans.attribution.live import index_clicks, store_impressions
 from adstitch.plans.ingest.intake import receive_events
+from adstitch.session import configured
 from adstitch.sources import tables
 from adstitch.sources.replay import Replay
 from adstitch.streaming.job import stream_writer
@@ -27,16 +28,17 @@ def split_dir(odd_dir, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("job", [receive_events, store_impressions, index_clicks])
-def test_a_batch_per_file_equals_one_file_spread_over_all_cores(spark, odd_dir, split_dir, monkeypatch, job):
+def test_a_batch_per_file_equals_one_file(spark, odd_dir, split_dir, monkeypatch, job):
     monkeypatch.setattr(tables, "_BATCH_BYTES_PER_CORE", 1)
-    monkeypatch.setattr(tables, "_SPREAD_BYTES", (0, 2**30))
     assert_same_rows(job(spark, split_dir), tuples(job(spark, odd_dir)))
 
 
-def test_replay_delivers_every_row_in_order_and_leaves_the_input_alone(spark, split_dir, folder, monkeypatch):
-    monkeypatch.setattr(tables, "_BATCH_BYTES_PER_CORE", 1)
-    files = sorted(Path(split_dir).rglob("*"))
-    replay, batches = Replay(folder, split_dir, ["ad_clicks"], max_deliveries=4), []
+def test_replay_delivers_every_row_in_order_and_leaves_the_input_alone(spark, split_dir, folder):
+    files, batches = sorted(Path(split_dir).rglob("*")), []
+    with configured(
+        spark, {tables.BATCH_BYTES_SETTING: str(tables.locate(spark, split_dir, "ad_clicks").size() // 4 + 1)}
+    ):
+        replay = Replay.of_tables(folder, split_dir, ["ad_clicks"])
 
     def record(batch, _):
         batches.append(batch.agg(F.min("arrival_ms"), F.max("arrival_ms"), F.count("*")).first())
@@ -46,4 +48,4 @@ def test_replay_delivers_every_row_in_order_and_leaves_the_input_alone(spark, sp
     assert len(batches) == 4 and all(earlier[1] < later[0] for earlier, later in zip(batches, batches[1:]))
     assert sum(batch[2] for batch in batches) == len(read_rows(split_dir, "ad_clicks"))
     assert sorted(Path(split_dir).rglob("*")) == files
-    assert not list(Path(folder.path).rglob("*.parquet"))
+    assert not list(Path(folder.path, "replay").rglob("*.parquet"))

@@ -8,9 +8,15 @@ from pathlib import Path
 import pytest
 
 from adstitch import cli
+from adstitch.events import IMPRESSION
+from adstitch.plans.attribution.live import stream_attribution
 from adstitch.plans.catalog import all_jobs
 from adstitch.services import Services
-from adstitch.sources.endpoints import from_kafka
+from adstitch.sources.endpoints import Endpoint, from_messages
+from adstitch.sources.tables import REQUEST_SCHEMA
+from adstitch.streaming.attribution import AttributionJob
+from adstitch.streaming.events import from_topics
+from adstitch.streaming.intake import IntakeJob
 from tests.support import assert_same_rows, tuples, write_tables
 
 PROJECT = Path(__file__).parents[1]
@@ -40,8 +46,38 @@ def test_incomplete_settings_are_refused(text):
 def test_kafka_messages_get_a_unique_number_and_an_arrival_time(spark):
     sent = datetime.datetime.fromtimestamp(1.5, datetime.UTC)
     schema = "partition int, offset long, timestamp timestamp, value binary"
-    records = from_kafka(spark.createDataFrame([(0, 7, sent, b"a"), (1, 7, sent, None)], schema))
-    assert_same_rows(records, [(7, 1500, b"a"), (2**48 + 7, 1500, None)])
+    headers = "headers array<struct<key: string, value: binary>>"
+    messages = [
+        (0, 7, sent, b"a", None),
+        (1, 7, sent, None, [("seq", b"no number")]),
+        (1, 8, sent, b"b", [("arrival_ms", b"3"), ("seq", b"4")]),
+    ]
+    records = from_messages(spark.createDataFrame(messages, f"{schema}, {headers}"))
+    assert_same_rows(records, [(7, 1500, b"a"), (2**48 + 7, 1500, None), (4, 3, b"b")])
+
+
+def test_the_later_arrival_wins_although_the_relay_sends_it_first(spark, folder, tmp_path):
+    broker, intake = str(tmp_path / "broker"), IntakeJob(folder / "intake")
+    job = AttributionJob(folder / "attribution")
+    for seq, arrival_ms, ad_id in [(1, 2000, "newer"), (2, 1000, "older")]:
+        request = (seq, arrival_ms, "PUT", "/events/impression", json.dumps({"requestId": "r", "adId": ad_id}))
+        write_tables(tmp_path / "in" / ad_id, http_requests=[request])
+        intake.start(Endpoint.parse(f"{tmp_path}/in/*/http_*").stream(spark, REQUEST_SCHEMA)).awaitTermination()
+        intake.start_relay(Endpoint.parse(broker)).awaitTermination()
+    records = Endpoint(options={"path": broker}, topic=IMPRESSION.name).stream_records(spark)
+    job.start(from_topics({IMPRESSION: records})).awaitTermination()
+    assert tuples(job.impressions().select("ad_id")) == [("newer",)]
+
+
+def test_stream_attribution_takes_other_sources_and_sinks(spark, odd_dir, tmp_path):
+    topics = {name: f"{odd_dir}/{name}.parquet" for name in ("impression_topic", "click_topic")}
+    sinks = {"impression_sink": str(tmp_path / "table"), "ad_sink": f"json?path={tmp_path}/index"}
+    ads = stream_attribution(spark, write_tables(tmp_path / "in"), output=str(tmp_path / "job"), **topics, **sinks)
+    mirrored = spark.read.json(str(tmp_path / "index")).select("request_id")
+    assert 0 < mirrored.count() and mirrored.subtract(ads.select("request_id")).isEmpty()
+    assert_same_rows(
+        spark.read.parquet(sinks["impression_sink"]), tuples(spark.read.parquet(f"{tmp_path}/job/impressions"))
+    )
 
 
 def test_services_attribute_mirror_and_expire_while_no_input_arrives(spark, tmp_path):

@@ -30,7 +30,8 @@ def test_parts_are_merged_and_only_own_ones_deleted(spark, folder, monkeypatch):
     monkeypatch.setattr(state, "RETAINED_COMMITS", 1)
     reader = JobState(folder)
     reader.commit(0, add={KEYED: changes(spark, 0), LOG: changes(spark, 0)})
-    inherited = set(Path(folder.path, "keyed").iterdir())
+    parts = Path(folder.path, "parts", "keyed")
+    inherited = set(parts.iterdir())
     tables = JobState(folder)
     for batch_id in range(1, 5):
         tables.commit(batch_id, add={KEYED: changes(spark, batch_id), LOG: changes(spark, batch_id)})
@@ -40,7 +41,7 @@ def test_parts_are_merged_and_only_own_ones_deleted(spark, folder, monkeypatch):
     assert reader.read(LOG).count() == 10
     live = reader.last_commit().parts["keyed"]
     assert len(live) == 2
-    assert set(Path(folder.path, "keyed").iterdir()) == inherited | {Path(folder.path, "keyed", name) for name in live}
+    assert set(parts.iterdir()) == inherited | {parts / name for name in live}
 
 
 def test_a_batch_is_committed_once_also_by_a_writer_that_was_left_behind(spark, folder):
@@ -66,10 +67,19 @@ def test_a_large_batch_reads_bucketed_parts_without_shuffling_them(spark, folder
         tables.commit(batch_id, add={table: changes(spark, batch_id).withColumnRenamed("key", "request_id")})
     clicked = ClickedRequests(spark.range(1, 9).selectExpr("string(id) AS request_id"), count=8, text_bytes=8)
     found = clicked.narrow(tables.unmerged(table), table.buckets)
-    assert physical_plan(found).count("Bucketed: true") == 2
+    assert "Bucketed: true" in physical_plan(found) and "InMemoryFileIndex(2 paths)" in physical_plan(found)
     assert_same_rows(found, [("1", 0), ("1", 1), ("2", 1)])
 
 
+def test_a_key_that_is_in_several_bucketed_parts_is_merged_into_one_row(spark, folder):
+    table = Table("impressions", "request_id string, version bigint", lambda rows: latest(rows, order=["version"]), 4)
+    tables = JobState(folder / "with space")
+    for batch_id in range(2):
+        tables.commit(batch_id, add={table: changes(spark, batch_id).withColumnRenamed("key", "request_id")})
+    assert_same_rows(tables.read(table), [("0", 0), ("1", 1), ("2", 1)])
+    assert "Exchange" not in physical_plan(tables.read(table))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -90,7 +90,7 @@ def test_a_slot_that_is_cut_in_two_stores_all_its_impressions_first(folder):
     ],
 )
 def test_waiting_clicks_around_their_deadline(folder, policy, outcomes):
-    feeder = Feeder(folder, lambda at: MatchingJob(at, policy, end_ms=START_MS + 303_000), both_feeds)
+    feeder = Feeder(folder, lambda at: MatchingJob(at, policy), both_feeds)
     job = feeder.feed(ad_clicks=[click(seq, 500, f"r{seq}", 500) for seq in range(4)])
     assert job.clicks().where("outcome = 'pending'").count() == 4
     arrivals = [300_499, 302_999, 303_000]
@@ -158,6 +158,7 @@ def test_a_later_impression_never_revises_an_ad(folder):
 def test_a_catch_up_that_fails_leaves_whole_days_and_their_carried_clicks(spark, folder, monkeypatch):
     shown = [impression(1, DAY_MS + 5, "a", 0), impression(2, 3 * DAY_MS, "b", 0), impression(3, 3 * DAY_MS, "c", 0)]
     clicks = [click(1, DAY_MS - 1, "a", DAY_MS - 1), click(2, 0, "b", 2 * DAY_MS), click(3, 0, "c", 9 * DAY_MS)]
+    clicks.append(click(4, 3 * DAY_MS, "", 0))  # shows that the click feed has passed the earlier days
     feeds = {
         IMPRESSION: spark.createDataFrame(shown, SCHEMAS["ad_impressions"]),
         CLICK: spark.createDataFrame(clicks, SCHEMAS["ad_clicks"]),
@@ -225,6 +226,23 @@ def test_closed_hours_leave_the_state_store(folder):
     assert_same_rows(job.hours(), [("app", START_MS, 2, 1, 2.0), ("app", START_MS + HOUR_MS, 2, 1, 2.0)])
 
 
+def test_a_folder_that_the_state_reader_cannot_open_is_refused_at_once(folder):
+    with pytest.raises(ValueError, match="space"):
+        AppWindowsJob(folder / "with space")
+
+
+def test_a_wild_date_ranks_only_its_own_windows_again(folder):
+    def ad(hour_ms: int) -> tuple:
+        return str(hour_ms), "ad", "", 0.0, "", "", 0, hour_ms
+
+    feeder = Feeder(folder, lambda at: TrendingJob(at, hours=1), lambda stream: stream("ad_index"))
+    feeder.feed(ad_index=[ad(START_MS)])
+    job = feeder.feed(ad_index=[ad(HOUR_MS), ad(START_MS + HOUR_MS)])
+    written = folder.spark.read.parquet(f"{folder.path}/parts/trending_ads/*").select("window_ms", "batch_id")
+    assert_same_rows(written, [(START_MS, 0), (HOUR_MS, 1), (START_MS + HOUR_MS, 1)])
+    assert job.leaders().count() == 3
+
+
 def test_trending_ads_are_ranked_again_when_old_hours_change(folder):
     def ad(ad_id: str, hour: int) -> tuple:
         return f"{ad_id}{hour}", ad_id, "", 0.0, "", "", 0, START_MS + hour * HOUR_MS
