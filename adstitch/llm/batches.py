@@ -24,9 +24,10 @@ def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def over_texts(function: Callable[..., pa.Array], result_type: str, text: Column, *others: Column) -> Column:
-    """Apply `function(texts, *others)` to Arrow slices of bounded size. A null text is passed as empty.
+    """Apply `function(texts, *others)` to Arrow slices of bounded size.
 
-    PySpark broadcasts what the function captures, so that must be of bounded size, as the models here are.
+    A null text is passed as empty, and bytes that are no UTF-8 as U+FFFD. PySpark broadcasts what the
+    function captures, so that must be of bounded size, as the models here are.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -35,7 +36,8 @@ def over_texts(function: Callable[..., pa.Array], result_type: str, text: Column
             for rows in slices(pc.binary_length(columns[0]).to_numpy()):
                 yield function(*(column[rows] for column in columns))
 
-    inputs = [column.alias(f"_{number}") for number, column in enumerate([F.coalesce(text, F.lit("")), *others])]
+    text = F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    inputs = [column.alias(f"_{number}") for number, column in enumerate([text, *others])]
     # Without this mark, a filter on the result would make Spark compute it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()(F.struct(*inputs))
 

@@ -9,7 +9,7 @@
 
 A tile compares full shingle sets by a matrix product and returns only a spanning forest of its links, so
 pairs never become rows. Only the texts of documents that share a bucket are shuffled. The forests are
-united task by task, and no task or driver ever holds them all.
+united task by task, and no process ever holds them all.
 """
 
 from collections.abc import Iterable, Iterator

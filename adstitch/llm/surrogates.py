@@ -28,7 +28,7 @@ from adstitch.sources.outputs import materialize
 KEY_SETTING = "spark.adstitch.surrogates.secret"
 _TRIAL_KEY = "trial key, known to everybody"
 
-# The draws that an entity makes in each round. Nearly all are settled by the first.
+# The draws that an entity makes in each attempt. Nearly all are settled by the first.
 _DRAWS = (1, 8, 32)
 _DIGITS = "0123456789"
 _REPLACEMENT_BYTES = 160

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 class Task(NamedTuple):
-    """A label to predict, the fold of documents that is held out to judge it, and the score that predicts 1."""
+    """A label to predict, the fold of documents that is held out to measure it, and the score that predicts 1."""
 
     label: str
     folds: int

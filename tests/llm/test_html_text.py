@@ -80,3 +80,4 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = with_columns_named(spark.createDataFrame(pages, "page_id long, html string"), "text")
     assert tuples(extract_text(rows)) == [(*page, text) for page, text in zip(pages, ["", "", "plain", "a", "a"])]
     assert extract_text(rows.limit(0)).count() == 0
+    assert extract_text(spark.sql("SELECT string(X'61FF') AS html")).select("text").first().text == "a\ufffd"

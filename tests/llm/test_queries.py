@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from adstitch.llm import queries
+from adstitch.llm.__main__ import main
 from adstitch.llm.tables import read_corpus_table
 from adstitch.plans.definitions import sql_definition
 from adstitch.sources.outputs import materialize
@@ -73,6 +74,12 @@ def test_every_page_gets_a_text_and_a_verdict(spark, sample_dir):
     assert {row.verdict for row in verdicts if row.rule is None} == {"allow", "block"}
 
 
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["dropout_pieces", sample_dir, str(tmp_path / "pieces")])
+    written = spark.read.parquet(str(tmp_path / "pieces")).select("doc_id", "lossless")
+    assert_same_rows(written, [(row[0], True) for row in read_rows(sample_dir, "documents")])
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     good = {row[0] for row in read_rows(sample_dir, "labels") if row[1]}
     plain = [row for row in read_rows(sample_dir, "documents") if row[0] in good and not re.search(r"\d", row[1])]
