@@ -110,17 +110,17 @@ def _copy_links(sketches: DataFrame) -> DataFrame:
     return linked.select(F.col("doc_id").alias("node"), "parent").where("parent < node")
 
 
-def _blocks(settings: NearDuplicateSettings) -> Column:
-    """An aggregate: the number of blocks that the documents of a group fill."""
-    return F.ceil(F.sum(F.greatest("n_shingles", F.lit(_DOCUMENT_WEIGHT))) / settings.block_shingles)
+def _weight() -> Column:
+    """An aggregate: the shingles that the documents of a group count for."""
+    return F.sum(F.greatest("n_shingles", F.lit(_DOCUMENT_WEIGHT)))
 
 
 def _shared_buckets(sketches: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The members of all buckets that have several, with the bucket's `pivot` and its number of `blocks`."""
     members = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(
-        F.min("doc_id").alias("pivot"), _blocks(settings).alias("blocks"), F.count("*").alias("size")
-    )
+    # A pivot can head a bucket in every band, so each bucket fills only its share of the pivot's blocks.
+    blocks = F.ceil(_weight() * settings.bands / settings.block_shingles).alias("blocks")
+    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), blocks, F.count("*").alias("size"))
     # Once stored, the buckets are broadcast, or meet their members in a join whose hot keys Spark can split.
     return members.join(broadcast_if_small(materialize(buckets.where("size > 1").drop("size"))), "bucket")
 
@@ -169,17 +169,19 @@ def _pair_tiles(members: DataFrame, settings: NearDuplicateSettings) -> DataFram
     """Tiles that together hold every pair of a bucket's members from different components.
 
     The largest component of a bucket gets blocks of its own, after those of all others. They are never
-    compared with each other, so a few strangers among a million near copies cost linear work.
+    compared with each other, so a few strangers among a million near copies cost linear work. They are
+    also no larger than it takes to outweigh the strangers that are copied to each, which spreads that work.
     """
-    weight = F.sum(F.greatest("n_shingles", F.lit(_DOCUMENT_WEIGHT))).alias("weight")
+    strangers = F.sum("weight") - F.max("weight")
+    worthwhile = F.greatest(strangers, F.lit(settings.block_shingles / settings.bands))
     layout = (
         members.groupBy("bucket", "component_id")
-        .agg(weight)
+        .agg(_weight().alias("weight"))
         .groupBy("bucket")
         .agg(
             F.max(F.struct("weight", "component_id"))["component_id"].alias("largest"),
-            F.ceil(F.max("weight") / settings.block_shingles).alias("major"),
-            F.ceil((F.sum("weight") - F.max("weight")) / settings.block_shingles).alias("minor"),
+            F.ceil(F.max("weight") / F.least(worthwhile, F.lit(settings.block_shingles))).alias("major"),
+            F.ceil(strangers / settings.block_shingles).alias("minor"),
         )
     )
     major, minor, block = F.col("major"), F.col("minor"), F.col("block")
