@@ -19,6 +19,7 @@ from adstitch.plans.inputs import ad_index, impression_store, store_buckets
 from adstitch.sources.bucketed import bucket_count
 from adstitch.sources.endpoints import Endpoint
 from adstitch.sources.folders import Location, job_folder
+from adstitch.sources.ledger import Ledger
 from adstitch.sources.replay import Replay
 from adstitch.sources.tables import FEEDS, RECORD_SCHEMA, TOPICS, locate, stream_table
 from adstitch.streaming.attribution import AttributionJob, MatchingJob
@@ -70,7 +71,8 @@ def stream_attribution(
 
     Every `interval_ms` of arrival time, impressions are stored and new and waiting clicks looked up. The
     topics are Parquet logs, by default those of the data folder. A sink, named as `Endpoint.parse` says,
-    gets a copy of every final upsert. With `keep_running`, the job follows the topics until it is interrupted.
+    gets a copy of every final upsert. With `keep_running`, the job follows the topics, as far as both
+    have come, until it is interrupted.
     """
     folder = job_folder(spark, output)
     given = {TOPICS[IMPRESSION]: impression_topic, TOPICS[CLICK]: click_topic}
@@ -86,7 +88,8 @@ def stream_attribution(
     job.seed(impression_store(spark, data_dir), ad_index(spark, data_dir))
     while True:
         topics = {name: spark.read.schema(RECORD_SCHEMA).parquet(log.path) for name, log in logs.items()}
-        job.play(Replay(folder, topics), _topic_events)
+        before_ms = Ledger(folder).reached_by_all(topics) if keep_running else None
+        job.play(Replay(folder, topics, before_ms=before_ms), _topic_events)
         if not keep_running:
             return job.publish()["ads"]
         time.sleep(interval_ms / 1000)

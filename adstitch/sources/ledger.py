@@ -32,7 +32,8 @@ class Load:
 
     number: int
     rows: dict[str, DataFrame]
-    files: list[int]
+    files: list[int]  # those that it reads to their end
+    begun: list[int]  # those that also have rows from `before_ms` on
     file_bytes: int
     before_ms: int | None
     first_ms: int
@@ -44,8 +45,13 @@ def _file_id() -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
 
 
-def _in_files(files: list[int]) -> Column:
-    return _file_id().isin(files)
+def _is_unread(receipts: list[dict]) -> Column:
+    ended = {file for receipt in receipts for file in receipt["files"]}
+    cuts = {file: receipt["before_ms"] for receipt in receipts for file in receipt["begun"] if file not in ended}
+    is_unread = ~_file_id().isin(ended)
+    for cut in set(cuts.values()):
+        is_unread &= ~_file_id().isin([file for file in cuts if cuts[file] == cut]) | (F.col("arrival_ms") >= cut)
+    return is_unread
 
 
 class Ledger:
@@ -65,23 +71,33 @@ class Ledger:
         Each table is a scan of files, filtered or not, whose rows with the same `seq` are copies.
         """
         receipts, arrival = self.receipts(), F.col("arrival_ms")
-        is_new = ~_in_files([file for receipt in receipts if receipt["before_ms"] is None for file in receipt["files"]])
-        for receipt in receipts:
-            if receipt["before_ms"] is not None:
-                is_new &= ~_in_files(receipt["files"]) | (arrival >= receipt["before_ms"])
-        if before_ms is not None:
-            is_new &= arrival < before_ms
-        new = {name: rows.where(is_new) for name, rows in tables.items()}
-
-        file = F.struct(_file_id().alias("id"), "_metadata.file_size").alias("file")
-        arrivals = union_all(rows.select(file, arrival) for rows in new.values())
-        files, first_ms, last_ms = arrivals.agg(F.collect_set("file"), F.min(arrival), F.max(arrival)).first()
+        is_unread, is_due = _is_unread(receipts), F.lit(True) if before_ms is None else arrival < before_ms
+        unread = {name: rows.where(is_unread) for name, rows in tables.items()}
+        described = [_file_id().alias("id"), "_metadata.file_size", F.when(is_due, arrival).alias("due")]
+        files = (
+            union_all(rows.select(*described) for rows in unread.values())
+            .groupBy("id", "file_size")
+            .agg(F.min("due").alias("first_ms"), F.max("due").alias("last_ms"), F.max(F.isnull("due")).alias("goes_on"))
+            .where("first_ms IS NOT NULL")
+            .collect()
+        )
         if not files:
             return None
+        first_ms, last_ms = min(file.first_ms for file in files), max(file.last_ms for file in files)
+        new = {name: rows.where(is_due) for name, rows in unread.items()}
         if overlapping := [receipt for receipt in receipts if receipt["last_ms"] >= first_ms]:
             new = {name: self._unseen(name, rows, overlapping, first_ms) for name, rows in new.items()}
-        ids, sizes = zip(*files)
-        return Load(len(receipts), new, sorted(ids), sum(sizes), before_ms, first_ms, last_ms)
+        ended, begun = ([file.id for file in files if file.goes_on == goes_on] for goes_on in (False, True))
+        size = sum(file.file_size for file in files)
+        return Load(len(receipts), new, ended, begun, size, before_ms, first_ms, last_ms)
+
+    def reached_by_all(self, tables: Mapping[str, DataFrame]) -> int:
+        """The latest arrival that the unread rows of every table reach; 0 if a table has none.
+
+        Loads that stop there wait for a table that lags, instead of making its rows late.
+        """
+        is_unread = _is_unread(self.receipts())
+        return min(rows.where(is_unread).agg(F.max("arrival_ms")).first()[0] or 0 for rows in tables.values())
 
     def _unseen(self, table: str, rows: DataFrame, receipts: list[dict], first_ms: int) -> DataFrame:
         parts = [(self._loads / receipt["seen"]).path for receipt in receipts]
@@ -97,8 +113,8 @@ class Ledger:
         if late_before_ms is not None and load.first_ms < late_before_ms:
             writes += [partial(self._set_aside, load, name, late_before_ms) for name in load.rows]
         together(self._folder.spark, *writes)
-        receipt = {"files": load.files, "before_ms": load.before_ms, "last_ms": load.last_ms, "seen": seen.name}
-        (self._loads / f"{load.number}.json").publish_text(json.dumps(receipt | notes))
+        receipt = {name: getattr(load, name) for name in ("files", "begun", "before_ms", "last_ms")}
+        (self._loads / f"{load.number}.json").publish_text(json.dumps(receipt | {"seen": seen.name} | notes))
 
     def _set_aside(self, load: Load, table: str, before_ms: int) -> None:
         late = load.rows[table].where(F.col("arrival_ms") < before_ms).withColumn("rejected", F.lit(LATE))

@@ -4,6 +4,7 @@ import logging
 import shutil
 from collections.abc import Callable
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from adstitch.session import configured
 from adstitch.sources.folders import Location
 from adstitch.sources.ledger import LATE
 from adstitch.sources.tables import BATCH_BYTES_SETTING, SCHEMAS
-from adstitch.streaming.attribution import MatchingJob
+from adstitch.streaming.attribution import AttributionJob, MatchingJob
 from adstitch.streaming.wall_clock import WallClockJob
 from tests import brute_force
 from tests.odd_data import DAY_MS, START_MS
@@ -176,6 +177,27 @@ def test_several_batches_of_one_feed_while_the_other_is_empty(spark, tmp_path):
     assert_same_rows(outcomes, [(1, "expired"), (2, "pending")])
 
 
+def test_a_job_that_follows_the_topics_waits_for_the_one_that_lags(spark, tmp_path, monkeypatch):
+    times = [START_MS, START_MS + 9000, START_MS + 18_000]
+    source = write_tables(
+        tmp_path / "source",
+        impression_topic=[(at, at, brute_force.encode((f"r{at}", "ad", "", 1.0, "", "", at))) for at in times],
+        click_topic=[(at, at, brute_force.encode((f"r{at}", at))) for at in times],
+    )
+    data, output = GrowingFolder(source, tmp_path / "data"), str(tmp_path / "job")
+    topics = iter(["impression_topic", "click_topic"])
+
+    def deliver_a_topic(_) -> None:
+        topic = next(topics)
+        data.add(lambda name: pc.scalar(name == topic))
+
+    monkeypatch.setattr(live, "time", SimpleNamespace(sleep=deliver_a_topic))
+    with pytest.raises(StopIteration):
+        live.stream_attribution(spark, data.path, output=output, keep_running=True)
+    assert AttributionJob(Location(spark, output)).ads().count() == 2
+    assert live.stream_attribution(spark, data.path, output=output).count() == 3
+
+
 def test_no_click_expires_on_a_backlog_before_its_impression_is_read(spark, tmp_path, caplog):
     hours = [START_MS + hour * 3_600_000 for hour in range(12)]
     long_title = "".join(str(number**2) for number in range(1000))
