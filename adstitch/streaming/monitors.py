@@ -94,17 +94,16 @@ class IntakeErrorsJob(AggregatingJob):
         return self.state.read(self._hours).drop("requests")
 
 
-class TrendingJob(AggregatingJob):
+class TrendingJob(StreamingJob):
     """The most clicked ads in a window that slides by the hour, from a stream of Ads.
 
-    The state counts clicks per ad and hour. A batch ranks only the windows over the hours it changed.
+    A batch adds its clicks per ad and hour to a table, and ranks only the windows over the hours it changed.
     """
 
-    output_mode = "update"
     _counts = Table(
         "ad_hours",
         "hour_ms bigint, ad_id string, clicks bigint",
-        lambda rows: rows.groupBy("hour_ms", "ad_id").agg(F.max("clicks").alias("clicks")),
+        lambda rows: rows.groupBy("hour_ms", "ad_id").agg(F.sum("clicks").alias("clicks")),
     )
     _leaders = Table(
         "trending_ads",
@@ -118,13 +117,13 @@ class TrendingJob(AggregatingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         ads = stream.where("ad_id != '' AND click_time > 0")
-        return ads.groupBy(period_start("click_time", HOUR).alias("hour_ms"), "ad_id").agg(F.count("*").alias("clicks"))
+        return ads.select(period_start("click_time", HOUR).alias("hour_ms"), "ad_id", F.lit(1).alias("clicks"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hour = F.col("hour_ms")
         window = F.explode(F.sequence(hour - self._reach_ms, hour, F.lit(HOUR))).alias("window_ms")
         ranking = Window.partitionBy("window_ms").orderBy(F.desc("clicks"), "ad_id")
-        with cached(batch) as changed:
+        with cached(self._counts.merge(batch)) as changed:
             # One click with a wild date must not stretch the work over all hours in between.
             windows = changed.select("hour_ms").distinct().select(window).distinct()
             steps = F.sequence(F.lit(0), F.lit(self._reach_ms), F.lit(HOUR))
