@@ -1,8 +1,8 @@
 """The streaming attribution jobs, run over stored input until it is used up. A rerun takes what has been added.
 
 `adstitch.services` runs the wall-clock job on live sources. In each job, `output` holds the checkpoint
-and the durable tables, and `ttl_ms` is how long after its own time a click may wait. The jobs that keep
-whole Ads end by writing `<output>/impressions` and `<output>/ads` as plain Parquet for other readers.
+and the durable tables, and `ttl_ms` is how long after its own time a click may wait. A job that upserts
+whole impressions or Ads ends by writing `<output>/impressions` or `<output>/ads` as plain Parquet.
 """
 
 import time
@@ -40,7 +40,7 @@ def store_impressions(spark: SparkSession, data_dir: str, *, output: str | None
     job = AttributionJob(job_folder(spark, output), buckets=buckets)
     job.seed(impression_store(spark, data_dir))
     job.start(_topics_in_place(spark, data_dir, IMPRESSION)).awaitTermination()
-    return job.publish()["impressions"]
+    return job.publish(["impressions"])["impressions"]
 
 
 def index_clicks(
@@ -51,7 +51,7 @@ def index_clicks(
     job = AttributionJob(job_folder(spark, output), RetryEveryBatch(ttl_ms), buckets=buckets)
     job.seed(impression_store(spark, data_dir), ad_index(spark, data_dir))
     job.start(_topics_in_place(spark, data_dir, CLICK)).awaitTermination()
-    return job.publish()["ads"]
+    return job.publish(["ads"])["ads"]
 
 
 def stream_attribution(

@@ -243,12 +243,13 @@ class AttributionJob(MatchingJob):
         both = self.state.read(self._ads).select(KEY, ad.alias("indexed")).join(newer, KEY, "full")
         return both.select(KEY, F.coalesce("newer", "indexed").alias("ad")).select(KEY, "ad.*")
 
-    def publish(self) -> dict[str, DataFrame]:
+    def publish(self, names: Sequence[str] = ("impressions", "ads")) -> dict[str, DataFrame]:
         """Write `<folder>/impressions` and `<folder>/ads` as plain Parquet tables with one row per request.
 
         They show the last commit, and any process may write them, also while the job runs.
         """
-        return Output(self.spark, self.folder.path).write_all(impressions=self.impressions(), ads=self.ads())
+        tables = {"impressions": self.impressions, "ads": self.ads}
+        return Output(self.spark, self.folder.path).write_all(**{name: tables[name]() for name in names})
 
     def on_attributed(self, attributed: DataFrame, clicked: ClickedRequests) -> dict[Table, DataFrame]:
         return {self._ads: attributed}
