@@ -16,12 +16,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adstitch.llm.expressions import lower_ascii, matches
+from adstitch.llm.expressions import lower_ascii
 from adstitch.llm.joins import attach, broadcast_if_small, row_identity, salted_join
 from adstitch.sources.outputs import materialize
 
-# A run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are separated by all of ASCII but letters and digits. Java looks listed characters up in a table,
+# which is faster than testing ranges.
+_SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 _CANDIDATE_BYTES = 40
 
@@ -60,7 +61,7 @@ def find_overlaps(
     documents = documents.select(row_identity("doc_id", "text").alias("row"), "text")
     windows = materialize(_windows(benchmark, settings))
     widths = [row.width for row in windows.select("width").distinct().collect()] or [settings.shingle_words]
-    shingles = _shingles(documents.withColumn("words", _words("text")), widths)
+    shingles = _shingles(documents.withColumn("words", _words(lower_ascii(F.col("text")))), widths)
     prefixes = broadcast_if_small(materialize(_prefixes(windows, shingles, widths, settings)))
 
     start = F.col("place") - F.col("offset")
@@ -85,7 +86,7 @@ def contamination(
     totals = find_overlaps(documents, benchmark, settings).groupBy("row")
     totals = totals.agg(F.size(F.array_distinct(hit)).alias("n_hit"), F.collect_set("item_id").alias("item_ids"))
     totals = broadcast_if_small(materialize(totals), F.length(F.col("item_ids").cast("string")) * 4)
-    counted = documents.withColumn("n_words", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long"))
+    counted = documents.withColumn("n_words", F.size(_words(F.col("text"))).cast("long"))
     joined, result = attach(counted, row_identity("doc_id", "text"), totals)
     columns = {
         "n_hit": F.coalesce(F.col(result)["n_hit"], F.lit(0)).cast("long"),
@@ -104,13 +105,13 @@ def drop_contaminated(
     return joined.where(F.col(result).isNull()).drop(result)
 
 
-def _words(text: str) -> Column:
-    return matches(lower_ascii(F.coalesce(text, F.lit(""))), WORD)
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SEPARATORS), "")
 
 
 def _windows(benchmark: DataFrame, settings: OverlapSettings) -> DataFrame:
     """The distinct windows of each item: `words`, their `length`, a `window_id`, and the `width` of a shingle."""
-    items = benchmark.select("item_id", _words("text").alias("item")).where(F.size("item") > 0)
+    items = benchmark.select("item_id", _words(lower_ascii(F.col("text"))).alias("item")).where(F.size("item") > 0)
     length = F.least(F.size("item"), F.lit(settings.window_words).cast("int"))
     starts = items.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("item") - length + 1)))
     windows = starts.select("item_id", F.slice("item", "first", length).alias("words")).distinct()
@@ -150,7 +151,7 @@ def _prefixes(windows: DataFrame, corpus: DataFrame, widths: list[int], settings
 def _verified(documents: DataFrame, candidates: DataFrame, windows: DataFrame, settings: OverlapSettings) -> DataFrame:
     """The candidates whose stretch of the document does contain their window."""
     suspects = documents.join(broadcast_if_small(candidates, F.size("candidates") * _CANDIDATE_BYTES), "row")
-    listed = suspects.select("row", "candidates", _words("text").alias("all"))
+    listed = suspects.select("row", "candidates", _words(lower_ascii(F.col("text"))).alias("all"))
     listed = listed.select("row", "all", F.inline("candidates"))
     stretch = F.slice("all", F.col("start") + 1, F.col("length"))
     stretches = listed.select("row", "start", "window_id", stretch.alias("stretch"))
