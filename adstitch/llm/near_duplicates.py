@@ -170,10 +170,10 @@ def _pair_tiles(members: DataFrame, settings: NearDuplicateSettings) -> DataFram
 
     The largest component of a bucket gets blocks of its own, after those of all others. They are never
     compared with each other, so a few strangers among a million near copies cost linear work. They are
-    also no larger than it takes to outweigh the strangers that are copied to each, which spreads that work.
+    also only twice as heavy as the strangers that are copied to each, which spreads that work.
     """
     strangers = F.sum("weight") - F.max("weight")
-    worthwhile = F.greatest(strangers, F.lit(settings.block_shingles / settings.bands))
+    worthwhile = F.greatest(2 * strangers, F.lit(settings.block_shingles / settings.bands))
     layout = (
         members.groupBy("bucket", "component_id")
         .agg(_weight().alias("weight"))
