@@ -22,6 +22,8 @@ FORMATS = {
     "01 99 00 12 34": ("phone", r"0\d( \d\d){4}"),
     "4111 1111 1111 1111": ("card", r"4\d{3}( \d{4}){3}"),
     "4111111111111111": ("card", r"4\d{15}"),
+    "0123456789012345": ("card", r"0\d{15}"),
+    "3782 822463 10005": ("card", r"3\d{3} \d{6} \d{5}"),
     "078-05-1120": ("ssn", r"\d{3}-\d\d-\d{4}"),
     "192.0.2.17": ("ip", r"(1\d\d|2[0-4]\d|25[0-4])\.\d\.\d\.[1-9]\d"),
     "GB82 WEST 1234 5698 7654 32": ("iban", r"GB\d\d WEST( \d{4}){3} \d\d"),
