@@ -17,6 +17,7 @@ def as_of_join(
     fallback_order: Column | None = None,
     standing: DataFrame | None = None,
     row_count: int | None = None,
+    with_final: bool = False,
 ) -> DataFrame:
     """Give each event a struct `match`: its request's last version with `version_at <= event_at`.
 
@@ -26,6 +27,8 @@ def as_of_join(
     An event that precedes all versions gets null or, given a `fallback_order` over the envelope, the
     version that is least in it. `standing` holds further versions with few rows per request, such as a
     stored table, which need no search for hot keys. A small `row_count` of the rest spares that search.
+
+    `with_final` adds the struct `final`, the request's version that arrived last, from the same shuffle.
     """
     own = [name for name in events.columns if name not in (KEY, *ARRIVAL)]
     details = {name: f"version_{name}" for name in versions.columns if name not in (KEY, *ARRIVAL)}
@@ -46,5 +49,7 @@ def as_of_join(
     if fallback_order is not None:
         measures["fallback"] = timeline.least_by(version, F.when(is_version, fallback_order))
         match = F.coalesce(match, "fallback")
-    scanned = timeline.scan(rows, **measures).where("is_event AND NOT is_copy")
-    return scanned.select(*events.columns, match.alias("match"))
+    last_first = F.when(is_version, F.struct(F.isnull("seq"), *map(F.bitwise_not, ARRIVAL)))
+    extras = {"final": timeline.least_by(version, last_first)} if with_final else {}
+    scanned = timeline.scan(rows, **measures, **extras).where("is_event AND NOT is_copy")
+    return scanned.select(*events.columns, match.alias("match"), *extras)

@@ -33,6 +33,7 @@ class Backlog:
     now_ms: int
     stored: DataFrame | None = None  # earlier impressions; the envelope is null if unknown
     row_count: int | None = None  # of clicks and impressions, if already known
+    with_final: bool = False  # whether `as_of` also gives each click its request's `final` impression
 
     def as_of(self, at: Column, fallback_order: Column) -> DataFrame:
         return as_of_join(
@@ -43,6 +44,7 @@ class Backlog:
             fallback_order=fallback_order,
             standing=self.stored,
             row_count=self.row_count,
+            with_final=self.with_final,
         )
 
 
@@ -155,9 +157,10 @@ def _conclude(clicks: DataFrame, found: Column, waits: Column) -> DataFrame:
     names = {name: f"impression_{name}" for name in ARRIVAL} | {name: name for name in IMPRESSION_DETAILS}
     present = clicks.schema["match"].dataType.names
     impression = [f"match.{name} AS {alias}" for name, alias in names.items() if name in present]
+    final = [name for name in clicks.columns if name == "final"]
     return (
         clicks.withColumns({"match": F.when(found, F.col("match")), "waits": waits})
-        .selectExpr(*_CLICK_COLUMNS, *impression, "attempts", "waits")
+        .selectExpr(*_CLICK_COLUMNS, *impression, *final, "attempts", "waits")
         .withColumn("outcome", outcome(F.col("waits")))
         .drop("waits")
     )

@@ -1,12 +1,12 @@
 """Finding what the streaming job missed, and where the tables disagree."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstitch.events import AD_COLUMNS, ARRIVAL, IMPRESSION_DETAILS, KEY
 from adstitch.functions.values import changed_fields
 from adstitch.operators.attribution import ATTRIBUTED, CLICK_TTL_MS, beside_clicks, is_causal
-from adstitch.operators.keyed import earliest, latest, union_all
+from adstitch.operators.keyed import earliest
 from adstitch.operators.retries import Backlog, RetryEverySlot
 from adstitch.operators.skew import lookup_once
 from adstitch.operators.versions import packed
@@ -33,17 +33,20 @@ def reconcile_live_and_batch(spark: SparkSession, data_dir: str, *, ttl_ms: int
     """List the requests for which streaming attribution and a batch rerun give different Ads.
 
     They differ because the stream pairs a click with the impression stored at that moment and gives
-    up on late ones, while the batch sees only each request's final impression.
+    up on late ones, while the batch sees only each request's final impression. Both pairs come
+    from one timeline per request, so the events are shuffled once.
     """
     clicks = inputs.usable_clicks(spark, data_dir)
     impressions = inputs.usable_impressions(spark, data_dir).select(KEY, *ARRIVAL, "impression_time")
-    backlog = Backlog(clicks, impressions, inputs.last_arrival(spark, data_dir, FEEDS))
-    live = RetryEverySlot(ttl_ms=ttl_ms).settle(backlog).where(F.col("outcome") == ATTRIBUTED)
-    batch = lookup_once(clicks, beside_clicks(latest(impressions))).where(is_causal())
+    backlog = Backlog(clicks, impressions, inputs.last_arrival(spark, data_dir, FEEDS), with_final=True)
 
-    pair = F.struct("arrival_ms", F.col("seq").alias("click_seq"), "impression_seq")
-    pairs = union_all([live.select(KEY, pair.alias("live")), batch.select(KEY, pair.alias("batch"))])
-    ads = pairs.groupBy(KEY).agg(F.max("live").alias("live"), F.max("batch").alias("batch"))
+    def last_pair(is_valid: Column, impression_seq: str) -> Column:
+        pair = F.struct("arrival_ms", F.col("seq").alias("click_seq"), F.col(impression_seq).alias("impression_seq"))
+        return F.max(F.when(is_valid, pair))
+
+    live = last_pair(F.col("outcome") == ATTRIBUTED, "impression_seq").alias("live")
+    batch = last_pair(F.col("click_time") >= F.col("final.impression_time"), "final.seq").alias("batch")
+    ads = RetryEverySlot(ttl_ms=ttl_ms).settle(backlog).groupBy(KEY).agg(live, batch)
     difference = F.when(F.isnull("batch"), "live_only").when(F.isnull("live"), "batch_only").otherwise("other_pair")
     seqs = [
         F.col(f"{side}.{kind}_seq").alias(f"{side}_{kind}_seq")

@@ -25,7 +25,7 @@ def attributed_ads(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "job, scans", [(attributed_ads, 1), (audit_repeated_requests, 2), (reconcile_live_and_batch, 3)]
+    "job, scans", [(attributed_ads, 1), (audit_repeated_requests, 2), (reconcile_live_and_batch, 2)]
 )
 def test_a_hot_key_does_not_multiply_the_scans_of_the_impressions(spark, odd_dir, monkeypatch, job, scans):
     plans = []
