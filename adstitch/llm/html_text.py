@@ -27,6 +27,8 @@ _COLUMN_GAP = " | "
 # Padding stops here, so that one long cell or one wide span cannot multiply the size of a page. No text is cut.
 _MAX_PADDED_WIDTH = 80
 _MAX_SPANNED_COLUMNS = 64
+# Roman numerals and their values.
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 
 
 def extract_text(pages: DataFrame, text_column: str = "text") -> DataFrame:
@@ -62,6 +64,7 @@ class _Flow:
         self.line: list[str] = []
         self.owes_space = self.owes_margin = False
         self.numbers: Iterator[int] | None = None
+        self.numerals = "1"
 
     def add(self, nodes: Iterable[Element | str], preformatted: bool) -> None:
         for node in nodes:
@@ -120,14 +123,16 @@ class _Flow:
         elif block.tag == "li":
             if self.numbers and "value" in block.attributes:
                 self.numbers = count(_number(block, "value"))
-            marker = f"{next(self.numbers)}. " if self.numbers else "- "
+            numerals = block.attributes.get("type", self.numerals)
+            marker = f"{_numeral(next(self.numbers), numerals)}. " if self.numbers else "- "
             self._add_lines(_lines(block.children, block.preformatted, in_list=True), marker)
         elif block.tag in _INDENTED:
             self._add_lines(_lines(block.children, block.preformatted), "  ")
         elif block.tag in LISTS:
-            outer, self.numbers = self.numbers, _numbering(block)
+            outer = self.numbers, self.numerals
+            self.numbers, self.numerals = _numbering(block), block.attributes.get("type", "1")
             self.add(block.children, block.preformatted)
-            self.numbers = outer
+            self.numbers, self.numerals = outer
         else:
             self.add(block.children, block.preformatted)
 
@@ -149,6 +154,20 @@ def _numbering(items: Element) -> Iterator[int] | None:
     return count(_number(items, "start", sum(_tag(child) == "li" for child in items.children)), -1)
 
 
+def _numeral(number: int, numerals: str) -> str:
+    """A number in letters (`a`, `A`) or Roman numerals (`i`, `I`); in digits for any other type or out of range."""
+    written = ""
+    if numerals in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            written = chr(ord("a") + letter) + written
+    elif numerals in ("i", "I") and 0 < number < 4000:
+        for symbol, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            written += symbol * times
+    return (written.upper() if numerals.isupper() else written) or str(number)
+
+
 def _rows(table: Element) -> tuple[list[list[Element]], list[Element | str]]:
     """The cells of each row, and what is shown above the table: its caption and anything outside its cells."""
     rows, others = [], []

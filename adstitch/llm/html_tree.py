@@ -1,15 +1,17 @@
 """Building the element tree of a web page, with the tags that HTML implies and its visibility rules.
 
 It follows the HTML standard where that changes the visible text, and never fails on broken markup.
-Style sheets are not applied; inline styles and attributes are.
+Attributes, inline styles and the page's own style sheets are applied; linked sheets and scripts are not.
 """
 
 import re
 from collections import Counter
-from collections.abc import Set
+from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
 from html import unescape
 
+from adstitch.llm.html_styles import Styles
+
 
 def _tags(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -60,7 +62,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_STYLE = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
+_STYLE_PROPERTIES = ("display", "visibility", "white-space")
 
 
 @dataclass(slots=True)
@@ -79,8 +81,7 @@ class Element:
         """Whether this is a closed `details`, which hides a child with this tag or its own text."""
         return self.tag == "details" and "open" not in self.attributes and tag != "summary"
 
-    def child(self, tag: str, attributes: dict[str, str]) -> "Element":
-        style = dict(_STYLE.findall(attributes.get("style", "").lower()))
+    def child(self, tag: str, attributes: dict[str, str], style: dict[str, str]) -> "Element":
         is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         display = style.get("display", "none" if is_hidden else "block" if tag in BLOCKS else "inline")
         white_space = style.get("white-space", "pre" if self.preformatted or tag in _PREFORMATTED else "normal")
@@ -95,7 +96,8 @@ class Element:
 
 
 class _Builder:
-    def __init__(self):
+    def __init__(self, styles: Styles):
+        self.styles = styles
         self.open = [Element("body")]
         self.open_tags = Counter()
 
@@ -116,7 +118,7 @@ class _Builder:
                 self.start("tr", {})
             elif tag == "tr" and self.open[-1].tag == "table":
                 self.start("tbody", {})
-        element = self.open[-1].child(tag, attributes)
+        element = self.open[-1].child(tag, attributes, self.styles.of(tag, attributes))
         if element.displayed:
             self._insert(element, is_table_part=tag in _TABLE_PARTS)
         if tag not in _VOID:
@@ -165,27 +167,56 @@ class _Builder:
 def parse(html: str) -> Element:
     """The body of a page, holding only what is displayed."""
     html = re.sub(r"\r\n?", "\n", html).replace("\0", "").removeprefix("\ufeff")
-    builder, place = _Builder(), 0
-    while markup := _MARKUP.search(html, place):
-        if markup.start() > place:
-            builder.text(_unescaped(html[place : markup.start()]))
-        place, tag, written = markup.end(), (markup["tag"] or "").lower(), markup["attributes"]
-        if not tag or tag in _FRAME:
-            continue
-        if markup["end"]:
-            builder.end(tag)
-            continue
-        builder.start(tag, {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(written))})
-        if written.endswith("/") and tag not in _VOID and any(map(builder.open_tags.get, _FOREIGN)):
+    builder = _Builder(_style_sheets(html))
+    for tag, written, text in _tokens(html):
+        is_element = tag and tag not in _FRAME
+        if is_element and written is None:
             builder.end(tag)
-        elif tag in _RAW_TEXT:
-            end = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, place).start()
-            builder.text(_unescaped(html[place:end]) if tag == "textarea" else html[place:end])
-            place = end
-    builder.text(_unescaped(html[place:]))
+        elif is_element:
+            builder.start(tag, _attributes(written))
+            if written.endswith("/") and tag not in _VOID and any(map(builder.open_tags.get, _FOREIGN)):
+                builder.end(tag)
+        if text:
+            builder.text(text)
     return builder.open[0]
 
 
+def _tokens(html: str) -> Iterator[tuple[str, str | None, str]]:
+    """Each tag, its written attributes (None for an end tag) and the text after it. A comment has no name."""
+    tag, written, place, foreign_depth = "", None, 0, 0
+    while True:
+        is_empty = written is not None and written.endswith("/") and (foreign_depth > 0 or tag in _FOREIGN)
+        if tag in _FOREIGN and not is_empty:
+            foreign_depth = max(0, foreign_depth + (-1 if written is None else 1))
+        is_raw = tag in _RAW_TEXT and written is not None and not is_empty
+        after = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, place).start() if is_raw else place
+        markup = _MARKUP.search(html, after)
+        text = html[place : markup.start() if markup else None]
+        yield tag, written, text if is_raw and tag != "textarea" else _unescaped(text)
+        if not markup:
+            return
+        place, tag = markup.end(), (markup["tag"] or "").lower()
+        written = None if markup["end"] else markup["attributes"]
+
+
+def _attributes(written: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(written))}
+
+
+def _style_sheets(html: str) -> Styles:
+    """The sheets outside templates. They are read first, since they also apply to what comes before them."""
+    styles, templates, lowered = Styles(), 0, html.lower()
+    first, last = lowered.find("<style"), lowered.rfind("</style")
+    if first < 0 or not any(name in lowered[first:last] for name in _STYLE_PROPERTIES):
+        return styles
+    for tag, written, text in _tokens(html):
+        if tag == "template":
+            templates = max(0, templates + (-1 if written is None else 1))
+        elif tag == "style" and written is not None and not templates:
+            styles.add(text, _attributes(written).get("media", "").strip().lower())
+    return styles
+
+
 def _unescaped(text: str) -> str:
     # Python refuses numbers of thousands of digits; any of more than seven stands for U+FFFD all the same.
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)) if "&" in text else text

@@ -24,6 +24,8 @@ BLOCKS = {
 LISTS = {
     "<ul><li>a<li>b<br>c<ol start=9><li>d<li>e</ol><li>f</ul>": "- a\n- b\n  c\n  9. d\n  10. e\n- f",
     "<ol reversed><li>a<li>b</ol><ol><li value=5>c<li hidden>x<li>d</ol>": "2. a\n1. b\n\n5. c\n6. d",
+    "<ol type=a start=26><li>a<ol type=I start=4><li>b</ol><li>c</ol>": "z. a\n   IV. b\naa. c",
+    "<ol type=i start=0><li>a<li value=1994>b<li type=1>c</ol>": "0. a\nmcmxciv. b\n1995. c",
     "<dl><dt>term<dd>meaning<dt>other</dl>": "term\n  meaning\nother",
 }
 TABLES = {
@@ -42,17 +44,27 @@ VISIBILITY = {
     "<template><p>a</template><svg><title/><path/><text>b</text></svg>": "b",
     '<a title="x > y" data-hidden href=a/b>c</a><span style="display:block">d</span>': "c\nd",
 }
+STYLE_SHEETS = {
+    "<p class='x ad'>a<p id=top>b<p class=AD>c<style>/* p{ */ .ad, P#top {DISPLAY: none}</style>": "c",
+    "<style>#a{display:block} .x{display:none} .y{display:block}</style><p id=a class=x>a<p class='y x'>b": "a\n\nb",
+    "<style>i{display:none}b{display:none!important}</style><i style=display:inline>a</i><b style=display:block>b": "a",
+    "<style>@import 'a;{'; b{display:block} .code{white-space:pre}</style>a<b class=code>b  c</b>d": "a\nb  c\nd",
+    "<style>.off{visibility:hidden} .on{visibility:visible}</style><p class=off>a<b class=on>b</b>": "b",
+    "<style>@media print{p{display:none}} nav p, p:empty{display:none} b{display:none}</style><p>a<b>b": "a",
+    "<style>.menu, .ad{display:none} .open > .menu:hover{display:block}</style><p class=menu>a<p class=ad>b": "a",
+    "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template><p>a": "a",
+    "<!-- <style>p{display:none}</style> --><script>'<style>p{display:none}</style>'</script><p>a": "a",
+}
 CHARACTERS = {
     "&lt;b&gt; &amp;amp; &copy &#233;&#x41; a&nbsp;b": "<b> &amp; © éA a\xa0b",
     "1 < 2 <3 <!DOCTYPE html><?xml?>x<a href='": "1 < 2 <3 x",
     f"&#{'9' * 5000};": "�",
     "<textarea><b>&amp;</textarea>": "<b>&",
 }
+PAGES = BLOCKS | LISTS | TABLES | VISIBILITY | STYLE_SHEETS | CHARACTERS
 
 
-@pytest.mark.parametrize(
-    "html, text", (BLOCKS | LISTS | TABLES | VISIBILITY | CHARACTERS).items(), ids=lambda text: text[:30]
-)
+@pytest.mark.parametrize("html, text", PAGES.items(), ids=lambda text: text[:30])
 def test_a_page_is_laid_out(html, text):
     assert render(html) == text
 
@@ -75,6 +87,13 @@ def test_deep_or_broken_markup_keeps_its_text_in_linear_time(opening):
     assert time.process_time() - started < 10
 
 
+@pytest.mark.parametrize("part", ["{", "}", "a", " ", "(", "[", ":", "'", "/*", ".a{display:block}", "a,"])
+def test_a_broken_or_repetitive_style_sheet_is_read_in_linear_time(part):
+    started = time.process_time()
+    assert render(f"<style>{part * 50_000}b{{display:none}}</style>" + "<p class=a>word" * 5000).count("word") == 5000
+    assert time.process_time() - started < 10
+
+
 def test_odd_rows_and_clashing_columns(spark):
     pages = [(1, None), (2, ""), (None, "plain"), (3, "<p>a"), (3, "<p>a")]
     rows = with_columns_named(spark.createDataFrame(pages, "page_id long, html string"), "text")
