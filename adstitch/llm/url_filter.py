@@ -6,17 +6,21 @@ verdict with enough confidence become rules (Li et al., "CMAR: Accurate and Effi
 Based on Multiple Class-Association Rules", 2001). Each rule is indexed under its rarest token, so a URL
 only meets the rules that it could satisfy.
 
+The conditional pattern bases of FP-growth are rows of a table, and all patterns of one length grow together.
+That lets a pattern stop as soon as it can only lead to redundant rules, which `pyspark.ml.fpm` cannot do:
+it would list all 2^n combinations of the n tokens that the URLs of one site share.
+
 Rows are grouped by their own identity and never by host, so a site with a third of all pages is no hot key.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstitch.llm.expressions import let, lower_ascii, matches
 from adstitch.llm.joins import attach, broadcast_if_small, row_identity
+from adstitch.operators.keyed import union_all
 from adstitch.sources.outputs import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -34,15 +38,12 @@ class MiningSettings:
     """Which token combinations become rules.
 
     A rule holds for at least the share `min_support` of the labelled URLs, and for `min_urls` of them, and
-    has at least `min_confidence`. Each labelled URL enters mining with its `basket_tokens` most telling
-    frequent tokens, since n tokens that always come together make 2^n frequent sets. Rules are matched
-    against all tokens of a URL.
+    has at least `min_confidence`. Rules are mined from, and matched against, all tokens of a URL.
     """
 
     min_support: float = 0.002
     min_urls: int = 3
     min_confidence: float = 0.9
-    basket_tokens: int = 8
 
 
 def host_of(url: Column) -> Column:
@@ -76,53 +77,96 @@ def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSetting
     """
     examples = labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     examples = materialize(examples.select("url", "verdict").distinct())
-    total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
+    total = examples.count()
     least = max(settings.min_support * total, settings.min_urls)
     if least > total:
         return labelled.sparkSession.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{RULE_SCHEMA}>>")))
 
     tokens = examples.select("url", "verdict", F.explode(url_tokens(F.col("url"))).alias("token"))
-    lean = F.abs(F.avg((F.col("verdict") == BLOCK).cast("double")) - blocked / total)
-    frequent = tokens.groupBy("token").agg(F.count("*").alias("urls"), lean.alias("lean"))
-    frequent = broadcast_if_small(materialize(frequent.where(F.col("urls") >= least)), F.length("token"))
-    most_telling = F.sort_array(F.collect_list(F.struct("lean", "urls", "token")), asc=False)["token"]
-    basket = F.array_append(F.slice(most_telling, 1, settings.basket_tokens), F.col("verdict"))
-    baskets = tokens.join(frequent, "token").groupBy("url", "verdict").agg(basket.alias("items"))
-    baskets = materialize(baskets.select("items"))
-    # FP-growth rounds its count up, so half a URL less keeps the threshold clear of rounding errors.
-    model = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(1, baskets.count()))).fit(baskets)
-    itemsets = materialize(model.freqItemsets.where(F.col("freq") >= least))
-    return materialize(_indexed(_without_redundant(_confident(itemsets, settings)), frequent))
-
-
-def _confident(itemsets: DataFrame, settings: MiningSettings) -> DataFrame:
-    """The rules from frequent token sets to a verdict that are confident enough."""
-    verdicts = F.lit([ALLOW, BLOCK])
-    rules = itemsets.select(
-        F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
-        F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
-        F.col("freq").alias("support"),
+    singles = _frequent(tokens.select(F.array("token").alias("tokens"), "verdict", F.lit(1).alias("urls")), least)
+    levels = [materialize(singles.withColumn("general_confidence", F.lit(0.0)))]
+    bases = _baskets(tokens, levels[0])
+    while not _growing(levels[-1]).isEmpty():
+        bases = materialize(_conditional(bases if len(levels) == 1 else _pruned(bases, levels[-1])))
+        grown = bases.withColumn("token", F.explode("path"))
+        grown = grown.withColumn("tokens", F.array_append("tokens", F.col("token")))
+        levels.append(materialize(_sharper(_frequent(grown, least), levels[-1])))
+    return materialize(_rules(union_all(levels), settings))
+
+
+def _frequent(occurrences: DataFrame, least: float) -> DataFrame:
+    """The patterns (`tokens`, `verdict`) that `least` URLs support. `errors` counts URLs with the other verdict."""
+    counts = occurrences.groupBy("tokens").agg(
+        *(F.sum(F.when(F.col("verdict") == one, F.col("urls")).otherwise(0)).alias(one) for one in (ALLOW, BLOCK))
     )
-    # Tokens are most frequent on their own, without either verdict.
-    rules = rules.withColumn("confidence", F.col("support") / F.max("support").over(Window.partitionBy("tokens")))
-    is_rule = F.col("verdict").isNotNull() & (F.size("tokens") > 0)
-    return rules.where(is_rule & (F.col("confidence") >= settings.min_confidence))
+    sides = [
+        F.struct(F.lit(one).alias("verdict"), F.col(one).alias("support"), F.col(other).alias("errors"))
+        for one, other in ((ALLOW, BLOCK), (BLOCK, ALLOW))
+    ]
+    patterns = counts.select("tokens", F.inline(F.array(*sides))).where(F.col("support") >= least)
+    return patterns.withColumn("confidence", F.col("support") / (F.col("support") + F.col("errors")))
+
+
+def _growing(patterns: DataFrame) -> DataFrame:
+    """The patterns that one more token could make more confident."""
+    return patterns.where(F.col("errors") > 0)
+
+
+def _baskets(tokens: DataFrame, singles: DataFrame) -> DataFrame:
+    """The base of the empty pattern: the growing tokens of each URL as a `path`, the rarest first."""
+    growing = _growing(singles).selectExpr("tokens[0] AS token", "support + errors AS urls").distinct()
+    path = F.sort_array(F.collect_list(F.struct("urls", "token")))["token"].alias("path")
+    baskets = tokens.join(broadcast_if_small(growing, F.length("token")), "token").groupBy("url", "verdict").agg(path)
+    return baskets.select(F.array().cast("array<string>").alias("tokens"), "path", "verdict", F.lit(1).alias("urls"))
+
+
+def _pruned(bases: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The bases with only those tokens on their paths that have led to a growing pattern."""
+    stem, last = F.slice("tokens", 1, F.size("tokens") - 1), F.element_at("tokens", -1)
+    steps = _growing(patterns).select(stem.alias("tokens"), last.alias("token"))
+    steps = steps.groupBy("tokens").agg(F.collect_set("token").alias("kept"))
+    steps = broadcast_if_small(steps, _bytes_of(F.concat("tokens", "kept")))
+    return bases.join(steps, "tokens").withColumn("path", F.filter("path", lambda one: F.array_contains("kept", one)))
+
 
+def _conditional(bases: DataFrame) -> DataFrame:
+    """The bases of the patterns that are one token longer. Equal paths are merged, and `urls` counts them."""
+
+    def merged(paths: DataFrame) -> DataFrame:
+        return paths.where(F.size("path") > 0).groupBy("tokens", "path", "verdict").agg(F.sum("urls").alias("urls"))
+
+    steps = merged(bases).select("*", F.posexplode("path").alias("place", "token"))
+    rest = F.slice("path", F.col("place") + 2, F.size("path"))
+    return merged(steps.withColumns({"tokens": F.array_append("tokens", F.col("token")), "path": rest}))
+
+
+def _sharper(patterns: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The patterns in which every token rules out an error, with the best confidence of fewer of their tokens.
+
+    A token that rules out no error only costs support, here and in every longer pattern. Each of those is
+    at least as confident without it, so none can be a rule.
+    """
+    general = shorter.select(
+        F.col("tokens").alias("subset"),
+        "verdict",
+        F.col("errors").alias("general_errors"),
+        F.greatest("confidence", "general_confidence").alias("best"),
+    )
+    subsets = patterns.withColumn("subset", F.explode(F.transform("tokens", lambda one: F.array_remove("tokens", one))))
+    beaten = subsets.join(general, ["subset", "verdict"]).where("errors < general_errors").groupBy(*patterns.columns)
+    counted = beaten.agg(F.count("*").alias("needed"), F.max("best").alias("general_confidence"))
+    return counted.where(F.col("needed") == F.size("tokens")).drop("needed")
 
-def _without_redundant(rules: DataFrame) -> DataFrame:
-    def subset(mask: Column) -> Column:
-        return F.filter("tokens", lambda _, place: F.getbit(mask, place) == 1)
 
-    masks = F.sequence(F.lit(0), F.pow(2, F.size("tokens")).cast("long") - 2)
-    subsets = rules.withColumn("subset", F.explode(F.transform(masks, subset)))
-    general = rules.select(F.col("tokens").alias("subset"), "verdict", F.col("confidence").alias("general_confidence"))
-    redundant = subsets.join(general, ["subset", "verdict"]).where("general_confidence >= confidence")
-    return rules.join(redundant.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
+def _rules(patterns: DataFrame, settings: MiningSettings) -> DataFrame:
+    """The patterns that are confident enough, and more so than with fewer tokens. Each begins with its rarest."""
+    rules = patterns.where(F.col("confidence") >= settings.min_confidence).where("confidence > general_confidence")
+    index_token = F.col("tokens")[0].alias("index_token")
+    return rules.select(F.sort_array("tokens").alias("tokens"), "verdict", "support", "confidence", index_token)
 
 
-def _indexed(rules: DataFrame, frequent: DataFrame) -> DataFrame:
-    counted = rules.withColumn("token", F.explode("tokens")).join(frequent, "token")
-    return counted.groupBy(*rules.columns).agg(F.min(F.struct("urls", "token"))["token"].alias("index_token"))
+def _bytes_of(tokens: Column) -> Column:
+    return F.octet_length(F.array_join(tokens, "")) + 16 * F.size(tokens)
 
 
 def listed_verdicts(pages: DataFrame, curated: DataFrame) -> DataFrame:
@@ -148,7 +192,7 @@ def listed_verdicts(pages: DataFrame, curated: DataFrame) -> DataFrame:
 
 def _mined_verdicts(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """For the pages that satisfy any rule, the most confident one; then the best supported, then a block."""
-    index = broadcast_if_small(rules, F.octet_length(F.array_join("tokens", "")) + 16 * F.size("tokens"))
+    index = broadcast_if_small(rules, _bytes_of(F.col("tokens")))
     tokens = _identified(pages).select("row", url_tokens(F.col("url")).alias("own"))
     candidates = tokens.withColumn("index_token", F.explode_outer("own")).join(index, "index_token")
     satisfied = candidates.where(F.size(F.array_except("tokens", "own")) == 0)

@@ -64,6 +64,59 @@ def test_the_rules_are_the_frequent_confident_and_minimal_combinations(labelled,
     assert_same_rows(rules.drop("index_token"), expected)
 
 
+def hot_site(shared: list[str]) -> list[tuple[str, str]]:
+    """Made-up URLs of one site, where only the section and the source together tell the verdict."""
+    return [
+        (f"https://www.mall.example.com/{'/'.join(shared)}/{section}/{number}?utm_source={source}", verdict)
+        for section, source, verdict in [
+            ("toys", "mail", "block"),
+            ("toys", "feed", "allow"),
+            ("tools", "mail", "allow"),
+            ("tools", "feed", "block"),
+        ]
+        for number in range(30)
+    ]
+
+
+def rules_by_brute_force(labelled, min_support: float) -> list[tuple]:
+    rows, counts = tuples(labelled.distinct().select(F.sort_array(url_tokens(F.col("url"))), "verdict")), Counter()
+    for (tokens, verdict), urls in Counter((tuple(tokens), verdict) for tokens, verdict in rows).items():
+        for subset in (s for size in range(len(tokens)) for s in itertools.combinations(tokens, size + 1)):
+            counts[subset, verdict] += urls
+            counts[subset, None] += urls
+    found = []
+    for (subset, verdict), count in sorted(counts.items(), key=lambda item: len(item[0][0])):
+        confidence = count / counts[subset, None]
+        if verdict and count >= max(3, min_support * len(rows)) and confidence >= 0.9:
+            if not any(v == verdict and c >= confidence and set(s) < set(subset) for s, v, _, c, _ in found):
+                rarest = min(subset, key=lambda token: counts[(token,), None])
+                found.append((list(subset), verdict, count, confidence, rarest))
+    return found
+
+
+def test_long_urls_of_a_hot_site_are_mined_whole(spark):
+    pick, shared = random.Random(5), ["shop", "sale", "home", "new"]
+    rows = [*hot_site(shared), *labelled_urls(120, seed=3)]
+    for number in range(120):
+        words = pick.sample([*shared, "toys", "tools", "bets"], 4)
+        is_blocked = len({"sale", "new", "toys"} & set(words)) >= 2 or pick.random() < 0.05
+        rows.append((f"https://mall.example.net/{'/'.join(words)}/{number}", "block" if is_blocked else "allow"))
+    labelled = spark.createDataFrame(rows, "url string, verdict string").coalesce(2)
+    expected = rules_by_brute_force(labelled, min_support=0.01)
+    assert (["path:toys", "query:mail"], "block", 30, 1.0, "query:mail") in expected
+    assert max(len(rule[0]) for rule in expected) >= 3
+    assert_same_rows(mine_url_rules(labelled, MiningSettings(min_support=0.01)), expected)
+
+
+def test_many_shared_tokens_that_also_occur_apart_do_not_multiply(spark, curated):
+    shared = [f"word{number}" for number in range(60)]
+    rows = hot_site(shared)
+    apart = [(f"https://other.net/{word}", "allow") for word in shared]
+    rules = mine_url_rules(spark.createDataFrame([*rows, *apart], "url string, verdict string").coalesce(2))
+    judged = judge_urls(pages(spark, [url for url, _ in rows]), curated, rules)
+    assert_same_rows(judged.select("url", "verdict", "confidence"), [(*row, 1.0) for row in rows])
+
+
 def test_unseen_urls_are_judged_by_the_rules(spark, curated, rules):
     urls, verdicts = zip(*labelled_urls(100, seed=2))
     judged = judge_urls(pages(spark, urls), curated, rules)
