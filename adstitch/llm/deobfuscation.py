@@ -5,13 +5,16 @@ nothing if it only spaces out or repeats a letter, or itself. These readings mak
 decoding finds the path that a character language model of the corpus likes best. Only stretches that
 look disguised are decoded, each distinct one once per batch, and all of a batch in step.
 
-The language model is counted over the whole corpus into a hashed table of fixed size.
+A second pass mends words with a doubled letter or gaps of any kind (`stuupid`, `id iot`, `i. d-i. o.t`).
+Plain text has those too, so there it is the change that costs, and it must give a word that the corpus has.
+
+N-grams and words are counted over the whole corpus into hashed tables of fixed size.
 """
 
 import re
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import islice
+from itertools import chain, compress, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +23,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adstitch.llm.batches import SLICE_BYTES, code_points, mix, offsets_of, over_texts, ranges, slices, split_words
+from adstitch.llm.batches import (
+    ODD_MULTIPLIER,
+    SLICE_BYTES,
+    Words,
+    code_points,
+    mix,
+    offsets_of,
+    over_texts,
+    ranges,
+    slices,
+    split_words,
+)
 
 # The letters that a digit or sign is written for in leetspeak. A star hides a vowel.
 LOOKALIKES = {
@@ -48,6 +62,7 @@ _LITERAL_INSIDE_COST = 4.0
 _GAP_KEPT_COST = 2.0
 _REPEAT_DROPPED_COST = 0.5
 _REPEAT_KEPT_COST = 1.0
+_MENDED_COST = 2.0
 
 _ORDER = 5
 _SYMBOL_BITS = 12
@@ -56,6 +71,14 @@ _BOUNDARY = 1
 # A context needs about this many observations to outweigh the shorter one that it backs off to.
 _PRIOR_COUNT = 4.0
 _UNSEEN_PROBABILITY = 1 / 256
+# A spelling with this share of all words is a word in its own right, as `too` is beside `to`.
+_COMMON_SHARE = 1e-4
+# How many times likelier than what is written a mended word must be, for each letter and each gap that it drops.
+_DOUBLED_ODDS, _GAP_ODDS = 8.0, 100.0
+# The counts of words follow those of n-grams. A word is counted by its spelling, by its skeleton, which has
+# no repeated letters, and by each beginning of that. Each salt gives a cell, and the least count holds.
+_CELLS = 2 * 2**_TABLE_BITS
+_SPELLING, _SKELETON, _BEGINNING = (1, 2, 3), (4, 5, 6), (7,)
 
 _LETTER = r"[^\W\d_]"
 _SIGNS = re.escape("".join(sign for sign in LOOKALIKES if not sign.isdigit()))
@@ -68,6 +91,10 @@ _LEADING, _TRAILING = rf"[\d{_SIGNS}]", r"[\d$@+]"
 _GARBLED = rf"{_GLYPH}*?(?:{_LEADING}{_LETTER}|(?P<letter>{_LETTER})(?:{_TRAILING}|(?P=letter){{2}})){_GLYPH}*"
 _SUSPECT = re.compile(f"{_SPACED}|{_GARBLED}")
 _IS_SPACED = re.compile(_SPACED).fullmatch
+# A fragment is a run of these. Whatever stands between two fragments is one gap.
+_IN_FRAGMENT = re.compile(r"[^\W_]|[$@]").match
+# A piece is mended with this much of its neighbours in view, so that a word across its edge is seen whole.
+_MARGIN = 64
 
 
 def _tabulated(points: np.ndarray, function: Callable[[str], int], dtype: type) -> np.ndarray:
@@ -121,8 +148,39 @@ def _cells(history: np.ndarray, symbols: np.ndarray, order: int) -> tuple[np.nda
     return tuple((mix(key) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64) for key in (context, context | symbols))
 
 
+class Spellings(NamedTuple):
+    """Word `i` has the symbols `symbols[offsets[i]:offsets[i + 1]]`, at least one."""
+
+    symbols: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, words: list[str]) -> "Spellings":
+        points, offsets = code_points(words)
+        return cls(_symbols(points), offsets)
+
+    def skeletons(self) -> "Spellings":
+        is_new = self.symbols != np.roll(self.symbols, 1)
+        is_new[self.offsets[:-1]] = True
+        return Spellings(self.symbols[is_new], offsets_of(is_new)[self.offsets])
+
+    def beginnings(self) -> np.ndarray:
+        """A key of each word up to each of its symbols. It is a polynomial, so the keys of fragments add up."""
+        firsts = np.repeat(self.offsets[:-1], np.diff(self.offsets))
+        terms = self.symbols * ODD_MULTIPLIER ** (np.arange(len(firsts)) - firsts).astype(np.uint64)
+        sums = np.cumsum(terms)
+        return sums - (sums - terms)[firsts]
+
+    def keys(self) -> np.ndarray:
+        return self.beginnings()[self.offsets[1:] - 1]
+
+
+def _word_cells(keys: np.ndarray, salt: int) -> np.ndarray:
+    return (mix(keys ^ np.uint64(salt << 56)) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64) + 2**_TABLE_BITS
+
+
 class CharacterModel(NamedTuple):
-    """Counts of the n-grams inside words. A history packs the symbols since the start of the word."""
+    """Counts of words and of the n-grams inside them. A history packs the symbols since the start of the word."""
 
     counts: np.ndarray
 
@@ -133,8 +191,43 @@ class CharacterModel(NamedTuple):
             probabilities = (np.minimum(followed, contexts) + _PRIOR_COUNT * probabilities) / (contexts + _PRIOR_COUNT)
         return np.log(probabilities)
 
+    def frequencies(self, keys: np.ndarray, salts: tuple[int, ...]) -> np.ndarray:
+        """How many words of the corpus have each key. Collisions can only add to that."""
+        return reduce(np.minimum, (self.counts[_word_cells(keys, salt)] for salt in salts))
+
+    def word_count(self) -> float:
+        start = np.array([_BOUNDARY], np.uint64)
+        return max(1.0, self.counts[_cells(start, start, 2)[0]].item())
+
+    def least_frequency(self) -> float:
+        """The frequency from which on a word stands out from the collisions in the table."""
+        return _PRIOR_COUNT + float(np.quantile(self.counts[-(2**14) :], 0.8))
+
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts with each disguised stretch replaced by its likeliest reading."""
+        return self.mend(self.decipher(texts))
+
+    def mend(self, texts: pa.Array) -> pa.Array:
+        """The texts with split words joined and doubled letters made single, where that is likelier."""
+        texts = texts.to_pylist()
+        points, offsets = code_points([f"{text}\n" for text in texts])
+        inside = _tabulated(points, lambda character: bool(_IN_FRAGMENT(character)), bool)
+        starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
+        blanked = np.where(inside, points, np.uint32(ord(" "))).tobytes().decode("utf-32-le")
+        fragments = pa.array([blanked[start:end] for start, end in zip(offsets, offsets[1:])], pa.string())
+        found = _broken(self, split_words(fragments)) if len(starts) else {}
+        repairs = _repairs(self, list(set(found.values()))) if found else {}
+
+        parts, done = [[] for _ in texts], [0] * len(texts)
+        for at, stretch in found.items():
+            for first, last, word in repairs.get(stretch, ()):
+                owner = offsets.searchsorted(starts[at], side="right") - 1
+                parts[owner] += [texts[owner][done[owner] : starts[at + first] - offsets[owner]], word]
+                done[owner] = ends[at + last] - offsets[owner]
+        return pa.array(["".join(new) + text[end:] for new, text, end in zip(parts, texts, done)], pa.string())
+
+    def decipher(self, texts: pa.Array) -> pa.Array:
+        """The texts without the disguises that plain words never have: lookalikes, tripled letters, even spacing."""
         texts = texts.to_pylist()
         found = _suspects(texts)
         readings = self._readings(list({match[0] for matches in found for match in matches}))
@@ -194,13 +287,22 @@ def _lattices(stretches: list[str], is_spaced: np.ndarray) -> Lattices:
         is_repeat,
         np.fromiter(map(str.isupper, stretches), bool)[owners],
     ]
+    return _assembled(_channel, points, traits, offsets)
+
+
+def _assembled(channel: Callable[..., Step], points: np.ndarray, traits: list, offsets: np.ndarray) -> Lattices:
     keys = reduce(lambda key, trait: key << 1 | trait, traits, points)
     _, examples, step_ids = np.unique(keys, return_index=True, return_inverse=True)
-    return Lattices([_channel(chr(points[at]), *(trait[at] for trait in traits)) for at in examples], step_ids, offsets)
+    return Lattices([channel(chr(points[at]), *(trait[at] for trait in traits)) for at in examples], step_ids, offsets)
 
 
 def _viterbi(model: CharacterModel, lattices: Lattices) -> list[str]:
-    """The cheapest reading of each lattice. Of the paths that reach a step with the same history, one goes on."""
+    """The cheapest reading of each lattice."""
+    return list(map("".join, _cheapest_paths(model, lattices)))
+
+
+def _cheapest_paths(model: CharacterModel, lattices: Lattices) -> list[list[str]]:
+    """What each step of each lattice is read as. Of the paths that reach a step with the same history, one goes on."""
     meant, costs = zip(*(arc for step in lattices.steps for arc in step))
     arc_costs, arc_counts = np.array(costs), np.fromiter(map(len, lattices.steps), np.int64)
     is_silent = np.array([not character for character in meant])
@@ -230,32 +332,169 @@ def _viterbi(model: CharacterModel, lattices: Lattices) -> list[str]:
         chosen[first_steps[owners[paths]] + place] = arcs[paths]
         paths = parents[paths]
     read, bounds = [meant[arc] for arc in chosen.tolist()], first_steps.tolist()
-    return ["".join(read[start : end - 1]) for start, end in zip(bounds, bounds[1:])]
+    return [read[start : end - 1] for start, end in zip(bounds, bounds[1:])]
+
+
+def _broken(model: CharacterModel, fragments: Words) -> dict[int, str]:
+    """The stretches that may need mending, with a space for each gap, by the number of their first fragment.
+
+    They are the uncommon words that the corpus mostly has with other repeats, the runs of three or more
+    single characters, and the runs of fragments that may be one word of the corpus.
+    """
+    words, ids = fragments.vocabulary.to_numpy(zero_copy_only=False), fragments.ids
+    spellings = Spellings.of(words)
+    skeletons, lengths = spellings.skeletons(), np.diff(spellings.offsets)
+    frequencies = np.maximum(model.frequencies(spellings.keys(), _SPELLING), 1)
+    shares = frequencies.astype(float) / model.word_count()
+    is_word = np.logical_and.reduceat(spellings.symbols != _BOUNDARY, spellings.offsets[:-1])
+    is_variant = model.frequencies(skeletons.keys(), _SKELETON) >= _DOUBLED_ODDS * frequencies
+    is_uncommon = (shares < _COMMON_SHARE) | (frequencies < _PRIOR_COUNT)
+    is_doubled = (is_word & is_variant & is_uncommon & (np.diff(skeletons.offsets) < lengths))[ids]
+    is_word, is_single = is_word[ids], (lengths == 1)[ids]
+
+    has_next = np.ones(len(ids), bool)
+    has_next[fragments.offsets[1:] - 1] = False
+    are_single = has_next & is_single & np.roll(is_single, -1)
+    starts_run = are_single & np.roll(are_single, -1) & (is_word | np.roll(is_word, -1) | np.roll(is_word, -2))
+    goes_on = starts_run | np.roll(starts_run, 1)
+    goes_on |= _joinable(model, skeletons, shares, ids, has_next & is_word & np.roll(is_word, -1))
+
+    is_suspect = is_doubled | goes_on | np.roll(goes_on, 1)
+    firsts, lasts = (np.flatnonzero(is_suspect & ~linked).tolist() for linked in (np.roll(goes_on, 1), goes_on))
+    return {first: " ".join(words[ids[first : last + 1]]) for first, last in zip(firsts, lasts)}
+
+
+def _joinable(
+    model: CharacterModel, skeletons: Spellings, shares: np.ndarray, ids: np.ndarray, has_next: np.ndarray
+) -> np.ndarray:
+    """Whether the gap after each fragment lies in a run that is likelier as one word than as several.
+
+    A run grows from every fragment for as long as words of the corpus begin that way.
+    """
+    own_keys, own_lengths, shares = skeletons.keys()[ids], np.diff(skeletons.offsets)[ids], shares[ids]
+    heads, tails = skeletons.symbols[skeletons.offsets[:-1]][ids], skeletons.symbols[skeletons.offsets[1:] - 1][ids]
+    overlaps = heads == np.roll(tails, 1)
+    only_repeats = overlaps & (own_lengths == 1) & np.roll(has_next, 1)
+    least, is_joinable = model.least_frequency(), np.zeros(len(ids), bool)
+    # Amid fragments that repeat one letter, the runs from the first and the last of them stand for the others.
+    firsts = lasts = np.flatnonzero(has_next & ~(only_repeats & np.roll(only_repeats, -1)))
+    keys, lengths, log_needed = own_keys[firsts], own_lengths[firsts], np.log(shares[firsts] * model.word_count())
+    while len(firsts):
+        lasts = lasts + 1
+        lengths = lengths - overlaps[lasts]
+        keys = keys + ODD_MULTIPLIER ** lengths.astype(np.uint64) * (own_keys[lasts] - heads[lasts] * overlaps[lasts])
+        lengths, log_needed = lengths + own_lengths[lasts], log_needed + np.log(_GAP_ODDS * shares[lasts])
+        begun = np.flatnonzero(model.frequencies(keys, _BEGINNING) >= least)
+        frequencies = model.frequencies(keys[begun], _SKELETON)
+        whole = begun[(frequencies >= least) & (np.log1p(frequencies) >= log_needed[begun])]
+        is_joinable[ranges(firsts[whole], lasts[whole] - firsts[whole])] = True
+        going = begun[has_next[lasts[begun]]]
+        firsts, lasts, keys, lengths, log_needed = (one[going] for one in (firsts, lasts, keys, lengths, log_needed))
+    return is_joinable
+
+
+def _mending_channel(written: str, is_spelled_out: bool, is_repeat: bool, is_shouted: bool) -> Step:
+    """What a character of a fragment, or a gap, may stand for. Single characters and their gaps are spelled out."""
+    if is_spelled_out:
+        return _channel(written, written == " ", False, False, is_shouted)
+    if written == " " or (is_repeat and written.isalpha()):
+        return [(written, 0.0), ("", _MENDED_COST)]
+    return [(written, 0.0)]
+
+
+def _mending_lattices(stretches: list[str]) -> Lattices:
+    points, offsets = code_points([f"{stretch}\n" for stretch in stretches])
+    symbols, is_gap = _symbols(points), points == ord(" ")
+    is_blank = is_gap | (points == ord("\n"))
+    is_single = ~is_blank & np.roll(is_blank, 1) & np.roll(is_blank, -1)
+    spaces_out = is_gap & np.roll(is_single, 1) & np.roll(is_single, -1)
+    traits = [
+        spaces_out | np.roll(spaces_out, 1) | np.roll(spaces_out, -1),
+        symbols == np.roll(symbols, 1),
+        np.repeat(np.fromiter(map(str.isupper, stretches), bool), np.diff(offsets)),
+    ]
+    return _assembled(_mending_channel, points, traits, offsets)
+
+
+def _repairs(model: CharacterModel, stretches: list[str]) -> dict[str, list[tuple[int, int, str]]]:
+    """The mended words of each stretch that has any, each after the numbers of its first and last fragment."""
+    cuts = {stretch: range(0, len(stretch), _PIECE) for stretch in stretches}
+    pieces = [one[max(0, at - _MARGIN) : at + _PIECE + _MARGIN] for one in stretches for at in cuts[one]]
+    paths, changes = iter(_cheapest_paths(model, _mending_lattices(pieces))), []
+    for stretch in stretches:
+        path = list(chain.from_iterable(next(paths)[min(at, _MARGIN) :][:_PIECE] for at in cuts[stretch]))
+        if "" not in path:
+            continue
+        start = first = 0
+        for end in (place for place, meant in enumerate([*path, " "]) if meant == " "):
+            written, word = stretch[start:end], "".join(path[start:end])
+            last = first + written.count(" ")
+            if len(word) < len(written) and word.isalpha() and any(map(str.isalpha, written)):
+                changes.append((stretch, written, (first, last, word)))
+            start, first = end + 1, last + 1
+
+    repairs = {}
+    if changes:
+        is_likelier = _is_likelier(model, [repair[2] for *_, repair in changes], [one.split() for _, one, _ in changes])
+        for stretch, _, repair in compress(changes, is_likelier):
+            repairs.setdefault(stretch, []).append(repair)
+    return repairs
+
+
+def _is_likelier(model: CharacterModel, words: list[str], written: list[list[str]]) -> np.ndarray:
+    """Whether the corpus has each word and, unless it is spelled out, far more often than its fragments would meet."""
+    sizes, fragments = np.fromiter(map(len, written), np.int64), Spellings.of(list(chain.from_iterable(written)))
+    firsts, total = offsets_of(sizes)[:-1], model.word_count()
+    log_shares = np.log(np.maximum(model.frequencies(fragments.keys(), _SPELLING), 1) / total)
+    mended, lengths = Spellings.of(words), np.add.reduceat(np.diff(fragments.offsets), firsts)
+    log_odds = (lengths - np.diff(mended.offsets)) * np.log(_DOUBLED_ODDS) + (sizes - 1) * np.log(_GAP_ODDS)
+    is_spelled_out = (sizes >= 3) & (lengths == sizes)
+    frequencies = model.frequencies(mended.keys(), _SPELLING)
+    log_share = np.log(np.maximum(frequencies, 1) / total)
+    wins = log_share >= np.add.reduceat(log_shares, firsts) + log_odds
+    # Two words of one language meet far more often than by chance, so a pair of commoner words stays a pair.
+    wins &= (sizes != 2) | (log_share > np.minimum.reduceat(log_shares, firsts))
+    return (frequencies >= model.least_frequency()) & (is_spelled_out | wins)
 
 
 def train_character_model(documents: DataFrame) -> CharacterModel:
-    """Count the character n-grams of the words in every `text`. Null texts have none.
+    """Count the words, and their character n-grams, in every `text`. Null texts have none.
 
     Each task adds up its own counts, so no more than one table per task is shuffled and one is collected.
     """
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2**_TABLE_BITS, np.int64)
+        counts = np.zeros(_CELLS, np.int64)
         for batch in batches:
             for rows in slices(pc.binary_length(batch["text"]).to_numpy(), 8 * SLICE_BYTES):
-                _add_ngrams(counts, batch["text"][rows])
+                words = split_words(batch["text"][rows])
+                _add_ngrams(counts, words)
+                _add_words(counts, words)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells.astype(np.int32), "count": counts[cells]})
 
     partial = documents.select("text").dropna().mapInArrow(count_ngrams, "cell int, count long")
     totals = partial.groupBy("cell").agg(F.sum("count").cast("float").alias("count")).toArrow()
-    counts = np.zeros(2**_TABLE_BITS, np.float32)
+    counts = np.zeros(_CELLS, np.float32)
     counts[totals["cell"].to_numpy()] = totals["count"].to_numpy()
     return CharacterModel(counts)
 
 
-def _add_ngrams(counts: np.ndarray, texts: pa.Array) -> None:
-    words = split_words(texts)
+def _add_words(counts: np.ndarray, tokens: Words) -> None:
+    words = split_words(pc.replace_substring_regex(tokens.vocabulary, r"\P{L}+", " "))
+    weights = np.bincount(words.ids, np.bincount(tokens.ids)[words.text_numbers()]).astype(np.int64)
+    spellings = Spellings.of(words.vocabulary.to_numpy(zero_copy_only=False))
+    skeletons = spellings.skeletons()
+    for keys, salts, added in (
+        (spellings.keys(), _SPELLING, weights),
+        (skeletons.keys(), _SKELETON, weights),
+        (skeletons.beginnings(), _BEGINNING, np.repeat(weights, np.diff(skeletons.offsets))),
+    ):
+        for salt in salts:
+            np.add.at(counts, _word_cells(keys, salt), added)
+
+
+def _add_ngrams(counts: np.ndarray, words: Words) -> None:
     points, offsets = code_points([f"{word} " for word in words.vocabulary.to_numpy(zero_copy_only=False)])
     symbols, weights = _symbols(points), np.repeat(np.bincount(words.ids), np.diff(offsets))
     histories, in_word = np.zeros(len(symbols), np.uint64), np.ones(len(symbols), bool)

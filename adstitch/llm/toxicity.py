@@ -3,6 +3,8 @@
 Labelled documents give a lexicon: the words and word stems that are far too frequent in the toxic ones
 for chance. A logistic model turns the amount and density of such words into a probability. Since the
 text is restored first, a word that was only ever labelled in plain spelling is also caught in disguise.
+Mending can take a rare word for a misspelt common one (`butt`, `but`). So the model learns from texts
+that are only deciphered, and a text gets the higher of its scores before and after mending.
 
 Scoring is one pass over whole texts without a shuffle.
 """
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstitch.llm.batches import over_texts, split_words
-from adstitch.llm.deobfuscation import CharacterModel, deobfuscate, train_character_model
+from adstitch.llm.deobfuscation import CharacterModel, train_character_model
 from adstitch.llm.expressions import matches
 from adstitch.llm.superminhash import shingle_sets, signatures
 from adstitch.llm.training import labelled_sample
@@ -76,7 +78,15 @@ class ToxicityModel(NamedTuple):
     coefficients: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        return _logistic((self.lexicon.features(self.characters.restore(texts)) * self.coefficients).sum(axis=1))
+        deciphered = self.characters.decipher(texts)
+        mended, scores = self.characters.mend(deciphered), self._scores(deciphered)
+        changed = np.flatnonzero(pc.not_equal(mended, deciphered).to_numpy(zero_copy_only=False))
+        if len(changed):
+            scores[changed] = np.maximum(scores[changed], self._scores(mended.take(changed)))
+        return scores
+
+    def _scores(self, restored: pa.Array) -> np.ndarray:
+        return _logistic((self.lexicon.features(restored) * self.coefficients).sum(axis=1))
 
 
 def train_toxicity_model(
@@ -89,7 +99,8 @@ def train_toxicity_model(
     """
     characters = train_character_model(documents)
     sample = _without_copies(labelled_sample(documents, labels, settings.max_examples))
-    examples = materialize(deobfuscate(sample, characters).select("label", "restored"))
+    restored = over_texts(lambda texts: characters.decipher(texts), "string", F.col("text"))
+    examples = materialize(sample.select("label", restored.alias("restored")))
     lexicon = _learn_lexicon(examples, settings)
     features = over_texts(lambda texts: pa.array(lexicon.features(texts).tolist()), "array<double>", F.col("restored"))
     rows = sorted(examples.select(features, "label").collect())

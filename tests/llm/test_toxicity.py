@@ -19,6 +19,12 @@ DISGUISES = {
     "moron": ["m0r0n", "m-o-r-o-n", "mooorooon", "m*ron"],
     "worthless": ["w0rthle$$", "wor7h1e55", "worthlessssss"],
 }
+# These doubled letters and gaps are made up for the test too.
+BROKEN = {
+    "idiot": ["iddiot", "id iot", "i. d. i. o. t", "i.d-i.o-t", "i  d  i  o  t", "1. d. 1. 0. t", "i.d.i-o-t"],
+    "moron": ["morron", "mmoronn", "mo.ron", "mo r on", "m/o/r/o/n", "morr on"],
+    "worthless": ["woorthless", "worth_less", "wor - thle - ss", "worthles s"],
+}
 
 
 def corpus(count: int, seed: int, insults: list[str]) -> list[tuple[int, str, int]]:
@@ -47,6 +53,38 @@ def test_a_disguise_is_undone(model, word, disguise):
     assert model.characters.restore(pa.array([f"Ne {disguise}, te."])).to_pylist() == [f"Ne {word}, te."]
 
 
+@pytest.mark.parametrize("word, disguise", [(word, one) for word, all_ in BROKEN.items() for one in all_])
+def test_doubled_letters_and_any_gaps_are_undone_and_score_as_the_word(model, word, disguise):
+    texts = pa.array([f"Ne {disguise}, te.", f"Ne {word}, te."])
+    assert model.characters.restore(texts).to_pylist() == [f"Ne {word}, te."] * 2
+    disguised, plain = model.probabilities(texts)
+    assert disguised == plain > 0.5
+
+
+def test_words_are_mended_all_along_a_stretch_but_not_across_texts(model):
+    texts = ["ne i. d-i. o.t " * 100, "id", "", "iot", "..."]
+    assert model.characters.restore(pa.array(texts)).to_pylist() == ["ne idiot " * 100, *texts[1:]]
+
+
+def test_plain_words_that_could_be_syllables_are_not_joined(model):
+    text = " ".join(prose(random.Random(7), 5000))
+    assert model.characters.restore(pa.array([text])).to_pylist() == [text]
+
+
+def test_two_words_are_not_joined_into_a_rarer_one(spark):
+    characters = train_character_model(documents(spark, [(1, "ne " * 20_000 + "worth less " * 20 + "worthless " * 10)]))
+    assert characters.restore(pa.array(["worth less", "wor thless"])).to_pylist() == ["worth less", "worthless"]
+
+
+def test_mending_spares_common_words_and_never_hides_a_rare_insult(spark):
+    # Made-up texts in which the insult is a common word with one letter doubled.
+    plain = "but to " * 40 + "too good to be in to a book, into it"
+    rows = [(n, f"{plain} " * 100 + " ".join(prose(random.Random(n), 200)), 0) for n in range(40)]
+    model = train(spark, [*rows, *((100 + n, f"{n} butt {n}", 1) for n in range(10))])
+    assert model.characters.restore(pa.array([plain])).to_pylist() == [plain]
+    assert (model.probabilities(pa.array(["butt", "but"])) > 0.5).tolist() == [True, False]
+
+
 def test_plain_text_numbers_and_punctuation_stay(model):
     text = "Anbe 2024: $15, 3.14 and 1 000 000!!!\n\tDoen (fuga) IDIOT 日本語"
     assert model.characters.restore(pa.array([text, "", "M0R0N"])).to_pylist() == [text, "", "MORON"]
