@@ -5,7 +5,7 @@ Attributes, inline styles and the page's own style sheets are applied; linked sh
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
 from html import unescape
@@ -99,7 +99,7 @@ class _Builder:
     def __init__(self, styles: Styles):
         self.styles = styles
         self.open = [Element("body")]
-        self.open_tags = Counter()
+        self.open_tags: dict[str, list[int]] = defaultdict(list)  # each tag's places in `open`, innermost last
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _TABLE_PARTS and not self.open_tags["table"]:
@@ -122,8 +122,8 @@ class _Builder:
         if element.displayed:
             self._insert(element, is_table_part=tag in _TABLE_PARTS)
         if tag not in _VOID:
+            self.open_tags[tag].append(len(self.open))
             self.open.append(element)
-            self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
         if tag == "br" or (tag == "p" and not self.open_tags["p"]):
@@ -150,18 +150,21 @@ class _Builder:
             self.open[-1].children.append(node)
 
     def _close(self, tags: Set[str], scope: Set[str]) -> None:
-        """End the innermost open element with one of these tags, and all inside it."""
-        if any(map(self.open_tags.get, tags)):
-            for depth in range(1, min(len(self.open), _MAX_DEPTH)):
-                if self.open[-depth].tag in tags:
-                    for _ in range(depth):
-                        self._pop()
-                    return
-                if self.open[-depth].tag in scope:
-                    return
+        """End the innermost open element with one of these tags, and all inside it, unless those include a `scope`."""
+        place = self._innermost(tags)
+        if place and (place == len(self.open) - 1 or place >= self._innermost(scope)):
+            while len(self.open) > place:
+                self._pop()
+
+    def _innermost(self, tags: Set[str]) -> int:
+        """The last place in `open` that has one of these tags; that of the body, 0, if none has."""
+        innermost = 0
+        for places in filter(None, map(self.open_tags.get, tags)):
+            innermost = max(innermost, places[-1])
+        return innermost
 
     def _pop(self) -> None:
-        self.open_tags[self.open.pop().tag] -= 1
+        self.open_tags[self.open.pop().tag].pop()
 
 
 def parse(html: str) -> Element:

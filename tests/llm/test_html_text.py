@@ -87,6 +87,28 @@ def test_deep_or_broken_markup_keeps_its_text_in_linear_time(opening):
     assert time.process_time() - started < 10
 
 
+@pytest.mark.parametrize("depth", [126, 127, 10_000])
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<div hidden>{}a</div>b", "b"),
+        ("<div style='visibility:hidden'>{}a</div>b", "b"),
+        ("<template>{}a</template>b", "b"),
+        ("<p hidden>{}a<p>b", "b"),
+        ("<ul><li hidden>{}a<li>b</ul>", "- b"),
+        ("<div hidden><object>{}</div>a</object></div>b", "b"),
+    ],
+)
+def test_a_hidden_element_ends_however_many_tags_are_open_in_it(page, text, depth):
+    assert render(page.format("<span>" * depth)) == text
+
+
+def test_end_tags_that_a_distant_scope_stops_take_linear_time():
+    started = time.process_time()
+    assert render("<div><object>" + "<span>" * 30_000 + "</div>" * 30_000 + "word") == "word"
+    assert time.process_time() - started < 10
+
+
 @pytest.mark.parametrize("part", ["{", "}", "a", " ", "(", "[", ":", "'", "/*", ".a{display:block}", "a,"])
 def test_a_broken_or_repetitive_style_sheet_is_read_in_linear_time(part):
     started = time.process_time()
