@@ -12,7 +12,7 @@ from adstitch.functions.values import sum_if
 from adstitch.operators.attribution import ATTRIBUTED, PENDING
 from adstitch.operators.keyed import latest, union_all, with_defaults
 from adstitch.operators.retries import Backlog, Policy, RetryEverySlot
-from adstitch.operators.skew import fits_broadcast
+from adstitch.operators.skew import fits_broadcast, hot_keys, lookup
 from adstitch.session import SHUFFLE_PARTITIONS, cached
 from adstitch.sources.bucketed import recorded_buckets
 from adstitch.sources.folders import Location
@@ -42,14 +42,15 @@ class ClickedRequests:
         return cls(clicks.select(KEY), count, text_bytes or 0)
 
     def narrow(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
-        """Drop the rows of other requests. Rows that are stored in `buckets` are never shuffled for it."""
+        """Drop the rows of other requests. Those stored in `buckets` and those of hot keys are never shuffled."""
         if fits_broadcast(self.ids, self.count, self.text_bytes):
-            ids = F.broadcast(self.ids)
+            ids, hot = F.broadcast(self.ids), []
         else:
             tasks = buckets or int(self.ids.sparkSession.conf.get(SHUFFLE_PARTITIONS))
             fits_task = fits_broadcast(self.ids, self.count // tasks, self.text_bytes // tasks)
             ids = _in_buckets(self.ids.distinct(), buckets).hint("shuffle_hash" if fits_task else "merge")
-        return rows.join(ids, KEY, "left_semi").select(*rows.columns)
+            hot = [] if buckets else hot_keys(rows)
+        return lookup(rows, ids, "left_semi", hot=hot).select(*rows.columns)
 
 
 class MatchingJob(StreamingJob):

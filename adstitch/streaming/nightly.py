@@ -10,7 +10,8 @@ from adstitch.functions.times import DAY, period
 from adstitch.operators.attribution import ATTRIBUTED, CLICK_TTL_MS, PENDING
 from adstitch.operators.keyed import latest, union_all
 from adstitch.operators.retries import Backlog, RetryEverySlot
-from adstitch.session import configured
+from adstitch.operators.skew import task_count
+from adstitch.session import SHUFFLE_PARTITIONS, configured
 from adstitch.sources.folders import Location
 from adstitch.sources.outputs import materialize
 from adstitch.sources.state import Table
@@ -55,7 +56,9 @@ class NightlyJob(AttributionJob):
         first_open = min(max(days_by_kind.get(kind.name, days[:1])) for kind in feeds)
 
         with configured(self.spark, self.settings()):
-            clicks = self._settle(events, days)
+            # The buckets suit the writes of one day, but the lookups take all days at once.
+            with configured(self.spark, {SHUFFLE_PARTITIONS: str(task_count(events))}):
+                clicks = self._settle(events, days)
             if len(days) > 1:
                 # One pass puts each day in a folder, instead of a pass over all days for each.
                 events = materialize(events, ["day"])

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from adstitch.operators import skew
 from adstitch.operators.attribution import attribute, build_store
@@ -11,11 +12,14 @@ from adstitch.plans import inputs
 from adstitch.plans.attribution.live import stream_ad_spend
 from adstitch.plans.audits.quality import audit_repeated_requests
 from adstitch.plans.maintenance.repairs import reconcile_live_and_batch
+from adstitch.plans.maintenance.tables import backfill_ad_index
+from adstitch.session import configured
 from adstitch.sources.outputs import materialize
 from adstitch.sources.tables import read_table
+from adstitch.streaming import nightly
 from adstitch.streaming.attribution import ClickedRequests
 from adstitch.streaming.spend import SpendJob
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -40,6 +44,36 @@ def test_a_hot_key_does_not_multiply_the_scans_of_the_impressions(spark, odd_dir
     assert len(re.findall(r"FileScan .*/ad_impressions", "".join(plans))) == scans
 
 
+def test_narrowing_to_clicked_requests_does_not_gather_a_flood_in_one_task(spark):
+    request = "CASE id % 4 WHEN 0 THEN string(id) WHEN 1 THEN 'unclicked flood' ELSE 'flood' END AS request_id"
+    impressions = spark.range(800, numPartitions=8).selectExpr("id AS seq", request)
+    clicks = spark.createDataFrame([("flood",), ("flood",), ("4",), ("4",), ("orphan",)], "request_id string")
+    found = ClickedRequests.measure(clicks).narrow(impressions)
+    assert_same_rows(found, [(4, "4"), *[(seq, "flood") for seq in range(800) if seq % 4 > 1]])
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 100
+
+
+def test_a_larger_backfill_spreads_its_lookups_over_more_tasks(spark, tmp_path, monkeypatch):
+    tasks = []
+
+    def watched(rows, *layout):
+        tasks.extend(map(int, re.findall(r"hashpartitioning\(request_id#\d+, \S+, (\d+)\)", physical_plan(rows))))
+        return materialize(rows, *layout)
+
+    monkeypatch.setattr(nightly, "materialize", watched)
+    for size in (100, 400):
+        data_dir = write_tables(
+            tmp_path / str(size),
+            ad_impressions=[(seq, 1, f"{seq:03}", "", "", 1.0, "", "", 1) for seq in range(size)],
+            ad_clicks=[(seq, 2, f"{seq:03}", 2) for seq in range(size)],
+        )
+        with configured(spark, {skew.TASK_BYTES_SETTING: "6000"}):
+            ads = backfill_ad_index(spark, data_dir)
+        assert_same_rows(ads.select("request_id", "click_time"), [(f"{seq:03}", 2) for seq in range(size)])
+    fewer, more = tasks
+    assert more >= 3 * fewer
+
+
 def test_the_intake_passes_through_python_once(spark, odd_dir):
     records = with_payloads(screen_requests(read_table(spark, odd_dir, "http_requests")))
     assert physical_plan(records).count("ArrowEvalPython") == 1
