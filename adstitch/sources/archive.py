@@ -16,7 +16,7 @@ from adstitch.events import AD_FIELDS, CLICK, ENVELOPE, IMPRESSION, KEY, Kind, d
 from adstitch.functions.times import utc_day
 from adstitch.operators.intake import ACCEPTED, validate
 from adstitch.operators.keyed import union_all, with_defaults
-from adstitch.operators.skew import hot_keys
+from adstitch.operators.skew import hot_keys, task_count
 from adstitch.session import together
 from adstitch.sources.folders import Location
 from adstitch.sources.ledger import Ledger
@@ -44,11 +44,13 @@ class Archive:
         accepted = F.col("outcome") == ACCEPTED
         day = utc_day(F.coalesce(IMPRESSION.time, CLICK.time))
         archived = events.where(accepted).drop("outcome").withColumn("day", day)
+        # A task holds its whole range in memory, so the number of ranges follows the size of the load.
+        ranges = task_count(archived)
         if hot_keys(events, "seq"):
             # No range can split the copies of one row, so a flood of them is collapsed first.
             archived = archived.distinct()
         # Ranges give each day as many files as its size calls for, and bring copies together.
-        archived = archived.repartitionByRange("kind", "day", "seq").distinct()
+        archived = archived.repartitionByRange(ranges, "kind", "day", "seq").distinct()
         together(
             self._folder.spark,
             lambda: self._write("events", archived, "kind", "day", "load"),

@@ -8,8 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from adstitch.operators.keyed import latest
+from adstitch.operators.skew import TASK_BYTES_SETTING
 from adstitch.plans.attribution.batch import attribute_clicks, colocated_match
 from adstitch.plans.maintenance.tables import archive_events, merge_impression_store
+from adstitch.session import configured
 from adstitch.sources import state
 from adstitch.sources.bucketed import read_bucketed
 from adstitch.sources.folders import shared_folder
@@ -120,6 +122,17 @@ def test_archive_survives_a_rerun_and_a_load_that_was_not_recorded(spark, odd_di
     assert sum(spark.read.parquet(str(tmp_path / name)).count() for name in ("events", "quarantine")) == records
 
 
+@pytest.mark.parametrize("size, title, most_rows", [(2000, "", 200), (200, "x" * 2000, 20)], ids=["many", "wide"])
+def test_no_task_of_the_archive_takes_more_than_its_share_of_a_load(spark, tmp_path, size, title, most_rows):
+    rows = [(seq, 2, f"{seq:04}", None, title, 1.0, "", "", 1) for seq in range(size)]
+    data_dir = write_tables(tmp_path / "in", ad_impressions=rows + rows[::10])
+    with configured(spark, {TASK_BYTES_SETTING: "20000"}):
+        inventory = archive_events(spark, data_dir, output=str(tmp_path / "out"))
+    assert_same_rows(inventory.select("kind", "records", "requests"), [("impression", size, size)])
+    files = spark.read.parquet(str(tmp_path / "out" / "events")).groupBy("_metadata.file_path").count()
+    assert files.agg(F.max("count")).first()[0] <= most_rows
+
+
 def test_a_lookup_in_the_bucketed_table_shuffles_only_the_clicks(spark, odd_dir, folder, as_if_large):
     matched = colocated_match(spark, odd_dir, output=folder.path, buckets=5)
     assert physical_plan(matched).count("Exchange hashpartitioning") == 1
