@@ -2,15 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from adstitch.events import CLICK, IMPRESSION, Kind
+from adstitch.events import CLICK, IMPRESSION, KEY, Kind
 from adstitch.functions.times import DAY, period
 from adstitch.operators.attribution import ATTRIBUTED, CLICK_TTL_MS, PENDING
 from adstitch.operators.keyed import latest, union_all
 from adstitch.operators.retries import Backlog, RetryEverySlot
-from adstitch.operators.skew import task_count
+from adstitch.operators.skew import needs_sample, task_count, total_bytes
 from adstitch.session import SHUFFLE_PARTITIONS, configured
 from adstitch.sources.folders import Location
 from adstitch.sources.outputs import materialize
@@ -47,34 +47,49 @@ class NightlyJob(AttributionJob):
         events = from_feeds(feeds).drop("clock_ms").withColumn("day", period(arrival, DAY))
         if previous is not None:
             events = events.where(arrival >= self.unfinished_from_ms())
-        days_by_kind = dict(events.groupBy("kind").agg(F.collect_set("day")).collect())
+        sizes = _measure_days(events)
+        days_by_kind = {kind: {size.day for size in sizes if size.kind == kind.name} - {None} for kind in feeds}
         days = sorted(set().union(*days_by_kind.values()))
         if before_ms is not None:
             events, days = events.where(arrival < before_ms // DAY * DAY), [d for d in days if d < before_ms // DAY]
+            sizes = [size for size in sizes if size.day in days]
         if not days:
             return
-        first_open = min(max(days_by_kind.get(kind.name, days[:1])) for kind in feeds)
+        first_open = min(max(days_by_kind[kind] or days[:1]) for kind in feeds)
 
         with configured(self.spark, self.settings()):
             # The buckets suit the writes of one day, but the lookups take all days at once.
-            with configured(self.spark, {SHUFFLE_PARTITIONS: str(task_count(events))}):
-                clicks = self._settle(events, days)
+            tasks = task_count(events, sum(size.bytes for size in sizes))
+            with configured(self.spark, {SHUFFLE_PARTITIONS: str(tasks)}):
+                clicks = self._settle(events, days, sizes)
             if len(days) > 1:
                 # One pass puts each day in a folder, instead of a pass over all days for each.
-                events = materialize(events, ["day"])
+                # Its rejected rows lie apart, so that the quarantine does not read the whole day again.
+                events = materialize(events, ["day", "rejected"])
             # A day without events has no commit. What expires on it goes with the next one.
             for day in days:
                 if day < first_open or day == days[-1]:
                     self._commit_days(days[0] if previous is None else previous + 1, day, events, clicks, first_open)
                     previous = day
 
-    def _settle(self, events: DataFrame, days: Sequence[int]) -> DataFrame:
+    def _settle(self, events: DataFrame, days: Sequence[int], sizes: Sequence[Row]) -> DataFrame:
         """The outcome of each new or carried click, with the day that settles it. Pending ones get a later day."""
-        arrived = union_all([events.where(is_event(CLICK)), self.state.unmerged(self._waiting)])
-        clicks = arrived.select("seq", "arrival_ms", *CLICK.columns)
-        clicked = ClickedRequests.measure(clicks)
+        waiting = self.state.unmerged(self._waiting)
+        clicks = union_all([events.where(is_event(CLICK)), waiting]).select("seq", "arrival_ms", *CLICK.columns)
+        carried, usable = ClickedRequests.measure(waiting), [size for size in sizes if size.rejected is None]
+        clicked = ClickedRequests(
+            clicks.select(KEY),
+            carried.count + sum(size.rows for size in usable if size.kind == CLICK.name),
+            carried.text_bytes + sum(size.key_bytes for size in usable if size.kind == CLICK.name),
+        )
+        row_count = carried.count + sum(size.rows for size in usable)
+
         impressions = clicked.narrow(events.where(is_event(IMPRESSION)).select(*self._impressions.columns))
-        backlog = Backlog(clicks, impressions, days[-1] * DAY, stored=self.stored_impressions(events, clicked))
+        if needs_sample(self.spark, row_count):
+            # The search for hot keys and their summaries would each read and narrow the whole feed again.
+            impressions = materialize(impressions)
+        stored = self.stored_impressions(events, clicked)
+        backlog = Backlog(clicks, impressions, days[-1] * DAY, stored=stored, row_count=row_count)
 
         nights = F.col("attempts") - (F.col("outcome") != PENDING).cast("int")
         timing = {"settled_day": period("arrival_ms", DAY) + nights, "carried": (nights > 0).cast("int")}
@@ -99,3 +114,16 @@ class NightlyJob(AttributionJob):
             replace={self._waiting: carried.withColumns({"outcome": F.lit(PENDING), "attempts": attempts})},
             provisional=last >= first_open,
         )
+
+
+def _measure_days(events: DataFrame) -> list[Row]:
+    """How many events each day has and how large they are, by kind and reason of rejection."""
+    return (
+        events.groupBy("day", "kind", "rejected")
+        .agg(
+            F.count("*").alias("rows"),
+            total_bytes(events).alias("bytes"),
+            F.sum(F.octet_length(KEY)).alias("key_bytes"),
+        )
+        .collect()
+    )

@@ -6,14 +6,18 @@ from collections import defaultdict
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from adstitch.operators.intake import EMPTY_KEY
+from adstitch.operators.skew import SAMPLING_SETTING
 from adstitch.plans.attribution import batch, live
 from adstitch.plans.maintenance.tables import backfill_ad_index, compact_click_topic
 from adstitch.plans.monitoring.streams import stream_dedupe_clicks
+from adstitch.session import configured
 from adstitch.streaming.attribution import AttributionJob
+from adstitch.streaming.nightly import NightlyJob
 from tests import brute_force
 from tests.brute_force import in_arrival_order, last_writes
 from tests.odd_data import DAY_MS
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, read_rows, write_tables
 
 TOPICS = ("impression_topic", "click_topic")
 FEEDS = ("ad_impressions", "ad_clicks")
@@ -128,6 +132,20 @@ def test_backfill_continues_after_the_last_finished_day(spark, odd_dir, tmp_path
         assert_same_rows(backfill_ad_index(spark, odd_dir, output=str(tmp_path)), index_before(10**6))
 
 
+@pytest.mark.parametrize("rows_per_draw", ["1", "10000"])
+def test_backfill_on_missing_values_copies_and_a_day_of_rejected_rows(spark, tmp_path, folder, rows_per_draw):
+    shown = [(1, 5, "a", *[None] * 6), (2, 6, None, *[None] * 6), (3, DAY_MS, "", "ad", "", 1.0, "", "", 1)]
+    clicks = [(1, 7, "a", None), (2, DAY_MS, None, 3), (3, None, "a", 9), (4, 8, "orphan", 8)]
+    data_dir = write_tables(tmp_path / "data", ad_impressions=shown * 5, ad_clicks=clicks * 5)
+    with configured(spark, {SAMPLING_SETTING: rows_per_draw}):
+        ads = backfill_ad_index(spark, data_dir, output=folder.path)
+    assert_same_rows(ads, [("a", "", "", 0.0, "", "", 0, 0, datetime.date(1970, 1, 1))])
+    job = NightlyJob(folder)
+    assert_same_rows(job.clicks().select("seq", "outcome"), [(1, "attributed"), (4, "expired")])
+    rejected = [("impression", 2, EMPTY_KEY), ("impression", 3, EMPTY_KEY), ("click", 2, EMPTY_KEY)]
+    assert_same_rows(job.quarantine().select("kind", "seq", "rejected"), rejected * 5)
+
+
 def test_replay_topics(spark, data_dir, tmp_path):
     impressions, clicks = logged(data_dir)
     table = last_writes(impressions)

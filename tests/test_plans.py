@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from adstitch.events import CLICK, IMPRESSION, KINDS
 from adstitch.operators import skew
 from adstitch.operators.attribution import attribute, build_store
 from adstitch.operators.intake import screen_requests, with_payloads
@@ -19,6 +20,7 @@ from adstitch.sources.tables import read_table
 from adstitch.streaming import nightly
 from adstitch.streaming.attribution import ClickedRequests
 from adstitch.streaming.spend import SpendJob
+from tests.odd_data import DAY_MS
 from tests.support import assert_same_rows, physical_plan, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -74,6 +76,38 @@ def test_a_larger_backfill_spreads_its_lookups_over_more_tasks(spark, tmp_path,
     assert more >= 3 * fewer
 
 
+def counted(rows, counter):
+    """`rows`, each of which adds one to `counter` whenever it is computed."""
+
+    def tick(_):
+        counter.add(1)
+        return True
+
+    return rows.where(F.udf(tick, "boolean").asNondeterministic()("seq"))
+
+
+@pytest.fixture
+def flooded_dir(tmp_path) -> str:
+    """Two days of 50 impressions each. Half share one request; that one and one other are clicked."""
+    shown = [
+        (seq, seq // 50 * DAY_MS + seq, "flood" if seq % 2 else str(seq), f"ad {seq}", "", 1.0, "", "", 1)
+        for seq in range(100)
+    ]
+    clicks = [(1, 100, "4", 2), (2, DAY_MS + 100, "flood", 2)]
+    return write_tables(tmp_path / "data", ad_impressions=shown, ad_clicks=clicks)
+
+
+def test_a_backfill_measures_and_narrows_its_feeds_once(spark, flooded_dir, folder):
+    reads = {kind: spark.sparkContext.accumulator(0) for kind in KINDS}
+    job = nightly.NightlyJob(folder)
+    with configured(spark, {skew.BROADCAST_SETTING: "1000"}):
+        job.catch_up({kind: counted(inputs.raw_feed(spark, flooded_dir, kind), reads[kind]) for kind in KINDS})
+    assert_same_rows(job.ads().select("request_id", "ad_id"), [("4", "ad 4"), ("flood", "ad 99")])
+    # They are measured, narrowed and copied by day. The clicks are also sampled, summarized and looked up.
+    assert reads[IMPRESSION].value == 3 * 100
+    assert reads[CLICK].value <= 6 * 2
+
+
 def test_the_intake_passes_through_python_once(spark, odd_dir):
     records = with_payloads(screen_requests(read_table(spark, odd_dir, "http_requests")))
     assert physical_plan(records).count("ArrowEvalPython") == 1
