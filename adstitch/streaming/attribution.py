Narrow each large batch once in stream_ad_spend

Symptom: On a large batch, stream_ad_spend joined all impressions to the clicked requests three times: for the hot-key sample, the hot-key summaries and the lookup.
Evidence: On 1,429,152 events the clicked ids were broadcast three times, and tasks read 2,714.5 MB for a cached batch of 204 MB.
Fix: A batch that is large enough to be sampled keeps its clicked impressions (40 MB here) until it commits. All streaming attribution jobs share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 789 -> 849 s, shuffle 3.14 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 42.87 -> 27.73 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2751 -> 2547 s, shuffle 19.00 -> 15.87 GB, spill 18.87 -> 16.16 GB, read 243.64 -> 160.78 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 973 -> 1174 MB; with hot keys, at 1 GB of input CPU 734 -> 759 s, shuffle 3.03 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 42.87 -> 27.72 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, Window
@@ -12,7 +13,7 @@ from adstitch.functions.values import sum_if
 from adstitch.operators.attribution import ATTRIBUTED, PENDING
 from adstitch.operators.keyed import latest, union_all, with_defaults
 from adstitch.operators.retries import Backlog, Policy, RetryEverySlot
-from adstitch.operators.skew import fits_broadcast, hot_keys, lookup
+from adstitch.operators.skew import fits_broadcast, hot_keys, lookup, needs_sample
 from adstitch.session import SHUFFLE_PARTITIONS, cached
 from adstitch.sources.bucketed import recorded_buckets
 from adstitch.sources.folders import Location
@@ -173,7 +174,9 @@ class MatchingJob(StreamingJob):
                 stored=self.stored_impressions(events, clicked),
                 row_count=sizes.clicks + sizes.impressions,
             )
-            with cached(self._policy.settle(backlog)) as outcomes:
+            # The search for hot keys and their summaries would each narrow the batch's impressions again.
+            keep = cached if sizes.impressions and needs_sample(events.sparkSession, backlog.row_count) else nullcontext
+            with keep(backlog.impressions), cached(self._policy.settle(backlog)) as outcomes:
                 is_final = self._policy.is_final(now_ms)
                 counts = outcomes.groupBy(F.when(is_final, F.col("outcome")).otherwise(PENDING)).count().collect()
                 added[self._settled] = outcomes.where(is_final)

@@ -146,6 +146,19 @@ def test_backfill_on_missing_values_copies_and_a_day_of_rejected_rows(spark, tmp
     assert_same_rows(job.quarantine().select("kind", "seq", "rejected"), rejected * 5)
 
 
+@pytest.fixture
+def patchy_dir(spark, tmp_path):
+    """Feeds with missing values and five copies of each row, which are sampled as large ones are."""
+    shown = [(1, 5, "a", *[None] * 6), (2, 6, None, *[None] * 6), (3, 9000, "b", "ad", "", 2.5, "", "", 1)]
+    clicks = [(1, 7, "a", None), (2, 8, None, 3), (3, 8, "", 3), (4, 10, "b", 9), (5, 11, "orphan", 9)]
+    with configured(spark, {SAMPLING_SETTING: "1"}):
+        yield write_tables(tmp_path / "data", ad_impressions=shown * 5, ad_clicks=clicks * 5)
+
+
+def test_live_spend_on_missing_values_and_copies(spark, patchy_dir):
+    assert_same_rows(live.stream_ad_spend(spark, patchy_dir), [("", 1, 0.0), ("ad", 1, 2.5)])
+
+
 def test_replay_topics(spark, data_dir, tmp_path):
     impressions, clicks = logged(data_dir)
     table = last_writes(impressions)

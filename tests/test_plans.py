@@ -16,7 +16,7 @@ from adstitch.plans.maintenance.repairs import reconcile_live_and_batch
 from adstitch.plans.maintenance.tables import backfill_ad_index
 from adstitch.session import configured
 from adstitch.sources.outputs import materialize
-from adstitch.sources.tables import read_table
+from adstitch.sources.tables import BATCH_BYTES_SETTING, read_table
 from adstitch.streaming import nightly
 from adstitch.streaming.attribution import ClickedRequests
 from adstitch.streaming.spend import SpendJob
@@ -108,6 +108,25 @@ def test_a_backfill_measures_and_narrows_its_feeds_once(spark, flooded_dir, fold
     assert reads[CLICK].value <= 6 * 2
 
 
+@pytest.fixture
+def narrowed_impressions(spark, monkeypatch):
+    """Counts the impressions that narrowing puts out, in a job that takes its input as one batch."""
+    counter, narrow = spark.sparkContext.accumulator(0), ClickedRequests.narrow
+
+    def watched(clicked, rows, buckets=None):
+        narrowed = narrow(clicked, rows, buckets)
+        return narrowed if buckets else counted(narrowed, counter)
+
+    monkeypatch.setattr(ClickedRequests, "narrow", watched)
+    with configured(spark, {BATCH_BYTES_SETTING: str(2**20)}):
+        yield counter
+
+
+def test_live_spend_narrows_a_batch_once(spark, flooded_dir, narrowed_impressions):
+    assert_same_rows(stream_ad_spend(spark, flooded_dir), [("ad 4", 1, 1.0), ("ad 99", 1, 1.0)])
+    assert narrowed_impressions.value == 51
+
+
 def test_the_intake_passes_through_python_once(spark, odd_dir):
     records = with_payloads(screen_requests(read_table(spark, odd_dir, "http_requests")))
     assert physical_plan(records).count("ArrowEvalPython") == 1
