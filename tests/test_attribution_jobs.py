@@ -159,6 +159,11 @@ def test_live_spend_on_missing_values_and_copies(spark, patchy_dir):
     assert_same_rows(live.stream_ad_spend(spark, patchy_dir), [("", 1, 0.0), ("ad", 1, 2.5)])
 
 
+def test_held_clicks_on_missing_values_and_copies(spark, patchy_dir):
+    expected = [(1, "a", "attributed", 1, 0), (4, "b", "attributed", 3, 8990), (5, "orphan", "pending", None, None)]
+    assert_same_rows(live.stream_cached_match(spark, patchy_dir), expected)
+
+
 def test_replay_topics(spark, data_dir, tmp_path):
     impressions, clicks = logged(data_dir)
     table = last_writes(impressions)

@@ -10,7 +10,7 @@ from adstitch.operators import skew
 from adstitch.operators.attribution import attribute, build_store
 from adstitch.operators.intake import screen_requests, with_payloads
 from adstitch.plans import inputs
-from adstitch.plans.attribution.live import stream_ad_spend
+from adstitch.plans.attribution.live import stream_ad_spend, stream_cached_match
 from adstitch.plans.audits.quality import audit_repeated_requests
 from adstitch.plans.maintenance.repairs import reconcile_live_and_batch
 from adstitch.plans.maintenance.tables import backfill_ad_index
@@ -127,6 +127,15 @@ def test_live_spend_narrows_a_batch_once(spark, flooded_dir, narrowed_impression
     assert narrowed_impressions.value == 51
 
 
+def test_holding_clicks_narrows_a_batch_once_and_leaves_no_cache(spark, flooded_dir, narrowed_impressions):
+    caches = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with configured(spark, {skew.BROADCAST_SETTING: "1000"}):
+        clicks = stream_cached_match(spark, flooded_dir)
+    assert_same_rows(clicks, [(1, "4", "attributed", 4, 0), (2, "flood", "attributed", 99, 0)])
+    assert narrowed_impressions.value == 51
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= caches
+
+
 def test_the_intake_passes_through_python_once(spark, odd_dir):
     records = with_payloads(screen_requests(read_table(spark, odd_dir, "http_requests")))
     assert physical_plan(records).count("ArrowEvalPython") == 1
